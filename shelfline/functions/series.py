@@ -93,7 +93,7 @@ def from_moments(values: Column, body: Callable[[Column, Column], Column]) -> Co
         lambda centre: F.aggregate(
             values,
             F.lit(0.0),
-            lambda squares, value: squares + (value - centre) * (value - centre),
+            lambda squares, value: squares + (value - centre) ** 2,
             lambda squares: body(centre, F.when(size > 1, F.sqrt(squares / (size - 1)))),
         ),
     )

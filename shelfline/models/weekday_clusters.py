@@ -35,7 +35,7 @@ def weekday_profiles(stock: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 7) -> DataFrame:
     """Add each profile's k-means ``cluster_id`` and its ``distance`` from the mean profile of that cluster."""
     profiles = materialise(profiles, "weekday-profiles")
-    if profiles.isEmpty():
+    if profiles.select("weekday_profile").distinct().limit(2).count() < 2:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector("weekday_profile"))

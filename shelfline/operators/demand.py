@@ -27,13 +27,29 @@ def _recent_sales(days: int) -> Column:
     return series.trailing(F.col("sales_series"), F.col("as_of"), days)
 
 
-def with_trimmed_demand(positions: DataFrame) -> DataFrame:
-    """Add ``l30d_demand``: mean daily sales over 30 days, campaign spikes left out."""
-    return positions.withColumn("l30d_demand", series.trimmed_mean(_recent_sales(DEMAND_DAYS)))
+def _in_volatility_window(day: Column) -> Column:
+    return within_days(day, F.col("as_of"), VOLATILITY_DAYS)
+
+
+def trimmed_demand() -> Column:
+    """Mean daily sales over 30 days, campaign spikes left out."""
+    return series.trimmed_mean(_recent_sales(DEMAND_DAYS))
+
+
+def demand_volatility() -> Column:
+    """Volatility over twelve weeks; null for a SKU that was never on offer in them."""
+    was_on_offer = ~F.col("is_out") | F.exists("purchasable_dates", _in_volatility_window)
+    spread = let(_recent_sales(VOLATILITY_DAYS), lambda sales: series.from_moments(sales, volatility))
+    return F.when(was_on_offer, spread)
+
+
+def with_demand(positions: DataFrame) -> DataFrame:
+    """Add the two measures that the reorder decision needs: ``l30d_demand`` and ``volatility``."""
+    return positions.withColumns({"l30d_demand": trimmed_demand(), "volatility": demand_volatility()})
 
 
 def with_trimming_details(positions: DataFrame) -> DataFrame:
-    """Add what ``l30d_demand`` rests on: the days observed, the spike limit and the days above it."""
+    """Add ``l30d_demand`` and what it rests on: the days observed, the spike limit and the days above it."""
     sales = F.col("recent_sales")
     return (
         positions.withColumn("recent_sales", _recent_sales(DEMAND_DAYS))
@@ -42,31 +58,22 @@ def with_trimming_details(positions: DataFrame) -> DataFrame:
                 "observed_days": F.size(sales).cast("bigint"),
                 "spike_limit": series.spike_limit(sales),
                 "spike_days": (F.size(sales) - F.size(series.without_spikes(sales))).cast("bigint"),
+                "l30d_demand": series.trimmed_mean(sales),
             }
         )
         .drop("recent_sales")
     )
 
 
-def _in_volatility_window(day: Column) -> Column:
-    return within_days(day, F.col("as_of"), VOLATILITY_DAYS)
-
-
-def with_volatility(positions: DataFrame) -> DataFrame:
-    """Add ``volatility`` over twelve weeks; null for a SKU that was never on offer in them."""
-    was_on_offer = ~F.col("is_out") | F.exists("purchasable_dates", _in_volatility_window)
-    spread = let(_recent_sales(VOLATILITY_DAYS), lambda sales: series.from_moments(sales, volatility))
-    return positions.withColumn("volatility", F.when(was_on_offer, spread))
-
-
 def with_volatility_details(positions: DataFrame) -> DataFrame:
-    """Add what ``volatility`` rests on: the days on offer, and the mean and deviation of their sales."""
+    """Add ``volatility`` and what it rests on: the days on offer, and the mean and deviation of their sales."""
     sales = _recent_sales(VOLATILITY_DAYS)
     return positions.withColumns(
         {
             "purchasable_days": F.size(F.filter("purchasable_dates", _in_volatility_window)).cast("bigint"),
             "mean_sales": let(sales, series.mean),
             "stddev_sales": let(sales, lambda values: series.from_moments(values, lambda _, deviation: deviation)),
+            "volatility": demand_volatility(),
         }
     )
 

@@ -29,7 +29,7 @@ RECEIPT_MEASURES = (
 
 
 def match_signals(panel: DataFrame, chain: DataFrame, calendar: RunCalendar, chronological: bool = False) -> DataFrame:
-    """Pair each signal of a panel that carries ``l30d_forecast`` with the first live request from its day on.
+    """Pair each signal of the panel with the first live request from its day on.
 
     This is a forward as-of join. Requests are reduced to the first of each SKU and day, so both
     sides meet as a single row per SKU with at most an entry per day, and no pairs are formed.

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from shelfline.functions.series import collect_days
 from shelfline.keys import SKU
 
-# A key with more rows than this is spread over SALTS tasks.
-HOT_KEY_ROWS = 250_000
-SALTS = 256
+# The rows of one key that a single task is given before the key counts as hot and is spread.
+TASK_ROWS = 250_000
 # Only the largest keys are spread; any other key holds under 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 256
 
@@ -27,29 +26,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
-def expand(parents: DataFrame, children: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def expand(parents: DataFrame, children: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
     """Left-join ``parents`` to their distinct ``children``, of which one parent may have very many.
 
-    Adaptive execution cannot split the right side of a left join, so the children of hot keys are
-    salted and their parents repeated once per salt in use. All other keys join as usual.
+    Adaptive execution cannot split the right side of a left join. So a key with more than
+    ``task_rows`` children has them salted into parts of that size, and its parents are repeated once
+    per part. All other keys join as usual.
     """
-    key = F.xxhash64(*keys)
-    salt = F.pmod(F.hash(*children.columns), F.lit(SALTS))
-    salts_by_hot_key = (
-        children.groupBy(key.alias("key"), salt.alias("salt"))
-        .count()
-        .groupBy("key")
-        .agg(F.sum("count").alias("size"), F.collect_list("salt").alias("salts"))
-        .where(F.col("size") > hot_rows)
-        .orderBy(F.desc("size"), "key")
+    children = children.dropna(subset=list(keys))
+    parts_by_hot_key = (
+        children.groupBy(*keys)
+        .agg(F.expr(f"CAST(ceil(count(*) / {task_rows}) AS int) AS parts"))
+        .where("parts > 1")
+        .orderBy(F.desc("parts"), *keys)
         .limit(MAX_HOT_KEYS)
-        .agg(F.map_from_entries(F.collect_list(F.struct("key", "salts"))))
+        .agg(F.map_from_entries(F.collect_list(F.struct(F.struct(*keys), "parts"))))
         .scalar()
     )
-    salts = F.try_element_at(salts_by_hot_key, key)
-    repeated = parents.withColumn("salt", F.explode_outer(F.coalesce(salts, F.array(F.lit(0)))))
-    salted = children.distinct().withColumn("salt", F.when(salts.isNull(), 0).otherwise(salt))
-    return repeated.join(salted, [*keys, "salt"], "left").drop("salt")
+    parts = F.coalesce(F.try_element_at(parts_by_hot_key, F.struct(*keys)), F.lit(1))
+    repeated = parents.withColumn("parts", parts).selectExpr("*", "explode_outer(sequence(0, parts - 1)) AS salt")
+    salted = children.distinct().withColumns({"salt": F.pmod(F.hash("*"), parts), "is_child": F.lit(True)})
+    # A hot key is known to have children, so a part that got none must not stand in as "no match".
+    return repeated.join(salted, [*keys, "salt"], "left").where("is_child OR parts = 1").drop("parts", "salt", "is_child")
 
 
 def first_row_per(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfline.functions import stock as rules
 from shelfline.functions.dates import date_array
 from shelfline.keys import SKU
-from shelfline.operators.demand import with_trimmed_demand, with_volatility
+from shelfline.operators.demand import demand_volatility, trimmed_demand
 from shelfline.operators.positions import sku_histories, to_positions
 from shelfline.operators.purchasing import open_spans
 from shelfline.operators.relational import sku_timeline
@@ -49,13 +49,16 @@ def with_previous_recommendation(advice: DataFrame, report_dates: Sequence[date]
 
 
 def reorder_panel(
-    stock: DataFrame, sourcing: DataFrame, chain: DataFrame, first: date, last: date, carry: Sequence[str] = ()
+    stock: DataFrame, sourcing: DataFrame, chain: DataFrame, first: date, last: date, decisions_only: bool = False
 ) -> DataFrame:
     """The reorder decision for every stock row from ``first`` through ``last``, dated ``reorder_date``.
 
     Lead times and open purchases are folded to a row per SKU and joined before the days are
     unrolled. The panel itself is therefore never shuffled, and it stays partitioned by SKU for the
     windows that read it.
+
+    A day with a purchase under way is a 'no' whatever the demand. ``decisions_only`` leaves demand
+    unknown on those days, which saves most of the work.
     """
     lead_times = (
         one_source_per_day(sourcing.where(F.col("grass_date").between(first, last)), *LEAD_TIMES)
@@ -64,15 +67,15 @@ def reorder_panel(
     )
     purchases = open_spans(chain, first, last).groupBy(*SKU).agg(F.collect_set("span").alias("spans"))
     under_way = F.exists("spans", lambda span: F.col("as_of").between(span["first"], span["last"]))
+    wanted = ~F.col("in_progress") if decisions_only else F.lit(True)
     return (
-        sku_histories(stock, date_range(first, last), ["be_stock", *carry])
+        sku_histories(stock, date_range(first, last), ["be_stock", "l30d_forecast"])
         .join(lead_times, SKU, "left")
         .join(purchases, SKU, "left")
         .transform(to_positions)
-        .transform(with_trimmed_demand)
-        .transform(with_volatility)
         .selectExpr("*", *(f"try_element_at(lead_times, as_of).{name} AS {name}" for name in LEAD_TIMES))
         .withColumn("in_progress", under_way.eqNullSafe(True))
+        .withColumns({"l30d_demand": F.when(wanted, trimmed_demand()), "volatility": F.when(wanted, demand_volatility())})
         .transform(with_reorder_decision, F.col("in_progress"))
         .drop("lead_times", "spans", "sales_series", "purchasable_dates")
         .withColumnRenamed("as_of", "reorder_date")

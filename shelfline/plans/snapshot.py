@@ -42,8 +42,7 @@ def advice(inputs: RunInputs, dates: Sequence[date], described: bool = False) ->
     sourcing_columns = SOURCING_COLUMNS if described else ["sourcing_status", *reorder.LEAD_TIMES]
     decided = (
         stock_positions(inputs.stock.where(F.col("grass_date") <= max(dates)), dates, carry)
-        .transform(demand.with_trimmed_demand)
-        .transform(demand.with_volatility)
+        .transform(demand.with_demand)
         .transform(sourced, inputs, dates, sourcing_columns)
         .transform(purchasing.with_purchase_progress, inputs.chain, dates)
         .transform(reorder.with_reorder_decision, F.col("pr_in_progress") == "y")
@@ -56,7 +55,7 @@ def causes(inputs: RunInputs, dates: Sequence[date], sourcing_columns: Sequence[
     return (
         stock_positions(inputs.stock, dates)
         .transform(availability.with_purchasable_status)
-        .transform(demand.with_trimmed_demand)
+        .withColumn("l30d_demand", demand.trimmed_demand())
         .transform(sourced, inputs, dates, ["sourcing_status", *sourcing_columns])
         .transform(availability.with_stock_on_hand, inputs.extract("colour"), dates)
         .transform(purchasing.with_purchase_progress, inputs.chain, dates)
@@ -70,8 +69,7 @@ def snapshot(inputs: RunInputs) -> DataFrame:
     return (
         weekly_positions(inputs, ["sales", "be_stock", "category", "shopid"])
         .transform(availability.with_purchasable_status)
-        .transform(demand.with_trimmed_demand)
-        .transform(demand.with_volatility)
+        .transform(demand.with_demand)
         .transform(demand.with_organic_sales)
         .transform(with_warehouse, inputs)
         .transform(sourced, inputs, dates, SOURCING_COLUMNS)
@@ -89,7 +87,8 @@ def snapshot(inputs: RunInputs) -> DataFrame:
 def sourced(positions: DataFrame, inputs: RunInputs, dates: Sequence[date], columns: Sequence[str]) -> DataFrame:
     """The positions that have a sourcing status on their day, with ``columns`` of that day's source."""
     sources = availability.as_of_rows(one_source_per_day(inputs.sourcing, *columns), dates)
-    return positions.join(sources.where("sourcing_status IS NOT NULL"), SKU_AS_OF)
+    # A broadcast here would add a pruning filter to one use of the stock scan, and so double that scan.
+    return positions.join(sources.where("sourcing_status IS NOT NULL").hint("merge"), SKU_AS_OF)
 
 
 def with_description(positions: DataFrame, inputs: RunInputs) -> DataFrame:

@@ -6,8 +6,6 @@ snapshot in the daily job, or just as much of them as a single report needs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,11 +33,11 @@ FOLLOW_UP_COLUMNS = (
 SIGNAL_LABELS = (*lead_times.NAMED_SUPPLIER, *lead_times.REQUEST_LABELS)
 
 
-def panel(inputs: RunInputs, carry: Sequence[str] = ()) -> DataFrame:
+def panel(inputs: RunInputs, decisions_only: bool = False) -> DataFrame:
     """The reorder decision of every SKU on each of the last 56 days."""
     calendar = inputs.calendar
     return reorder_panel(
-        inputs.stock_history, inputs.sourcing, inputs.chain, calendar.panel_start, calendar.yesterday, carry
+        inputs.stock_history, inputs.sourcing, inputs.chain, calendar.panel_start, calendar.yesterday, decisions_only
     )
 
 
@@ -84,7 +82,7 @@ def sku_tracker(inputs: RunInputs, decisions: DataFrame) -> DataFrame:
 
 def matched_signals(inputs: RunInputs, chronological: bool = False) -> DataFrame:
     """Every SKU's reorder signals, each with the first live request that followed it."""
-    return lead_times.match_signals(panel(inputs, ["l30d_forecast"]), inputs.chain, inputs.calendar, chronological)
+    return lead_times.match_signals(panel(inputs, decisions_only=True), inputs.chain, inputs.calendar, chronological)
 
 
 def labelled_signals(signals: DataFrame, tracked: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ SELECT
         ),
         ''
     ) AS shop_name,
-    nullif(p.item_price, 'NaN') AS item_price,
+    if(isnan(p.item_price), NULL, p.item_price) AS item_price,
     p.main_cat,
     c.cat_cluster
 FROM (SELECT DISTINCT * FROM item_profile WHERE is_b2c = 1) AS p

@@ -28,7 +28,7 @@ def reorder_panel(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 
 def reorder_signals(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each finished run of days on which a SKU should have been reordered, dated by its last day."""
-    return reorder.reorder_signals(panel(run_inputs(spark, data_dir, run_date)))
+    return reorder.reorder_signals(panel(run_inputs(spark, data_dir, run_date), decisions_only=True))
 
 
 def latest_reorder_block(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -39,4 +39,4 @@ def latest_reorder_block(spark: SparkSession, data_dir: str, run_date: date = RU
 def advice_backtest(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Whether reorder recommendations really came before stock-outs."""
     inputs = run_inputs(spark, data_dir, run_date)
-    return backtest_advice(panel(inputs), inputs.calendar.yesterday)
+    return backtest_advice(panel(inputs, decisions_only=True), inputs.calendar.yesterday)

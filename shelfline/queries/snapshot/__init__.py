@@ -24,22 +24,14 @@ def _positions(inputs: RunInputs, carry: Sequence[str] = ()) -> DataFrame:
 
 def trimmed_demand(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Daily demand over 30 days, leaving out unavailable days and campaign spikes."""
-    return (
-        _positions(run_inputs(spark, data_dir, run_date))
-        .transform(demand.with_trimmed_demand)
-        .transform(demand.with_trimming_details)
-        .select(*KEY, "observed_days", "spike_limit", "spike_days", "l30d_demand")
-    )
+    measured = demand.with_trimming_details(_positions(run_inputs(spark, data_dir, run_date)))
+    return measured.select(*KEY, "observed_days", "spike_limit", "spike_days", "l30d_demand")
 
 
 def demand_volatility(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """How unsteady demand was over twelve weeks, in days of sales."""
-    return (
-        _positions(run_inputs(spark, data_dir, run_date))
-        .transform(demand.with_volatility)
-        .transform(demand.with_volatility_details)
-        .select(*KEY, "purchasable_days", "mean_sales", "stddev_sales", "volatility")
-    )
+    measured = demand.with_volatility_details(_positions(run_inputs(spark, data_dir, run_date)))
+    return measured.select(*KEY, "purchasable_days", "mean_sales", "stddev_sales", "volatility")
 
 
 def weekly_demand_profile(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

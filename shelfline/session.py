@@ -34,6 +34,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
             .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", local_cores)
+            # Local files are cheap to open, so even a small one is worth splitting between the cores.
+            .config("spark.sql.files.openCostInBytes", "512k")
         )
     return builder.config(map=dict(settings or {})).getOrCreate()
 

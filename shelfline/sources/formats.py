@@ -61,7 +61,11 @@ def read_extract_files(spark: SparkSession, path: str, schema: str, null_token:
         return spark.read.options(**csv_format(null_token).options, recursiveFileLookup=True, enforceSchema=False)
 
     declared = StructType.fromDDL(schema)
-    header = [name.lstrip(BYTE_ORDER_MARK).lower() for name in reader().option("header", False).csv(path).first()]
+    as_declared = reader().schema(declared).csv(path)
+    if not as_declared.inputFiles():
+        return as_declared
+    first_record = reader().option("header", False).csv(path).first()
+    header = [(name or null_token).lstrip(BYTE_ORDER_MARK).lower() for name in first_record]
     if missing := [name for name in declared.names if name not in header]:
         raise SchemaMismatch(f"{path} lacks the columns {', '.join(missing)}")
     as_stored = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import random
-from collections.abc import Collection, Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from shelfline.sources.formats import PARQUET, FileFormat
 
 SCHEMA_FILE = "_schema.json"
 
+# The characters that Spark percent-encodes in the name of a partition folder.
+_ENCODED_IN_PATHS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
@@ -24,8 +28,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class PartitionedTable:
     """A table whose partitions are replaced or extended one by one, leaving the others untouched.
 
-    Without a declared DDL ``schema``, the schema of the rows last written is kept beside the files,
-    so that CSV and empty tables come back with their types too.
+    The schema is kept beside the files, so that CSV and empty tables come back with their types
+    too. That file also marks the folder as such a table: partitions without it are someone else's
+    data and are never overwritten. With a declared DDL ``schema``, the table can be read before it
+    is first written.
     """
 
     def __init__(
@@ -42,64 +48,65 @@ class PartitionedTable:
 
     def read(self, **partitions: Collection) -> DataFrame:
         """All rows, or those of some partitions, as in ``read(country=["ID"])``; only these are listed."""
-        spark, schema = self.folder.spark, self._schema()
+        spark = self.folder.spark
+        schema = self._declared or StructType.fromJson(json.loads(self.folder.read_text(SCHEMA_FILE)))
         if not self.holds(**partitions):
             return no_rows(spark, schema)
-        location = self.folder / self._pattern(partitions) if partitions else self.folder
+        location = self.folder / "/".join(self._patterns(partitions)) if partitions else self.folder
         reader = spark.read.format(self._format.name).options(**self._format.options, basePath=self.folder.path)
         return reader.schema(schema).load(location.path).selectExpr(*schema.names)
 
     def holds(self, **partitions: Collection) -> bool:
         """Whether any of the given partitions has been written."""
-        return all(partitions.values()) and self.folder.contains(self._pattern(partitions))
+        return all(partitions.values()) and self.folder.contains("/".join(self._patterns(partitions)))
 
     def replace(self, rows: DataFrame, *, compact: bool = True, **scope: Collection) -> None:
         """Make ``rows`` the whole content of the partitions in ``scope``, by default of the table.
 
-        A partition in scope that gets no rows this time is emptied, where a plain dynamic overwrite
-        would leave its old rows standing. ``compact`` spends a shuffle on evenly sized files.
+        A partition in scope that gets no rows this time is written empty, where a plain dynamic
+        overwrite would leave its old rows standing. ``compact`` spends a shuffle on even file sizes.
         """
+        self._claim(rows)
         earlier_files = [(leaf, leaf.any_name("part-*")) for leaf in self._leaves(scope)]
-        self._writer(rows, compact).option("partitionOverwriteMode", "dynamic").save(self.folder.path, mode="overwrite")
+        writer = self._writer(rows, compact).option("partitionOverwriteMode", "dynamic")
+        writer.save(self.folder.path, mode="overwrite")
         for leaf, name in earlier_files:
             if name and leaf.contains(name):
                 nothing = no_rows(rows.sparkSession, rows.schema).drop(*self.partition_by)
                 nothing.write.options(**self._format.options).save(leaf.path, self._format.name, mode="overwrite")
-        self._keep_schema(rows)
+        if self.folder.read_text(SCHEMA_FILE) != rows.schema.json():
+            self.folder.write_text(SCHEMA_FILE, rows.schema.json())
 
     def append(self, rows: DataFrame) -> None:
+        self._claim(rows)
         # A staging area of its own keeps this write from committing files that a crashed one left.
         staging = {"mapreduce.job.application.attempt.id": random.SystemRandom().randrange(1, 2**31)}
         self._writer(rows, compact=True).options(**staging).save(self.folder.path, mode="append")
-        self._keep_schema(rows)
+
+    def _claim(self, rows: DataFrame) -> None:
+        if self.folder.contains(SCHEMA_FILE):
+            return
+        if self.holds():
+            raise FileExistsError(f"{self.folder.path} holds data that was not written as this table")
+        self.folder.write_text(SCHEMA_FILE, rows.schema.json())
 
     def _writer(self, rows: DataFrame, compact: bool) -> DataFrameWriter:
         # Unlike a repartition, a rebalance splits a large partition over many tasks.
-        arranged = rows.hint("rebalance", *self.partition_by) if compact else rows
-        return arranged.write.format(self._format.name).options(**self._format.options).partitionBy(*self.partition_by)
+        writer = (rows.hint("rebalance", *self.partition_by) if compact else rows).write
+        return writer.format(self._format.name).options(**self._format.options).partitionBy(*self.partition_by)
 
-    def _pattern(self, partitions: dict[str, Collection]) -> str:
-        return "/".join(self._level(column, partitions) for column in self.partition_by)
-
-    def _level(self, column: str, partitions: dict[str, Collection]) -> str:
+    def _patterns(self, partitions: Mapping[str, Collection]) -> list[str]:
+        """For each level of folders, a glob pattern that matches just the given values."""
         if unknown := partitions.keys() - set(self.partition_by):
             raise ValueError(f"{self.folder.path} is not partitioned by {', '.join(sorted(unknown))}")
-        values = "{" + ",".join(map(str, partitions[column])) + "}" if column in partitions else "*"
-        return f"{column}={values}"
+        return [f"{name}={_any_of(partitions[name]) if name in partitions else '*'}" for name in self.partition_by]
 
-    def _leaves(self, scope: dict[str, Collection]) -> list[Folder]:
+    def _leaves(self, scope: Mapping[str, Collection]) -> list[Folder]:
         folders = [self.folder] if all(scope.values()) else []
-        for column in self.partition_by:
-            folders = [folder / name for folder in folders for name in folder.names(self._level(column, scope))]
+        for pattern in self._patterns(scope):
+            folders = [folder / name for folder in folders for name in folder.names(pattern)]
         return folders
 
-    def _schema(self) -> StructType:
-        return self._declared or StructType.fromJson(json.loads(self.folder.read_text(SCHEMA_FILE)))
-
-    def _keep_schema(self, rows: DataFrame) -> None:
-        if not self._declared:
-            self.folder.write_text(SCHEMA_FILE, rows.schema.json())
-
 
 class VersionedTable:
     """A current-state table that each update writes anew, as ``version=<n>`` beside the last one.
@@ -126,9 +133,13 @@ class VersionedTable:
         return self.folder.spark.read.schema(self._schema).parquet(self._version(version).path)
 
     def write(self, rows: DataFrame, version: int) -> None:
-        writer = rows.selectExpr(*self._schema.names).write.option("partitionOverwriteMode", "static")
-        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        marked.parquet(self._version(version).path, mode="overwrite")
+        writer = rows.selectExpr(*self._schema.names).write.mode("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._version(version).path)
 
     def _version(self, number: int) -> Folder:
         return self.folder / f"version={number}"
+
+
+def _any_of(values: Collection) -> str:
+    names = (_ENCODED_IN_PATHS.sub(lambda found: f"%{ord(found[0]):02X}", str(value)) for value in values)
+    return "{" + ",".join(re.sub("[,}]", r"\\\g<0>", name) for name in names) + "}"

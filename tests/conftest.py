@@ -4,6 +4,7 @@ import pytest
 
 from shelfline import build_session
 from shelfline.sources.folders import Folder
+from tests.awkward import awkward_tables
 from tests.support import write_tables
 
 
@@ -15,6 +16,11 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
 @pytest.fixture
 def tables(spark, tmp_path):
     """Writes the given rows as a new folder of source tables, and returns its path."""

@@ -23,6 +23,7 @@ import shelfline.queries
 from shelfline.functions.dates import midnight_epoch
 from shelfline.queries.arguments import RUN_DATE
 from shelfline.run_calendar import RunCalendar
+from shelfline.sources.folders import Folder
 from shelfline.sources.schemas import SOURCE_SCHEMAS
 
 CALENDAR = RunCalendar(RUN_DATE)
@@ -162,18 +163,22 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def files_below(folder: Folder) -> dict[Path, int]:
+    """Every file below a local folder, with the time at which it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder.path).rglob("*") if path.is_file()}
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and wanted is not None:
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(found) and math.isnan(wanted))
     return found == wanted
 
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that noise in a float cannot reorder rows that have a key."""
-    exact = [(value is None or isinstance(value, float), value) for value in row]
-    floats = [(value is None, value or 0.0) for inexact, value in exact if inexact]
-    return [(inexact, 0 if inexact else value) for inexact, value in exact], floats
+    exact = [(0, 0) if value is None or isinstance(value, float) else (1, value) for value in row]
+    return exact, [f"{value:+020.6f}" if isinstance(value, float) else "" for value in row]
