@@ -123,7 +123,11 @@ def lost_sales(stock: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("expected", F.avg("demand").over(month_before))
         .where("is_out")
         .groupBy(*SKU)
-        .agg(F.count("*").alias("out_days"), F.count("expected").alias("estimated_days"), F.sum("expected").alias("lost"))
+        .agg(
+            F.count("*").alias("out_days"),
+            F.count("expected").alias("estimated_days"),
+            F.sum("expected").alias("lost"),
+        )
         .join(catalog.select(*SKU, "item_price"), SKU, "left")
         .selectExpr(
             "country", "sku_id", "out_days", "estimated_days", "lost AS lost_units", "lost * item_price AS lost_revenue"

@@ -126,7 +126,7 @@ def age_layers(warehouse: DataFrame, deliveries: DataFrame, as_of: date) -> Data
         .distinct()
     )
     newest_first = sku_timeline(F.desc_nulls_last("grass_date"))
-    in_stock = F.max("stock_on_hand").over(newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    in_stock = F.max("stock_on_hand").over(Window.partitionBy(*SKU))
     newer = F.zeroifnull(F.sum("received_units").over(newest_first.rowsBetween(Window.unboundedPreceding, -1)))
     return (
         union_all([deliveries.where(F.col("grass_date") <= as_of), on_hand])

@@ -99,6 +99,7 @@ def survival_curve(lines: DataFrame, as_of: date) -> DataFrame:
     duration, not over the lines.
     """
     duration = F.coalesce("lead_days", F.datediff(F.lit(as_of), "po_date"))
+    waits_on = 1 - F.col("delivered") / F.col("at_risk")
     country = Window.partitionBy("country").rowsBetween(Window.unboundedPreceding, 0)
     return (
         lines.groupBy("country", duration.alias("duration_days"))
@@ -106,7 +107,7 @@ def survival_curve(lines: DataFrame, as_of: date) -> DataFrame:
         .withColumn("at_risk", F.sum("lines").over(country.orderBy(F.desc("duration_days"))))
         .where("delivered > 0")
         .select("country", "duration_days", "at_risk", "delivered")
-        .withColumn("still_waiting", F.product(F.expr("1 - delivered / at_risk")).over(country.orderBy("duration_days")))
+        .withColumn("still_waiting", F.product(waits_on).over(country.orderBy("duration_days")))
     )
 
 

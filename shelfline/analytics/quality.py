@@ -31,7 +31,8 @@ def feed_readiness(
     return (
         align(["country"], grid(stock.sparkSession, country=expected_countries), latest, ready)
         .withColumn("as_of", F.explode(date_array(dates)))
-        .selectExpr("country", "as_of", "array_contains(ready_dates, as_of) IS NOT TRUE AS is_empty", "latest_stock_date")
+        .withColumn("is_empty", F.expr("array_contains(ready_dates, as_of) IS NOT TRUE"))
+        .select("country", "as_of", "is_empty", "latest_stock_date")
     )
 
 

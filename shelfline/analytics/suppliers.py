@@ -78,7 +78,9 @@ def sourcing_groups(supplier_master: DataFrame, supplier_skus: DataFrame) -> Dat
         .fillna(0, ["led_skus", "sole_source_skus"])
         .withColumn("group_id", F.coalesce("root", "supplier_id"))
     )
-    groups = members.groupBy("group_id").agg(F.count("*").alias("group_suppliers"), F.sum("led_skus").alias("group_skus"))
+    groups = members.groupBy("group_id").agg(
+        F.count("*").alias("group_suppliers"), F.sum("led_skus").alias("group_skus")
+    )
     return lookup(members, groups, ["group_id"]).select(
         "supplier_id", "country", "group_id", "group_suppliers", "group_skus", "sole_source_skus"
     )

@@ -7,10 +7,12 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
+from pyspark.sql import SparkSession
+
 from shelfline.jobs.daily import COUNTRIES, run_country_reports
+from shelfline.jobs.exports import export_reports
 from shelfline.jobs.regional import SUMMARY_STAGE, run_regional_summary
-from shelfline.jobs.run_folder import STAGES, RunFolder
-from shelfline.run_calendar import RunCalendar
+from shelfline.jobs.run_folder import STAGES
 from shelfline.session import build_session
 from shelfline.sources.folders import Folder
 from shelfline.sources.tables import SourceTables
@@ -23,6 +25,14 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     source = parser.add_mutually_exclusive_group()
     source.add_argument("--tables", metavar="FOLDER", help="folder that holds the source tables as <name>.parquet")
     source.add_argument("--database", help="catalog database that holds the source tables")
+    parser.add_argument(
+        "--route",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("SOURCE", "TABLE"),
+        help="the name of a source in the database; {country} in it stands for one table per country",
+    )
     parser.add_argument("--output", metavar="FOLDER", required=True, help="folder for saved stages and reports")
     parser.add_argument(
         "--date",
@@ -36,6 +46,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         "--skip", nargs="+", default=(), choices=[*STAGES, SUMMARY_STAGE], help="stages not to build in this attempt"
     )
     parser.add_argument("--stop-after", choices=STAGES, help="end the attempt after this stage")
+    parser.add_argument("--csv", action="store_true", help="also write the reports as CSV for spreadsheets")
     parser.add_argument("--local-cores", type=int, metavar="N", help="run on N cores of this machine")
     arguments = parser.parse_args(argv)
     if not (arguments.tables or arguments.database or arguments.resume or set(arguments.skip) & set(STAGES)):
@@ -43,6 +54,18 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     return arguments
 
 
+def source_tables(spark: SparkSession, arguments: argparse.Namespace) -> SourceTables | None:
+    def routed(table: str) -> str | dict[str, str]:
+        if "{country}" not in table:
+            return table
+        return {code: table.format(country=code.lower()) for code in arguments.countries}
+
+    if arguments.database:
+        routes = {name: routed(table) for name, table in arguments.route}
+        return SourceTables.from_catalog(spark, arguments.database, routes)
+    return SourceTables.from_folder(spark, arguments.tables) if arguments.tables else None
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job. The exit status is 1 if a country was left out because its saved stages are missing."""
     arguments = parse_arguments(argv)
@@ -50,20 +73,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfline").setLevel(logging.INFO)
 
     spark = build_session(arguments.local_cores)
-    tables = None
-    if arguments.tables:
-        tables = SourceTables.from_folder(spark, arguments.tables)
-    elif arguments.database:
-        tables = SourceTables.from_catalog(spark, arguments.database)
-
-    output = Folder(spark, arguments.output)
-    run = (tables, output, arguments.date, arguments.countries)
+    tables, output = source_tables(spark, arguments), Folder(spark, arguments.output)
+    run_date, countries, resume = arguments.date, arguments.countries, arguments.resume
     if arguments.stop_after:
         skip = set(arguments.skip) - {SUMMARY_STAGE}
-        run_country_reports(*run, resume=arguments.resume, skip=skip, stop_after=arguments.stop_after)
+        run = run_country_reports(
+            tables, output, run_date, countries, resume=resume, skip=skip, stop_after=arguments.stop_after
+        )
     else:
-        run_regional_summary(*run, resume=arguments.resume, skip=arguments.skip)
+        run = run_regional_summary(tables, output, run_date, countries, resume=resume, skip=arguments.skip)
 
-    finished = RunFolder(output, RunCalendar(arguments.date)).finished_stages()
-    last_stage = arguments.stop_after or STAGES[-1]
-    return 0 if all(last_stage in finished.get(country, {}) for country in arguments.countries) else 1
+    if arguments.csv and (published := run.countries_with("reports", countries)):
+        export_reports(run, run.folder / "csv", published)
+    return 0 if run.countries_with(arguments.stop_after or "reports", countries) == list(countries) else 1

@@ -26,7 +26,7 @@ from shelfline.plans.extracts import EXTRACTS
 from shelfline.plans.inputs import RunInputs
 from shelfline.plans.snapshot import snapshot
 from shelfline.run_calendar import RunCalendar
-from shelfline.session import map_concurrently
+from shelfline.session import map_concurrently, run_together
 from shelfline.sources.folders import Folder, materialise
 from shelfline.sources.tables import SourceTables
 
@@ -84,15 +84,14 @@ def labelled(rows: DataFrame, report: str, calendar: RunCalendar) -> DataFrame:
 
 def report_manifest(run: RunFolder, countries: Sequence[str]) -> DataFrame:
     """A row per country and report, with the rows and suppliers counted in the published files."""
-    published = union_all(
-        [
-            run.table("reports", name).read(country=countries).selectExpr("country", f"'{name}' AS report", "supplier_id")
-            for name in REPORTS
-        ]
-    )
+
+    def published(name: str) -> DataFrame:
+        rows = run.table("reports", name).read(country=countries)
+        return rows.select("country", "supplier_id", F.lit(name).alias("report"), F.lit(True).alias("published"))
+
     dates = F.create_map(*(F.lit(part) for name in REPORTS for part in (name, report_date(name, run.calendar))))
     return (
-        union_all([published.withColumn("published", F.lit(True)), grid(run.spark, country=countries, report=REPORTS)])
+        union_all([*map(published, REPORTS), grid(run.spark, country=countries, report=REPORTS)])
         .groupBy("country", "report")
         .agg(F.count("published").alias("row_count"), F.count_distinct("supplier_id").alias("supplier_count"))
         .select("country", "report", dates[F.col("report")].alias("report_date"), "row_count", "supplier_count")
@@ -152,8 +151,11 @@ def _save_tracker(run: RunFolder, countries: list[str]) -> None:
     def find_signals() -> DataFrame:
         return materialise(tracking.matched_signals(inputs), "signals")
 
-    signals = tracking.labelled_signals(*map_concurrently(run.spark, lambda step: step(), [find_signals, save_sku_tracker]))
-    plans = {"requests": lambda: request_lead_times(signals), "receipts": lambda: tracking.receipt_table(inputs, signals)}
+    signals = tracking.labelled_signals(*run_together(run.spark, find_signals, save_sku_tracker))
+    plans = {
+        "requests": lambda: request_lead_times(signals),
+        "receipts": lambda: tracking.receipt_table(inputs, signals),
+    }
     _save(run, "tracker", countries, plans)
 
 

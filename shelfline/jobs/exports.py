@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import NULL_TOKEN
+from shelfline.jobs.daily import REPORTS
+from shelfline.jobs.run_folder import RunFolder
 from shelfline.operators.relational import grid, union_all
 from shelfline.plans.extracts import EXTRACTS
 from shelfline.plans.inputs import RunInputs
@@ -18,6 +20,8 @@ from shelfline.sources.formats import csv_format
 from shelfline.sources.stored import PartitionedTable
 from shelfline.sources.tables import SourceTables
 
+SPREADSHEET_CSV = csv_format(NULL_TOKEN, byte_order_mark=True)
+
 
 def export_extracts(
     tables: SourceTables, output: Folder, calendar: RunCalendar, countries: Sequence[str]
@@ -33,9 +37,20 @@ def export_extracts(
     return exported
 
 
+def export_reports(run: RunFolder, output: Folder, countries: Sequence[str]) -> dict[str, PartitionedTable]:
+    """Copy a run's published reports to ``<output>/<report>/country=<code>/*.csv``, ready for a spreadsheet."""
+    exported = {name: PartitionedTable(output / name, file_format=SPREADSHEET_CSV) for name in REPORTS}
+
+    def export(name: str) -> None:
+        exported[name].replace(run.table("reports", name).read(country=countries), country=countries)
+
+    map_concurrently(run.spark, export, exported)
+    return exported
+
+
 def snapshot_files(output: Folder) -> PartitionedTable:
     """The snapshot as CSV per country and as-of date, with every null spelled ``n.a.``."""
-    return PartitionedTable(output / "snapshot", ["country", "as_of"], csv_format(NULL_TOKEN))
+    return PartitionedTable(output / "snapshot", ["country", "as_of"], SPREADSHEET_CSV)
 
 
 def count_by_country(parts: Iterable[tuple[str, DataFrame]], label: str, countries: Sequence[str]) -> DataFrame:

@@ -26,7 +26,8 @@ log = logging.getLogger(__name__)
 
 SUMMARY_STAGE = "summaries"
 
-REGISTER_SCHEMA = "country string, report string, report_date date, row_count bigint, supplier_count bigint, run_date date"
+REGISTER_SCHEMA = """
+    country string, report string, report_date date, row_count bigint, supplier_count bigint, run_date date"""
 
 # The reports that the summaries are built from, with the columns they read.
 _DETAIL_COLUMNS = f"""
@@ -49,7 +50,7 @@ def run_regional_summary(
     *,
     resume: bool = False,
     skip: Collection[str] = (),
-) -> None:
+) -> RunFolder:
     """Publish and register the reports of ``countries``, then summarise the latest reports of the region.
 
     ``resume`` and ``skip`` work as in :func:`run_country_reports`; ``skip`` may also name 'summaries'.
@@ -58,6 +59,7 @@ def run_regional_summary(
     register_reports(output, run, countries)
     if SUMMARY_STAGE not in skip:
         publish_summaries(output, run.calendar, list(dict.fromkeys([*summaries.REGION, *countries])))
+    return run
 
 
 def register(output: Folder) -> PartitionedTable:
@@ -71,8 +73,7 @@ def summary_table(output: Folder, name: str) -> PartitionedTable:
 
 def register_reports(output: Folder, run: RunFolder, countries: Sequence[str]) -> None:
     """Make ``run``'s reports the latest for those of ``countries`` that it has finished."""
-    finished = run.finished_stages()
-    if published := [country for country in countries if "reports" in finished.get(country, {})]:
+    if published := run.countries_with("reports", dict.fromkeys(countries)):
         entries = report_manifest(run, published).withColumn("run_date", F.lit(run.calendar.run_date))
         register(output).replace(entries, country=published)
 
@@ -105,7 +106,9 @@ def publish_summaries(output: Folder, calendar: RunCalendar, countries: Sequence
     map_concurrently(output.spark, lambda name: publish_summary(output, name, plans[name](), calendar), plans)
 
 
-def _registered_runs(output: Folder, calendar: RunCalendar, countries: Sequence[str]) -> list[tuple[RunFolder, list[str]]]:
+def _registered_runs(
+    output: Folder, calendar: RunCalendar, countries: Sequence[str]
+) -> list[tuple[RunFolder, list[str]]]:
     """The runs that hold the latest reports, each with its countries. Those without are named and left out."""
     entries = defaultdict(list)
     for entry in register(output).read(country=countries).where(F.col("report").isin(*SUMMARISED_REPORTS)).collect():
@@ -114,13 +117,12 @@ def _registered_runs(output: Folder, calendar: RunCalendar, countries: Sequence[
     runs = []
     for run_date, listed in entries.items():
         run = RunFolder(output, RunCalendar(run_date))
-        finished = {country for country, stages in run.finished_stages().items() if "reports" in stages}
         lost = {
             entry.country
             for entry in listed
             if entry.row_count and not run.table("reports", entry.report).holds(country=[entry.country])
         }
-        if intact := sorted(({entry.country for entry in listed} & finished) - lost):
+        if intact := run.countries_with("reports", sorted({entry.country for entry in listed} - lost)):
             runs.append((run, intact))
             if run_date != calendar.run_date:
                 log.warning("the latest reports of %s are from the run of %s", ", ".join(intact), run_date)

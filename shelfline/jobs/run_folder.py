@@ -9,7 +9,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from shelfline.run_calendar import RunCalendar
@@ -46,6 +46,11 @@ class RunFolder:
                 finished[country] = stages | ({event["stage"]: event["attempt"]} if event["finished"] else {})
         return finished
 
+    def countries_with(self, stage: str, countries: Iterable[str]) -> list[str]:
+        """Those of ``countries`` that have finished ``stage``."""
+        finished = self.finished_stages()
+        return [country for country in countries if stage in finished.get(country, {})]
+
     def next_attempt(self) -> int:
         return 1 + max((event["attempt"] for event in self._events()), default=0)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.analytics.quality import stock_row_problem
 from shelfline.functions.stock import is_out
 from shelfline.keys import SKU
-from shelfline.session import map_concurrently
+from shelfline.session import run_together
 from shelfline.sources.folders import Folder
 from shelfline.sources.stored import PartitionedTable, VersionedTable
 from shelfline.sources.tables import SourceTables
@@ -28,11 +28,9 @@ def validate_stock_feed(tables: SourceTables, output: Folder) -> tuple[Partition
     tables.check_schema("daily_stock")
     checked = tables["daily_stock"].withColumn("problem", stock_row_problem())
     accepted, quarantine = PartitionedTable(output / "accepted"), PartitionedTable(output / "quarantine")
-    contents = {
-        accepted: checked.where("problem IS NULL").drop("problem").distinct(),
-        quarantine: checked.where("problem IS NOT NULL").groupBy(*checked.columns).agg(F.count("*").alias("copies")),
-    }
-    map_concurrently(tables.spark, lambda table: table.replace(contents[table], compact=False), contents)
+    good = checked.where("problem IS NULL").drop("problem").distinct()
+    bad = checked.where("problem IS NOT NULL").groupBy(*checked.columns).agg(F.count("*").alias("copies"))
+    run_together(tables.spark, lambda: accepted.replace(good, compact=False), lambda: quarantine.replace(bad))
     return accepted, quarantine
 
 

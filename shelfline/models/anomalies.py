@@ -68,8 +68,9 @@ def unusual_days(stock: DataFrame, warehouse: DataFrame, threshold: float = 4.0)
     )
 
     def deviations(check: Check) -> Column:
+        spread = MAD_TO_DEVIATION * F.median(F.abs(check.name)).over(whole_sku)
         # Chance alone gives counts a deviation of one, however steady the SKU has been so far.
-        return F.col(check.name) / F.greatest(MAD_TO_DEVIATION * F.median(F.abs(check.name)).over(whole_sku), F.lit(1.0))
+        return F.col(check.name) / F.greatest(spread, F.lit(1.0))
 
     def finding(check: Check) -> Column:
         return F.struct(

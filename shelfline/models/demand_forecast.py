@@ -13,6 +13,7 @@ from shelfline.functions.stock import DEMAND_DAYS, shows_demand
 from shelfline.keys import SKU
 from shelfline.models.regression import fit_least_absolute, weighted_sum
 from shelfline.operators.positions import sku_histories
+from shelfline.run_calendar import date_range
 from shelfline.sources.folders import materialise
 
 HORIZON_DAYS = 7
@@ -20,7 +21,13 @@ TRAINING_WEEKS = 4
 WEEKDAY_WEEKS = 8
 
 # The forecasts that are blended, with the weights that hold before any training.
-PRIOR_WEIGHTS = {"month_mean": 1.0, "month_trimmed": 0.0, "month_median": 0.0, "week_median": 0.0, "weekday_median": 0.0}
+PRIOR_WEIGHTS = {
+    "month_mean": 1.0,
+    "month_trimmed": 0.0,
+    "month_median": 0.0,
+    "week_median": 0.0,
+    "weekday_median": 0.0,
+}
 
 
 def forecast_demand(stock: DataFrame, cutoff: date) -> DataFrame:
@@ -50,16 +57,17 @@ def with_actual_units(forecast: DataFrame, stock: DataFrame, cutoff: date) -> Da
 def _examples(stock: DataFrame, cutoff: date) -> DataFrame:
     """A row per SKU, forecast origin and day ahead; ``units`` is the outcome where it is known by ``cutoff``."""
     origins = [cutoff - timedelta(weeks=back) for back in range(TRAINING_WEEKS + 1)]
-    known = stock.where(F.col("grass_date").between(origins[-1] - timedelta(weeks=WEEKDAY_WEEKS), cutoff))
-    sales, origin, month, day = F.col("sales_series"), F.col("origin"), F.col("month"), F.col("forecast_date")
+    first = origins[-1] - timedelta(weeks=WEEKDAY_WEEKS)
+    sales, origin, month = F.col("sales_series"), F.col("origin"), F.col("month")
+    by_day = F.transform(date_array(date_range(first, cutoff)), lambda day: F.get(series.trailing(sales, day, 1), 0))
 
-    def sales_on(when: Column) -> Column:
-        return F.get(series.trailing(sales, when, 1), 0)
+    def sales_weeks_before(weeks: int) -> Column:
+        return F.get("by_day", F.datediff("forecast_date", F.lit(first + timedelta(weeks=weeks))))
 
-    weeks_back = F.sequence(F.lit(1), F.lit(WEEKDAY_WEEKS))
-    same_weekday = F.array_compact(F.transform(weeks_back, lambda back: sales_on(F.date_sub(day, 7 * back))))
+    same_weekday = F.array_compact(F.array(*map(sales_weeks_before, range(1, WEEKDAY_WEEKS + 1))))
     return (
-        sku_histories(known, origins)
+        sku_histories(stock.where(F.col("grass_date").between(first, cutoff)), origins)
+        .withColumn("by_day", by_day)
         .withColumn("origin", F.explode(date_array(origins)))
         .withColumn("month", series.trailing(sales, origin, DEMAND_DAYS))
         .where(F.size(month) > 0)
@@ -77,7 +85,7 @@ def _examples(stock: DataFrame, cutoff: date) -> DataFrame:
             {
                 "week_median": F.coalesce("week_median", "month_median"),
                 "weekday_median": F.coalesce(series.median(same_weekday), "month_median"),
-                "units": sales_on(day),
+                "units": sales_weeks_before(0),
             }
         )
         .select(*SKU, "origin", "forecast_date", *PRIOR_WEIGHTS, "units")

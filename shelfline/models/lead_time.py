@@ -22,14 +22,16 @@ def predict_lead_times(lines: DataFrame, split: date) -> DataFrame:
     level with few deliveries stays close to the one above, and an unknown or unseen one equals it.
     Logarithms keep the rare very late delivery from skewing a supplier's estimate.
     """
-    lines = materialise(lines.select(*ORDER_LINE, *SUPPLIER, "po_date", "first_receipt_date", "lead_days"), "order-lines")
+    needed = lines.select(*ORDER_LINE, *SUPPLIER, "po_date", "first_receipt_date", "lead_days")
+    lines = materialise(needed, "order-lines")
     delivered = lines.where(F.col("first_receipt_date") < split).withColumn("log_days", F.log1p("lead_days"))
     mean_log_days, mean_days = delivered.agg(F.avg("log_days"), F.avg("lead_days")).first()
 
     predicted = lines.where(F.col("po_date") >= split).withColumn("estimate", F.lit(mean_log_days).cast("double"))
     for keys, prior_weight in LEVELS:
         evidence = delivered.groupBy(*keys).agg(F.sum("log_days").alias("total"), F.count("*").alias("deliveries"))
-        shrunken = (F.zeroifnull("total") + prior_weight * F.col("estimate")) / (F.zeroifnull("deliveries") + prior_weight)
+        weight = F.zeroifnull("deliveries") + prior_weight
+        shrunken = (F.zeroifnull("total") + prior_weight * F.col("estimate")) / weight
         predicted = lookup(predicted, evidence, keys).withColumn("estimate", shrunken).drop("total", "deliveries")
     return predicted.select(
         *ORDER_LINE,

@@ -18,7 +18,9 @@ def weighted_sum(weights: Mapping[str, float]) -> Column:
     return F.expr(" + ".join(f"{name} * {weight!r}D" for name, weight in weights.items()))
 
 
-def fit_least_absolute(examples: DataFrame, label: str, prior: Mapping[str, float], passes: int = 6) -> dict[str, float]:
+def fit_least_absolute(
+    examples: DataFrame, label: str, prior: Mapping[str, float], passes: int = 6
+) -> dict[str, float]:
     """Weights for the features named in ``prior`` that minimise the absolute error on ``label``.
 
     Each pass of iteratively reweighted least squares is one scan, which reduces the examples to a

@@ -39,7 +39,8 @@ def stockout_risk(stock: DataFrame, cutoff: date) -> DataFrame:
     """
     examples = materialise(_examples(stock, cutoff), "risk-examples")
     log_odds = _fit(examples.where(F.col("origin") < cutoff))
-    return examples.where(F.col("origin") == cutoff).select("country", "sku_id", (1 / (1 + F.exp(-log_odds))).alias("risk"))
+    risk = 1 / (1 + F.exp(-log_odds))
+    return examples.where(F.col("origin") == cutoff).select("country", "sku_id", risk.alias("risk"))
 
 
 def with_outcome(risks: DataFrame, stock: DataFrame, cutoff: date) -> DataFrame:
@@ -53,8 +54,10 @@ def _examples(stock: DataFrame, cutoff: date) -> DataFrame:
     origins = [cutoff - timedelta(weeks=back) for back in range(TRAINING_WEEKS + 1)]
     origin = F.col("origin")
     demand = F.when(shows_demand(), F.greatest(units_sold(), F.lit(0.0)))
-    on_sale = F.when(on_dates("grass_date", origins) & ~is_out(), F.struct(F.col("grass_date").alias("origin"), "be_stock"))
-    ran_out = F.exists("days", lambda day: day["is_out"] & F.datediff(day["grass_date"], origin).between(1, HORIZON_DAYS))
+    position = F.struct(F.col("grass_date").alias("origin"), "be_stock")
+    on_sale = F.when(on_dates("grass_date", origins) & ~is_out(), position)
+    horizon = F.date_add(origin, HORIZON_DAYS)
+    ran_out = F.exists("days", lambda day: day["is_out"] & within_days(day["grass_date"], horizon, HORIZON_DAYS))
     return (
         stock.where(F.col("grass_date").between(origins[-1] - timedelta(DEMAND_DAYS), cutoff))
         .groupBy(*SKU)

@@ -38,7 +38,9 @@ def sku_brands(stock: DataFrame, item_profile: DataFrame, dates: Sequence[date])
     skus = stock.where(on_dates("grass_date", dates)).select("sku_id").distinct()
     brands = item_profile.groupBy("itemid", "country").agg(F.min("brand").alias("brand"))
     return (
-        skus.withColumn("itemid", item_id("sku_id")).join(brands, "itemid").select("country", "sku_id", "itemid", "brand")
+        skus.withColumn("itemid", item_id("sku_id"))
+        .join(brands, "itemid")
+        .select("country", "sku_id", "itemid", "brand")
     )
 
 

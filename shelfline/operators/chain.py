@@ -88,8 +88,8 @@ def with_trace_keys(chain: DataFrame) -> DataFrame:
 def fulfilment(chain: DataFrame, count_lines_once: bool = False) -> DataFrame:
     """Received over requested units for each SKU, request and order with a receipt.
 
-    The established reports sum both over chain rows, so a line delivered in two parts is counted as
-    requested twice. ``count_lines_once`` counts every distinct line and receipt a single time.
+    The reports sum both over chain rows, so a line delivered in two parts counts as requested twice.
+    ``count_lines_once`` counts every distinct line and receipt a single time.
     """
     keys = ["country", "sku_id", "pr_id", "order_id"]
     received = chain.where("inbound_quantity IS NOT NULL")

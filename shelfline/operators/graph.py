@@ -43,4 +43,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _forms_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other edge."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, has_lower)")
-    return ends.groupBy("node").agg(F.expr("count(*) > 1 AND bool_or(has_lower) AS unsettled")).where("unsettled").isEmpty()
+    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.bool_or("has_lower").alias("has_lower"))
+    return nodes.where("has_lower AND degree > 1").isEmpty()

@@ -47,4 +47,5 @@ def to_positions(histories: DataFrame) -> DataFrame:
 
 
 def stock_positions(stock: DataFrame, dates: Sequence[date], carry: Sequence[str] = ()) -> DataFrame:
-    return to_positions(sku_histories(stock, dates, carry))
+    """The positions on ``dates``, with the history up to the last of them."""
+    return to_positions(sku_histories(stock.where(F.col("grass_date") <= max(dates)), dates, carry))

@@ -74,17 +74,20 @@ def latest_documents() -> list[Column]:
     ]
 
 
+def _is_recent(day: str) -> Column:
+    return within_days(F.col(day), F.col("as_of"), PROGRESS_DAYS)
+
+
 def progress_flags() -> list[Column]:
     """Aggregates for what was raised, still open or closed in the last two weeks.
 
     An order implies its request, so each order flag raises the matching request flag.
     """
-    as_of = F.col("as_of")
-    requested = is_live_request() & within_days(F.col("pr_date"), as_of, PROGRESS_DAYS)
-    ordered = is_live_order() & within_days(F.col("po_date"), as_of, PROGRESS_DAYS)
+    requested = is_live_request() & _is_recent("pr_date")
+    ordered = is_live_order() & _is_recent("po_date")
     awaiting_order = requested & F.expr("po_date IS NULL OR po_date > as_of")
     awaiting_goods = ordered & F.expr("inbound_date IS NULL OR inbound_date > as_of")
-    closed = is_closed_request() & within_days(F.col("pr_date"), as_of, CANCELLATION_DAYS)
+    closed = is_closed_request() & within_days(F.col("pr_date"), F.col("as_of"), CANCELLATION_DAYS)
     return [
         y_or_n(F.bool_or(requested | ordered)).alias("pr_generated"),
         y_or_n(F.bool_or(ordered)).alias("po_generated"),
@@ -101,9 +104,14 @@ def purchase_state(chain: DataFrame, dates: Sequence[date], measures: Sequence[C
 
 
 def recent_progress(chain: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """The progress flags of the SKUs that can have any set: those with a recent request or order."""
-    recent = chain.where(F.greatest("pr_date", "po_date") > min(dates) - timedelta(PROGRESS_DAYS))
-    return purchase_state(recent, dates, progress_flags())
+    """The progress flags wherever any can be set: on the dates that follow closely on a request or order."""
+    return (
+        chain.where(F.greatest("pr_date", "po_date") > min(dates) - timedelta(PROGRESS_DAYS))
+        .withColumn("as_of", F.explode(date_array(dates)))
+        .where(_is_recent("pr_date") | _is_recent("po_date"))
+        .groupBy(*SKU_AS_OF)
+        .agg(*progress_flags())
+    )
 
 
 def with_purchase_progress(positions: DataFrame, chain: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -151,7 +159,8 @@ def open_purchase_days(chain: DataFrame, first: date, last: date) -> DataFrame:
 
     Spans are merged per request and unrolled into days only after that shuffle.
     """
-    days = F.expr("array_distinct(flatten(transform(spans, span -> sequence(unix_date(span.first), unix_date(span.last)))))")
+    unrolled = F.transform("spans", lambda span: F.sequence(F.unix_date(span["first"]), F.unix_date(span["last"])))
+    days = F.array_distinct(F.flatten(unrolled))
     return (
         open_spans(chain, first, last)
         .groupBy("pr_id", "pr_date", *SKU)

@@ -47,7 +47,8 @@ def expand(parents: DataFrame, children: DataFrame, keys: Sequence[str], task_ro
     repeated = parents.withColumn("parts", parts).selectExpr("*", "explode_outer(sequence(0, parts - 1)) AS salt")
     salted = children.distinct().withColumns({"salt": F.pmod(F.hash("*"), parts), "is_child": F.lit(True)})
     # A hot key is known to have children, so a part that got none must not stand in as "no match".
-    return repeated.join(salted, [*keys, "salt"], "left").where("is_child OR parts = 1").drop("parts", "salt", "is_child")
+    joined = repeated.join(salted, [*keys, "salt"], "left").where("is_child OR parts = 1")
+    return joined.drop("parts", "salt", "is_child")
 
 
 def first_row_per(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

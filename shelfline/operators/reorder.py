@@ -69,13 +69,14 @@ def reorder_panel(
     under_way = F.exists("spans", lambda span: F.col("as_of").between(span["first"], span["last"]))
     wanted = ~F.col("in_progress") if decisions_only else F.lit(True)
     return (
-        sku_histories(stock, date_range(first, last), ["be_stock", "l30d_forecast"])
+        sku_histories(stock.where(F.col("grass_date") <= last), date_range(first, last), ["be_stock", "l30d_forecast"])
         .join(lead_times, SKU, "left")
         .join(purchases, SKU, "left")
         .transform(to_positions)
         .selectExpr("*", *(f"try_element_at(lead_times, as_of).{name} AS {name}" for name in LEAD_TIMES))
         .withColumn("in_progress", under_way.eqNullSafe(True))
-        .withColumns({"l30d_demand": F.when(wanted, trimmed_demand()), "volatility": F.when(wanted, demand_volatility())})
+        .withColumn("l30d_demand", F.when(wanted, trimmed_demand()))
+        .withColumn("volatility", F.when(wanted, demand_volatility()))
         .transform(with_reorder_decision, F.col("in_progress"))
         .drop("lead_times", "spans", "sales_series", "purchasable_dates")
         .withColumnRenamed("as_of", "reorder_date")
@@ -85,7 +86,7 @@ def reorder_panel(
 def with_signal_flag(panel: DataFrame, chronological: bool = False) -> DataFrame:
     """Add ``is_signal`` where a run of 'yes' days borders on a 'no'.
 
-    The established reports take the last day of a run: the day before the buyer acted. With
+    The reports take the last day of a run, which is the day before the buyer acted. With
     ``chronological`` it is the first, the day on which the need arose.
     """
     neighbour = (F.lag if chronological else F.lead)("reorder_recommendation").over(sku_timeline("reorder_date"))

@@ -29,7 +29,8 @@ SNAPSHOT_COLUMNS = (
 
 # Decimal places shown in the snapshot: whole days, and cents for money and units a day.
 DECIMALS = {
-    **dict.fromkeys(("avg_lead_time", "stddev_lead_time", "volatility", "safety_stock", "reorder_point", "coverage"), 0),
+    **dict.fromkeys(("avg_lead_time", "stddev_lead_time", "volatility"), 0),
+    **dict.fromkeys(("safety_stock", "reorder_point", "coverage"), 0),
     **dict.fromkeys(("item_price", "cogs", "l30d_demand", "demand_8w", *WEEKLY_COLUMNS), 2),
 }
 

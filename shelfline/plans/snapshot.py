@@ -41,7 +41,7 @@ def advice(inputs: RunInputs, dates: Sequence[date], described: bool = False) ->
     carry = ["be_stock", "category", "shopid"] if described else ["be_stock"]
     sourcing_columns = SOURCING_COLUMNS if described else ["sourcing_status", *reorder.LEAD_TIMES]
     decided = (
-        stock_positions(inputs.stock.where(F.col("grass_date") <= max(dates)), dates, carry)
+        stock_positions(inputs.stock, dates, carry)
         .transform(demand.with_demand)
         .transform(sourced, inputs, dates, sourcing_columns)
         .transform(purchasing.with_purchase_progress, inputs.chain, dates)

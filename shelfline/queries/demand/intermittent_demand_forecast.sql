@@ -16,7 +16,8 @@ LEFT JOIN (
     SELECT
         country, sku_id, sales,
         period - lag(period, 1, 0) OVER w AS wait,
-        if(row_number() OVER w = 1, 1, 0.1) * pow(0.9, count(*) OVER (PARTITION BY country, sku_id) - row_number() OVER w)
+        if(row_number() OVER w = 1, 1, 0.1)
+            * pow(0.9, count(*) OVER (PARTITION BY country, sku_id) - row_number() OVER w)
             AS weight
     FROM periods
     WHERE sales > 0

@@ -29,7 +29,8 @@ def supplier_scorecard(spark: SparkSession, data_dir: str, run_date: date = RUN_
 def open_order_aging(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Undelivered order units and their cost, by supplier and age."""
     tables, calendar = SourceTables.from_folder(spark, data_dir), RunCalendar(run_date)
-    return orders.open_order_aging(supplied_order_lines(tables, calendar), tables["warehouse_daily"], calendar.yesterday)
+    lines = supplied_order_lines(tables, calendar)
+    return orders.open_order_aging(lines, tables["warehouse_daily"], calendar.yesterday)
 
 
 def receipt_survival_curve(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

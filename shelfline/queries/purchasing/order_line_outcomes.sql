@@ -15,7 +15,9 @@ LEFT JOIN (
     SELECT * FROM sourcing_history QUALIFY grass_date = max(grass_date) OVER (PARTITION BY country, sku_id)
 ) USING (country, sku_id)
 LEFT JOIN (
-    SELECT DISTINCT *, make_timestamp(inbound_time * 1000000)::DATE AS inbound_date FROM receipt_lines WHERE quantity > 0
+    SELECT DISTINCT *, make_timestamp(inbound_time * 1000000)::DATE AS inbound_date
+    FROM receipt_lines
+    WHERE quantity > 0
 ) AS i ON i.order_id = l.order_id AND i.sku_id = l.sku_id AND inbound_date BETWEEN po_date AND DATE '2024-05-19'
 WHERE l.sku_id IS NOT NULL AND po_date <= DATE '2024-05-19'
 GROUP BY l.order_id, l.sku_id, country, supplier_id, po_date, confirmed_units

@@ -70,7 +70,8 @@ def receipt_lead_time_report(
 ) -> DataFrame:
     """Save, per request and order, the days from reorder signal to first delivery, beside the supplier's plan."""
     inputs = run_inputs(spark, data_dir, run_date)
-    return _saved(tracking.receipt_table(inputs, _labelled_signals(inputs)), output_folder(spark, output_dir) / "receipts")
+    receipts = tracking.receipt_table(inputs, _labelled_signals(inputs))
+    return _saved(receipts, output_folder(spark, output_dir) / "receipts")
 
 
 def regional_availability_summary(
@@ -79,7 +80,8 @@ def regional_availability_summary(
     """Save the comparison of availability and stock-out causes across the region, a column per country."""
     inputs = run_inputs(spark, data_dir, run_date)
     summary = summaries.regional_availability(_summary_periods(inputs))
-    return publish_summary(output_folder(spark, output_dir), "availability", summary, inputs.calendar).drop("report_date")
+    saved = publish_summary(output_folder(spark, output_dir), "availability", summary, inputs.calendar)
+    return saved.drop("report_date")
 
 
 def regional_replenishment_summary(
@@ -120,7 +122,8 @@ def _labelled_signals(inputs: RunInputs) -> DataFrame:
 
 def _summary_periods(inputs: RunInputs) -> DataFrame:
     calendar = inputs.calendar
-    return summaries.summary_periods(as_reported(causes(inputs, [calendar.two_weeks_ago, calendar.yesterday])), calendar)
+    flagged = causes(inputs, [calendar.two_weeks_ago, calendar.yesterday])
+    return summaries.summary_periods(as_reported(flagged), calendar)
 
 
 def _followed_up(inputs: RunInputs) -> DataFrame:

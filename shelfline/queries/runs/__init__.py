@@ -32,7 +32,8 @@ def country_reports_run(
 ) -> DataFrame:
     """Run the daily job, and list each country's ten published reports with their rows and suppliers."""
     tables = SourceTables.from_folder(spark, data_dir)
-    return report_manifest(run_country_reports(tables, output_folder(spark, output_dir), run_date, countries), countries)
+    run = run_country_reports(tables, output_folder(spark, output_dir), run_date, countries)
+    return report_manifest(run, countries)
 
 
 def regional_summary_run(

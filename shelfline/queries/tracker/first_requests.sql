@@ -1,6 +1,10 @@
 -- For each day of a tracked SKU's panel, the first live request from that day on.
 -- uses: reorder_panel, tracked_sku_status, prepared_chain, forecast_cover
-SELECT m.*, (pr_date - reorder_date)::INTEGER AS lead_time_rop_to_pr, r.cover AS coverage_at_rop, p.cover AS coverage_at_pr
+SELECT
+    m.*,
+    (pr_date - reorder_date)::INTEGER AS lead_time_rop_to_pr,
+    r.cover AS coverage_at_rop,
+    p.cover AS coverage_at_pr
 FROM (
     SELECT country, sku_id, reorder_date, pr_date, po_date, inbound_date, pr_id, order_id, inbound_id
     FROM reorder_panel

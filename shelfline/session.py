@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,11 +41,16 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``action`` on all items at once, so that small jobs fill the cores a large one leaves idle.
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions at once, so that small jobs fill the cores that a large one leaves idle.
 
     Every action has ended by the time the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [task.result() for task in running]
+
+
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """:func:`run_together` for one action on many items."""
+    return run_together(spark, *(partial(action, item) for item in items))

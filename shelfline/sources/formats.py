@@ -20,15 +20,17 @@ CSV_RECORDS_PER_FILE = 1_000_000
 class FileFormat:
     name: str
     options: Mapping[str, str | int | bool] = field(default_factory=dict)
+    byte_order_mark: bool = False
 
 
 PARQUET = FileFormat("parquet")
 
 
-def csv_format(null_token: str = "") -> FileFormat:
+def csv_format(null_token: str = "", byte_order_mark: bool = False) -> FileFormat:
     """UTF-8 CSV with a header and doubled quotes, in which any text but ``null_token`` survives.
 
-    A record that does not fit the schema fails the job instead of turning into nulls.
+    A record that does not fit the schema fails the job instead of turning into nulls. Spreadsheets
+    need the ``byte_order_mark`` to recognise the encoding.
     """
     return FileFormat(
         "csv",
@@ -46,6 +48,7 @@ def csv_format(null_token: str = "") -> FileFormat:
             "mode": "FAILFAST",
             "maxRecordsPerFile": CSV_RECORDS_PER_FILE,
         },
+        byte_order_mark,
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfline.sources.folders import Folder
-from shelfline.sources.formats import PARQUET, FileFormat
+from shelfline.sources.formats import BYTE_ORDER_MARK, PARQUET, FileFormat
 
 SCHEMA_FILE = "_schema.json"
 
@@ -91,6 +91,9 @@ class PartitionedTable:
         self.folder.write_text(SCHEMA_FILE, rows.schema.json())
 
     def _writer(self, rows: DataFrame, compact: bool) -> DataFrameWriter:
+        if self._format.byte_order_mark:
+            first = next(name for name in rows.columns if name not in self.partition_by)
+            rows = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first)
         # Unlike a repartition, a rebalance splits a large partition over many tasks.
         writer = (rows.hint("rebalance", *self.partition_by) if compact else rows).write
         return writer.format(self._format.name).options(**self._format.options).partitionBy(*self.partition_by)

@@ -61,13 +61,15 @@ class SourceTables:
         A route is another table name, or a table per country for a source that is kept that way:
         ``{"flash_sale_stock": {"ID": "flash_sales_id", "TH": "flash_sales_th"}}``.
         """
+        if unknown := (routes or {}).keys() - SOURCE_SCHEMAS.keys():
+            raise ValueError(f"no such source tables: {', '.join(sorted(unknown))}")
 
         def stored(name: str) -> DataFrame:
             route = (routes or {}).get(name, name)
             if isinstance(route, str):
                 return spark.table(f"{database}.{route}")
             column = "grass_region" if "grass_region" in _declared(name).names else "country"
-            parts = [spark.table(f"{database}.{table}").withColumn(column, F.lit(code)) for code, table in route.items()]
+            parts = [spark.table(f"{database}.{route[code]}").withColumn(column, F.lit(code)) for code in route]
             return reduce(DataFrame.unionByName, parts)
 
         return cls(spark, lambda name: stored(name).to(_declared(name)), lambda name: stored(name).schema)

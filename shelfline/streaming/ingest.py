@@ -10,7 +10,7 @@ from shelfline.functions.dates import week_start
 from shelfline.functions.stock import is_out, load_date, units_sold
 from shelfline.keys import SKU_DAY
 from shelfline.operators.relational import union_all
-from shelfline.session import map_concurrently
+from shelfline.session import run_together
 from shelfline.sources.folders import Folder
 from shelfline.sources.schemas import SOURCE_SCHEMAS
 from shelfline.sources.stored import PartitionedTable
@@ -33,15 +33,18 @@ class StockIngest(StreamJob):
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
         self.main = PartitionedTable(folder / "main", ["country", "grass_date"], schema=STORED_STOCK_SCHEMA)
-        self.late = PartitionedTable(folder / "late", schema=STORED_STOCK_SCHEMA)
+        self.late = PartitionedTable(folder / "late", ["load_date"], schema=STORED_STOCK_SCHEMA)
 
     def prepare(self, stock: DataFrame) -> DataFrame:
         return stock.withColumn("load_date", load_date())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_late = F.datediff("load_date", "grass_date") > LATE_AFTER_DAYS
-        rows = {self.main: batch.where(~is_late), self.late: batch.where(is_late)}
-        map_concurrently(batch.sparkSession, lambda table: append_unseen(table, rows[table], SKU_DAY, ["load_date"]), rows)
+        run_together(
+            batch.sparkSession,
+            lambda: append_unseen(self.main, batch.where(~is_late), SKU_DAY, ["load_date"]),
+            lambda: append_unseen(self.late, batch.where(is_late), SKU_DAY),
+        )
 
     def result(self) -> DataFrame:
         """Per country and day, the rows in each table and the sales in the main one."""

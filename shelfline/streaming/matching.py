@@ -13,7 +13,7 @@ from shelfline.functions.purchasing import LIVE_ORDER
 from shelfline.functions.stock import is_out, is_own_stock
 from shelfline.keys import SKU_DAY
 from shelfline.operators.relational import union_all
-from shelfline.session import map_concurrently
+from shelfline.session import run_together
 from shelfline.sources.folders import Folder
 from shelfline.sources.stored import PartitionedTable
 from shelfline.streaming.job import StreamJob, append_unseen
@@ -44,17 +44,19 @@ class StockSyncAlerts(StreamJob):
         return union_all([out, stocked]).withColumn("week_start", week_start("grass_date"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        sides = {
-            self.out_in_shop: batch.where("stock_on_hand IS NULL").drop("stock_on_hand"),
-            self.in_warehouse: batch.where("stock_on_hand IS NOT NULL").drop("shopid", "be_stock"),
-        }
-        touched = map_concurrently(
-            batch.sparkSession, lambda side: append_unseen(side, sides[side], SKU_DAY, ["grass_date"]), sides
+        out = batch.where("stock_on_hand IS NULL").drop("stock_on_hand")
+        stocked = batch.where("stock_on_hand IS NOT NULL").drop("shopid", "be_stock")
+        shop, warehouse = run_together(
+            batch.sparkSession,
+            lambda: append_unseen(self.out_in_shop, out, SKU_DAY, ["grass_date"]),
+            lambda: append_unseen(self.in_warehouse, stocked, SKU_DAY, ["grass_date"]),
         )
-        weeks, days = ({value for side in touched for value in side[name]} for name in ("week_start", "grass_date"))
-        if days:
-            out, stocked = (side.read(week_start=weeks).where(on_dates("grass_date", sorted(days))) for side in sides)
-            append_unseen(self.alerts, out.join(stocked.drop("week_start"), SKU_DAY), SKU_DAY)
+        if days := sorted({*shop["grass_date"], *warehouse["grass_date"]}):
+            weeks = {*shop["week_start"], *warehouse["week_start"]}
+            pairs = self.out_in_shop.read(week_start=weeks).join(
+                self.in_warehouse.read(week_start=weeks).drop("week_start"), SKU_DAY
+            )
+            append_unseen(self.alerts, pairs.where(on_dates("grass_date", days)), SKU_DAY)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("week_start")
@@ -79,7 +81,9 @@ class OverdueOrders(StreamJob):
         self.clock = clock
         self.orders = periodic("orders", "ctime bigint")
         self.receipts = periodic("receipts", "inbound_id string, sku_id string, inbound_time bigint, quantity int")
-        self.outcomes = periodic("outcomes", "outcome string, timely_units bigint, first_receipt_time bigint, ctime bigint")
+        self.outcomes = periodic(
+            "outcomes", "outcome string, timely_units bigint, first_receipt_time bigint, ctime bigint"
+        )
 
     def prepare(self, orders: DataFrame, receipts: DataFrame) -> DataFrame:
         live = orders.where(F.col("status").isin(*LIVE_ORDER)).select("order_id", "ctime")
@@ -88,11 +92,13 @@ class OverdueOrders(StreamJob):
         return union_all([live, deliveries]).withColumn("period", period)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        sides = [
-            (self.orders, batch.where("ctime IS NOT NULL").select("order_id", "ctime", "period"), ["order_id"]),
-            (self.receipts, batch.where("ctime IS NULL").drop("ctime"), RECEIPT_COLUMNS),
-        ]
-        ordered, received = map_concurrently(batch.sparkSession, lambda side: append_unseen(*side)["period"], sides)
+        new_orders = batch.where("ctime IS NOT NULL").select("order_id", "ctime", "period")
+        new_receipts = batch.where("ctime IS NULL").drop("ctime")
+        ordered, received = run_together(
+            batch.sparkSession,
+            lambda: append_unseen(self.orders, new_orders, ["order_id"])["period"],
+            lambda: append_unseen(self.receipts, new_receipts, RECEIPT_COLUMNS)["period"],
+        )
         periods = {*ordered, *received, *(period - 1 for period in received)}
         orders = self.orders.read(period=periods)
         timely = (
@@ -105,7 +111,10 @@ class OverdueOrders(StreamJob):
         outcomes = (
             union_all([orders, timely])
             .groupBy("order_id", "ctime", "period")
-            .agg(F.zeroifnull(F.sum("quantity")).alias("timely_units"), F.min("inbound_time").alias("first_receipt_time"))
+            .agg(
+                F.zeroifnull(F.sum("quantity")).alias("timely_units"),
+                F.min("inbound_time").alias("first_receipt_time"),
+            )
         )
         self.outcomes.replace(outcomes.withColumn("outcome", self._outcome()), period=periods)
 

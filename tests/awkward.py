@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import random
-from datetime import date, timedelta
+from datetime import date
 
 from shelfline.functions.dates import SECONDS_PER_DAY, midnight_epoch
 from tests.support import ago, morning
@@ -17,6 +17,7 @@ SKU_IDS = ["1_0", "1_1", "2_0", "3_5", "4_0", "5_0", "6_0", "007_0", "8", "BUNDL
 # For each country, how many days before yesterday its sourcing feed ends; None if it has none.
 SOURCING_LAG = {"ID": 0, "TH": 0, "MY": -1, "SG": 2, "VN": None}
 TEXTS = [None, "", "n.a.", "plain", " padded ", 'a "b", c\\', "two\r\nlines", "bell\x07", "é", "Ｚ", "😀"]
+PURCHASE_TYPES = ["Outright", "Dropship", None]
 NUMBERS = [None, math.nan, -1.0, 0.0, 0.0, 0.5, 2.0, 3.0, 7.0, 40.0]
 SALES_STYLES = [[0.0], [2.0], [0.0] * 9 + [5.0], [-1.0, 1.0], [1.0, 2.0, 3.0] * 6 + [60.0], NUMBERS, [None]]
 
@@ -50,7 +51,8 @@ def _daily_feeds(rng: random.Random, skus: list[tuple[str, str]]) -> dict[str, l
                 row |= dict(shopid=pick([1, 2, None]), sales=pick(sales), flash_sales=pick(NUMBERS))
                 row |= dict(real_sales="x" if is_out else pick(["0", "2", "2", "02", "2\n", "X", "", None]))
                 row |= dict(be_stock=pick(NUMBERS), l30d_forecast=pick(NUMBERS))
-                feeds["daily_stock"].append(key | row | dict(loaded_at=morning(ago(back - pick([1, 1, 1, 2, 7, 8, 40])))))
+                row |= dict(loaded_at=morning(ago(back - pick([1, 1, 1, 2, 7, 8, 40]))))
+                feeds["daily_stock"].append(key | row)
             if rng.random() < 0.9:
                 row = dict(cogs=pick(NUMBERS), color=pick(["Green"] * 12 + ["Red", "Grey", "red", "Black ", None]))
                 feeds["warehouse_daily"].append(key | row | dict(stock_on_hand=pick(NUMBERS)))
@@ -71,7 +73,7 @@ def _master_data(rng: random.Random) -> dict[str, list[dict]]:
             for catid in (1, 2, 3)
         ],
         "supplier_master": [
-            dict(supplier_id=number, country=pick(list(SOURCING_LAG)), purchase_type=pick(["Outright", "Dropship", None]))
+            dict(supplier_id=number, country=pick(list(SOURCING_LAG)), purchase_type=pick(PURCHASE_TYPES))
             for number in range(40)
         ],
     }
@@ -124,7 +126,7 @@ def _documents(rng: random.Random, requests: list[dict]) -> dict[str, list[dict]
             lines.append(row | dict(reason=reason, sourcing_status=pick([0, 0, 0, None])))
         for _ in range(usually(1, 0, 2)):
             order_id, placed = f"PO{len(orders)}", request["ctime"] + pick([-1, 0, 1, 2]) * SECONDS_PER_DAY
-            entries = [dict(sku_id=usually(sku_id, None), confirmed_quantity=pick([None, 0, 10, 10])) for sku_id in asked]
+            entries = [dict(sku_id=usually(sku, None), confirmed_quantity=pick([None, 0, 10, 10])) for sku in asked]
             row = dict(order_id=order_id, request_id=usually(request["request_id"], None, "PR?"), ctime=placed)
             sku_lines = usually(entries, None, [], [*entries, None], entries * 2)
             orders.append(row | dict(status=pick([1, 2, 3, 4, 5]), sku_lines=sku_lines))

@@ -1,5 +1,6 @@
 """The daily and regional jobs: what they publish, and how they go on after a stop."""
 
+import codecs
 import shutil
 from datetime import timedelta
 
@@ -8,6 +9,7 @@ import pytest
 from shelfline import cli
 from shelfline.functions.stock import CAUSES
 from shelfline.jobs import daily, regional
+from shelfline.jobs.exports import SPREADSHEET_CSV
 from shelfline.jobs.run_folder import STAGES, RunFolder
 from shelfline.operators.reports import LIST_COLUMNS, LIST_EXTRAS
 from shelfline.operators.summaries import ALL_CLUSTERS, OTHER_REASONS
@@ -16,6 +18,7 @@ from shelfline.queries.crosscheck import crosscheck_sql
 from shelfline.queries.reports import country_summary_sheets
 from shelfline.run_calendar import RunCalendar
 from shelfline.sources.folders import Folder
+from shelfline.sources.stored import PartitionedTable
 from tests.support import CALENDAR, FOUR_WEEKS_AGO, YESTERDAY, assert_same_rows, files_below, rows_of, sql_rows
 
 
@@ -23,7 +26,7 @@ from tests.support import CALENDAR, FOUR_WEEKS_AGO, YESTERDAY, assert_same_rows,
 def published(spark, awkward_dir, tmp_path_factory):
     """The output of one unbroken run from the command line."""
     folder = str(tmp_path_factory.mktemp("published"))
-    assert cli.main(["--tables", awkward_dir, "--output", folder, "--date", RUN_DATE.isoformat()]) == 0
+    assert cli.main(["--tables", awkward_dir, "--output", folder, "--date", RUN_DATE.isoformat(), "--csv"]) == 0
     return Folder(spark, folder)
 
 
@@ -67,20 +70,29 @@ def test_each_work_list_has_only_its_own_columns(published, cause):
     assert report(published, cause).columns == [*LIST_COLUMNS, *LIST_EXTRAS[cause], "report_date"]
 
 
+@pytest.mark.parametrize("name", daily.REPORTS)
+def test_csv_copies_hold_the_reports_and_open_in_a_spreadsheet(published, name):
+    folder = RunFolder(published, CALENDAR).folder / "csv" / name
+    assert rows_of(PartitionedTable(folder, file_format=SPREADSHEET_CSV).read()) == rows_of(report(published, name))
+    assert all(path.read_bytes().startswith(codecs.BOM_UTF8) for path in files_below(folder) if path.suffix == ".csv")
+
+
 def test_the_tracker_carries_both_dates(published):
     assert set(rows_of(report(published, "tracker"), "decision_date", "report_date")) == {(FOUR_WEEKS_AGO, YESTERDAY)}
 
 
 def test_country_pages_add_up_to_the_regional_cells(spark, published, awkward_dir):
     sheets = summary(published, "country_sheets")
-    assert_same_rows(rows_of(sheets), [row for row in rows_of(country_summary_sheets(spark, awkward_dir)) if row[0] != "SG"])
+    from_the_sources = country_summary_sheets(spark, awkward_dir).where("country != 'SG'")
+    assert_same_rows(rows_of(sheets), rows_of(from_the_sources))
     totals = (
         sheets.where(f"cat_cluster = '{ALL_CLUSTERS}'")
         .replace(list(OTHER_REASONS), "others", "metric")
         .groupBy("block", "metric", "country")
         .sum("metric_value")
     )
-    cells = [row for name in ("availability_cells", "replenishment_cells") for row in sql_rows(awkward_dir, crosscheck_sql(name))[1]]
+    published_cells = crosscheck_sql("regional_summary_run")
+    cells = sql_rows(awkward_dir, f"SELECT block, metric, country, metric_value FROM ({published_cells})")[1]
     assert_same_rows(rows_of(totals.dropna()), [cell for cell in cells if cell[-1] is not None])
 
 

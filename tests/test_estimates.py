@@ -81,6 +81,7 @@ def test_sketches_hold_their_error_beyond_their_capacity(spark):
         "'x' AS real_sales",
         "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 140 = 1 THEN -2 ELSE id END AS shopid",
     )
-    assert rows_of(sketches.heavy_stockout_shops(stock)) == [("ID", -1, pytest.approx(rows / 100, abs=0.002 * rows), rows)]
+    one_percent = pytest.approx(rows / 100, abs=0.002 * rows)
+    assert rows_of(sketches.heavy_stockout_shops(stock)) == [("ID", -1, one_percent, rows)]
     distinct = sketches.trailing_distinct_skus(sketches.daily_sku_sketches(stock))
     assert rows_of(distinct, "out_days", "out_skus") == [(rows, pytest.approx(rows, rel=0.05))]

@@ -38,7 +38,8 @@ def other_future(tables, awkward_dir):
 
 def test_demand_forecast_beats_the_plain_mean(spark):
     forecast = models.demand_forecast_model(spark, data_dir("sf0.01")).toPandas()
-    assert mean_error(forecast, "predicted_units", "actual_units") < mean_error(forecast, "baseline_units", "actual_units")
+    learned, plain = (mean_error(forecast, name, "actual_units") for name in ("predicted_units", "baseline_units"))
+    assert learned < plain
 
 
 def test_demand_forecast_covers_every_recent_sku_and_ignores_the_future(spark, awkward_dir, other_future):
@@ -47,7 +48,7 @@ def test_demand_forecast_covers_every_recent_sku_and_ignores_the_future(spark, a
         WITH seen AS (SELECT * FROM {STOCK} WHERE NOT is_out AND sales IS NOT NULL)
         SELECT country, sku_id, grass_date, baseline, sales
         FROM (
-            SELECT country, sku_id, avg(sales) AS baseline, DATE '{CUTOFF}' + unnest([1, 2, 3, 4, 5, 6, 7]) AS grass_date
+            SELECT country, sku_id, avg(sales) AS baseline, DATE '{CUTOFF}' + unnest(range(1, 8))::INT AS grass_date
             FROM seen WHERE DATE '{CUTOFF}' - seen.grass_date BETWEEN 0 AND 29 GROUP BY country, sku_id
         ) LEFT JOIN seen USING (country, sku_id, grass_date)"""
     assert_same_rows(rows_of(forecast.drop("predicted_units")), sql_rows(awkward_dir, sql)[1])
@@ -108,7 +109,8 @@ def test_lead_times_cover_every_new_line_and_ignore_later_receipts(spark, tables
     assert all(0 <= row[2] < math.inf for row in predictions)
 
     kept = {name: source_rows(awkward_dir, name) for name in ("purchase_requests", "purchase_orders", "sourcing_daily")}
-    earlier = [row for row in source_rows(awkward_dir, "receipt_lines") if (row["inbound_time"] or 0) < midnight_epoch(SPLIT)]
+    receipts = source_rows(awkward_dir, "receipt_lines")
+    earlier = [row for row in receipts if (row["inbound_time"] or 0) < midnight_epoch(SPLIT)]
     blind = models.lead_time_model(spark, tables(receipt_lines=earlier, **kept))
     assert_same_rows(rows_of(blind.drop("actual_days")), predictions)
 
@@ -158,7 +160,8 @@ def test_planted_faults_are_flagged_and_campaigns_and_deliveries_are_not(spark,
         on_hand = 2000.0
         for back in range(60, -1, -1):
             fault = planted.get((sku, ago(back)))
-            sales = {"sales_spike": 120, "sales_slump": 0}.get(fault, rng.randint(22, 28) * (4 if back == campaign else 1))
+            usual_sales = rng.randint(22, 28) * (4 if back == campaign else 1)
+            sales = {"sales_spike": 120, "sales_slump": 0}.get(fault, usual_sales)
             on_hand += 900 * (back == delivery) - sales - 400 * (fault == "unexplained_stock_loss")
             offered = {"stock_not_offered": 0.0, "offered_without_stock": 5000.0}.get(fault, on_hand)
             shop += [stock(ago(back), float(sales), sku_id=sku, be_stock=offered)] * rng.choice([1, 2])

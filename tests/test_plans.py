@@ -17,7 +17,8 @@ QUERIES = all_queries()
 def as_on_a_cluster(spark):
     """Plan as if no table were small, and print the plans in full."""
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, large | {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "200"}):
+    in_full = {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "200"}
+    with settings(spark, large | in_full):
         yield
 
 

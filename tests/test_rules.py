@@ -27,7 +27,16 @@ def numbers(values):
 
 @pytest.mark.parametrize(
     "units, demand, days",
-    [(10, 4, 2.5), (1000, 1, 1000), (5, 0, 91), (0, 0, 0), (0, None, 0), (-5, 0, None), (None, 1, None), (5, None, None)],
+    [
+        (10, 4, 2.5),
+        (1000, 1, 1000),
+        (5, 0, 91),
+        (0, 0, 0),
+        (0, None, 0),
+        (-5, 0, None),
+        (None, 1, None),
+        (5, None, None),
+    ],
 )
 def test_coverage(evaluate, units, demand, days):
     assert evaluate(stock.coverage(number(units), number(demand))) == days
@@ -68,7 +77,14 @@ def test_recommendation(evaluate, in_progress, cover, point, advice):
 
 @pytest.mark.parametrize(
     "sales, demand",
-    [([], None), ([7], 7), ([1] * 9 + [50], 1), ([0.1] * 30, 0.1), ([0] * 20 + [10, 1000], 10 / 21), ([0] * 9 + [1e18], 0)],
+    [
+        ([], None),
+        ([7], 7),
+        ([1] * 9 + [50], 1),
+        ([0.1] * 30, 0.1),
+        ([0] * 20 + [10, 1000], 10 / 21),
+        ([0] * 9 + [1e18], 0),
+    ],
 )
 def test_spikes_are_trimmed_once(evaluate, sales, demand):
     assert evaluate(series.trimmed_mean(numbers(sales))) == pytest.approx(demand)

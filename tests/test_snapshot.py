@@ -69,7 +69,8 @@ def yesterday(spark, tmp_path_factory):
         purchase_orders=[order(2, ago(14), ["ordered"]), order(3, ago(4), ["received"])],
         receipt_lines=[receipt(3, YESTERDAY, sku_id="received")],
     )
-    return {row.sku_id: row for row in snapshot.availability_snapshot(spark, folder).collect() if row.as_of == YESTERDAY}
+    rows = snapshot.availability_snapshot(spark, folder).collect()
+    return {row.sku_id: row for row in rows if row.as_of == YESTERDAY}
 
 
 @pytest.mark.parametrize(
@@ -123,7 +124,8 @@ def test_demand_looks_back_30_days_and_organic_sales_31(spark, tables):
 
 def test_weekly_readings_count_back_from_where_the_sourcing_feed_ends(spark, tables):
     history = [stock(ago(33), 8.0), stock(TWO_WEEKS_AGO, 2.0), stock(ago(4), 2.0), stock(YESTERDAY, 99.0)]
-    profile = only(snapshot.weekly_demand_profile(spark, tables(daily_stock=history, sourcing_daily=[sourcing(ago(3))])))
+    folder = tables(daily_stock=history, sourcing_daily=[sourcing(ago(3))])
+    profile = only(snapshot.weekly_demand_profile(spark, folder))
     assert (profile["as_of"], profile["demand_w1"], profile["demand_w2"]) == (TWO_WEEKS_AGO, 4.0, 5.0)
     assert (profile["demand_w5"], profile["demand_w6"], profile["demand_8w"]) == (8.0, None, 8.0)
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from shelfline import cli
 from shelfline.sources.folders import materialise, scratch_folder
 from shelfline.sources.formats import PARQUET, csv_format, read_extract_files
 from shelfline.sources.stored import PartitionedTable, VersionedTable
@@ -25,12 +26,14 @@ def test_tables_name_the_country_alike_and_read_nan_as_null(spark, tables):
 
 
 def test_catalog_tables_can_be_renamed_or_kept_per_country(spark):
-    spark.sql("SELECT 'Home' AS CAT_CLUSTER, 'ID' AS Country, 1 AS catid, 0 AS extra").createOrReplaceGlobalTempView("cats")
+    categories = spark.sql("SELECT 'Home' AS CAT_CLUSTER, 'ID' AS Country, 1 AS catid, 0 AS extra")
+    categories.createOrReplaceGlobalTempView("cats")
     for code, item in (("id", 1), ("th", 2)):
         bookings = spark.sql(f"SELECT {item}L AS itemid, 0L AS modelid, 5D AS stock, 9L AS start_time")
         bookings.createOrReplaceGlobalTempView(f"flash_{code}")
-    routes = {"category_map": "cats", "flash_sale_stock": {"ID": "flash_id", "TH": "flash_th"}}
-    catalog = SourceTables.from_catalog(spark, "global_temp", routes)
+    routes = "--route category_map cats --route flash_sale_stock flash_{country}"
+    arguments = cli.parse_arguments(f"--database global_temp {routes} --countries ID TH --output unused".split())
+    catalog = cli.source_tables(spark, arguments)
     assert only(catalog["category_map"]) == {"catid": 1, "country": "ID", "cat_cluster": "Home"}
     assert rows_of(catalog["flash_sale_stock"], "country", "itemid") == [("ID", 1), ("TH", 2)]
 
@@ -94,7 +97,7 @@ def test_a_failed_replace_keeps_the_old_rows(spark, output):
     table = PartitionedTable(output)
     table.replace(frame(spark, ("ID", 1, 1)))
     with pytest.raises(Exception, match="stopped"):
-        table.replace(spark.range(1).selectExpr("'ID' AS country", "1 AS week", "IF(id = 0, raise_error('stopped'), 1) AS units"))
+        table.replace(frame(spark, ("ID", 1, 2)).where("assert_true(rand() < 0, 'stopped') IS NULL"))
     assert rows_of(table.read()) == [("ID", 1, 1)]
 
 
