@@ -7,7 +7,8 @@ stage together, and a stage's tables are written side by side.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -20,7 +21,7 @@ from shelfline.keys import SKU_AS_OF
 from shelfline.operators.availability import as_of_rows
 from shelfline.operators.lead_times import request_lead_times
 from shelfline.operators.relational import grid, union_all
-from shelfline.operators.reports import action_list, detail_report, printable
+from shelfline.operators.reports import action_list, detail_report, fill_last_purchasable_date, printable
 from shelfline.plans import tracking
 from shelfline.plans.extracts import EXTRACTS
 from shelfline.plans.inputs import RunInputs
@@ -63,13 +64,10 @@ def run_country_reports(
     builders = (partial(_save_extracts, tables), _save_snapshots, _save_tracker, _publish_reports)
     first = max((STAGES.index(stage) + 1 for stage in skip), default=0)
     for index in range(first, STAGES.index(stop_after) + 1):
-        due = _countries_due(run, index, countries, resume)
-        if due and index == 0 and tables is None:
-            raise ValueError(f"the source tables are needed to save the extracts of {', '.join(due)}")
-        if due:
+        if due := _countries_due(run, index, countries, resume):
             log.info("attempt %d: building %s for %s", attempt, STAGES[index], ", ".join(due))
-            with run.building(STAGES[index], due, attempt):
-                builders[index](run, due)
+            builders[index](_Stage(run, STAGES[index], due, attempt))
+            run.record(STAGES[index], due, attempt, finished=True)
     return run
 
 
@@ -110,62 +108,68 @@ def _countries_due(run: RunFolder, index: int, countries: Sequence[str], resume:
     return due
 
 
-def _save(run: RunFolder, stage: str, countries: list[str], plans: Mapping[str, Callable[[], DataFrame]]) -> None:
-    def write(name: str) -> None:
-        # Extracts keep the layout of their sources, whose order by date later scans profit from.
-        run.table(stage, name).replace(plans[name](), compact=stage != "extracts", country=countries)
+@dataclass(frozen=True)
+class _Stage:
+    """One attempt at one stage, for the countries that are due."""
 
-    map_concurrently(run.spark, write, plans)
+    run: RunFolder
+    name: str
+    countries: list[str]
+    attempt: int
 
+    def saved(self, stage: str, table: str, **partitions: Collection) -> DataFrame:
+        return self.run.table(stage, table).read(country=self.countries, **partitions)
 
-def _saved_inputs(run: RunFolder, countries: list[str]) -> RunInputs:
-    return RunInputs(run.calendar, lambda name: run.table("extracts", name).read(country=countries))
+    def saved_inputs(self) -> RunInputs:
+        return RunInputs(self.run.calendar, partial(self.saved, "extracts"))
 
+    def save(self, **tables: DataFrame) -> None:
+        """Write tables side by side. Earlier results stand until now, so a mistyped source path voids nothing."""
 
-def _saved_snapshot(run: RunFolder, countries: list[str], as_of: date) -> DataFrame:
-    return run.table("snapshots", "snapshot").read(country=countries, as_of=[as_of])
+        def write(name: str) -> None:
+            # Extracts keep the layout of their sources, whose order by date later scans profit from.
+            compact = self.name != "extracts"
+            self.run.table(self.name, name).replace(tables[name], compact=compact, country=self.countries)
 
+        self.run.record(self.name, self.countries, self.attempt, finished=False)
+        map_concurrently(self.run.spark, write, tables)
 
-def _save_extracts(tables: SourceTables, run: RunFolder, countries: list[str]) -> None:
-    inputs = RunInputs.from_tables(tables, run.calendar, countries)
-    _save(run, "extracts", countries, {name: partial(inputs.extract, name) for name in EXTRACTS})
 
+def _save_extracts(tables: SourceTables | None, stage: _Stage) -> None:
+    if tables is None:
+        raise ValueError(f"the source tables are needed to save the extracts of {', '.join(stage.countries)}")
+    inputs = RunInputs.from_tables(tables, stage.run.calendar, stage.countries)
+    stage.save(**{name: inputs.extract(name) for name in EXTRACTS})
 
-def _save_snapshots(run: RunFolder, countries: list[str]) -> None:
-    inputs = _saved_inputs(run, countries)
-    plans = {
-        "snapshot": lambda: snapshot(inputs),
-        "unit_cost": lambda: as_of_rows(inputs.extract("cost"), run.calendar.report_dates).dropDuplicates(SKU_AS_OF),
-    }
-    _save(run, "snapshots", countries, plans)
 
+def _save_snapshots(stage: _Stage) -> None:
+    inputs = stage.saved_inputs()
+    unit_cost = as_of_rows(inputs.extract("cost"), inputs.calendar.report_dates).dropDuplicates(SKU_AS_OF)
+    stage.save(snapshot=snapshot(inputs), unit_cost=unit_cost)
 
-def _save_tracker(run: RunFolder, countries: list[str]) -> None:
-    inputs = _saved_inputs(run, countries)
-    decisions = _saved_snapshot(run, countries, run.calendar.four_weeks_ago)
 
-    def save_sku_tracker() -> DataFrame:
-        _save(run, "tracker", countries, {"tracker": lambda: tracking.sku_tracker(inputs, decisions)})
-        return run.table("tracker", "tracker").read(country=countries)
+def _save_tracker(stage: _Stage) -> None:
+    inputs = stage.saved_inputs()
+    decisions = stage.saved("snapshots", "snapshot", as_of=[inputs.calendar.four_weeks_ago])
+    matched, _ = run_together(
+        stage.run.spark,
+        lambda: materialise(tracking.matched_signals(inputs), "signals"),
+        lambda: stage.save(tracker=tracking.sku_tracker(inputs, decisions)),
+    )
+    signals = tracking.labelled_signals(matched, stage.saved("tracker", "tracker"))
+    stage.save(requests=request_lead_times(signals), receipts=tracking.receipt_table(inputs, signals))
 
-    def find_signals() -> DataFrame:
-        return materialise(tracking.matched_signals(inputs), "signals")
 
-    signals = tracking.labelled_signals(*run_together(run.spark, find_signals, save_sku_tracker))
-    plans = {
-        "requests": lambda: request_lead_times(signals),
-        "receipts": lambda: tracking.receipt_table(inputs, signals),
+def _publish_reports(stage: _Stage) -> None:
+    calendar = stage.run.calendar
+    earlier, latest = (
+        fill_last_purchasable_date(stage.saved("snapshots", "snapshot", as_of=[day]))
+        for day in (calendar.two_weeks_ago, calendar.yesterday)
+    )
+    reports = {
+        "detail_two_weeks_ago": detail_report(earlier),
+        "detail_yesterday": detail_report(latest),
+        **{cause: action_list(latest, cause) for cause in CAUSES},
+        **{name: stage.saved("tracker", name) for name in TRACKER_TABLES},
     }
-    _save(run, "tracker", countries, plans)
-
-
-def _publish_reports(run: RunFolder, countries: list[str]) -> None:
-    def report(name: str) -> DataFrame:
-        if name in TRACKER_TABLES:
-            rows = run.table("tracker", name).read(country=countries)
-        else:
-            day = _saved_snapshot(run, countries, report_date(name, run.calendar))
-            rows = action_list(day, name) if name in CAUSES else detail_report(day)
-        return labelled(rows, name, run.calendar)
-
-    _save(run, "reports", countries, {name: partial(report, name) for name in REPORTS})
+    stage.save(**{name: labelled(rows, name, calendar) for name, rows in reports.items()})

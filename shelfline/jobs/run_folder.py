@@ -9,8 +9,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 
 from shelfline.run_calendar import RunCalendar
 from shelfline.sources.folders import Folder
@@ -54,18 +53,12 @@ class RunFolder:
     def next_attempt(self) -> int:
         return 1 + max((event["attempt"] for event in self._events()), default=0)
 
-    @contextmanager
-    def building(self, stage: str, countries: Sequence[str], attempt: int) -> Iterator[None]:
-        """Record that ``stage`` is being written and, if the block succeeds, that it is finished."""
-        event = {"attempt": attempt, "stage": stage, "countries": list(countries)}
-        self._record(event | {"finished": False})
-        yield
-        self._record(event | {"finished": True})
-
-    def _events(self) -> list[dict]:
-        return [json.loads(self._progress.read_text(name)) for name in self._progress.names("*.json")]
-
-    def _record(self, event: dict) -> None:
+    def record(self, stage: str, countries: Sequence[str], attempt: int, *, finished: bool) -> None:
+        """Note that ``stage`` is about to be written, or that it is finished. A note appears whole or not at all."""
+        event = {"attempt": attempt, "stage": stage, "countries": list(countries), "finished": finished}
         name = f"{len(self._progress.names('*.json')):06d}"
         self._progress.write_text(f"{name}.draft", json.dumps(event))
         (self._progress / f"{name}.draft").move_to(self._progress / f"{name}.json")
+
+    def _events(self) -> list[dict]:
+        return [json.loads(self._progress.read_text(name)) for name in self._progress.names("*.json")]

@@ -64,25 +64,25 @@ def unusual_days(stock: DataFrame, warehouse: DataFrame, threshold: float = 4.0)
             }
         )
         .withColumns({check.name: _stabilised(check.observed) - _stabilised(check.expected) for check in CHECKS})
-        .withColumns({check.name: F.col(check.name) - F.median(check.name).over(whole_sku) for check in CHECKS})
+        .withColumns({f"usual_{check.name}": F.median(check.name).over(whole_sku) for check in CHECKS})
     )
 
-    def deviations(check: Check) -> Column:
-        spread = MAD_TO_DEVIATION * F.median(F.abs(check.name)).over(whole_sku)
-        # Chance alone gives counts a deviation of one, however steady the SKU has been so far.
-        return F.col(check.name) / F.greatest(spread, F.lit(1.0))
-
     def finding(check: Check) -> Column:
+        miss, usual = F.col(check.name), F.col(f"usual_{check.name}")
+        # A day that matches its expectation is fine, even for a SKU that seldom does.
+        excess = F.least(F.abs(miss), F.signum(miss) * (miss - usual))
+        # Chance alone gives counts a deviation of one, however steady the SKU has been so far.
+        spread = F.greatest(MAD_TO_DEVIATION * F.median(F.abs(miss - usual)).over(whole_sku), F.lit(1.0))
         return F.struct(
-            F.when(F.col(check.name) > 0, check.above).otherwise(check.below).alias("pattern"),
+            F.when(miss > 0, check.above).otherwise(check.below).alias("pattern"),
             F.col(check.observed).alias("observed"),
             F.col(check.expected).alias("expected"),
-            F.abs(check.name).alias("score"),
+            (excess / spread).alias("score"),
         )
 
     return (
-        misses.withColumns({check.name: deviations(check) for check in CHECKS})
-        .select("country", "sku_id", "grass_date", F.inline(F.array(*map(finding, CHECKS))))
+        misses.withColumn("findings", F.array(*map(finding, CHECKS)))
+        .select("country", "sku_id", "grass_date", F.inline("findings"))
         .where(F.isnotnull("pattern") & (F.col("score") >= threshold))
     )
 

@@ -34,7 +34,8 @@ def forecast_demand(stock: DataFrame, cutoff: date) -> DataFrame:
     """Predict the seven days after ``cutoff`` for every SKU seen selling in the 30 days up to it.
 
     The blend is learned by forecasting each of the last four weeks from the days before it. It
-    minimises absolute error, so past campaigns do not lift the forecast of ordinary days.
+    minimises absolute error, so it predicts a typical day: past campaigns do not lift it, and summed
+    over many days it falls short of total sales.
     """
     examples = materialise(_examples(stock, cutoff), "demand-examples")
     weights = fit_least_absolute(examples.where("units IS NOT NULL"), "units", PRIOR_WEIGHTS)

@@ -75,10 +75,10 @@ def fill_last_purchasable_date(snapshot: DataFrame) -> DataFrame:
 
 
 def detail_report(snapshot: DataFrame) -> DataFrame:
-    """The snapshot as it is published, without the document numbers that only the work lists need."""
-    return fill_last_purchasable_date(snapshot).drop("last_pr_id", "last_order_id")
+    """The snapshot without the document numbers, which only the work lists need."""
+    return snapshot.drop("last_pr_id", "last_order_id")
 
 
 def action_list(snapshot: DataFrame, cause: str) -> DataFrame:
     """The SKUs that are out for ``cause``, with the columns needed to put that right."""
-    return fill_last_purchasable_date(snapshot).where(F.col(cause) == 1).selectExpr(*LIST_COLUMNS, *LIST_EXTRAS[cause])
+    return snapshot.where(F.col(cause) == 1).selectExpr(*LIST_COLUMNS, *LIST_EXTRAS[cause])

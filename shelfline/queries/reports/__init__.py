@@ -13,7 +13,14 @@ from shelfline.jobs.regional import publish_summary
 from shelfline.operators import summaries
 from shelfline.operators.lead_times import request_lead_times
 from shelfline.operators.relational import union_all
-from shelfline.operators.reports import LIST_SOURCE_COLUMNS, action_list, as_reported, detail_report, printable
+from shelfline.operators.reports import (
+    LIST_SOURCE_COLUMNS,
+    action_list,
+    as_reported,
+    detail_report,
+    fill_last_purchasable_date,
+    printable,
+)
 from shelfline.operators.tracker import with_follow_up
 from shelfline.plans import tracking
 from shelfline.plans.inputs import RunInputs
@@ -28,7 +35,7 @@ def availability_detail_report(spark: SparkSession, data_dir: str, run_date: dat
     """The snapshot of two weeks ago and of yesterday as it is published: dates filled in, text printable."""
     inputs = run_inputs(spark, data_dir, run_date)
     recent = snapshot(inputs).where(F.col("as_of") >= inputs.calendar.two_weeks_ago)
-    return printable(detail_report(materialise(recent, "snapshot")))
+    return printable(detail_report(fill_last_purchasable_date(materialise(recent, "snapshot"))))
 
 
 def stockout_action_lists(
@@ -37,7 +44,7 @@ def stockout_action_lists(
     """Publish yesterday's five work lists of unavailable SKUs, one per cause, and return them stacked."""
     inputs, output = run_inputs(spark, data_dir, run_date), output_folder(spark, output_dir)
     yesterday = snapshot(inputs).where(F.col("as_of") == inputs.calendar.yesterday)
-    shared = materialise(yesterday.selectExpr(*LIST_SOURCE_COLUMNS), "snapshot")
+    shared = fill_last_purchasable_date(materialise(yesterday.selectExpr(*LIST_SOURCE_COLUMNS), "snapshot"))
 
     def publish(cause: str) -> DataFrame:
         rows = labelled(action_list(shared, cause), cause, inputs.calendar)

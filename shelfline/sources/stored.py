@@ -52,9 +52,9 @@ class PartitionedTable:
         schema = self._declared or StructType.fromJson(json.loads(self.folder.read_text(SCHEMA_FILE)))
         if not self.holds(**partitions):
             return no_rows(spark, schema)
-        location = self.folder / "/".join(self._patterns(partitions)) if partitions else self.folder
+        folders = self._leaves(partitions) if partitions else [self.folder]
         reader = spark.read.format(self._format.name).options(**self._format.options, basePath=self.folder.path)
-        return reader.schema(schema).load(location.path).selectExpr(*schema.names)
+        return reader.schema(schema).load([folder.path for folder in folders]).selectExpr(*schema.names)
 
     def holds(self, **partitions: Collection) -> bool:
         """Whether any of the given partitions has been written."""

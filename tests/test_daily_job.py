@@ -5,6 +5,7 @@ import shutil
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from shelfline import cli
 from shelfline.functions.stock import CAUSES
@@ -19,6 +20,7 @@ from shelfline.queries.reports import country_summary_sheets
 from shelfline.run_calendar import RunCalendar
 from shelfline.sources.folders import Folder
 from shelfline.sources.stored import PartitionedTable
+from shelfline.sources.tables import SourceTables
 from tests.support import CALENDAR, FOUR_WEEKS_AGO, YESTERDAY, assert_same_rows, files_below, rows_of, sql_rows
 
 
@@ -102,6 +104,13 @@ def test_resuming_a_finished_run_writes_nothing(copy):
     assert files_below(copy) == before
 
 
+def test_a_wrong_source_path_voids_no_finished_stage(spark, copy, tmp_path):
+    before = files_below(copy)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        daily.run_country_reports(SourceTables.from_folder(spark, str(tmp_path / "nowhere")), copy, RUN_DATE)
+    assert files_below(copy) == before
+
+
 def test_a_stage_that_failed_half_way_is_built_again_for_its_countries_only(published, copy, monkeypatch):
     def fail(*_):
         raise RuntimeError("lost")

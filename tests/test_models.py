@@ -167,5 +167,7 @@ def test_planted_faults_are_flagged_and_campaigns_and_deliveries_are_not(spark,
             shop += [stock(ago(back), float(sales), sku_id=sku, be_stock=offered)] * rng.choice([1, 2])
             counted.append(warehouse(ago(back), on_hand, sku_id=sku))
     shop += [stock(ago(1), None, sku_id="unknown", be_stock=None), out(ago(0), sku_id="unknown")]
+    shop += [stock(ago(back), None, sku_id="seldom_in_step", be_stock=0.0 if back else 90.0) for back in range(9)]
+    counted += [warehouse(ago(back), 90.0, sku_id="seldom_in_step") for back in range(9)]
     found = models.unusual_stock_patterns(spark, tables(daily_stock=shop, warehouse_daily=counted))
     assert rows_of(found, "sku_id", "grass_date", "pattern") == [(*key, pattern) for key, pattern in planted.items()]
