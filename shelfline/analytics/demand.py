@@ -98,9 +98,11 @@ def day_factors(stock: DataFrame, iterations: int = 10) -> DataFrame:
         .agg(series.collect_days("observed_skus", "sales").alias("calendar")),
         "day-totals",
     )
+    index = series.let(F.col("calendar.grass_date"), lambda dates: series.index_by_date(dates, dates))
+    slots = F.expr("transform(days, day -> index.before[datediff(day.grass_date, index.start)])")
     patterns = materialise(
-        skus.join(F.broadcast(calendars.selectExpr("country", "calendar.grass_date AS dates")), "country")
-        .groupBy("country", F.expr("transform(days, day -> int(array_position(dates, day.grass_date)) - 1) AS slots"))
+        skus.join(F.broadcast(calendars.select("country", index.alias("index"))), "country")
+        .groupBy("country", slots.alias("slots"))
         .agg(F.sum(series.total(F.col("days.sales"))).alias("sales")),
         "observation-patterns",
     )

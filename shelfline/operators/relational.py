@@ -45,7 +45,9 @@ def expand(parents: DataFrame, children: DataFrame, keys: Sequence[str], task_ro
     )
     parts = F.coalesce(F.try_element_at(parts_by_hot_key, F.struct(*keys)), F.lit(1))
     repeated = parents.withColumn("parts", parts).selectExpr("*", "explode_outer(sequence(0, parts - 1)) AS salt")
-    salted = children.distinct().withColumns({"salt": F.pmod(F.hash("*"), parts), "is_child": F.lit(True)})
+    # A salt that could be null would be tested at the scan, which would then wait for the hot keys.
+    salt = F.coalesce(F.pmod(F.hash("*"), parts), F.lit(0))
+    salted = children.distinct().withColumns({"salt": salt, "is_child": F.lit(True)})
     # A hot key is known to have children, so a part that got none must not stand in as "no match".
     joined = repeated.join(salted, [*keys, "salt"], "left").where("is_child OR parts = 1")
     return joined.drop("parts", "salt", "is_child")

@@ -22,7 +22,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even when the next step must shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column triples the time to build a wide plan.
+    # Partitions are pruned by plain filters. Pruning by each join on country as well only bloats the plan.
+    "spark.sql.optimizer.dynamicPartitionPruning.enabled": "false",
+    # Recording the Python call site of every column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
