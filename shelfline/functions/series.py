@@ -3,6 +3,8 @@
 A spike limit depends on the very window it trims, which no window aggregate can express. Once a
 SKU's days sit in one row, any number of windows can be cut out and trimmed without a further
 shuffle. The arrays hold one entry per calendar day, so they do not grow with the number of rows.
+
+The statistics refer to their array several times. Give them a column, or bind it with :func:`let`.
 """
 
 from __future__ import annotations
@@ -117,4 +119,4 @@ def without_spikes(values: Column) -> Column:
 
 def trimmed_mean(values: Column) -> Column:
     """The mean after removing spikes once."""
-    return let(let(values, without_spikes), mean)
+    return let(without_spikes(values), mean)

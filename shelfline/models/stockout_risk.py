@@ -69,7 +69,7 @@ def _examples(stock: DataFrame, cutoff: date) -> DataFrame:
         .withColumn("month", F.filter("days", lambda day: within_days(day["grass_date"], origin, DEMAND_DAYS)))
         .withColumns(
             {
-                "demand": F.zeroifnull(series.trimmed_mean(F.array_compact("month.demand"))),
+                "demand": F.zeroifnull(series.let(F.array_compact("month.demand"), series.trimmed_mean)),
                 "stock": F.greatest("be_stock", F.lit(0.0)),
                 "label": ran_out.cast("double"),
             }

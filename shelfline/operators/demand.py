@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -23,67 +23,66 @@ WEEKS_BETWEEN_REPORTS = 2
 WEEKLY_COLUMNS = tuple(f"demand_w{week}" for week in range(PROFILE_WEEKS, 0, -1))
 
 
-def _recent_sales(days: int) -> Column:
-    return series.trailing(F.col("sales_series"), F.col("as_of"), days)
+def _measure(positions: DataFrame, days: int, **measures: Callable[[Column], Column]) -> DataFrame:
+    """Add ``measures`` of the sales in the last ``days``.
+
+    The window is a column of its own, so that it is cut once and by generated code.
+    """
+    return (
+        positions.withColumn("recent_sales", series.trailing(F.col("sales_series"), F.col("as_of"), days))
+        .withColumns({name: measure(F.col("recent_sales")) for name, measure in measures.items()})
+        .drop("recent_sales")
+    )
 
 
 def _in_volatility_window(day: Column) -> Column:
     return within_days(day, F.col("as_of"), VOLATILITY_DAYS)
 
 
-def trimmed_demand() -> Column:
-    """Mean daily sales over 30 days, campaign spikes left out."""
-    return series.trimmed_mean(_recent_sales(DEMAND_DAYS))
-
-
-def demand_volatility() -> Column:
-    """Volatility over twelve weeks; null for a SKU that was never on offer in them."""
+def _volatility(sales: Column) -> Column:
     was_on_offer = ~F.col("is_out") | F.exists("purchasable_dates", _in_volatility_window)
-    spread = let(_recent_sales(VOLATILITY_DAYS), lambda sales: series.from_moments(sales, volatility))
-    return F.when(was_on_offer, spread)
+    return F.when(was_on_offer, series.from_moments(sales, volatility))
 
 
-def with_demand(positions: DataFrame) -> DataFrame:
-    """Add the two measures that the reorder decision needs: ``l30d_demand`` and ``volatility``."""
-    return positions.withColumns({"l30d_demand": trimmed_demand(), "volatility": demand_volatility()})
+def with_trimmed_demand(positions: DataFrame) -> DataFrame:
+    """Add ``l30d_demand``: mean daily sales over 30 days, campaign spikes left out."""
+    return _measure(positions, DEMAND_DAYS, l30d_demand=series.trimmed_mean)
 
 
 def with_trimming_details(positions: DataFrame) -> DataFrame:
     """Add ``l30d_demand`` and what it rests on: the days observed, the spike limit and the days above it."""
-    sales = F.col("recent_sales")
-    return (
-        positions.withColumn("recent_sales", _recent_sales(DEMAND_DAYS))
-        .withColumns(
-            {
-                "observed_days": F.size(sales).cast("bigint"),
-                "spike_limit": series.spike_limit(sales),
-                "spike_days": (F.size(sales) - F.size(series.without_spikes(sales))).cast("bigint"),
-                "l30d_demand": series.trimmed_mean(sales),
-            }
-        )
-        .drop("recent_sales")
+    return _measure(
+        positions,
+        DEMAND_DAYS,
+        observed_days=lambda sales: F.size(sales).cast("bigint"),
+        spike_limit=series.spike_limit,
+        spike_days=lambda sales: (F.size(sales) - F.size(series.without_spikes(sales))).cast("bigint"),
+        l30d_demand=series.trimmed_mean,
     )
 
 
+def with_volatility(positions: DataFrame) -> DataFrame:
+    """Add ``volatility`` over twelve weeks; null for a SKU that was never on offer in them."""
+    return _measure(positions, VOLATILITY_DAYS, volatility=_volatility)
+
+
 def with_volatility_details(positions: DataFrame) -> DataFrame:
     """Add ``volatility`` and what it rests on: the days on offer, and the mean and deviation of their sales."""
-    sales = _recent_sales(VOLATILITY_DAYS)
-    return positions.withColumns(
-        {
-            "purchasable_days": F.size(F.filter("purchasable_dates", _in_volatility_window)).cast("bigint"),
-            "mean_sales": let(sales, series.mean),
-            "stddev_sales": let(sales, lambda values: series.from_moments(values, lambda _, deviation: deviation)),
-            "volatility": demand_volatility(),
-        }
+    days_on_offer = F.size(F.filter("purchasable_dates", _in_volatility_window))
+    return _measure(
+        positions.withColumn("purchasable_days", days_on_offer.cast("bigint")),
+        VOLATILITY_DAYS,
+        mean_sales=series.mean,
+        stddev_sales=lambda sales: series.from_moments(sales, lambda _, deviation: deviation),
+        volatility=_volatility,
     )
 
 
 def with_organic_sales(positions: DataFrame) -> DataFrame:
     """Add ``organic_sales``: the day's ``sales``, or zero if they are above the month's ``spike_limit``."""
     is_spike = series.exceeds(F.col("sales"), F.col("spike_limit"))
-    return positions.withColumn("spike_limit", let(_recent_sales(ORGANIC_DAYS), series.spike_limit)).withColumn(
-        "organic_sales", F.when(is_spike, 0.0).otherwise(F.col("sales"))
-    )
+    limited = _measure(positions, ORGANIC_DAYS, spike_limit=series.spike_limit)
+    return limited.withColumn("organic_sales", F.when(is_spike, 0.0).otherwise(F.col("sales")))
 
 
 def with_weekly_readings(histories: DataFrame, stock_history: DataFrame) -> DataFrame:
@@ -96,7 +95,7 @@ def with_weekly_readings(histories: DataFrame, stock_history: DataFrame) -> Data
 
     def reading(weeks_back: Column) -> Column:
         last = F.date_sub("newest_date", 7 * weeks_back)
-        return series.trimmed_mean(series.trailing(F.col("sales_series"), last, DEMAND_DAYS))
+        return let(series.trailing(F.col("sales_series"), last, DEMAND_DAYS), series.trimmed_mean)
 
     return histories.join(F.broadcast(one_per_country), "country", "left").withColumn(
         "weekly_readings", F.transform(F.sequence(F.lit(0), F.lit(PROFILE_WEEKS - 1)), reading)

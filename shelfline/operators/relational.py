@@ -13,17 +13,18 @@ from shelfline.keys import SKU
 
 # The rows of one key that a single task is given before the key counts as hot and is spread.
 TASK_ROWS = 250_000
-# Only the largest keys are spread; any other key holds under 1 / MAX_HOT_KEYS of the rows.
+MAX_PARTS = 1_024
+# Only the largest keys are spread. Any other holds under 1 / MAX_HOT_KEYS of the rows and joins unsalted.
 MAX_HOT_KEYS = 256
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many ``rows`` to the one row that ``table`` has for their key, which may be hot.
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join many ``rows`` to the one row that ``table`` has for their key, which may be hot.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A
     ``table`` that was just grouped by the keys does not, so it is rebalanced first.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    return rows.join(table.hint("rebalance"), list(keys), "left")
 
 
 def expand(parents: DataFrame, children: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
@@ -34,16 +35,7 @@ def expand(parents: DataFrame, children: DataFrame, keys: Sequence[str], task_ro
     per part. All other keys join as usual.
     """
     children = children.dropna(subset=list(keys))
-    parts_by_hot_key = (
-        children.groupBy(*keys)
-        .agg(F.expr(f"CAST(ceil(count(*) / {task_rows}) AS int) AS parts"))
-        .where("parts > 1")
-        .orderBy(F.desc("parts"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .agg(F.map_from_entries(F.collect_list(F.struct(F.struct(*keys), "parts"))))
-        .scalar()
-    )
-    parts = F.coalesce(F.try_element_at(parts_by_hot_key, F.struct(*keys)), F.lit(1))
+    parts = F.coalesce(F.try_element_at(_parts_by_hot_key(children, keys, task_rows), F.struct(*keys)), F.lit(1))
     repeated = parents.withColumn("parts", parts).selectExpr("*", "explode_outer(sequence(0, parts - 1)) AS salt")
     # A salt that could be null would be tested at the scan, which would then wait for the hot keys.
     salt = F.coalesce(F.pmod(F.hash("*"), parts), F.lit(0))
@@ -53,6 +45,21 @@ def expand(parents: DataFrame, children: DataFrame, keys: Sequence[str], task_ro
     return joined.drop("parts", "salt", "is_child")
 
 
+def _parts_by_hot_key(rows: DataFrame, keys: Sequence[str], task_rows: int) -> Column:
+    """A map of at most ``MAX_HOT_KEYS`` entries, from each hot key to the number of parts that it needs."""
+    # Only some hundreds of different rows set all 64 bits, so a key is not hot through copies alone.
+    is_varied = f"bit_count(bit_or(shiftleft(1L, pmod(hash({', '.join(rows.columns)}), 64)))) = 64"
+    return (
+        rows.groupBy(*keys)
+        .agg(F.expr(f"IF({is_varied}, int(least(ceil(count(*) / {task_rows}), {MAX_PARTS})), 1) AS parts"))
+        .where("parts > 1")
+        .orderBy(F.desc("parts"), *keys)
+        .limit(MAX_HOT_KEYS)
+        .agg(F.map_from_entries(F.collect_list(F.struct(F.struct(*keys), "parts"))))
+        .scalar()
+    )
+
+
 def first_row_per(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The lowest whole row of each key, nulls last; columns not in ``order_by`` break any ties left.
 

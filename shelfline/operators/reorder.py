@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfline.functions import stock as rules
 from shelfline.functions.dates import date_array
 from shelfline.keys import SKU
-from shelfline.operators.demand import demand_volatility, trimmed_demand
+from shelfline.operators.demand import with_trimmed_demand, with_volatility
 from shelfline.operators.positions import sku_histories, to_positions
 from shelfline.operators.purchasing import open_spans
 from shelfline.operators.relational import sku_timeline
@@ -75,8 +75,9 @@ def reorder_panel(
         .transform(to_positions)
         .selectExpr("*", *(f"try_element_at(lead_times, as_of).{name} AS {name}" for name in LEAD_TIMES))
         .withColumn("in_progress", under_way.eqNullSafe(True))
-        .withColumn("l30d_demand", F.when(wanted, trimmed_demand()))
-        .withColumn("volatility", F.when(wanted, demand_volatility()))
+        .withColumn("sales_series", F.when(wanted, F.col("sales_series")))
+        .transform(with_trimmed_demand)
+        .transform(with_volatility)
         .transform(with_reorder_decision, F.col("in_progress"))
         .drop("lead_times", "spans", "sales_series", "purchasable_dates")
         .withColumnRenamed("as_of", "reorder_date")

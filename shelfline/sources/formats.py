@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfline.sources.tables import SchemaMismatch
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # A file whose values may hold line breaks is read by a single task, so no file may grow large.
 CSV_RECORDS_PER_FILE = 1_000_000

@@ -94,7 +94,7 @@ class StockCover(StreamJob):
         arrived = batch.groupBy(*SKU).agg(collect_days("be_stock", "demand").alias("new_days"))
         known_days = F.coalesce(F.sort_array(F.array_union("recent_days", "new_days")), "recent_days", "new_days")
         latest = F.element_at("recent_days", -1)
-        demand = trimmed_mean(F.array_compact("recent_days.demand"))
+        demand = let(F.array_compact("recent_days.demand"), trimmed_mean)
         updated = (
             arrived.join(self.cover.read(before=batch_id), SKU, "full")
             .withColumn("recent_days", let(known_days, last_month))

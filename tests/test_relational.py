@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.graph import connected_components
 from shelfline.operators.ranking import with_running_totals
-from shelfline.operators.relational import align, expand, first_row_per, lookup
+from shelfline.operators.relational import _parts_by_hot_key, align, expand, first_row_per, lookup
 from shelfline.queries.purchasing import supplier_sourcing_groups
 from tests.support import data_dir, physical_plan, rows_of, settings, sql_rows
 
@@ -50,6 +50,13 @@ def test_expand_spreads_the_children_of_a_hot_parent(spark):
     assert max(sizes) < 30_000 / 8
 
 
+def test_expand_does_not_repeat_parents_for_mere_copies_of_a_child(spark):
+    parents = spark.range(300_000).selectExpr("id * 0 AS key", "id AS parent")
+    copies = spark.range(300_000).selectExpr("id * 0 AS key", "id * 0 AS child")
+    assert expand(parents, copies, ["key"], task_rows=1).count() == 300_000
+    assert spark.range(1).select(_parts_by_hot_key(copies, ["key"], task_rows=1)).first()[0] == {}
+
+
 def test_lookup_lets_a_hot_partition_be_split(spark):
     small_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

@@ -45,7 +45,7 @@ def test_schema_check_names_every_fault(spark, tmp_path):
 
 
 def test_extract_files_are_matched_by_header_name(spark, tmp_path):
-    text = '﻿,NAME,Day,ID\r\n0," a ""b"", c\\",2024-05-19,9007199254740993\r\n1,n.a.,,2\r\n'
+    text = '\ufeff,NAME,Day,ID\r\n0," a ""b"", c\\",2024-05-19,9007199254740993\r\n1,n.a.,,2\r\n'
     (tmp_path / "extract.csv").write_bytes(text.encode())
     assert rows_of(read_extract_files(spark, str(tmp_path), EXTRACT_SCHEMA)) == [
         (2, None, "n.a."),
