@@ -45,6 +45,9 @@ def csv_format(null_token: str = "", byte_order_mark: bool = False) -> FileForma
             "ignoreTrailingWhiteSpace": False,
             "nullValue": null_token,
             "dateFormat": "yyyy-MM-dd",
+            # The default stops at milliseconds.
+            "timestampFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX]",
+            "timeZone": "UTC",
             "mode": "FAILFAST",
             "maxRecordsPerFile": CSV_RECORDS_PER_FILE,
         },

@@ -73,6 +73,13 @@ def test_any_text_survives_csv(spark, output, null_token):
     assert sorted(table.read().collect(), key=lambda row: row.number) == rows
 
 
+def test_times_survive_csv_to_the_microsecond(spark, output):
+    rows = spark.sql("SELECT 'ID' AS country, timestamp_micros(1716163200123456) AS loaded_at")
+    table = PartitionedTable(output, file_format=csv_format())
+    table.replace(rows)
+    assert rows_of(table.read()) == rows_of(rows)
+
+
 @pytest.mark.parametrize("file_format", [PARQUET, csv_format()], ids=["parquet", "csv"])
 def test_replace_empties_its_scope_and_touches_nothing_else(spark, output, file_format):
     table = PartitionedTable(output, ["country", "week"], file_format)
