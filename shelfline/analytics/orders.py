@@ -1,4 +1,4 @@
-"""What became of requests and order lines: delivered, still open, or lost on the way."""
+"""What became of requests and order lines: delivered, still open or lost, and what to order next."""
 
 from __future__ import annotations
 
@@ -10,15 +10,22 @@ from pyspark.sql import functions as F
 from shelfline.analytics.inventory import latest_known
 from shelfline.functions.dates import midnight_epoch, utc_date, week_start
 from shelfline.functions.purchasing import LIVE_ORDER, is_live_order, is_rejected_request
-from shelfline.functions.series import collect_days
+from shelfline.functions.series import TOLERANCE, collect_days
+from shelfline.functions.stock import ACTIVELY_SOURCED
 from shelfline.keys import ORDER_LINE, REQUEST, SKU
 from shelfline.operators.relational import lookup
+from shelfline.operators.reorder import says_reorder
 from shelfline.operators.sourcing import one_source_per_day
 
 # The oldest age in days of each band of open orders; anything older is in LAST_AGE_BAND.
 AGE_BANDS = {"0-7": 7, "8-14": 14, "15-28": 28}
 LAST_AGE_BAND = "29+"
 
+# A new order should last this many days beyond the reorder point.
+ORDER_CYCLE_DAYS = 14
+# The rest of an order older than this is no longer counted on.
+EXPECTED_WITHIN_DAYS = 28
+
 
 def order_lines(orders: DataFrame, requests: DataFrame, receipts: DataFrame, as_of: date) -> DataFrame:
     """One row per SKU of each live order up to ``as_of``: units confirmed and received, and the first delivery.
@@ -92,6 +99,39 @@ def open_order_aging(lines: DataFrame, warehouse: DataFrame, as_of: date) -> Dat
     )
 
 
+def suggested_quantities(advice: DataFrame, lines: DataFrame, as_of: date) -> DataFrame:
+    """How many units to order of each actively sourced, selling SKU that is due on ``as_of``.
+
+    ``advice`` carries the warehouse position. The target is the demand over the reorder point and one
+    order cycle, plus campaign reserves. Against it count the larger of shop and warehouse stock, so
+    that a sync fault orders nothing, and what recent orders have yet to deliver.
+    """
+    expected = (
+        lines.where(F.col("po_date") >= as_of - timedelta(EXPECTED_WITHIN_DAYS))
+        .groupBy(*SKU)
+        .agg(F.expr("sum(greatest(confirmed_units - received_units, 0)) AS expected_units"))
+    )
+    target = F.col("l30d_demand") * (F.col("reorder_point") + ORDER_CYCLE_DAYS) + F.zeroifnull("reserved_stock")
+    missing = F.col("target_units") - F.col("stock_units") - F.col("expected_units")
+    return (
+        advice.where(says_reorder() & (F.col("sourcing_status") == ACTIVELY_SOURCED) & (F.col("l30d_demand") > 0))
+        .join(expected, SKU, "left")
+        .withColumns(
+            {
+                "target_units": target,
+                "stock_units": F.greatest("be_stock", "stock_on_hand", F.lit(0.0)),
+                "expected_units": F.zeroifnull("expected_units"),
+            }
+        )
+        .withColumn("order_units", F.ceil(missing - TOLERANCE))
+        .where("order_units > 0")
+        .selectExpr(
+            *("country", "sku_id", "supplier_id", "target_units", "stock_units", "expected_units", "order_units"),
+            "order_units * cogs AS order_cost",
+        )
+    )
+
+
 def survival_curve(lines: DataFrame, as_of: date) -> DataFrame:
     """The Kaplan-Meier chance that a line is still undelivered after each number of days.
 

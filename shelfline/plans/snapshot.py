@@ -31,15 +31,16 @@ def weekly_positions(inputs: RunInputs, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_warehouse(positions: DataFrame, inputs: RunInputs) -> DataFrame:
+def with_warehouse(positions: DataFrame, inputs: RunInputs, dates: Sequence[date]) -> DataFrame:
+    """Add the warehouse position on ``dates``."""
     costs, colours, reserves = (inputs.extract(name) for name in ("cost", "colour", "campaign"))
-    return availability.with_warehouse_position(positions, costs, colours, reserves, inputs.calendar.report_dates)
+    return availability.with_warehouse_position(positions, costs, colours, reserves, dates)
 
 
 def advice(inputs: RunInputs, dates: Sequence[date], described: bool = False) -> DataFrame:
     """The unrounded reorder decision of every sourced SKU on ``dates``, with its description if asked."""
     carry = ["be_stock", "category", "shopid"] if described else ["be_stock"]
-    sourcing_columns = SOURCING_COLUMNS if described else ["sourcing_status", *reorder.LEAD_TIMES]
+    sourcing_columns = SOURCING_COLUMNS if described else ["sourcing_status", "supplier_id", *reorder.LEAD_TIMES]
     decided = (
         stock_positions(inputs.stock, dates, carry)
         .transform(demand.with_trimmed_demand)
@@ -73,7 +74,7 @@ def snapshot(inputs: RunInputs) -> DataFrame:
         .transform(demand.with_trimmed_demand)
         .transform(demand.with_volatility)
         .transform(demand.with_organic_sales)
-        .transform(with_warehouse, inputs)
+        .transform(with_warehouse, inputs, dates)
         .transform(sourced, inputs, dates, SOURCING_COLUMNS)
         .transform(purchasing.with_purchase_state, inputs.chain, dates)
         .transform(reorder.with_reorder_decision, F.col("pr_in_progress") == "y")

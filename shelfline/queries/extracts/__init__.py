@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.keys import SKU
+from shelfline.keys import SKU, SKU_DAY
 from shelfline.operators.chain import with_trace_keys
+from shelfline.operators.relational import sku_days
 from shelfline.operators.sourcing import latest_supplier_lead_times, one_source_per_day
 from shelfline.queries.arguments import RUN_DATE, run_inputs
 
@@ -15,8 +16,9 @@ from shelfline.queries.arguments import RUN_DATE, run_inputs
 def stock_history(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Thirteen weeks of own-stock rows, once each and with their brand, up to where the sourcing feed ends."""
     inputs = run_inputs(spark, data_dir, run_date)
-    rows = inputs.stock_history.drop("loaded_at").distinct()
-    return rows.join(inputs.extract("brand"), SKU, "left").select(*rows.columns, "brand")
+    facts = inputs.stock.drop(*SKU_DAY, "loaded_at").columns
+    branded = sku_days(inputs.stock_history, *facts).join(inputs.extract("brand"), SKU, "left")
+    return branded.select("country", "sku_id", "grass_date", *facts, "brand")
 
 
 def sourcing_history(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -7,7 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.analytics import orders, suppliers
+from shelfline.plans.inputs import RunInputs
 from shelfline.plans.orders import order_lines, supplied_order_lines
+from shelfline.plans.snapshot import advice, with_warehouse
 from shelfline.queries.arguments import RUN_DATE, run_inputs
 from shelfline.run_calendar import RunCalendar
 from shelfline.sources.tables import SourceTables
@@ -33,6 +35,14 @@ def open_order_aging(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     return orders.open_order_aging(lines, tables["warehouse_daily"], calendar.yesterday)
 
 
+def suggested_order_quantities(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How many units to order of each SKU that yesterday's advice says to reorder, from whom and at what cost."""
+    tables, calendar = SourceTables.from_folder(spark, data_dir), RunCalendar(run_date)
+    inputs, day = RunInputs.from_tables(tables, calendar), calendar.yesterday
+    stocked_advice = with_warehouse(advice(inputs, [day]), inputs, [day])
+    return orders.suggested_quantities(stocked_advice, order_lines(tables, calendar), day)
+
+
 def receipt_survival_curve(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The chance that an order line is still undelivered after each number of days, counting open lines fairly."""
     calendar = RunCalendar(run_date)

@@ -55,8 +55,9 @@ def purchasable_status(spark: SparkSession, data_dir: str, run_date: date = RUN_
 def warehouse_position(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Unit cost, warehouse stock, the stock left after campaign reserves, and recent slow-stock colours."""
     inputs = run_inputs(spark, data_dir, run_date)
-    listed = availability.as_of_rows(inputs.stock, inputs.calendar.report_dates).select(*KEY).distinct()
-    return plans.with_warehouse(listed, inputs).select(
+    dates = inputs.calendar.report_dates
+    listed = availability.as_of_rows(inputs.stock, dates).select(*KEY).distinct()
+    return plans.with_warehouse(listed, inputs, dates).select(
         *KEY, "cogs", "color", "stock_on_hand", "reserved_stock", "sellable_stock", "slow_colour_last_week"
     )
 

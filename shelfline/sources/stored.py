@@ -136,6 +136,9 @@ class VersionedTable:
         return self.folder.spark.read.schema(self._schema).parquet(self._version(version).path)
 
     def write(self, rows: DataFrame, version: int) -> None:
+        """Write the next version, or the latest one again."""
+        if version < (self.latest_version() or 0):
+            raise ValueError(f"{self.folder.path} is already past version {version}; was its checkpoint lost?")
         writer = rows.selectExpr(*self._schema.names).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._version(version).path)
 

@@ -138,6 +138,8 @@ def test_versions_count_only_when_complete(spark, output):
     (output / "version=11").write_text("part-0.parquet", "cut off")
     assert rows_of(table.read()) == [("ID", 1, 2)]
     assert rows_of(table.read(before=10)) == [("ID", 1, 1)]
+    with pytest.raises(ValueError, match="already past version 9"):
+        table.write(frame(spark, ("ID", 1, 3)), 9)
 
 
 def test_scratch_space_is_in_the_shared_checkpoint_folder(spark):
