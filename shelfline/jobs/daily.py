@@ -22,13 +22,14 @@ from shelfline.operators.availability import as_of_rows
 from shelfline.operators.lead_times import request_lead_times
 from shelfline.operators.relational import grid, union_all
 from shelfline.operators.reports import action_list, detail_report, fill_last_purchasable_date, printable
+from shelfline.operators.tracker import still_sourced
 from shelfline.plans import tracking
 from shelfline.plans.extracts import EXTRACTS
 from shelfline.plans.inputs import RunInputs
 from shelfline.plans.snapshot import snapshot
 from shelfline.run_calendar import RunCalendar
 from shelfline.session import map_concurrently, run_together
-from shelfline.sources.folders import Folder, materialise
+from shelfline.sources.folders import Folder
 from shelfline.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)
@@ -151,12 +152,11 @@ def _save_snapshots(stage: _Stage) -> None:
 def _save_tracker(stage: _Stage) -> None:
     inputs = stage.saved_inputs()
     decisions = stage.saved("snapshots", "snapshot", as_of=[inputs.calendar.four_weeks_ago])
-    matched, _ = run_together(
+    signals, _ = run_together(
         stage.run.spark,
-        lambda: materialise(tracking.matched_signals(inputs), "signals"),
+        lambda: tracking.labelled_signals(inputs, still_sourced(decisions, inputs.sourcing, inputs.calendar)),
         lambda: stage.save(tracker=tracking.sku_tracker(inputs, decisions)),
     )
-    signals = tracking.labelled_signals(matched, stage.saved("tracker", "tracker"))
     stage.save(requests=request_lead_times(signals), receipts=tracking.receipt_table(inputs, signals))
 
 

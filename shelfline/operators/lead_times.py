@@ -28,19 +28,23 @@ RECEIPT_MEASURES = (
 )
 
 
-def match_signals(panel: DataFrame, chain: DataFrame, calendar: RunCalendar, chronological: bool = False) -> DataFrame:
-    """Pair each signal of the panel with the first live request from its day on.
-
-    This is a forward as-of join. Requests are reduced to the first of each SKU and day, so both
-    sides meet as a single row per SKU with at most an entry per day, and no pairs are formed.
-    """
+def daily_requests(chain: DataFrame, calendar: RunCalendar) -> DataFrame:
+    """One row per SKU with ``requests``: its first live request of each day of the panel before yesterday."""
     in_period = (F.col("pr_date") >= calendar.panel_start) & (F.col("pr_date") < calendar.yesterday)
     candidates = chain.where(is_live_purchase() & in_period).select(*SKU, *DOCUMENTS)
-    requests = (
+    return (
         first_row_per(candidates, [*SKU, "pr_date"], DOCUMENTS[1:])
         .groupBy(*SKU)
         .agg(F.sort_array(F.collect_list(F.struct(*DOCUMENTS))).alias("requests"))
     )
+
+
+def match_signals(panel: DataFrame, requests: DataFrame, chronological: bool = False) -> DataFrame:
+    """Pair each signal of the panel with the first of its SKU's :func:`daily_requests` from its day on.
+
+    This is a forward as-of join. Both sides meet as a single row per SKU with at most an entry per
+    day, so no pairs are formed.
+    """
     forecast_cover = F.struct("reorder_date", coverage(F.col("be_stock"), F.col("l30d_forecast")))
     signals = (
         with_signal_flag(panel, chronological)

@@ -49,7 +49,13 @@ def with_previous_recommendation(advice: DataFrame, report_dates: Sequence[date]
 
 
 def reorder_panel(
-    stock: DataFrame, sourcing: DataFrame, chain: DataFrame, first: date, last: date, decisions_only: bool = False
+    stock: DataFrame,
+    sourcing: DataFrame,
+    chain: DataFrame,
+    first: date,
+    last: date,
+    decisions_only: bool = False,
+    skus: DataFrame | None = None,
 ) -> DataFrame:
     """The reorder decision for every stock row from ``first`` through ``last``, dated ``reorder_date``.
 
@@ -58,8 +64,12 @@ def reorder_panel(
     windows that read it.
 
     A day with a purchase under way is a 'no' whatever the demand. ``decisions_only`` leaves demand
-    unknown on those days, which saves most of the work.
+    unknown on those days, and ``skus`` limits the panel to those SKUs, before any window is computed.
     """
+    dates, known = date_range(first, last), stock.where(F.col("grass_date") <= last)
+    histories = sku_histories(known, dates, ["be_stock", "l30d_forecast"])
+    if skus is not None:
+        histories = histories.join(skus, SKU, "left_semi")
     lead_times = (
         one_source_per_day(sourcing.where(F.col("grass_date").between(first, last)), *LEAD_TIMES)
         .groupBy(*SKU)
@@ -69,8 +79,7 @@ def reorder_panel(
     under_way = F.exists("spans", lambda span: F.col("as_of").between(span["first"], span["last"]))
     wanted = ~F.col("in_progress") if decisions_only else F.lit(True)
     return (
-        sku_histories(stock.where(F.col("grass_date") <= last), date_range(first, last), ["be_stock", "l30d_forecast"])
-        .join(lead_times, SKU, "left")
+        histories.join(lead_times, SKU, "left")
         .join(purchases, SKU, "left")
         .transform(to_positions)
         .selectExpr("*", *(f"try_element_at(lead_times, as_of).{name} AS {name}" for name in LEAD_TIMES))

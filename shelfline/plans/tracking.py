@@ -17,6 +17,7 @@ from shelfline.operators.reports import DESCRIPTION_COLUMNS, as_reported
 from shelfline.operators.sourcing import latest_supplier_lead_times
 from shelfline.plans.inputs import RunInputs
 from shelfline.plans.snapshot import sourced, with_description
+from shelfline.sources.folders import materialise
 
 DECISION_COLUMNS = (
     *("country", "sku_id", *DESCRIPTION_COLUMNS),
@@ -33,12 +34,10 @@ FOLLOW_UP_COLUMNS = (
 SIGNAL_LABELS = (*lead_times.NAMED_SUPPLIER, *lead_times.REQUEST_LABELS)
 
 
-def panel(inputs: RunInputs, decisions_only: bool = False) -> DataFrame:
-    """The reorder decision of every SKU on each of the last 56 days."""
-    calendar = inputs.calendar
-    return reorder_panel(
-        inputs.stock_history, inputs.sourcing, inputs.chain, calendar.panel_start, calendar.yesterday, decisions_only
-    )
+def panel(inputs: RunInputs, decisions_only: bool = False, skus: DataFrame | None = None) -> DataFrame:
+    """The reorder decision of ``skus``, or of every SKU, on each of the last 56 days."""
+    first, last = inputs.calendar.panel_start, inputs.calendar.yesterday
+    return reorder_panel(inputs.stock_history, inputs.sourcing, inputs.chain, first, last, decisions_only, skus)
 
 
 def tracked_skus(inputs: RunInputs, labelled: bool = False) -> DataFrame:
@@ -80,14 +79,19 @@ def sku_tracker(inputs: RunInputs, decisions: DataFrame) -> DataFrame:
     )
 
 
-def matched_signals(inputs: RunInputs, chronological: bool = False) -> DataFrame:
-    """Every SKU's reorder signals, each with the first live request that followed it."""
-    return lead_times.match_signals(panel(inputs, decisions_only=True), inputs.chain, inputs.calendar, chronological)
+def matched_signals(inputs: RunInputs, tracked: DataFrame, chronological: bool = False) -> DataFrame:
+    """The reorder signals of the ``tracked`` SKUs, each with the first live request that followed it.
+
+    A SKU without a request can match nothing, so its decisions are not replayed.
+    """
+    requests = lead_times.daily_requests(inputs.chain, inputs.calendar)
+    requested = tracked.select(*SKU).join(requests, SKU, "left_semi")
+    return lead_times.match_signals(panel(inputs, decisions_only=True, skus=requested), requests, chronological)
 
 
-def labelled_signals(signals: DataFrame, tracked: DataFrame) -> DataFrame:
-    """The signals of the ``tracked`` SKUs, with the labels that the lead-time tables group by."""
-    return signals.join(tracked.select(*SKU, *SIGNAL_LABELS), SKU)
+def labelled_signals(inputs: RunInputs, tracked: DataFrame) -> DataFrame:
+    """:func:`matched_signals` with the labels that the lead-time tables group by, computed now for them to share."""
+    return materialise(matched_signals(inputs, tracked).join(tracked.select(*SKU, *SIGNAL_LABELS), SKU), "signals")
 
 
 def receipt_table(inputs: RunInputs, signals: DataFrame) -> DataFrame:

@@ -123,8 +123,7 @@ def _saved(rows: DataFrame, folder: Folder) -> DataFrame:
 
 
 def _labelled_signals(inputs: RunInputs) -> DataFrame:
-    signals = tracking.matched_signals(inputs.with_shared_chain())
-    return materialise(tracking.labelled_signals(signals, tracking.tracked_skus(inputs, labelled=True)), "signals")
+    return tracking.labelled_signals(inputs.with_shared_chain(), tracking.tracked_skus(inputs, labelled=True))
 
 
 def _summary_periods(inputs: RunInputs) -> DataFrame:

@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.keys import SKU
 from shelfline.operators import availability
 from shelfline.operators.chain import fulfilment
 from shelfline.operators.lead_times import DOCUMENTS, REQUEST_MEASURES
@@ -62,8 +61,5 @@ def reorder_reaction_times(spark: SparkSession, data_dir: str, run_date: date =
 
 
 def _tracked_signals(inputs: RunInputs, chronological: bool) -> DataFrame:
-    return (
-        tracking.matched_signals(inputs.with_shared_chain(), chronological)
-        .join(tracking.tracked_skus(inputs).select(*SKU), SKU)
-        .select("country", "sku_id", "reorder_date", *DOCUMENTS, *REQUEST_MEASURES)
-    )
+    matched = tracking.matched_signals(inputs.with_shared_chain(), tracking.tracked_skus(inputs), chronological)
+    return matched.select("country", "sku_id", "reorder_date", *DOCUMENTS, *REQUEST_MEASURES)
