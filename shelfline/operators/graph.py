@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.relational import lookup
-from shelfline.sources.folders import materialise
+from shelfline.sources.folders import Workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,11 +14,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Long chains collapse in a logarithmic number of steps, and the edges never grow in number. A
     node's neighbours are only ever reduced to their minimum, never gathered, so hubs do no harm.
-    Each step is stored, which keeps the lineage short.
+    Each step is stored in place of the one before, which keeps the lineage short.
     """
-    edges = materialise(edges.distinct(), "edges")
+    step = Workspace(edges.sparkSession, "components")
+    edges = step.store(edges.distinct(), "edges")
     while not _forms_stars(edges):
-        edges = materialise(_small_star(_large_star(edges)), "edges")
+        previous, step = step, Workspace(edges.sparkSession, "components")
+        edges = step.store(_small_star(_large_star(edges)), "edges")
+        previous.close()
     return edges.selectExpr("high AS node", "low AS root")
 
 

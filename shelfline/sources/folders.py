@@ -5,9 +5,14 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import cached_property
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.session import overridden
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Folder:
     """A directory on any Hadoop-compatible file system, for listings and small notes beside the data."""
@@ -22,6 +27,11 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    @property
+    def uri(self) -> str:
+        """The full address, for readers that do not know Hadoop's default file system."""
+        return self._file_system.makeQualified(self._location()).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location())
 
@@ -59,9 +69,12 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._file_system.create(self._location(name), True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
@@ -98,3 +111,34 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     path = (scratch_folder(spark, label) / "rows").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class Workspace:
+    """A new scratch folder for the intermediate tables of one computation, removed when that ends.
+
+    A result that outlives the ``with`` block must not depend on them: :func:`materialise` it.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._folder = scratch_folder(spark, label)
+        self._numbers = count()
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.close()
+
+    def new_folder(self, label: str) -> Folder:
+        return self._folder / f"{next(self._numbers)}-{label}"
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Compute ``rows`` once into a table, and free the shuffle files that led to it."""
+        path = self.new_folder(label).path
+        with overridden(rows.sparkSession, _FREE_SHUFFLE_FILES):
+            rows.write.parquet(path)
+        return self._folder.spark.read.schema(rows.schema).parquet(path)
+
+    def close(self) -> None:
+        self._folder._file_system.cancelDeleteOnExit(self._folder._location())
+        self._folder._file_system.delete(self._folder._location(), True)
