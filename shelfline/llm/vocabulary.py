@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 
 from shelfline.llm.batches import binary_array, flat_bytes
 
@@ -20,8 +22,8 @@ TOKEN_ID = np.dtype("<u4")
 
 # The pattern by which byte-level BPE vocabularies split a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-pre_tokens = regex.compile(SPLIT_PATTERN).findall
 
+_PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
 
@@ -31,6 +33,25 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
+def pre_tokens(text: str) -> list[str]:
+    """Split by :data:`SPLIT_PATTERN` as tiktoken does, to which the newest letters of Unicode are symbols."""
+    if text.isascii() or text.isprintable():
+        return _PRE_TOKEN.findall(text)
+    return [text[match.start() : match.end()] for match in _PRE_TOKEN.finditer("".join(map(_stand_in, text)))]
+
+
+@cache
+def _stand_in(character: str) -> str:
+    is_known = character.isascii() or character.isspace() or _letters_and_numbers().encode_ordinary(character)
+    return character if is_known else "#"
+
+
+@cache
+def _letters_and_numbers() -> tiktoken.Encoding:
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    return tiktoken.Encoding("classes", pat_str=r"[\p{L}\p{N}]", mergeable_ranks=single_bytes, special_tokens={})
+
+
 class WordEncoder:
     """Encodes whole batches of texts, while ``encode_words`` sees only the words that are new.
 

@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 
 from shelfline.llm import vocabulary
 from shelfline.llm.bpe import TreeBpe, decode_documents, encode_documents
@@ -42,9 +43,7 @@ def test_every_code_point_is_classed_as_tiktoken_does():
     characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
     ranks = {bytes([byte]): byte for byte in range(256)}
     ranks |= {bytes([lead, byte]): 256 * (at + 1) + byte for at, lead in enumerate(b"a1.") for byte in range(256)}
-    library = type(tiktoken_encoding(MULTILINGUAL_RANKS))(
-        "probe", pat_str=vocabulary.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    )
+    library = tiktoken.Encoding("probe", pat_str=vocabulary.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     for lead in "a1.":
         ids = np.array(library.encode_ordinary("".join(f"{lead}{character}\n" for character in characters[128:])))
         joins = ids[np.flatnonzero(np.append(10, ids[:-1]) == 10)] >= 256
