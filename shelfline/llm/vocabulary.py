@@ -66,9 +66,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that delimit each text's."""
         data, offsets = flat_bytes(texts)
-        is_cut = seams(data)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = seams(data, offsets)
         words = binary_array(data, cuts).dictionary_encode()
         packed = self._packed(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, word_offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
@@ -86,16 +84,19 @@ class WordEncoder:
         return packed
 
 
-def seams(data: np.ndarray) -> np.ndarray:
-    """Whether UTF-8 ``data`` can be cut before each byte, or at its end, without changing its pre-tokens.
+def seams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Offsets at which UTF-8 texts that lie end to end can all be cut without changing their pre-tokens.
 
-    That is so where an ASCII letter or digit meets any other ASCII character, and before a space
-    that something other than white space follows. All white space beyond ASCII starts with one of
-    the bytes C2 and E1 to E3.
+    They are between texts, where an ASCII letter or digit meets any other ASCII character and, if
+    the text goes on with something other than white space, before a space and on both sides of a
+    line feed. All white space beyond ASCII starts with one of the bytes C2 and E1 to E3.
     """
     is_alphanumeric = ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10)
     is_visible = (data > 0x20) & (data != 0xC2) & (data - 0xE1 > 2)
     is_seam = np.zeros(len(data) + 1, bool)
-    is_seam[1:-1] = is_alphanumeric[:-1] & ~is_alphanumeric[1:] & (data[1:] < 0x80)
-    is_seam[:-2] |= (data[:-1] == 0x20) & is_visible[1:]
-    return is_seam
+    is_seam[offsets] = True
+    goes_on = is_visible[1:] & ~is_seam[1:-1]
+    ends_line = (data[:-1] == 0x0A) & goes_on
+    is_seam[:-2] |= ends_line | ((data[:-1] == 0x20) & goes_on)
+    is_seam[1:-1] |= ends_line | (is_alphanumeric[:-1] & ~is_alphanumeric[1:] & (data[1:] < 0x80))
+    return np.flatnonzero(is_seam)

@@ -1,7 +1,7 @@
 import hashlib
 import random
 import sys
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 
 from shelfline.llm import vocabulary
+from shelfline.llm.batches import binary_array, flat_bytes
 from shelfline.llm.bpe import TreeBpe, decode_documents, encode_documents
 from shelfline.llm.queries import MULTILINGUAL_RANKS, bpe_round_trip
 from shelfline.llm.vocabulary import TOKEN_ID, vocabulary_file
@@ -34,6 +35,13 @@ def test_every_kind_of_boundary_is_encoded_as_tiktoken_does(bpe, monkeypatch):
         assert_as_tiktoken(bpe, tricky_texts(seed, 2000))
 
 
+def test_cutting_at_seams_changes_no_pre_token():
+    texts = tricky_texts(9, 20_000, pieces=8)
+    data, offsets = flat_bytes(pa.array(texts))
+    words = binary_array(data, vocabulary.seams(data, offsets)).cast(pa.string()).to_pylist()
+    assert [*chain(*map(vocabulary.pre_tokens, words))] == [*chain(*map(vocabulary.pre_tokens, texts))]
+
+
 def test_long_pre_tokens_are_encoded_as_tiktoken_does(bpe):
     word = prose(1, 1500).replace(" ", "")
     assert_as_tiktoken(bpe, [word, "a" * 5001, " " + "a" * 3000, "." * 2049, " " * 999 + "x", "中文" * 700, "10" * 900])
