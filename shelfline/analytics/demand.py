@@ -13,6 +13,8 @@ from shelfline.operators.relational import sku_days, sku_timeline
 from shelfline.sources.folders import materialise
 
 FORECAST_HORIZON_DAYS = 7
+# Day factors have settled once an iteration moves none of them by more than this.
+FACTOR_TOLERANCE = 1e-3
 
 
 def observed_days(stock: DataFrame) -> DataFrame:
@@ -81,13 +83,14 @@ def croston_forecast(stock: DataFrame, smoothing: float = 0.1) -> DataFrame:
     )
 
 
-def day_factors(stock: DataFrame, iterations: int = 10) -> DataFrame:
+def day_factors(stock: DataFrame, iterations: int | None = 10) -> DataFrame:
     """Each day's demand relative to the country's average day, whichever SKUs were on sale.
 
     Sales are fitted as a SKU level times a day factor by alternating scaling. That needs only the
     totals of each SKU and day and who was observed when, so the feed is shuffled once, and SKUs
     observed on the same days merge into one pattern. An iteration then scans the patterns against
-    the factors, which are a single row per country, and shuffles only per-day sums.
+    the factors, which are a single row per country, and shuffles only per-day sums. With
+    ``iterations=None`` it goes on until the factors have settled.
     """
     skus = materialise(observed_days(stock.where("sales >= 0")), "observed-days")
     calendars = materialise(
@@ -98,17 +101,22 @@ def day_factors(stock: DataFrame, iterations: int = 10) -> DataFrame:
         .agg(series.collect_days("observed_skus", "sales").alias("calendar")),
         "day-totals",
     )
-    index = series.let(F.col("calendar.grass_date"), lambda dates: series.index_by_date(dates, dates))
-    slots = F.expr("transform(days, day -> index.before[datediff(day.grass_date, index.start)])")
     patterns = materialise(
-        skus.join(F.broadcast(calendars.select("country", index.alias("index"))), "country")
-        .groupBy("country", slots.alias("slots"))
-        .agg(F.sum(series.total(F.col("days.sales"))).alias("sales")),
+        skus.groupBy("country", F.col("days.grass_date").alias("dates"))
+        .agg(F.sum(series.total(F.col("days.sales"))).alias("sales"))
+        .join(F.broadcast(calendars.selectExpr("country", "calendar.grass_date AS all_dates")), "country")
+        .selectExpr("country", "transform(dates, day -> int(array_position(all_dates, day)) - 1) AS slots", "sales"),
         "observation-patterns",
     )
     fitted = calendars.withColumn("factors", F.array_repeat(F.lit(1.0), F.size("calendar")))
-    for _ in range(iterations):
+    if iterations is None:
+        fitted = _settled(patterns, fitted, calendars)
+    for _ in range(iterations or 0):
         fitted = _rescale(patterns, fitted, calendars)
+    return _relative_factors(fitted)
+
+
+def _relative_factors(fitted: DataFrame) -> DataFrame:
     return fitted.select(
         "country", series.mean(F.col("factors")).alias("usual"), F.inline(F.arrays_zip("calendar", "factors"))
     ).selectExpr(
@@ -116,6 +124,15 @@ def day_factors(stock: DataFrame, iterations: int = 10) -> DataFrame:
     )
 
 
+def _settled(patterns: DataFrame, fitted: DataFrame, calendars: DataFrame) -> DataFrame:
+    while True:
+        before, fitted = fitted, materialise(_rescale(patterns, fitted, calendars), "day-factors")
+        both = _relative_factors(before.unionByName(fitted)).groupBy("country", "grass_date")
+        moves = both.agg(F.expr("nanvl(max(day_factor) - min(day_factor), 0) AS moved"))
+        if moves.where(F.col("moved") > FACTOR_TOLERANCE).isEmpty():
+            return fitted
+
+
 def _rescale(patterns: DataFrame, fitted: DataFrame, calendars: DataFrame) -> DataFrame:
     """Fit the levels to the current day factors, then the factors to those levels."""
     level = "zeroifnull(try_divide(sales, aggregate(slots, 0D, (total, slot) -> total + factors[slot])))"

@@ -2,7 +2,7 @@
 
 A spike limit depends on the very window it trims, which no window aggregate can express. Once a
 SKU's days sit in one row, any number of windows can be cut out and trimmed without a further
-shuffle. The arrays hold one entry per calendar day, so they do not grow with the number of rows.
+shuffle. The arrays hold one entry per day with data, so they do not grow with repeated rows.
 
 The statistics refer to their array several times. Give them a column, or bind it with :func:`let`.
 """
@@ -15,6 +15,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfline.functions.dates import within_days
+
 SPIKE_DEVIATIONS = 2
 
 # Differences up to this size are floating-point noise and decide nothing.
@@ -41,18 +43,26 @@ def on_day(days: str | Column, day: Column | date) -> Column:
     return F.get(F.filter(days, lambda entry: entry["grass_date"] == day), 0)
 
 
-def index_by_date(dates: Column, values: Column) -> Column:
-    """Index ``values`` by their ascending ``dates`` so that :func:`trailing` needs no search.
+def index_by_date(days: Column, field: str, last: Column, reach: int) -> Column:
+    """Index ``field`` of ascending ``days`` so that :func:`trailing` needs no search.
 
-    ``before[k]`` is the number of values dated earlier than ``k`` days after the first one.
+    ``before[k]`` is the number of values dated earlier than ``k`` days after the first one. Only the
+    ``reach`` days that end on ``last`` are indexed, so a stray date cannot inflate the index.
     """
-    steps = F.transform(
-        dates, lambda day, i: F.array_repeat(i + 1, F.coalesce(F.datediff(F.get(dates, i + 1), day), F.lit(1)))
-    )
-    return F.struct(
-        F.get(dates, 0).alias("start"),
-        F.concat(F.array(F.lit(0)), F.flatten(steps)).alias("before"),
-        values.alias("values"),
+
+    def index(dates: Column, values: Column) -> Column:
+        steps = F.transform(
+            dates, lambda day, i: F.array_repeat(i + 1, F.coalesce(F.datediff(F.get(dates, i + 1), day), F.lit(1)))
+        )
+        return F.struct(
+            F.get(dates, 0).alias("start"),
+            F.concat(F.array(F.lit(0)), F.flatten(steps)).alias("before"),
+            values.alias("values"),
+        )
+
+    return let(
+        F.filter(days, lambda day: within_days(day["grass_date"], last, reach)),
+        lambda reached: let(reached["grass_date"], lambda dates: index(dates, reached[field])),
     )
 
 

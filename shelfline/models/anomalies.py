@@ -25,18 +25,28 @@ class Check:
     expected: str
     above: str | None
     below: str | None
+    # A ledger should balance to the unit however large the stock. Other values vary with their size.
+    is_ledger: bool = False
+
+    def miss(self) -> Column:
+        scale = F.col if self.is_ledger else _stabilised
+        return scale(self.observed) - scale(self.expected)
 
 
 CHECKS = (
     Check("sales", "demand", "expected_demand", "sales_spike", "sales_slump"),
     # Stock above expectation is a delivery.
-    Check("count", "stock_on_hand", "expected_stock", None, "unexplained_stock_loss"),
+    Check("count", "stock_on_hand", "expected_stock", None, "unexplained_stock_loss", is_ledger=True),
     Check("offer", "be_stock", "stock_on_hand", "offered_without_stock", "stock_not_offered"),
 )
 
 
 def unusual_days(stock: DataFrame, warehouse: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """A row per SKU, day and ``pattern`` whose ``score``, in robust deviations, reaches ``threshold``.
+    """A row per episode: a SKU's run of days with one ``pattern`` whose score reaches ``threshold``.
+
+    An episode starts on ``grass_date`` and has ``flagged_days`` up to ``last_date``; only a day that
+    can be checked ends it. ``observed``, ``expected`` and ``score``, in robust deviations, are those
+    of its worst day.
 
     Sales are expected at the SKU's level times the country's factor for the day, so a campaign
     flags nobody; warehouse stock at yesterday's less today's sales; and the shop's stock at the
@@ -44,7 +54,7 @@ def unusual_days(stock: DataFrame, warehouse: DataFrame, threshold: float = 4.0)
     deviation, which the outliers themselves cannot distort.
     """
     whole_sku = Window.partitionBy(*SKU)
-    one_per_country_day = day_factors(stock, iterations=2).select("country", "grass_date", "day_factor")
+    one_per_country_day = day_factors(stock, iterations=None).select("country", "grass_date", "day_factor")
     shop = stock.select(
         *SKU_DAY,
         "be_stock",
@@ -63,7 +73,7 @@ def unusual_days(stock: DataFrame, warehouse: DataFrame, threshold: float = 4.0)
                 "expected_stock": opening - F.col("sold"),
             }
         )
-        .withColumns({check.name: _stabilised(check.observed) - _stabilised(check.expected) for check in CHECKS})
+        .withColumns({check.name: check.miss() for check in CHECKS})
         .withColumns({f"usual_{check.name}": F.median(check.name).over(whole_sku) for check in CHECKS})
     )
 
@@ -71,19 +81,34 @@ def unusual_days(stock: DataFrame, warehouse: DataFrame, threshold: float = 4.0)
         miss, usual = F.col(check.name), F.col(f"usual_{check.name}")
         # A day that matches its expectation is fine, even for a SKU that seldom does.
         excess = F.least(F.abs(miss), F.signum(miss) * (miss - usual))
-        # Chance alone gives counts a deviation of one, however steady the SKU has been so far.
+        # Chance alone gives counts a deviation of one, and any ledger may slip by a unit.
         spread = F.greatest(MAD_TO_DEVIATION * F.median(F.abs(miss - usual)).over(whole_sku), F.lit(1.0))
         return F.struct(
+            F.lit(check.name).alias("check"),
             F.when(miss > 0, check.above).otherwise(check.below).alias("pattern"),
             F.col(check.observed).alias("observed"),
             F.col(check.expected).alias("expected"),
             (excess / spread).alias("score"),
         )
 
-    return (
+    return _episodes(
         misses.withColumn("findings", F.array(*map(finding, CHECKS)))
-        .select("country", "sku_id", "grass_date", F.inline("findings"))
-        .where(F.isnotnull("pattern") & (F.col("score") >= threshold))
+        .select(*SKU_DAY, F.inline("findings"))
+        .where("score IS NOT NULL")
+        .withColumn("pattern", F.when(F.col("score") >= threshold, F.col("pattern")))
+    )
+
+
+def _episodes(findings: DataFrame) -> DataFrame:
+    timeline = Window.partitionBy(*SKU, "check").orderBy("grass_date")
+    worst = F.expr("max_by(struct(observed, expected, score), struct(score, grass_date)) AS worst")
+    return (
+        findings.withColumn("opens", ~F.lag("pattern").over(timeline).eqNullSafe(F.col("pattern")))
+        .withColumn("first_date", F.max(F.when(F.col("opens"), F.col("grass_date"))).over(timeline))
+        .where("pattern IS NOT NULL")
+        .groupBy(*SKU, "pattern", "first_date")
+        .agg(worst, F.max("grass_date").alias("last_date"), F.count("*").alias("flagged_days"))
+        .selectExpr("country", "sku_id", "first_date AS grass_date", "pattern", "worst.*", "last_date", "flagged_days")
     )
 
 

@@ -8,16 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions import series
-from shelfline.functions.dates import date_array
+from shelfline.functions.dates import within_days
 from shelfline.functions.stock import DEMAND_DAYS, shows_demand
 from shelfline.keys import SKU
+from shelfline.models.origins import HORIZON_DAYS, weekly_origins
 from shelfline.models.regression import fit_least_absolute, weighted_sum
-from shelfline.operators.positions import sku_histories
-from shelfline.run_calendar import date_range
 from shelfline.sources.folders import materialise
 
-HORIZON_DAYS = 7
-TRAINING_WEEKS = 4
 WEEKDAY_WEEKS = 8
 
 # The forecasts that are blended, with the weights that hold before any training.
@@ -33,7 +30,7 @@ PRIOR_WEIGHTS = {
 def forecast_demand(stock: DataFrame, cutoff: date) -> DataFrame:
     """Predict the seven days after ``cutoff`` for every SKU seen selling in the 30 days up to it.
 
-    The blend is learned by forecasting each of the last four weeks from the days before it. It
+    The blend is learned by forecasting each week of the whole history from the days before it. It
     minimises absolute error, so it predicts a typical day: past campaigns do not lift it, and summed
     over many days it falls short of total sales.
     """
@@ -57,36 +54,31 @@ def with_actual_units(forecast: DataFrame, stock: DataFrame, cutoff: date) -> Da
 
 def _examples(stock: DataFrame, cutoff: date) -> DataFrame:
     """A row per SKU, forecast origin and day ahead; ``units`` is the outcome where it is known by ``cutoff``."""
-    origins = [cutoff - timedelta(weeks=back) for back in range(TRAINING_WEEKS + 1)]
-    first = origins[-1] - timedelta(weeks=WEEKDAY_WEEKS)
-    sales, origin, month = F.col("sales_series"), F.col("origin"), F.col("month")
-    by_day = F.transform(date_array(date_range(first, cutoff)), lambda day: F.get(series.trailing(sales, day, 1), 0))
+    month = F.col("month")
 
-    def sales_weeks_before(weeks: int) -> Column:
-        return F.get("by_day", F.datediff("forecast_date", F.lit(first + timedelta(weeks=weeks))))
+    def recent_sales(days: int) -> Column:
+        return F.filter("before", lambda day: within_days(day["grass_date"], F.col("origin"), days))["sales"]
 
-    same_weekday = F.array_compact(F.array(*map(sales_weeks_before, range(1, WEEKDAY_WEEKS + 1))))
+    same_weekday = F.filter("before", lambda day: F.datediff("forecast_date", day["grass_date"]) % 7 == 0)["sales"]
     return (
-        sku_histories(stock.where(F.col("grass_date").between(first, cutoff)), origins)
-        .withColumn("by_day", by_day)
-        .withColumn("origin", F.explode(date_array(origins)))
-        .withColumn("month", series.trailing(sales, origin, DEMAND_DAYS))
+        weekly_origins(stock.where(shows_demand()), ["sales"], cutoff, WEEKDAY_WEEKS)
+        .withColumn("month", recent_sales(DEMAND_DAYS))
         .where(F.size(month) > 0)
         .withColumns(
             {
                 "month_mean": series.mean(month),
                 "month_trimmed": series.trimmed_mean(month),
                 "month_median": series.median(month),
-                "week_median": series.median(series.trailing(sales, origin, 7)),
+                "week_median": series.median(recent_sales(7)),
             }
         )
         .withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
-        .withColumn("forecast_date", F.date_add(origin, "days_ahead"))
+        .withColumn("forecast_date", F.date_add("origin", "days_ahead"))
         .withColumns(
             {
                 "week_median": F.coalesce("week_median", "month_median"),
                 "weekday_median": F.coalesce(series.median(same_weekday), "month_median"),
-                "units": sales_weeks_before(0),
+                "units": series.on_day("after", F.col("forecast_date"))["sales"],
             }
         )
         .select(*SKU, "origin", "forecast_date", *PRIOR_WEIGHTS, "units")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 SMALLEST_RESIDUAL = 0.5
 # How strongly the weights are pulled towards the prior; it matters only when examples are scarce.
 PRIOR_STRENGTH = 50.0
+WEIGHT_TOLERANCE = 1e-3
 
 
 def weighted_sum(weights: Mapping[str, float]) -> Column:
@@ -19,24 +20,26 @@ def weighted_sum(weights: Mapping[str, float]) -> Column:
 
 
 def fit_least_absolute(
-    examples: DataFrame, label: str, prior: Mapping[str, float], passes: int = 6
+    examples: DataFrame, label: str, prior: Mapping[str, float], tolerance: float = WEIGHT_TOLERANCE
 ) -> dict[str, float]:
     """Weights for the features named in ``prior`` that minimise the absolute error on ``label``.
 
     Each pass of iteratively reweighted least squares is one scan, which reduces the examples to a
-    matrix with a row per feature. Without examples the result is the prior.
+    matrix with a row per feature. The passes end once no weight moves by more than ``tolerance``,
+    which they reach because each lowers a strictly convex loss. Without examples the result is the prior.
     """
     features, start = list(prior), np.array(list(prior.values()))
     products = ", ".join(
         f"zeroifnull(sum(weight * {row} * {column}))" for row in features for column in [*features, label]
     )
-    weights = dict(prior)
-    for _ in range(passes):
+    weights, moved = dict(prior), np.inf
+    while moved > tolerance:
         residual = F.greatest(F.abs(F.col(label) - weighted_sum(weights)), F.lit(SMALLEST_RESIDUAL))
         sums = examples.withColumn("weight", 1 / residual).selectExpr(f"array({products})").first()[0]
         system = np.reshape(sums, (len(features), -1))
         solution = np.linalg.lstsq(
             system[:, :-1] + PRIOR_STRENGTH * np.eye(len(features)), system[:, -1] + PRIOR_STRENGTH * start, rcond=None
         )[0]
+        moved = np.abs(solution - list(weights.values())).max()
         weights = dict(zip(features, solution.tolist()))
     return weights

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
@@ -10,14 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions import series
-from shelfline.functions.dates import on_dates, within_days
+from shelfline.functions.dates import within_days
 from shelfline.functions.stock import DEMAND_DAYS, is_out, shows_demand, units_sold
 from shelfline.keys import SKU
+from shelfline.models.origins import HORIZON_DAYS, weekly_origins
 from shelfline.models.regression import weighted_sum
 from shelfline.sources.folders import materialise
 
-HORIZON_DAYS = 7
-TRAINING_WEEKS = 8
 RIDGE = 1e-3
 
 # Each feature in terms of the stock, the recent daily demand, and the last 30 days' rows.
@@ -35,7 +35,7 @@ FEATURES = {
 def stockout_risk(stock: DataFrame, cutoff: date) -> DataFrame:
     """The ``risk`` of every SKU purchasable on ``cutoff``, from a logistic regression.
 
-    It is trained on the same weekday of the eight weeks before, whose outcomes are known by then.
+    It is trained on every week of the history up to ``cutoff``, each predicted from the day before it.
     """
     examples = materialise(_examples(stock, cutoff), "risk-examples")
     log_odds = _fit(examples.where(F.col("origin") < cutoff))
@@ -51,27 +51,20 @@ def with_outcome(risks: DataFrame, stock: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _examples(stock: DataFrame, cutoff: date) -> DataFrame:
-    origins = [cutoff - timedelta(weeks=back) for back in range(TRAINING_WEEKS + 1)]
     origin = F.col("origin")
     demand = F.when(shows_demand(), F.greatest(units_sold(), F.lit(0.0)))
-    position = F.struct(F.col("grass_date").alias("origin"), "be_stock")
-    on_sale = F.when(on_dates("grass_date", origins) & ~is_out(), position)
-    horizon = F.date_add(origin, HORIZON_DAYS)
-    ran_out = F.exists("days", lambda day: day["is_out"] & within_days(day["grass_date"], horizon, HORIZON_DAYS))
+    fields = [is_out().alias("is_out"), "be_stock", demand.alias("demand")]
+    latest = F.try_element_at("before", F.lit(-1))
     return (
-        stock.where(F.col("grass_date").between(origins[-1] - timedelta(DEMAND_DAYS), cutoff))
-        .groupBy(*SKU)
-        .agg(
-            series.collect_days(is_out().alias("is_out"), "be_stock", demand.alias("demand")).alias("days"),
-            F.collect_set(on_sale).alias("origins"),
-        )
-        .select(*SKU, "days", F.inline("origins"))
-        .withColumn("month", F.filter("days", lambda day: within_days(day["grass_date"], origin, DEMAND_DAYS)))
+        weekly_origins(stock, fields, cutoff, math.ceil(DEMAND_DAYS / 7))
+        .where((latest["grass_date"] == origin) & ~latest["is_out"])
+        .withColumn("be_stock", latest["be_stock"])
+        .withColumn("month", F.filter("before", lambda day: within_days(day["grass_date"], origin, DEMAND_DAYS)))
         .withColumns(
             {
                 "demand": F.zeroifnull(series.let(F.array_compact("month.demand"), series.trimmed_mean)),
                 "stock": F.greatest("be_stock", F.lit(0.0)),
-                "label": ran_out.cast("double"),
+                "label": F.array_contains("after.is_out", True).cast("double"),
             }
         )
         .selectExpr(*SKU, "origin", "label", *(f"{formula} AS {name}" for name, formula in FEATURES.items()))

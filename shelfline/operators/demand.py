@@ -16,6 +16,7 @@ from shelfline.functions.stock import DEMAND_DAYS, volatility
 # Windows in calendar days, the as-of date included.
 ORGANIC_DAYS = 31
 VOLATILITY_DAYS = 85
+LONGEST_WINDOW_DAYS = max(DEMAND_DAYS, ORGANIC_DAYS, VOLATILITY_DAYS)
 
 PROFILE_WEEKS = 12
 AVERAGED_WEEKS = 8
@@ -93,12 +94,17 @@ def with_weekly_readings(histories: DataFrame, stock_history: DataFrame) -> Data
     """
     one_per_country = stock_history.groupBy("country").agg(F.max("grass_date").alias("newest_date"))
 
-    def reading(weeks_back: Column) -> Column:
-        last = F.date_sub("newest_date", 7 * weeks_back)
-        return let(series.trailing(F.col("sales_series"), last, DEMAND_DAYS), series.trimmed_mean)
+    def readings(sales: Column) -> Column:
+        def reading(weeks_back: Column) -> Column:
+            last = F.date_sub("newest_date", 7 * weeks_back)
+            return let(series.trailing(sales, last, DEMAND_DAYS), series.trimmed_mean)
 
+        return F.transform(F.sequence(F.lit(0), F.lit(PROFILE_WEEKS - 1)), reading)
+
+    reach = 7 * (PROFILE_WEEKS - 1) + DEMAND_DAYS
+    indexed = series.index_by_date(F.col("sales_days"), "sales", F.col("newest_date"), reach)
     return histories.join(F.broadcast(one_per_country), "country", "left").withColumn(
-        "weekly_readings", F.transform(F.sequence(F.lit(0), F.lit(PROFILE_WEEKS - 1)), reading)
+        "weekly_readings", let(indexed, readings)
     )
 
 

@@ -13,16 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import on_dates
-from shelfline.functions.series import collect_days, index_by_date, let
+from shelfline.functions.series import collect_days, index_by_date
 from shelfline.functions.stock import is_out
 from shelfline.keys import SKU
+from shelfline.operators.demand import LONGEST_WINDOW_DAYS
 
 
 def sku_histories(stock: DataFrame, dates: Sequence[date], carry: Sequence[str] = ()) -> DataFrame:
-    """One row per SKU, with three columns that hold at most an entry per calendar day.
+    """One row per SKU, with four columns that hold at most an entry per day.
 
     * ``purchasable_dates``: the days on which it could be bought.
-    * ``sales_series``: its known sales on those days, indexed by date.
+    * ``sales_days``: its known sales on those days.
+    * ``sales_series``: those that a window ending on one of ``dates`` can reach, indexed by date.
     * ``positions``: ``as_of``, ``is_out`` and the ``carry`` columns of its rows on ``dates``.
     """
     position = F.struct(F.col("grass_date").alias("as_of"), is_out().alias("is_out"), *carry)
@@ -32,18 +34,20 @@ def sku_histories(stock: DataFrame, dates: Sequence[date], carry: Sequence[str]
         collect_days("sales", where=~is_out()).alias("days"),
         F.collect_set(F.when(on_dates("grass_date", dates), position)).alias("positions"),
     )
-    sales_series = let(
-        F.filter("days", lambda day: day["sales"].isNotNull()),
-        lambda known: let(known["grass_date"], lambda known_dates: index_by_date(known_dates, known["sales"])),
-    )
+    reach = (max(dates) - min(dates)).days + LONGEST_WINDOW_DAYS
+    sales_days = F.filter("days", lambda day: day["sales"].isNotNull())
     return histories.select(
-        *SKU, F.col("days.grass_date").alias("purchasable_dates"), sales_series.alias("sales_series"), "positions"
+        *SKU,
+        F.col("days.grass_date").alias("purchasable_dates"),
+        sales_days.alias("sales_days"),
+        index_by_date(sales_days, "sales", F.lit(max(dates)), reach).alias("sales_series"),
+        "positions",
     )
 
 
 def to_positions(histories: DataFrame) -> DataFrame:
     """One row for each as-of date on which a SKU has a stock row."""
-    return histories.select("*", F.inline("positions")).drop("positions")
+    return histories.select("*", F.inline("positions")).drop("positions", "sales_days")
 
 
 def stock_positions(stock: DataFrame, dates: Sequence[date], carry: Sequence[str] = ()) -> DataFrame:

@@ -93,6 +93,22 @@ def test_stock_models_answer_with_hardly_any_history(spark, tables, history):
     assert_same_rows(rows_of(models.demand_forecast_model(spark, folder), "predicted_units"), [(1.0,)] * 7)
 
 
+@pytest.mark.parametrize(
+    "query, prediction", [(models.demand_forecast_model, "predicted_units"), (models.stockout_risk_model, "risk")]
+)
+def test_even_the_oldest_week_changes_the_fit(spark, tables, query, prediction):
+    def predictions(**oldest_week):
+        rng, rows = random.Random(5), []
+        for sku in ("1_0", "2_0", "3_0"):
+            for back in range(7, 217):
+                fields = dict(sku_id=sku, be_stock=float(rng.randint(1, 40)), sales=float(rng.randint(0, 9)))
+                row = out(ago(back), sku_id=sku) if back % 17 == 1 else stock(ago(back), **fields)
+                rows.append(row | oldest_week if back >= 210 else row)
+        return [row[-1] for row in rows_of(query(spark, tables(daily_stock=rows)), "sku_id", prediction)]
+
+    assert predictions() != pytest.approx(predictions(sales=60.0, be_stock=900.0), abs=1e-4)
+
+
 def test_lead_times_beat_the_overall_mean(spark):
     lines = models.lead_time_model(spark, data_dir("sf0.01")).toPandas()
     assert mean_error(lines, "predicted_days", "actual_days") <= 0.9 * mean_error(lines, "baseline_days", "actual_days")
@@ -171,3 +187,20 @@ def test_planted_faults_are_flagged_and_campaigns_and_deliveries_are_not(spark,
     counted += [warehouse(ago(back), 90.0, sku_id="seldom_in_step") for back in range(9)]
     found = models.unusual_stock_patterns(spark, tables(daily_stock=shop, warehouse_daily=counted))
     assert rows_of(found, "sku_id", "grass_date", "pattern") == [(*key, pattern) for key, pattern in planted.items()]
+
+
+def test_a_small_loss_from_a_large_stock_is_flagged_and_a_lasting_fault_is_one_episode(spark, tables):
+    shop, counted = [], []
+    for back in range(60):
+        on_hand = 20_000.0 + 5 * back - 500 * (back <= 20)
+        shop.append(stock(ago(back), 5.0, be_stock=on_hand))
+        counted.append(warehouse(ago(back), on_hand))
+        offered = None if back == 33 else 0.0 if 30 <= back < 40 or back == 5 else 300.0
+        shop.append(stock(ago(back), 0.0, sku_id="2_0", be_stock=offered))
+        counted.append(warehouse(ago(back), 300.0, sku_id="2_0"))
+    found = models.unusual_stock_patterns(spark, tables(daily_stock=shop, warehouse_daily=counted))
+    assert rows_of(found, "sku_id", "grass_date", "last_date", "flagged_days", "pattern", "observed", "expected") == [
+        ("1_0", ago(20), ago(20), 1, "unexplained_stock_loss", 19_600.0, 20_100.0),
+        ("2_0", ago(39), ago(30), 9, "stock_not_offered", 0.0, 300.0),
+        ("2_0", ago(5), ago(5), 1, "stock_not_offered", 0.0, 300.0),
+    ]

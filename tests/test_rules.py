@@ -103,7 +103,9 @@ def test_median(evaluate, values, middle):
 
 @pytest.mark.parametrize("ages", [[], [4], [9, 8, 5, 1, 0]])
 def test_trailing_windows_go_by_calendar_days(evaluate, ages):
-    indexed = series.index_by_date(date_array([ago(age) for age in ages]).cast("array<date>"), numbers(ages))
+    dates = date_array([ago(age) for age in ages]).cast("array<date>")
+    days = F.zip_with(dates, numbers(ages), lambda day, age: F.struct(day.alias("grass_date"), age.alias("age")))
+    indexed = series.index_by_date(days, "age", F.lit(ago(0)), 10)
     ends = range(-6, 14)
     windows = F.transform(date_array([ago(end) for end in ends]), lambda last: series.trailing(indexed, last, 4))
     assert evaluate(windows) == [[age for age in ages if end <= age < end + 4] for end in ends]

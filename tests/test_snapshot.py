@@ -1,13 +1,14 @@
 """The snapshot of a handful of SKUs, each built to show one rule."""
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
 from shelfline.functions.stock import CAUSES
+from shelfline.plans.snapshot import weekly_positions
 from shelfline.queries import snapshot
-from shelfline.queries.arguments import RUN_DATE
+from shelfline.queries.arguments import RUN_DATE, run_inputs
 from tests.support import (
     FOUR_WEEKS_AGO,
     TWO_WEEKS_AGO,
@@ -134,3 +135,15 @@ def test_report_dates_follow_the_run_date(spark, tables):
     folder = tables(daily_stock=[stock(ago(back)) for back in range(60)])
     status = snapshot.purchasable_status(spark, folder, RUN_DATE - timedelta(10))
     assert rows_of(status, "as_of") == [(ago(37),), (ago(23),), (ago(10),)]
+
+
+def test_rows_far_in_the_future_move_the_weekly_anchor_but_do_not_inflate_the_index(spark, tables):
+    far = date(9999, 12, 24)
+    days = [(ago(back), 2.0) for back in range(10)] + [(far, 9.0), (far - timedelta(106), 4.0)]
+    folder = tables(
+        daily_stock=[stock(day, sales, grass_region=country) for day, sales in days for country in ("ID", "TH")],
+        sourcing_daily=[sourcing(far), sourcing(YESTERDAY, grass_region="TH")],
+    )
+    positions = weekly_positions(run_inputs(spark, folder, RUN_DATE))
+    found = positions.selectExpr("country", "demand_w1", "demand_w2", "demand_w12", "size(sales_series.before)")
+    assert rows_of(found) == [("ID", 9.0, None, 4.0, 11), ("TH", 2.0, 2.0, None, 11)]
