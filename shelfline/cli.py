@@ -54,6 +54,11 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     return arguments
 
 
+def session_settings(arguments: argparse.Namespace) -> dict[str, str]:
+    """A database is looked up in the Hive metastore; Spark's default catalog would start empty."""
+    return {"spark.sql.catalogImplementation": "hive"} if arguments.database else {}
+
+
 def source_tables(spark: SparkSession, arguments: argparse.Namespace) -> SourceTables | None:
     def routed(table: str) -> str | dict[str, str]:
         if "{country}" not in table:
@@ -72,7 +77,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfline").setLevel(logging.INFO)
 
-    spark = build_session(arguments.local_cores)
+    spark = build_session(arguments.local_cores, session_settings(arguments))
     tables, output = source_tables(spark, arguments), Folder(spark, arguments.output)
     run_date, countries, resume = arguments.date, arguments.countries, arguments.resume
     if arguments.stop_after:

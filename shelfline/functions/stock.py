@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfline.functions.dates import utc_date
+from shelfline.functions.dates import SECONDS_PER_DAY, utc_date
 from shelfline.functions.series import exceeds
 
 # The value of real_sales on a day when the SKU could not be bought.
@@ -53,6 +55,11 @@ def load_date() -> Column:
     return utc_date(F.unix_seconds("loaded_at"))
 
 
+def loaded_before(day: date | Column) -> Column:
+    """Whether the row arrived before ``day`` began in UTC. Unlike a test of :func:`load_date`, it reaches the scan."""
+    return F.col("loaded_at") < F.timestamp_seconds(F.unix_date(F.lit(day)).cast("bigint") * SECONDS_PER_DAY)
+
+
 def coverage(stock: Column, daily_demand: Column) -> Column:
     """The days that ``stock`` lasts: none without stock, thirteen weeks without demand, else the ratio."""
     return (

@@ -67,15 +67,25 @@ def register(output: Folder) -> PartitionedTable:
     return PartitionedTable(output / "latest_reports", schema=REGISTER_SCHEMA)
 
 
+def register_history(output: Folder) -> PartitionedTable:
+    """The entries of every run date, from which the summaries of an earlier day can be built again."""
+    return PartitionedTable(output / "report_history", ["country", "run_date"], schema=REGISTER_SCHEMA)
+
+
 def summary_table(output: Folder, name: str) -> PartitionedTable:
     return PartitionedTable(output / SUMMARY_STAGE / name, ["report_date"])
 
 
 def register_reports(output: Folder, run: RunFolder, countries: Sequence[str]) -> None:
-    """Make ``run``'s reports the latest for those of ``countries`` that it has finished."""
-    if published := run.countries_with("reports", dict.fromkeys(countries)):
-        entries = report_manifest(run, published).withColumn("run_date", F.lit(run.calendar.run_date))
-        register(output).replace(entries, country=published)
+    """Record the reports that ``run`` has finished. They become a country's latest unless it has newer ones."""
+    if not (published := run.countries_with("reports", dict.fromkeys(countries))):
+        return
+    run_date, history, latest = run.calendar.run_date, register_history(output), register(output)
+    entries = report_manifest(run, published).withColumn("run_date", F.lit(run_date))
+    history.replace(entries, country=published, run_date=[run_date])
+    ahead = {entry.country for entry in latest.read(country=published).where(F.col("run_date") > run_date).collect()}
+    if current := [country for country in published if country not in ahead]:
+        latest.replace(history.read(country=current, run_date=[run_date]), country=current)
 
 
 def publish_summary(output: Folder, name: str, summary: DataFrame, calendar: RunCalendar) -> DataFrame:
@@ -86,7 +96,10 @@ def publish_summary(output: Folder, name: str, summary: DataFrame, calendar: Run
 
 
 def publish_summaries(output: Folder, calendar: RunCalendar, countries: Sequence[str] = summaries.REGION) -> None:
-    """Build the two regional summaries and the country pages from the registered reports alone."""
+    """Build the two regional summaries and the country pages from the registered reports alone.
+
+    Reports of later run dates are never used, so a summary comes out the same whenever it is rebuilt.
+    """
     runs = _registered_runs(output, calendar, countries)
 
     def published(report: str) -> DataFrame:
@@ -109,24 +122,28 @@ def publish_summaries(output: Folder, calendar: RunCalendar, countries: Sequence
 def _registered_runs(
     output: Folder, calendar: RunCalendar, countries: Sequence[str]
 ) -> list[tuple[RunFolder, list[str]]]:
-    """The runs that hold the latest reports, each with its countries. Those without are named and left out."""
+    """Each country's newest intact run up to the calendar's date, by run. Those without are named and left out."""
+    recorded = register_history(output).read(country=countries).unionByName(register(output).read(country=countries))
     entries = defaultdict(list)
-    for entry in register(output).read(country=countries).where(F.col("report").isin(*SUMMARISED_REPORTS)).collect():
+    wanted = F.col("report").isin(*SUMMARISED_REPORTS) & (F.col("run_date") <= calendar.run_date)
+    for entry in recorded.where(wanted).collect():
         entries[entry.run_date].append(entry)
 
-    runs = []
-    for run_date, listed in entries.items():
+    runs, missing = [], set(countries)
+    for run_date in sorted(entries, reverse=True):
         run = RunFolder(output, RunCalendar(run_date))
+        listed = [entry for entry in entries[run_date] if entry.country in missing]
         lost = {
             entry.country
             for entry in listed
             if entry.row_count and not run.table("reports", entry.report).holds(country=[entry.country])
         }
-        if intact := run.countries_with("reports", sorted({entry.country for entry in listed} - lost)):
+        if listed and (intact := run.countries_with("reports", sorted({entry.country for entry in listed} - lost))):
             runs.append((run, intact))
+            missing -= set(intact)
             if run_date != calendar.run_date:
                 log.warning("the latest reports of %s are from the run of %s", ", ".join(intact), run_date)
 
-    for country in sorted(set(countries).difference(*(intact for _, intact in runs))):
+    for country in sorted(missing):
         log.warning("%s has no complete reports and is left out of the summaries", country)
     return runs

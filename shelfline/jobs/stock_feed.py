@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.analytics.quality import stock_row_problem
-from shelfline.functions.stock import is_out
+from shelfline.functions.stock import is_out, load_date, loaded_before
 from shelfline.keys import SKU
 from shelfline.session import run_together
 from shelfline.sources.folders import Folder
-from shelfline.sources.stored import PartitionedTable, VersionedTable
+from shelfline.sources.stored import STATE_BUCKETS, PartitionedTable, StateTable
 from shelfline.sources.tables import SourceTables
 
 LATEST_COLUMNS = ("grass_date", "real_sales", "be_stock", "l30d_forecast")
@@ -34,11 +34,17 @@ def validate_stock_feed(tables: SourceTables, output: Folder) -> tuple[Partition
     return accepted, quarantine
 
 
-def current_stock(output: Folder) -> VersionedTable:
-    return VersionedTable(output / "current_stock", CURRENT_STOCK_SCHEMA)
+def current_stock(output: Folder, buckets: int = STATE_BUCKETS) -> StateTable:
+    return StateTable(output / "current_stock", CURRENT_STOCK_SCHEMA, SKU, buckets)
 
 
-def merge_stock_load(table: VersionedTable, load: DataFrame) -> None:
+def monthly_loads(stock: DataFrame) -> list[DataFrame]:
+    """The feed by UTC month of arrival, oldest first, each as a range that the scan can skip to."""
+    months = sorted(month for (month,) in stock.select(F.trunc(load_date(), "month")).distinct().collect())
+    return [stock.where(~loaded_before(month) & loaded_before(F.add_months(F.lit(month), 1))) for month in months]
+
+
+def merge_stock_load(table: StateTable, load: DataFrame) -> None:
     """Merge a load of stock rows into :func:`current_stock`.
 
     Every column is a minimum or a maximum by business date, so late, repeated and replayed rows
@@ -48,13 +54,17 @@ def merge_stock_load(table: VersionedTable, load: DataFrame) -> None:
     arrivals = load.select(
         *SKU, *LATEST_COLUMNS, day.alias("first_date"), F.when(~is_out(), day).alias("last_purchasable_date")
     )
-    merged = (
-        arrivals.unionByName(table.read())
-        .groupBy(*SKU)
-        .agg(
-            F.max_by(F.struct(*LATEST_COLUMNS), day).alias("latest"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_purchasable_date").alias("last_purchasable_date"),
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return (
+            arrivals.unionByName(stored)
+            .groupBy(*SKU)
+            .agg(
+                F.max_by(F.struct(*LATEST_COLUMNS), day).alias("latest"),
+                F.min("first_date").alias("first_date"),
+                F.max("last_purchasable_date").alias("last_purchasable_date"),
+            )
+            .select(*SKU, "latest.*", "first_date", "last_purchasable_date")
         )
-    )
-    table.write(merged.select("*", "latest.*"), (table.latest_version() or 0) + 1)
+
+    table.update(arrivals, merge)

@@ -5,12 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfline.analytics.quality import audit_purchase_records, feed_readiness
-from shelfline.functions.stock import load_date
 from shelfline.jobs.daily import COUNTRIES
-from shelfline.jobs.stock_feed import current_stock, merge_stock_load, validate_stock_feed
+from shelfline.jobs.stock_feed import current_stock, merge_stock_load, monthly_loads, validate_stock_feed
 from shelfline.queries.arguments import RUN_DATE, output_folder, source
 from shelfline.run_calendar import RunCalendar
 from shelfline.sources.tables import SourceTables
@@ -42,9 +40,8 @@ def current_stock_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
 
     The replay stands for a load that is delivered twice, and changes nothing.
     """
-    stock, table = source(spark, data_dir, "daily_stock"), current_stock(output_folder(spark, output_dir))
-    load_month = F.trunc(load_date(), "month")
-    months = sorted(month for (month,) in stock.select(load_month).distinct().collect())
-    for month in [*months, *months[:1]]:
-        merge_stock_load(table, stock.where(load_month == month))
+    loads = monthly_loads(source(spark, data_dir, "daily_stock"))
+    table = current_stock(output_folder(spark, output_dir))
+    for load in [*loads, *loads[:1]]:
+        merge_stock_load(table, load)
     return table.read()

@@ -7,8 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfline.functions.stock import load_date
+from shelfline.functions.stock import loaded_before
 from shelfline.jobs.daily import COUNTRIES, REPORTS, TRACKER_TABLES, report_manifest, run_country_reports
 from shelfline.jobs.exports import column_profile, count_by_country, export_extracts, snapshot_files
 from shelfline.jobs.refresh import backfill_cause_counts, publish_advice
@@ -20,8 +21,12 @@ from shelfline.plans.extracts import EXTRACTS
 from shelfline.plans.snapshot import snapshot
 from shelfline.queries.arguments import RUN_DATE, output_folder, run_inputs
 from shelfline.run_calendar import RunCalendar, date_range
+from shelfline.sources.stored import no_rows
 from shelfline.sources.tables import SourceTables
 
+_SUMMARY_CELLS = """
+    summary_name string, block string, metric string, country string, metric_value double, report_date date"""
+
 
 def country_reports_run(
     spark: SparkSession,
@@ -44,16 +49,19 @@ def regional_summary_run(
     skip: Collection[str] = (),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Run the daily job, build both regional summaries from its reports, and return them a cell per row."""
+    """Run the daily job, build both regional summaries from its reports, and return them a cell per row.
+
+    If 'summaries' is skipped, the result is what is already published for the day, which may be nothing.
+    """
     output = output_folder(spark, output_dir)
     run_regional_summary(SourceTables.from_folder(spark, data_dir), output, run_date, countries, skip=skip)
     day = [RunCalendar(run_date).yesterday]
-    published = [
-        summary_table(output, name).read(report_date=day).withColumn("summary_name", F.lit(name))
-        for name in ("availability", "replenishment")
-    ]
-    cells = long_form(union_all(published), countries)
-    return cells.select("summary_name", "block", "metric", "country", "metric_value", "report_date")
+    tables = {name: summary_table(output, name) for name in ("availability", "replenishment")}
+    nothing = no_rows(spark, StructType.fromDDL(_SUMMARY_CELLS))
+    if not all(table.holds(report_date=day) for table in tables.values()):
+        return nothing
+    published = [table.read(report_date=day).withColumn("summary_name", F.lit(name)) for name, table in tables.items()]
+    return long_form(union_all(published), countries).select(*nothing.columns)
 
 
 def reports_resume_after_stop(
@@ -116,7 +124,7 @@ def country_rerun_replace(
     """Publish reorder advice from the stock rows loaded before ``first_run_on``, then rerun some countries on all."""
     tables, calendar = SourceTables.from_folder(spark, data_dir), RunCalendar(run_date)
     output = output_folder(spark, output_dir)
-    publish_advice(tables.restricted("daily_stock", load_date() < first_run_on), output, calendar, run_number=1)
+    publish_advice(tables.restricted("daily_stock", loaded_before(first_run_on)), output, calendar, run_number=1)
     return publish_advice(tables, output, calendar, run_number=2, countries=rerun_countries).read()
 
 

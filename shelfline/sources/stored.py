@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import random
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,10 @@ from shelfline.sources.folders import Folder
 from shelfline.sources.formats import BYTE_ORDER_MARK, PARQUET, FileFormat
 
 SCHEMA_FILE = "_schema.json"
+STATE_BUCKETS = 16
+
+_BUCKETS_FILE = "_buckets"
+_PHASE_FILE = "_phase"
 
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ENCODED_IN_PATHS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -64,7 +68,8 @@ class PartitionedTable:
         """Make ``rows`` the whole content of the partitions in ``scope``, by default of the table.
 
         A partition in scope that gets no rows this time is written empty, where a plain dynamic
-        overwrite would leave its old rows standing. ``compact`` spends a shuffle on even file sizes.
+        overwrite would leave its old rows standing; with an empty scope it is just such an overwrite.
+        ``compact`` spends a shuffle on even file sizes.
         """
         self._claim(rows)
         earlier_files = [(leaf, leaf.any_name("part-*")) for leaf in self._leaves(scope)]
@@ -111,39 +116,59 @@ class PartitionedTable:
         return folders
 
 
-class VersionedTable:
-    """A current-state table that each update writes anew, as ``version=<n>`` beside the last one.
+class StateTable:
+    """A row per key, partitioned into hash buckets of which an update rewrites only those it touches.
 
-    A version counts once Spark has marked it complete, so readers never see half an update, and a
-    repeated update starts from the same earlier version. Old versions are left to the storage's
-    retention rules; only the newest two are ever read.
+    Spark's overwrite of a partition is not atomic. So the new buckets are first written in full
+    beside the table, and if copying them in breaks off, the next read or update does that again.
+    The folder thus never holds more than twice the state. ``buckets`` is fixed by the first update;
+    choose it well above the keys of a small batch.
     """
 
-    def __init__(self, folder: Folder, schema: str) -> None:
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], buckets: int = STATE_BUCKETS) -> None:
         self.folder = folder
-        self._schema = StructType.fromDDL(schema)
-
-    def latest_version(self, before: int | None = None) -> int | None:
-        numbers = sorted((int(name.partition("=")[2]) for name in self.folder.names("version=*")), reverse=True)
-        candidates = (number for number in numbers if before is None or number < before)
-        return next((number for number in candidates if self._version(number).contains("_SUCCESS")), None)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The newest complete version, or the newest below ``before``; no rows if there is none."""
-        version = self.latest_version(before)
-        if version is None:
-            return no_rows(self.folder.spark, self._schema)
-        return self.folder.spark.read.schema(self._schema).parquet(self._version(version).path)
-
-    def write(self, rows: DataFrame, version: int) -> None:
-        """Write the next version, or the latest one again."""
-        if version < (self.latest_version() or 0):
-            raise ValueError(f"{self.folder.path} is already past version {version}; was its checkpoint lost?")
-        writer = rows.selectExpr(*self._schema.names).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._version(version).path)
-
-    def _version(self, number: int) -> Folder:
-        return self.folder / f"version={number}"
+        self._schema = f"{schema}, bucket int"
+        self._rows = PartitionedTable(folder / "rows", ["bucket"], schema=self._schema)
+        self._staged = folder / "staged"
+        self._keys = list(keys)
+        self._buckets = int(self._note(_BUCKETS_FILE) or buckets)
+
+    def read(self, **partitions: Collection) -> DataFrame:
+        if self._note(_PHASE_FILE) == "publishing":
+            self._publish()
+        return self._rows.read(**partitions).drop("bucket")
+
+    def update(
+        self,
+        changes: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        before_publishing: Callable[[DataFrame], object] | None = None,
+    ) -> None:
+        """Replace the stored rows in the buckets of ``changes`` with what ``merge`` makes of them.
+
+        ``merge`` must keep every key that it is given. It may add columns for ``before_publishing``,
+        which sees the merged rows before they take effect.
+        """
+        bucket = F.pmod(F.hash(*self._keys), F.lit(self._buckets))
+        if not (touched := [number for (number,) in changes.select(bucket).distinct().collect()]):
+            return
+        if not self._note(_BUCKETS_FILE):
+            if self._staged.exists():
+                raise FileExistsError(f"{self.folder.path} holds data that was not written as this table")
+            self.folder.write_text(_BUCKETS_FILE, str(self._buckets))
+        merged = merge(self.read(bucket=touched)).withColumn("bucket", bucket)
+        merged.write.parquet(self._staged.path, mode="overwrite")
+        if before_publishing:
+            before_publishing(self.folder.spark.read.schema(merged.schema).parquet(self._staged.path))
+        self.folder.write_text(_PHASE_FILE, "publishing")
+        self._publish()
+
+    def _publish(self) -> None:
+        self._rows.replace(self.folder.spark.read.schema(self._schema).parquet(self._staged.path), bucket=[])
+        self.folder.write_text(_PHASE_FILE, "published")
+
+    def _note(self, name: str) -> str:
+        return self.folder.read_text(name) if self.folder.contains(name) else ""
 
 
 def _any_of(values: Collection) -> str:

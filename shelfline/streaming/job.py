@@ -14,10 +14,18 @@ from shelfline.sources.schemas import SOURCE_SCHEMAS
 from shelfline.sources.stored import PartitionedTable
 from shelfline.sources.tables import normalise
 
+BATCH_BYTES = 64 << 30
 
-def read_feed(spark: SparkSession, table: str, landing: str, **options: str | int) -> DataFrame:
-    """The Parquet files of a source ``table`` as they appear below ``landing``, in its declared schema."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).options(recursiveFileLookup=True, **options)
+
+def read_feed(
+    spark: SparkSession, table: str, landing: str, batch_bytes: int | None = BATCH_BYTES, **options: str | int
+) -> DataFrame:
+    """The Parquet files of a source ``table`` as they appear below ``landing``, in its declared schema.
+
+    A backlog is taken oldest file first, in micro-batches of about ``batch_bytes``, or all at once if that is None.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes and "maxFilesPerTrigger" not in options else {}
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).options(recursiveFileLookup=True, **limit | options)
     return normalise(reader.parquet(landing))
 
 
@@ -38,11 +46,18 @@ class StreamJob(ABC):
         return (
             self.prepare(*streams)
             .writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_cached)
             .trigger(**trigger)
             .start()
         )
 
+    def _process_cached(self, batch: DataFrame, batch_id: int) -> None:
+        """Every job goes over its batch more than once, so the files are read into the cache."""
+        try:
+            self.process(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The rows and columns that the job needs from its feeds."""

@@ -66,8 +66,8 @@ class OverdueOrders(StreamJob):
     """Keeps each live order's outcome: 'delivered' within 14 days, 'overdue', or still 'waiting'.
 
     All tables are partitioned into periods of 14 days. A receipt can only be timely for an order of
-    its own period or the one before, so a batch revisits just those. ``clock`` gives the present in
-    seconds since 1970.
+    its own period or the one before, so a batch revisits just those, and any in which a waiting
+    order's deadline has passed. ``clock`` gives the present in seconds since 1970.
     """
 
     feeds = ("purchase_orders", "receipt_lines")
@@ -99,7 +99,7 @@ class OverdueOrders(StreamJob):
             lambda: append_unseen(self.orders, new_orders, ["order_id"])["period"],
             lambda: append_unseen(self.receipts, new_receipts, RECEIPT_COLUMNS)["period"],
         )
-        periods = {*ordered, *received, *(period - 1 for period in received)}
+        periods = {*ordered, *received, *(period - 1 for period in received), *self._stale_periods()}
         orders = self.orders.read(period=periods)
         timely = (
             self.receipts.read(period=periods | {period + 1 for period in periods})
@@ -122,9 +122,19 @@ class OverdueOrders(StreamJob):
         """The stored outcomes, with deadlines that have passed since their last update taken into account."""
         return self.outcomes.read().withColumn("outcome", self._outcome()).drop("ctime", "period")
 
+    def _stale_periods(self) -> set[int]:
+        """The periods with an order that waits past its deadline, or whose outcomes a failure has left unwritten."""
+        lapsed = self.outcomes.read().where((F.col("outcome") == "waiting") & self._is_past_deadline())
+        unwritten = set(self.orders.folder.names("period=*")) - set(self.outcomes.folder.names("period=*"))
+        found = {period for (period,) in lapsed.select("period").distinct().collect()}
+        return found | {int(name.partition("=")[2]) for name in unwritten}
+
+    def _is_past_deadline(self) -> Column:
+        return F.col("ctime") < int(self.clock()) - DELIVERY_SECONDS
+
     def _outcome(self) -> Column:
         return (
             F.when(F.isnotnull("first_receipt_time"), "delivered")
-            .when(F.col("ctime") < int(self.clock()) - DELIVERY_SECONDS, "overdue")
+            .when(self._is_past_deadline(), "overdue")
             .otherwise("waiting")
         )

@@ -33,7 +33,9 @@ def replay(job: StreamJob, tables: SourceTables, instalments: int = 3) -> Stream
             staged = root / "staged" / feed / f"instalment={number}"
             if staged.exists():
                 staged.move_to(landing / str(number))
-        job.start(*(read_feed(spark, feed, landing.path) for feed, landing in landings.items())).awaitTermination()
+        # The files of one instalment are in no order, so they must not be split over batches.
+        streams = [read_feed(spark, feed, landing.path, batch_bytes=None) for feed, landing in landings.items()]
+        job.start(*streams).awaitTermination()
     return job
 
 

@@ -1,8 +1,7 @@
 """Jobs that carry a small state per SKU from batch to batch.
 
-The state after batch ``n`` is version ``n`` of a table, so a repeated batch starts from the same
-version as its first attempt. A day's feed touches nearly every SKU, so writing the whole state
-costs about as much as reading the batch.
+A batch rewrites only the buckets of the state that hold its SKUs. Rows that the state already
+reflects change nothing, so a batch that Spark sends again does no harm.
 """
 
 from __future__ import annotations
@@ -15,14 +14,12 @@ from shelfline.functions.series import collect_days, let, trimmed_mean
 from shelfline.functions.stock import DEMAND_DAYS, coverage, is_out, is_own_stock, shows_demand
 from shelfline.keys import SKU, SKU_DAY
 from shelfline.sources.folders import Folder
-from shelfline.sources.stored import PartitionedTable, VersionedTable
-from shelfline.streaming.job import StreamJob
+from shelfline.sources.stored import STATE_BUCKETS, PartitionedTable, StateTable
+from shelfline.streaming.job import StreamJob, append_unseen
 
 _ALERT_FIELDS = "grass_date date, alert string, loaded_at timestamp, days_in_previous_state int"
 ALERT_SCHEMA = f"country string, sku_id string, {_ALERT_FIELDS}, batch_id bigint"
-ALERT_STATE_SCHEMA = f"""
-    sku_id string, country string, latest_date date, is_out boolean, since date,
-    new_alerts array<struct<{_ALERT_FIELDS}>>"""
+ALERT_STATE_SCHEMA = "sku_id string, country string, latest_date date, is_out boolean, since date"
 
 # Applies a SKU's arrivals in order. A row that is not newer than all before it changes nothing, and
 # the very first row, which meets a null state, raises no alert.
@@ -56,20 +53,25 @@ COVER_SCHEMA = """
 class StockoutAlerts(StreamJob):
     """Appends an alert whenever a SKU goes out of stock or comes back."""
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, buckets: int = STATE_BUCKETS) -> None:
         super().__init__(folder)
-        self.states = VersionedTable(folder / "states", ALERT_STATE_SCHEMA)
+        self.states = StateTable(folder / "states", ALERT_STATE_SCHEMA, SKU, buckets)
         self.alerts = PartitionedTable(folder / "alerts", ["batch_id"], schema=ALERT_SCHEMA)
 
     def prepare(self, stock: DataFrame) -> DataFrame:
         return stock.select(*SKU, F.struct("loaded_at", "grass_date", is_out().alias("is_out")).alias("arrival"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.groupBy(*SKU).agg(F.sort_array(F.collect_set("arrival")).alias("arrivals"))
-        states = arrivals.join(self.states.read(before=batch_id), SKU, "full")
-        self.states.write(states.selectExpr(*SKU, f"inline(array({APPLY_ARRIVALS}))"), batch_id)
-        raised = self.states.read().select(*SKU, F.inline("new_alerts"), F.lit(batch_id).alias("batch_id"))
-        self.alerts.replace(raised, batch_id=[batch_id])
+        def merge(stored: DataFrame) -> DataFrame:
+            arrivals = batch.groupBy(*SKU).agg(F.sort_array(F.collect_set("arrival")).alias("arrivals"))
+            return arrivals.join(stored, SKU, "full").selectExpr(*SKU, f"inline(array({APPLY_ARRIVALS}))")
+
+        def append_alerts(merged: DataFrame) -> None:
+            raised = merged.select("country", "sku_id", F.inline("new_alerts"), F.lit(batch_id).alias("batch_id"))
+            append_unseen(self.alerts, raised, SKU_DAY)
+
+        # The alerts go first, because the new state would not raise them again after a failure.
+        self.states.update(batch, merge, before_publishing=append_alerts)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("batch_id")
@@ -78,9 +80,9 @@ class StockoutAlerts(StreamJob):
 class StockCover(StreamJob):
     """Keeps each own-stock SKU's trimmed demand and days of cover, remembering only its last 30 days."""
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, buckets: int = STATE_BUCKETS) -> None:
         super().__init__(folder)
-        self.cover = VersionedTable(folder / "cover", COVER_SCHEMA)
+        self.cover = StateTable(folder / "cover", COVER_SCHEMA, SKU, buckets)
 
     def prepare(self, stock: DataFrame) -> DataFrame:
         demand = F.when(shows_demand(), F.col("sales"))
@@ -95,19 +97,23 @@ class StockCover(StreamJob):
         known_days = F.coalesce(F.sort_array(F.array_union("recent_days", "new_days")), "recent_days", "new_days")
         latest = F.element_at("recent_days", -1)
         demand = let(F.array_compact("recent_days.demand"), trimmed_mean)
-        updated = (
-            arrived.join(self.cover.read(before=batch_id), SKU, "full")
-            .withColumn("recent_days", let(known_days, last_month))
-            .withColumns(
-                {
-                    "grass_date": latest["grass_date"],
-                    "be_stock": latest["be_stock"],
-                    "l30d_demand": F.when(F.isnotnull("new_days"), demand).otherwise(F.col("l30d_demand")),
-                }
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return (
+                arrived.join(stored, SKU, "full")
+                .withColumn("recent_days", let(known_days, last_month))
+                .withColumns(
+                    {
+                        "grass_date": latest["grass_date"],
+                        "be_stock": latest["be_stock"],
+                        "l30d_demand": F.when(F.isnotnull("new_days"), demand).otherwise(F.col("l30d_demand")),
+                    }
+                )
+                .withColumn("coverage", coverage(F.col("be_stock"), F.col("l30d_demand")))
+                .drop("new_days")
             )
-            .withColumn("coverage", coverage(F.col("be_stock"), F.col("l30d_demand")))
-        )
-        self.cover.write(updated, batch_id)
+
+        self.cover.update(batch, merge)
 
     def result(self) -> DataFrame:
         return self.cover.read().drop("recent_days")

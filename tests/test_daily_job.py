@@ -6,6 +6,8 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfline import cli
 from shelfline.functions.stock import CAUSES
@@ -17,7 +19,9 @@ from shelfline.operators.summaries import ALL_CLUSTERS, OTHER_REASONS
 from shelfline.queries.arguments import RUN_DATE
 from shelfline.queries.crosscheck import crosscheck_sql
 from shelfline.queries.reports import country_summary_sheets
+from shelfline.queries.runs import regional_summary_run
 from shelfline.run_calendar import RunCalendar
+from shelfline.session import map_concurrently
 from shelfline.sources.folders import Folder
 from shelfline.sources.stored import PartitionedTable
 from shelfline.sources.tables import SourceTables
@@ -155,6 +159,39 @@ def test_summaries_fall_back_on_a_countrys_latest_reports(published, copy, caplo
         )
 
 
+def test_rerunning_an_older_date_changes_no_summary(spark, output):
+    def hand_made_reports(run_date, skus):
+        def write(name):
+            fields = StructType.fromDDL(regional.SUMMARISED_REPORTS.get(name, "country string"))
+            rows = spark.range(skus).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
+            rows = rows.withColumn("supplier_id", F.lit(7)).withColumn("country", F.explode(F.lit(["ID", "TH"])))
+            run.table("reports", name).replace(rows)
+
+        run = RunFolder(output, RunCalendar(run_date))
+        map_concurrently(spark, write, daily.REPORTS)
+        run.record("reports", ["ID", "TH"], 1, finished=True)
+
+    def summarise(run_date, *countries):
+        regional.run_regional_summary(None, output, run_date, countries, skip=["reports"])
+
+    older, newer = RUN_DATE - timedelta(7), RUN_DATE
+    for run_date, skus in ((older, 13), (newer, 20)):
+        hand_made_reports(run_date, skus)
+        summarise(run_date, "ID", "TH")
+    summarise(older, "ID")
+    summarise(newer, "TH")
+    totals = regional.summary_table(output, "availability").read().where("block = 'yesterday' AND metric = 'total'")
+    expected = [(older - timedelta(1), 13.0, 13.0), (YESTERDAY, 20.0, 20.0)]
+    assert rows_of(totals, "report_date", "value_id", "value_th") == expected
+    assert set(rows_of(regional.register(output).read(), "country", "run_date")) == {("ID", newer), ("TH", newer)}
+
+
+def test_skipping_summaries_that_were_never_published_gives_no_rows(spark, awkward_dir, output):
+    cells = regional_summary_run(spark, awkward_dir, skip=["reports", "summaries"], output_dir=output.path)
+    assert cells.isEmpty()
+    assert cells.columns == ["summary_name", "block", "metric", "country", "metric_value", "report_date"]
+
+
 def test_summaries_keep_their_rows_without_any_report(output):
     regional.publish_summaries(output, CALENDAR)
     assert (summary(output, "availability").count(), summary(output, "replenishment").count()) == (24, 12)

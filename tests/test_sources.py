@@ -7,9 +7,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from shelfline import cli
-from shelfline.sources.folders import materialise, scratch_folder
+from shelfline.sources.folders import Workspace, materialise, scratch_folder
 from shelfline.sources.formats import PARQUET, csv_format, read_extract_files
-from shelfline.sources.stored import PartitionedTable, VersionedTable
+from shelfline.sources.stored import PartitionedTable, StateTable
 from shelfline.sources.tables import SchemaMismatch, SourceTables
 from tests.support import YESTERDAY, files_below, only, rows_of, stock
 
@@ -130,16 +130,43 @@ def test_partition_values_are_never_taken_for_patterns_or_paths(spark, output):
     assert rows_of(table.read(country=["a,b/{c}", "?D"])) == [("a,b/{c}", 1, 2)]
 
 
-def test_versions_count_only_when_complete(spark, output):
-    table = VersionedTable(output, "country string, week int, units int")
-    assert table.read().count() == 0
-    table.write(frame(spark, ("ID", 1, 1)), 9)
-    table.write(frame(spark, ("ID", 1, 2)), 10)
-    (output / "version=11").write_text("part-0.parquet", "cut off")
-    assert rows_of(table.read()) == [("ID", 1, 2)]
-    assert rows_of(table.read(before=10)) == [("ID", 1, 1)]
-    with pytest.raises(ValueError, match="already past version 9"):
-        table.write(frame(spark, ("ID", 1, 3)), 9)
+def test_a_state_update_that_broke_off_is_finished_or_forgotten(spark, output, monkeypatch):
+    def table(buckets=4):
+        return StateTable(output, "country string, week int, units int", ["country"], buckets)
+
+    def set_units(units, before_publishing=None):
+        changes = frame(spark, ("ID", 1, units))
+        table(buckets=units).update(changes, lambda _: changes, before_publishing)
+
+    def fail(*_, **__):
+        raise RuntimeError("lost")
+
+    assert table().read().isEmpty()
+    set_units(5)
+    with pytest.raises(RuntimeError, match="lost"):
+        set_units(6, before_publishing=fail)
+    assert rows_of(table().read()) == [("ID", 1, 5)]
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="lost"):
+        patched.setattr(PartitionedTable, "replace", fail)
+        set_units(7)
+    assert rows_of(table().read()) == [("ID", 1, 7)]
+
+
+def test_a_database_turns_on_the_hive_catalog():
+    def settings_for(source):
+        return cli.session_settings(cli.parse_arguments([source, "retail", "--output", "unused"]))
+
+    assert settings_for("--database") == {"spark.sql.catalogImplementation": "hive"}
+    assert settings_for("--tables") == {}
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with Workspace(spark, "test") as work:
+        stored = work.store(spark.range(5).repartition(2), "numbers")
+        kept, files = materialise(stored, "test"), [Path(name.removeprefix("file:")) for name in stored.inputFiles()]
+        assert all(path.exists() for path in files)
+    assert files and not any(path.exists() for path in files)
+    assert kept.count() == 5
 
 
 def test_scratch_space_is_in_the_shared_checkpoint_folder(spark):

@@ -14,7 +14,20 @@ from shelfline.streaming.job import read_feed
 from shelfline.streaming.matching import DELIVERY_SECONDS, OverdueOrders, StockSyncAlerts
 from shelfline.streaming.sku_state import StockCover, StockoutAlerts
 from tests.awkward import awkward_tables
-from tests.support import ago, assert_matches_sql, morning, noon, only, order, out, receipt, rows_of, stock, write_table
+from tests.support import (
+    ago,
+    assert_matches_sql,
+    files_below,
+    morning,
+    noon,
+    only,
+    order,
+    out,
+    receipt,
+    rows_of,
+    stock,
+    write_table,
+)
 
 JOBS = {
     "stream_stock_ingest": StockIngest,
@@ -79,6 +92,28 @@ def test_the_cover_state_forgets_days_older_than_a_month(output, deliver):
     assert len(only(job.cover.read())["recent_days"]) == 30
 
 
+def test_small_batches_rewrite_one_bucket_and_storage_stays_bounded(output, deliver):
+    def stored_bytes():
+        return sum(path.stat().st_size for path in files_below(job.cover.folder))
+
+    job = StockCover(output)
+    deliver(job, daily_stock=[stock(ago(20), sku_id=f"{number}_0") for number in range(200)])
+    after_the_load, before = stored_bytes(), files_below(job.cover.folder / "rows")
+    for back in range(10, 0, -1):
+        cover = deliver(job, daily_stock=[stock(ago(back))])
+    rewritten = files_below(job.cover.folder / "rows").items() - before.items()
+    assert len({path.parent for path, _ in rewritten}) == 1
+    assert stored_bytes() < 1.1 * after_the_load
+    assert (cover.count(), only(cover, "sku_id = '1_0'")["grass_date"]) == (200, ago(1))
+
+
+def test_any_batch_brings_stored_outcomes_past_their_deadline_up_to_date(output, deliver):
+    deliver(OverdueOrders(output, lambda: noon(ago(59))), purchase_orders=[order(1, ago(60))])
+    later = OverdueOrders(output, lambda: noon(ago(0)))
+    deliver(later, purchase_orders=[order(2, ago(1))])
+    assert rows_of(later.outcomes.read(), "order_id", "outcome") == [("PO1", "overdue"), ("PO2", "waiting")]
+
+
 def test_an_order_waits_falls_overdue_and_is_delivered_by_a_late_booking(output, deliver):
     deadline = noon(ago(20)) + DELIVERY_SECONDS
     too_late = receipt(1, ago(0), inbound_time=deadline + 1)
