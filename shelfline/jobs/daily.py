@@ -122,13 +122,17 @@ class _Stage:
         return self.run.table(stage, table).read(country=self.countries, **partitions)
 
     def saved_inputs(self) -> RunInputs:
-        return RunInputs(self.run.calendar, partial(self.saved, "extracts"))
+        def extract(name: str) -> DataFrame:
+            parts = ["cost", "colour"] if name == "warehouse" else [name]
+            return union_all([self.saved("extracts", part) for part in parts])
+
+        return RunInputs(self.run.calendar, extract)
 
     def save(self, **tables: DataFrame) -> None:
         """Write tables side by side. Earlier results stand until now, so a mistyped source path voids nothing."""
 
         def write(name: str) -> None:
-            # Extracts keep the layout of their sources, whose order by date later scans profit from.
+            # Extracts are not shuffled, which would undo their order by date.
             compact = self.name != "extracts"
             self.run.table(self.name, name).replace(tables[name], compact=compact, country=self.countries)
 
@@ -140,7 +144,10 @@ def _save_extracts(tables: SourceTables | None, stage: _Stage) -> None:
     if tables is None:
         raise ValueError(f"the source tables are needed to save the extracts of {', '.join(stage.countries)}")
     inputs = RunInputs.from_tables(tables, stage.run.calendar, stage.countries)
-    stage.save(**{name: inputs.extract(name) for name in EXTRACTS})
+    extracts = dict(zip(EXTRACTS, map_concurrently(tables.spark, inputs.extract, EXTRACTS)))
+    # Later stages read only a few days of these, and can skip the pages of all the others.
+    by_date = {name: extracts[name].sortWithinPartitions("country", "grass_date") for name in ("cost", "colour")}
+    stage.save(**extracts | by_date)
 
 
 def _save_snapshots(stage: _Stage) -> None:

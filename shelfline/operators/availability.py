@@ -13,7 +13,6 @@ from shelfline.functions.series import collect_days
 from shelfline.functions.stock import CAUSES, OUT_MARKER, is_slow_stock, stockout_cause
 from shelfline.functions.text import y_or_n, yes_or_no
 from shelfline.keys import SKU, SKU_AS_OF
-from shelfline.operators.relational import align
 
 SLOW_COLOUR_DAYS = 7
 
@@ -57,22 +56,24 @@ def with_stock_on_hand(positions: DataFrame, colours: DataFrame, dates: Sequence
 
 
 def with_warehouse_position(
-    positions: DataFrame, costs: DataFrame, colours: DataFrame, reserves: DataFrame, dates: Sequence[date]
+    positions: DataFrame, warehouse: DataFrame, reserves: DataFrame, dates: Sequence[date]
 ) -> DataFrame:
     """Add cost, colour, stock on hand, the stock left after campaign reserves, and recent slow colours."""
     last_weeks = sorted({day - timedelta(back) for day in dates for back in range(SLOW_COLOUR_DAYS)})
-    slow = (
-        colours.where(is_slow_stock() & on_dates("grass_date", last_weeks))
+    is_the_day = F.col("grass_date") == F.col("as_of")
+    on_the_day = (F.max(F.when(is_the_day, F.col(name))).alias(name) for name in ("cogs", "color", "stock_on_hand"))
+    held = (
+        warehouse.where(on_dates("grass_date", last_weeks))
         .withColumn("as_of", F.explode(date_array(dates)))
-        .where(within_days(F.col("grass_date"), F.col("as_of"), SLOW_COLOUR_DAYS))
-        .select(*SKU_AS_OF, F.lit(True).alias("was_slow"))
+        .where(is_the_day | (is_slow_stock() & within_days(F.col("grass_date"), F.col("as_of"), SLOW_COLOUR_DAYS)))
+        .groupBy(*SKU_AS_OF)
+        .agg(*on_the_day, F.bool_or(is_slow_stock()).alias("was_slow"))
     )
-    warehouse = align(SKU_AS_OF, as_of_rows(costs, dates), as_of_rows(colours, dates), slow)
     on_hand = F.zeroifnull("stock_on_hand")
     unreserved = F.greatest(on_hand - F.zeroifnull("reserved_stock"), F.lit(0.0))
     return (
         positions.join(reserves.select(*SKU, "reserved_stock"), SKU, "left")
-        .join(warehouse, SKU_AS_OF, "left")
+        .join(held, SKU_AS_OF, "left")
         .withColumns(
             {
                 "stock_on_hand": on_hand,

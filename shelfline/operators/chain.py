@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import utc_date
 from shelfline.functions.purchasing import RE_INBOUND
 from shelfline.functions.text import NULL_TOKEN
-from shelfline.keys import ORDER_LINE
-from shelfline.operators.relational import expand
+from shelfline.operators.relational import TASK_ROWS, expand, expand_evenly, has_hot_key
 
 CHAIN_COLUMNS = (
     *("country", "sku_id", "pr_id", "pr_date", "pr_status", "status_text"),
@@ -22,12 +23,17 @@ CHAIN_COLUMNS = (
 MISSING_TRACE_PART = "nan"
 
 
-def purchase_chain(requests: DataFrame, lines: DataFrame, orders: DataFrame, receipts: DataFrame) -> DataFrame:
+def purchase_chain(
+    requests: DataFrame, lines: DataFrame, orders: DataFrame, receipts: DataFrame, task_rows: int = TASK_ROWS
+) -> DataFrame:
     """Every request with its lines, orders and receipts; steps not reached yet are null.
 
     Each order of a request is paired with each of its lines, whether or not it holds that SKU.
     Repeated rows are dropped from every input before it is joined, so they never multiply and the
     result is distinct without a shuffle of its own.
+
+    The keys are sketched first. Only if one has more than ``task_rows`` rows are the joins salted,
+    which takes twice the shuffles and gives the same rows.
     """
     request_rows = requests.select(
         "id",
@@ -46,18 +52,25 @@ def purchase_chain(requests: DataFrame, lines: DataFrame, orders: DataFrame, rec
         utc_date("ctime").alias("po_date"),
         F.col("status").alias("po_status"),
     )
-    entry_rows = orders.select("order_id", F.inline("sku_lines")).withColumnRenamed("confirmed_quantity", "po_quantity")
+    entry_rows = orders.select("order_id", F.inline("sku_lines")).toDF("order_id", "item", "po_quantity")
     receipt_rows = receipts.select(
-        *ORDER_LINE,
+        "order_id",
+        F.col("sku_id").alias("item"),
         "inbound_id",
         utc_date("inbound_time").alias("inbound_date"),
         F.col("quantity").alias("inbound_quantity"),
     )
+    order_item = ["order_id", "item"]
+    keys = [line_rows.select("id"), order_rows.select("pr_id"), entry_rows[order_item], receipt_rows[order_item]]
+    join = partial(expand, task_rows=task_rows) if has_hot_key(keys, task_rows) else expand_evenly
+    # Lines without an order match nothing further, so a common SKU among them is spread by its requests.
+    item = F.expr("IF(order_id IS NULL, concat_ws(' ', pr_id, sku_id), sku_id)")
     return (
-        request_rows.transform(expand, line_rows, ["id"])
-        .transform(expand, order_rows, ["pr_id"])
-        .join(entry_rows.distinct(), ORDER_LINE, "left")
-        .transform(expand, receipt_rows, ORDER_LINE)
+        request_rows.transform(join, line_rows, ["id"])
+        .transform(join, order_rows, ["pr_id"])
+        .withColumn("item", item)
+        .transform(join, entry_rows, order_item)
+        .transform(join, receipt_rows, order_item)
         .selectExpr(*CHAIN_COLUMNS)
     )
 

@@ -11,7 +11,6 @@ from shelfline.functions.purchasing import is_live_purchase
 from shelfline.functions.stock import coverage
 from shelfline.keys import REQUEST, SKU, SUPPLIER
 from shelfline.operators.relational import first_row_per, lookup
-from shelfline.operators.reorder import with_signal_flag
 from shelfline.operators.tracker import PURCHASE_ORDERING, with_lead_times
 from shelfline.run_calendar import RunCalendar
 
@@ -39,29 +38,25 @@ def daily_requests(chain: DataFrame, calendar: RunCalendar) -> DataFrame:
     )
 
 
-def match_signals(panel: DataFrame, requests: DataFrame, chronological: bool = False) -> DataFrame:
-    """Pair each signal of the panel with the first of its SKU's :func:`daily_requests` from its day on.
+def match_signals(panel: DataFrame, requests: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Pair each panel row that ``is_signal`` with the first of its SKU's :func:`daily_requests` from its day on.
 
     This is a forward as-of join. Both sides meet as a single row per SKU with at most an entry per
-    day, so no pairs are formed.
+    day, so no pairs are formed. The signals keep their ``carry`` columns.
     """
     forecast_cover = F.struct("reorder_date", coverage(F.col("be_stock"), F.col("l30d_forecast")))
-    signals = (
-        with_signal_flag(panel, chronological)
-        .groupBy(*SKU)
-        .agg(
-            F.collect_list(F.when(F.col("is_signal"), F.col("reorder_date"))).alias("signal_dates"),
-            F.map_from_entries(F.collect_list(forecast_cover)).alias("cover_by_date"),
-        )
+    signals = panel.groupBy(*SKU).agg(
+        F.collect_list(F.when(F.col("is_signal"), F.struct("reorder_date", *carry))).alias("signals"),
+        F.map_from_entries(F.collect_list(forecast_cover)).alias("cover_by_date"),
     )
     next_request = F.get(F.filter("requests", lambda request: request["pr_date"] >= F.col("reorder_date")), 0)
     return (
         signals.join(requests, SKU)
-        .withColumn("reorder_date", F.explode("signal_dates"))
+        .select("*", F.inline("signals"))
         .where("reorder_date <= element_at(requests, -1).pr_date")
         .withColumn("request", next_request)
         .selectExpr(
-            *("country", "sku_id", "reorder_date", "request.*"),
+            *("country", "sku_id", "reorder_date", *carry, "request.*"),
             "try_element_at(cover_by_date, reorder_date) AS coverage_at_rop",
             "try_element_at(cover_by_date, request.pr_date) AS coverage_at_pr",
         )

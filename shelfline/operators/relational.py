@@ -27,6 +27,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(table.hint("rebalance"), list(keys), "left")
 
 
+def has_hot_key(keyed: Sequence[DataFrame], task_rows: int = TASK_ROWS) -> bool:
+    """Whether any frame, given as just its key columns, has a key with more than ``task_rows`` rows.
+
+    One pass fills a frequent-items sketch, so no rows are shuffled. The sketch can miss only keys
+    that hold less than a thousandth of all the rows.
+    """
+    keys = union_all([rows.dropna().select(F.xxhash64(F.lit(at), "*").alias("key")) for at, rows in enumerate(keyed)])
+    return any(top["count"] > task_rows for top in keys.selectExpr("approx_top_k(key, 1, 5000)").first()[0])
+
+
+def expand_evenly(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`expand` where no key is hot: the shuffle for the join also serves to drop repeated children."""
+    return parents.join(children.dropna(subset=list(keys)).repartition(*keys).distinct(), list(keys), "left")
+
+
 def expand(parents: DataFrame, children: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
     """Left-join ``parents`` to their distinct ``children``, of which one parent may have very many.
 

@@ -19,6 +19,7 @@ from shelfline.operators.sourcing import one_source_per_day
 from shelfline.run_calendar import date_range
 
 LEAD_TIMES = ("avg_lead_time", "stddev_lead_time")
+RUN_DETAILS = ("run_end_date", "calm_date", "start_censored", "lead_time_is_new")
 
 
 def says_reorder() -> Column:
@@ -103,6 +104,33 @@ def with_signal_flag(panel: DataFrame, chronological: bool = False) -> DataFrame
     return panel.withColumn("is_signal", says_reorder() & neighbour.eqNullSafe("no"))
 
 
+def with_run_starts(panel: DataFrame) -> DataFrame:
+    """Add ``is_signal`` on the first day of every run of 'yes' days, and there the :data:`RUN_DETAILS`.
+
+    * ``run_end_date``: the run's last day so far. ``calm_date``: the 'no' that ended it, if any.
+    * ``start_censored``: the run begins on the SKU's first row, so the need may be older.
+    * ``lead_time_is_new``: the row before had no lead time, so the need may only just have become visible.
+    """
+    timeline = sku_timeline("reorder_date")
+    from_here_on = sku_timeline(F.desc("reorder_date")).rowsBetween(Window.unboundedPreceding, 0)
+
+    def next_date(condition: Column) -> Column:
+        return F.min(F.when(condition, F.col("reorder_date"))).over(from_here_on)
+
+    before = F.lag("reorder_recommendation").over(timeline)
+    had_no_lead_time = F.lag(F.isnull("avg_lead_time"), 1, False).over(timeline)
+    marked = panel.withColumns(
+        {
+            "is_signal": says_reorder() & ~before.eqNullSafe("yes"),
+            "ends_run": ~F.lead("reorder_recommendation").over(timeline).eqNullSafe("yes"),
+            "start_censored": before.isNull(),
+            "lead_time_is_new": F.isnotnull("avg_lead_time") & had_no_lead_time,
+        }
+    )
+    dates = {"run_end_date": next_date(F.col("ends_run")), "calm_date": next_date(~says_reorder())}
+    return marked.withColumns(dates).drop("ends_run")
+
+
 def reorder_signals(panel: DataFrame) -> DataFrame:
     """The last day of every finished run of 'yes' days, with the run's start and length."""
     timeline = sku_timeline("reorder_date")

@@ -35,8 +35,18 @@ def one_source_per_day(sourcing: DataFrame, *columns: str) -> DataFrame:
 
 def up_to_sourcing_cutoff(stock: DataFrame, sourcing: DataFrame) -> DataFrame:
     """The stock rows that are no newer than their country's sourcing feed."""
+    return stock.join(_cutoffs(sourcing), "country").where("grass_date <= cutoff").drop("cutoff")
+
+
+def days_up_to_sourcing_cutoff(skus: DataFrame, days: str, sourcing: DataFrame) -> DataFrame:
+    """:func:`up_to_sourcing_cutoff` for stock rows that are packed into the array ``days``."""
+    known = F.filter(days, lambda day: day["grass_date"] <= F.col("cutoff"))
+    return skus.join(_cutoffs(sourcing), "country", "left").withColumn(days, known).drop("cutoff")
+
+
+def _cutoffs(sourcing: DataFrame) -> DataFrame:
     one_per_country = sourcing.groupBy("country").agg(F.max("grass_date").alias("cutoff"))
-    return stock.join(F.broadcast(one_per_country), "country").where("grass_date <= cutoff").drop("cutoff")
+    return F.broadcast(one_per_country)
 
 
 def latest_supplier_lead_times(sourcing: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.purchasing import is_live_purchase
-from shelfline.functions.series import collect_days, let, on_day, total
-from shelfline.functions.stock import ACTIVELY_SOURCED, OUT_MARKER, coverage, units_sold
+from shelfline.functions.series import let, on_day, total
+from shelfline.functions.stock import ACTIVELY_SOURCED, OUT_MARKER, coverage
 from shelfline.functions.text import y_or_n
 from shelfline.keys import SKU
 from shelfline.operators.availability import onsets
@@ -31,14 +31,11 @@ def still_sourced(decisions: DataFrame, sourcing: DataFrame, calendar: RunCalend
     return decisions.drop("avg_lead_time").join(active.select(*SKU, "avg_lead_time"), SKU)
 
 
-def with_stock_days(skus: DataFrame, stock_history: DataFrame) -> DataFrame:
-    """Add ``stock_days``, the SKU's history as an array, for the steps below to share."""
-    days = collect_days("real_sales", units_sold().alias("units"), "be_stock", "l30d_forecast")
-    return skus.join(stock_history.groupBy(*SKU).agg(days.alias("stock_days")), SKU, "left")
-
-
 def with_stock_status(decisions: DataFrame, calendar: RunCalendar) -> DataFrame:
-    """Add yesterday's availability and forecast, the days until the SKU ran out, and its 90-day sales."""
+    """Add yesterday's availability and forecast, the days until the SKU ran out, and its 90-day sales.
+
+    Here and in :func:`with_follow_up`, ``decisions`` carry their SKU's history as ``stock_days``.
+    """
     days, decided = F.col("stock_days"), calendar.four_weeks_ago
 
     def was_out(day: Column) -> Column:
@@ -48,6 +45,7 @@ def with_stock_status(decisions: DataFrame, calendar: RunCalendar) -> DataFrame:
     before_decision = F.try_element_at(F.filter(days, lambda day: day["grass_date"] < decided), F.lit(-1))
     first_stockout = F.get(onsets(days, decided), 0)["oos_date"]
     sales_days = F.filter(days, lambda day: day["grass_date"].between(calendar.sales_start, calendar.yesterday))
+    units = F.transform(sales_days, lambda day: F.zeroifnull(day["sales"]) + F.zeroifnull(day["flash_sales"]))
     return (
         decisions.withColumn("latest_day", on_day(days, calendar.yesterday))
         .withColumns(
@@ -56,7 +54,7 @@ def with_stock_status(decisions: DataFrame, calendar: RunCalendar) -> DataFrame:
                 "forecast_yesterday": latest["l30d_forecast"],
                 "rop_to_oos": F.when(was_out(latest) & says_reorder(), F.datediff(first_stockout, F.lit(decided))),
                 "previous_date_oos": let(before_decision, was_out).cast("int"),
-                "total_90d_sales": total(sales_days["units"]),
+                "total_90d_sales": total(units),
             }
         )
         .drop("latest_day")
@@ -112,7 +110,7 @@ def with_follow_up(decisions: DataFrame, chain: DataFrame, calendar: RunCalendar
     documents = [*SKU, "pr_id", "order_id"]
     first_purchase = (
         first_row_per(candidates.select(*SKU, *PURCHASE_ORDERING, "pr_quantity"), SKU, PURCHASE_ORDERING)
-        .join(fulfilment(chain).select(*documents, "fulfilment"), documents, "left")
+        .join(fulfilment(chain.where(in_period("pr_date"))).select(*documents, "fulfilment"), documents, "left")
         .withColumn("reorder_recommendation", F.lit("yes"))
     )
     return (

@@ -22,16 +22,17 @@ def _sourcing(tables: SourceTables, calendar: RunCalendar) -> DataFrame:
     return tables["sourcing_daily"].where(F.col("grass_date") >= calendar.sourcing_start)
 
 
-def _warehouse(tables: SourceTables, calendar: RunCalendar) -> DataFrame:
+def warehouse_history(tables: SourceTables, calendar: RunCalendar) -> DataFrame:
+    """The rows that the cost and colour extracts are both cut from."""
     return tables["warehouse_daily"].where(F.col("grass_date") >= calendar.stock_start)
 
 
 def _cost(tables: SourceTables, calendar: RunCalendar) -> DataFrame:
-    return _warehouse(tables, calendar).select("country", "sku_id", "grass_date", "cogs")
+    return warehouse_history(tables, calendar).select("country", "sku_id", "grass_date", "cogs")
 
 
 def _colour(tables: SourceTables, calendar: RunCalendar) -> DataFrame:
-    return _warehouse(tables, calendar).select("country", "sku_id", "color", "stock_on_hand", "grass_date")
+    return warehouse_history(tables, calendar).select("country", "sku_id", "color", "stock_on_hand", "grass_date")
 
 
 def _category(tables: SourceTables, calendar: RunCalendar) -> DataFrame:

@@ -8,10 +8,12 @@ from functools import cache, cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.series import collect_days
+from shelfline.keys import SKU
 from shelfline.operators.catalog import one_purchase_type, sku_catalog
 from shelfline.operators.chain import real_purchases
-from shelfline.operators.sourcing import up_to_sourcing_cutoff
-from shelfline.plans.extracts import EXTRACTS
+from shelfline.operators.sourcing import days_up_to_sourcing_cutoff, up_to_sourcing_cutoff
+from shelfline.plans.extracts import EXTRACTS, warehouse_history
 from shelfline.run_calendar import RunCalendar
 from shelfline.sources.folders import materialise
 from shelfline.sources.tables import SourceTables
@@ -21,6 +23,7 @@ class RunInputs:
     """A run's calendar and its extracts, taken from the source tables or from a saved stage.
 
     An extract is opened when a plan first asks for it, so a plan touches only the tables it needs.
+    Besides the ten, 'warehouse' gives cost and colour together.
     """
 
     def __init__(self, calendar: RunCalendar, extract: Callable[[str], DataFrame]) -> None:
@@ -34,15 +37,22 @@ class RunInputs:
         """Inputs for ``countries``, or for all. The country filter is pushed down to the scans."""
 
         def extract(name: str) -> DataFrame:
-            rows = EXTRACTS[name](tables, calendar)
+            rows = (EXTRACTS | {"warehouse": warehouse_history})[name](tables, calendar)
             return rows if countries is None else rows.where(F.col("country").isin(*countries))
 
         return cls(calendar, extract)
 
     def with_shared_chain(self) -> RunInputs:
-        """The same inputs with the purchase chain computed now, for plans that read it several times."""
-        chain = materialise(self.chain, "chain")
-        return RunInputs(self.calendar, lambda name: chain if name == "chain" else self.extract(name))
+        """The same inputs with the chain computed now, for the tracker's plans, which read it several times."""
+        narrow = self.chain.drop("status_text", "sourcing_status", "po_quantity")
+        return self._with("chain", materialise(narrow, "chain"))
+
+    def with_shared_stock(self) -> RunInputs:
+        """The same inputs with the stock unpacked from :attr:`stock_days`, so that one shuffle serves both."""
+        return self._with("stock", self._packed_stock.select(*SKU, F.inline("stock_days")))
+
+    def _with(self, replaced: str, rows: DataFrame) -> RunInputs:
+        return RunInputs(self.calendar, lambda name: rows if name == replaced else self.extract(name))
 
     @property
     def stock(self) -> DataFrame:
@@ -57,6 +67,19 @@ class RunInputs:
         """The stock extract, cut off where each country's sourcing feed ends."""
         return up_to_sourcing_cutoff(self.stock, self.sourcing)
 
+    @cached_property
+    def stock_days(self) -> DataFrame:
+        """:attr:`stock_history` as one row per SKU, with its days in the array ``stock_days``."""
+        return days_up_to_sourcing_cutoff(self._packed_stock, "stock_days", self.sourcing)
+
+    @cached_property
+    def _packed_stock(self) -> DataFrame:
+        is_decision_day = F.col("grass_date") == self.calendar.four_weeks_ago
+        labels = (F.when(is_decision_day, F.col(name)).alias(name) for name in ("category", "shopid"))
+        days = collect_days("real_sales", "sales", "flash_sales", "be_stock", "l30d_forecast", *labels)
+        keyed = self.stock.where("sku_id IS NOT NULL AND country IS NOT NULL")
+        return keyed.groupBy(*SKU).agg(days.alias("stock_days"))
+
     @cached_property
     def chain(self) -> DataFrame:
         return real_purchases(self.extract("chain"))

@@ -33,8 +33,8 @@ def weekly_positions(inputs: RunInputs, carry: Sequence[str] = ()) -> DataFrame:
 
 def with_warehouse(positions: DataFrame, inputs: RunInputs, dates: Sequence[date]) -> DataFrame:
     """Add the warehouse position on ``dates``."""
-    costs, colours, reserves = (inputs.extract(name) for name in ("cost", "colour", "campaign"))
-    return availability.with_warehouse_position(positions, costs, colours, reserves, dates)
+    warehouse, reserves = inputs.extract("warehouse"), inputs.extract("campaign")
+    return availability.with_warehouse_position(positions, warehouse, reserves, dates)
 
 
 def advice(inputs: RunInputs, dates: Sequence[date], described: bool = False) -> DataFrame:

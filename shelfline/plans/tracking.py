@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from shelfline.keys import SKU, SKU_AS_OF
 from shelfline.operators import lead_times, tracker
 from shelfline.operators.availability import as_of_rows
-from shelfline.operators.reorder import reorder_panel
+from shelfline.operators.reorder import RUN_DETAILS, reorder_panel, with_run_starts, with_signal_flag
 from shelfline.operators.reports import DESCRIPTION_COLUMNS, as_reported
 from shelfline.operators.sourcing import latest_supplier_lead_times
 from shelfline.plans.inputs import RunInputs
-from shelfline.plans.snapshot import sourced, with_description
+from shelfline.plans.snapshot import advice, sourced, with_description
 from shelfline.sources.folders import materialise
 
 DECISION_COLUMNS = (
@@ -52,11 +52,16 @@ def tracked_skus(inputs: RunInputs, labelled: bool = False) -> DataFrame:
     return as_reported(with_description(tracked, inputs)) if labelled else tracked
 
 
+def past_decisions(inputs: RunInputs, described: bool = False) -> DataFrame:
+    """The advice of four weeks ago, from the same shuffle of the stock history that the steps below use."""
+    return advice(inputs.with_shared_stock(), [inputs.calendar.four_weeks_ago], described)
+
+
 def stock_status(inputs: RunInputs, decisions: DataFrame) -> DataFrame:
     """The decisions of SKUs that are still sourced, with what their stock has done since."""
     return (
         tracker.still_sourced(decisions, inputs.sourcing, inputs.calendar)
-        .transform(tracker.with_stock_days, inputs.stock_history)
+        .join(inputs.stock_days, SKU, "left")
         .transform(tracker.with_stock_status, inputs.calendar)
     )
 
@@ -79,14 +84,24 @@ def sku_tracker(inputs: RunInputs, decisions: DataFrame) -> DataFrame:
     )
 
 
-def matched_signals(inputs: RunInputs, tracked: DataFrame, chronological: bool = False) -> DataFrame:
-    """The reorder signals of the ``tracked`` SKUs, each with the first live request that followed it.
+def matched_signals(inputs: RunInputs, tracked: DataFrame) -> DataFrame:
+    """The reorder signals of the ``tracked`` SKUs, each with the first live request that followed it."""
+    decisions, requests = _panel_and_requests(inputs, tracked)
+    return lead_times.match_signals(with_signal_flag(decisions), requests)
 
-    A SKU without a request can match nothing, so its decisions are not replayed.
-    """
+
+def matched_runs(inputs: RunInputs, tracked: DataFrame) -> DataFrame:
+    """The same from the first day of every run. A run has ``lapsed`` if a 'no' came before the request."""
+    decisions, requests = _panel_and_requests(inputs, tracked)
+    matched = lead_times.match_signals(with_run_starts(decisions), requests, RUN_DETAILS)
+    return matched.withColumn("lapsed", F.expr("(calm_date < pr_date) <=> true")).drop("calm_date")
+
+
+def _panel_and_requests(inputs: RunInputs, tracked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A SKU without a request can match nothing, so its decisions are not replayed."""
     requests = lead_times.daily_requests(inputs.chain, inputs.calendar)
     requested = tracked.select(*SKU).join(requests, SKU, "left_semi")
-    return lead_times.match_signals(panel(inputs, decisions_only=True, skus=requested), requests, chronological)
+    return panel(inputs, decisions_only=True, skus=requested), requests
 
 
 def labelled_signals(inputs: RunInputs, tracked: DataFrame) -> DataFrame:

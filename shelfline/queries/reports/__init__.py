@@ -24,7 +24,7 @@ from shelfline.operators.reports import (
 from shelfline.operators.tracker import with_follow_up
 from shelfline.plans import tracking
 from shelfline.plans.inputs import RunInputs
-from shelfline.plans.snapshot import advice, causes, snapshot, with_description
+from shelfline.plans.snapshot import causes, snapshot, with_description
 from shelfline.queries.arguments import RUN_DATE, output_folder, run_inputs
 from shelfline.session import map_concurrently
 from shelfline.sources.folders import Folder, materialise
@@ -59,7 +59,7 @@ def replenishment_tracker(
 ) -> DataFrame:
     """Save the tracker that follows each actively sourced SKU from its decision four weeks ago to yesterday."""
     inputs = run_inputs(spark, data_dir, run_date).with_shared_chain()
-    decisions = as_reported(advice(inputs, [inputs.calendar.four_weeks_ago], described=True))
+    decisions = as_reported(tracking.past_decisions(inputs, described=True))
     saved = _saved(tracking.sku_tracker(inputs, decisions), output_folder(spark, output_dir) / "tracker")
     return saved.drop("decision_date", "report_date")
 
@@ -133,5 +133,5 @@ def _summary_periods(inputs: RunInputs) -> DataFrame:
 
 
 def _followed_up(inputs: RunInputs) -> DataFrame:
-    status = tracking.stock_status(inputs, advice(inputs, [inputs.calendar.four_weeks_ago]))
+    status = tracking.stock_status(inputs, tracking.past_decisions(inputs))
     return with_follow_up(status, inputs.chain, inputs.calendar)

@@ -6,16 +6,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.keys import SKU
 from shelfline.operators import availability
 from shelfline.operators.chain import fulfilment
 from shelfline.operators.lead_times import DOCUMENTS, REQUEST_MEASURES
 from shelfline.operators.reorder import says_reorder
-from shelfline.operators.tracker import with_follow_up, with_stock_days
+from shelfline.operators.tracker import with_follow_up
 from shelfline.plans import tracking
-from shelfline.plans.inputs import RunInputs
-from shelfline.plans.snapshot import advice
 from shelfline.queries.arguments import RUN_DATE, run_inputs
 
+_MATCH_COLUMNS = ("country", "sku_id", "reorder_date", *DOCUMENTS, *REQUEST_MEASURES)
+
 
 def stockout_onsets(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The days in the last four weeks on which a SKU went from purchasable to out of stock."""
@@ -32,9 +33,9 @@ def reorder_follow_up(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     """For SKUs that needed reordering four weeks ago, how quickly a request, an order and a receipt followed."""
     inputs = run_inputs(spark, data_dir, run_date).with_shared_chain()
     return (
-        advice(inputs, [inputs.calendar.four_weeks_ago])
+        tracking.past_decisions(inputs)
         .where(says_reorder())
-        .transform(with_stock_days, inputs.stock_history)
+        .join(inputs.stock_days, SKU, "left")
         .transform(with_follow_up, inputs.chain, inputs.calendar)
         .select("country", "sku_id", "pr_id", "order_id", *tracking.FOLLOW_UP_COLUMNS)
     )
@@ -43,23 +44,24 @@ def reorder_follow_up(spark: SparkSession, data_dir: str, run_date: date = RUN_D
 def tracked_sku_status(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Where each tracked SKU stands now: availability, days until it ran out, cost, price and 90-day sales."""
     inputs = run_inputs(spark, data_dir, run_date).with_shared_chain()
-    status = tracking.sku_status(inputs, advice(inputs, [inputs.calendar.four_weeks_ago]))
+    status = tracking.sku_status(inputs, tracking.past_decisions(inputs))
     return status.select("country", "sku_id", *tracking.STATUS_COLUMNS)
 
 
 def signal_to_request(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each tracked SKU's reorder signals, matched to the first live request raised on or after them."""
-    return _tracked_signals(run_inputs(spark, data_dir, run_date), chronological=False)
+    inputs = run_inputs(spark, data_dir, run_date).with_shared_chain()
+    return tracking.matched_signals(inputs, tracking.tracked_skus(inputs)).select(*_MATCH_COLUMNS)
 
 
 def reorder_reaction_times(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Like :func:`signal_to_request`, but from the day on which the need arose: how long buyers really took.
+    """Like :func:`signal_to_request`, but from the first day of each run of need: how long buyers really took.
 
-    A signal is the last day before a purchase began, so the days from it understate the wait.
+    A signal is the last day before a purchase began, so the days from it understate the wait. Three
+    flags mark the runs to leave out of an average: ``start_censored``, the need may be older than
+    the data; ``lead_time_is_new``, it showed only when a lead time arrived; and ``lapsed``, it had
+    passed before the request was raised.
     """
-    return _tracked_signals(run_inputs(spark, data_dir, run_date), chronological=True)
-
-
-def _tracked_signals(inputs: RunInputs, chronological: bool) -> DataFrame:
-    matched = tracking.matched_signals(inputs.with_shared_chain(), tracking.tracked_skus(inputs), chronological)
-    return matched.select("country", "sku_id", "reorder_date", *DOCUMENTS, *REQUEST_MEASURES)
+    inputs = run_inputs(spark, data_dir, run_date).with_shared_chain()
+    runs = tracking.matched_runs(inputs, tracking.tracked_skus(inputs))
+    return runs.select(*_MATCH_COLUMNS, "run_end_date", "start_censored", "lead_time_is_new", "lapsed")

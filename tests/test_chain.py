@@ -1,8 +1,22 @@
+from shelfline.operators import chain as operators
+from shelfline.queries.crosscheck import crosscheck_sql
 from shelfline.queries.extracts import prepared_chain, purchase_chain
 from shelfline.queries.reorder import open_purchase_days
 from shelfline.queries.snapshot import latest_purchase_documents
 from shelfline.queries.tracker import order_fulfilment
-from tests.support import YESTERDAY, ago, line, only, order, receipt, request, rows_of
+from shelfline.sources.tables import SourceTables
+from tests.support import (
+    YESTERDAY,
+    ago,
+    assert_matches_sql,
+    line,
+    only,
+    order,
+    physical_plan,
+    receipt,
+    request,
+    rows_of,
+)
 
 
 def test_every_request_appears_and_nothing_without_one(spark, tables):
@@ -61,3 +75,12 @@ def test_a_purchase_is_open_from_its_start_until_the_day_before_its_receipt(spar
         (ago(4), 2, ago(9)),
         (ago(3), 1, ago(9)),
     ]
+
+
+def test_a_hot_key_brings_salted_joins_with_the_same_rows(spark, awkward_dir):
+    tables = SourceTables.from_folder(spark, awkward_dir)
+    documents = [tables[name] for name in ("purchase_requests", "request_lines", "purchase_orders", "receipt_lines")]
+    assert "salt" not in physical_plan(operators.purchase_chain(*documents))
+    salted = operators.purchase_chain(*documents, task_rows=1)
+    assert "salt" in physical_plan(salted)
+    assert_matches_sql(salted, awkward_dir, crosscheck_sql("purchase_chain"))

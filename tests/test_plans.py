@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from shelfline.jobs.stock_feed import monthly_loads
+from shelfline.plans import tracking
 from shelfline.plans.inputs import RunInputs
 from shelfline.plans.snapshot import snapshot
+from shelfline.queries.arguments import RUN_DATE, run_inputs, source
 from shelfline.sources.schemas import SOURCE_SCHEMAS
 from shelfline.sources.tables import SourceTables
 from tests.support import CALENDAR, all_queries, data_dir, physical_plan, settings
@@ -62,6 +65,28 @@ def test_advice_reads_three_days_of_sourcing_and_no_product_names(spark):
     assert "item_name" not in scan
 
 
+def test_the_chain_shuffles_each_input_once(spark):
+    assert plan_of(spark, "purchase_chain").count("Exchange") == 7
+
+
+def test_the_snapshot_scans_the_warehouse_once(spark):
+    assert len(scans(plan_of(spark, "availability_snapshot"), "warehouse_daily")) == 1
+
+
+def test_the_tracker_shuffles_the_stock_history_once(spark):
+    inputs = run_inputs(spark, data_dir("sf0.001"), RUN_DATE).with_shared_chain()
+    tracker = tracking.sku_tracker(inputs, tracking.past_decisions(inputs, described=True))
+    assert tracker.collect()
+    plan = physical_plan(tracker).partition("\n+- == Initial Plan ==")[0]
+    assert len([scan for scan in scans(plan, "daily_stock") if "real_sales" in scan]) == 1
+
+
+def test_a_monthly_load_is_a_range_at_the_scan(spark):
+    load = monthly_loads(source(spark, data_dir("sf0.001"), "daily_stock"))[1]
+    (scan,) = scans(physical_plan(load), "daily_stock")
+    assert "GreaterThanOrEqual(loaded_at," in scan and "LessThan(loaded_at," in scan
+
+
 def test_panel_rows_are_never_shuffled(spark):
     above_the_unrolling, found, _ = plan_of(spark, "reorder_signals").partition("Generate inline(positions")
     assert found and "Exchange" not in above_the_unrolling

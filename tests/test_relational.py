@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.graph import connected_components
 from shelfline.operators.ranking import with_running_totals
-from shelfline.operators.relational import _parts_by_hot_key, align, expand, first_row_per, lookup
+from shelfline.operators.relational import _parts_by_hot_key, align, expand, first_row_per, has_hot_key, lookup
 from shelfline.queries.purchasing import supplier_sourcing_groups
 from tests.support import data_dir, physical_plan, rows_of, settings, sql_rows
 
@@ -57,6 +57,12 @@ def test_expand_does_not_repeat_parents_for_mere_copies_of_a_child(spark):
     assert spark.range(1).select(_parts_by_hot_key(copies, ["key"], task_rows=1)).first()[0] == {}
 
 
+def test_the_sketch_tells_a_hot_key_from_many_rows(spark):
+    even, nulls = spark.range(0, 300_000, 1, 8), spark.range(30_000).selectExpr("bigint(NULL) AS key")
+    assert not has_hot_key([even, nulls, even.limit(0)], task_rows=5000)
+    assert has_hot_key([even, skewed(spark, 30_000).select("key")], task_rows=5000)
+
+
 def test_lookup_lets_a_hot_partition_be_split(spark):
     small_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

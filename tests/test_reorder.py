@@ -72,3 +72,33 @@ def test_reaction_time_counts_from_the_first_day_of_need(spark, tables):
     columns = ("reorder_date", "pr_id", "lead_time_rop_to_pr", "coverage_at_pr")
     assert rows_of(tracker.signal_to_request(spark, folder), *columns) == [(ago(16), "PR2", 1, 1.0)]
     assert rows_of(tracker.reorder_reaction_times(spark, folder), *columns) == [(ago(20), "PR2", 5, 1.0)]
+
+
+def test_reaction_times_mark_censored_lapsed_and_newly_visible_runs(spark, tables):
+    low_days = {"censored": range(12, 60), "lapsed": [30, 29, 13, 12], "surfaced": range(12, 60)}
+    # Five days of cover are enough until a lead time of five days is known.
+    low_stock = {"censored": 2.0, "lapsed": 2.0, "surfaced": 5.0}
+    folder = tables(
+        daily_stock=[
+            stock(ago(back), sku_id=sku, be_stock=low_stock[sku] if back in low_days[sku] else 80.0)
+            for sku in low_days
+            for back in range(50)
+        ],
+        sourcing_daily=[sourcing(ago(back), sku_id=sku) for sku in low_days for back in range(36)],
+        purchase_requests=[request(1, ago(11))],
+        request_lines=[line(1, sku_id=sku) for sku in low_days],
+    )
+    dates = ("reorder_date", "run_end_date", "lead_time_rop_to_pr")
+    flags = ("start_censored", "lead_time_is_new", "lapsed")
+    assert rows_of(tracker.reorder_reaction_times(spark, folder), "sku_id", *dates, *flags) == [
+        ("censored", ago(49), ago(12), 38, True, False, False),
+        ("lapsed", ago(30), ago(29), 19, False, False, True),
+        ("lapsed", ago(13), ago(12), 2, False, False, False),
+        ("surfaced", ago(35), ago(12), 24, False, True, False),
+    ]
+
+
+def test_every_matched_signal_ends_a_run_with_a_reaction_time(spark):
+    signals = rows_of(tracker.signal_to_request(spark, data_dir("sf0.001")), "country", "sku_id", "reorder_date")
+    runs = rows_of(tracker.reorder_reaction_times(spark, data_dir("sf0.001")), "country", "sku_id", "run_end_date")
+    assert signals and set(signals) <= set(runs)
