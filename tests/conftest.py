@@ -1,3 +1,4 @@
+import sys
 from itertools import count
 
 import pytest
@@ -10,7 +11,17 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    tuning = {"spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"}
+    tuning = {
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs spend more on the optimising compiler and on starting processes than on data.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            + " -Djdk.lang.Process.launchMechanism=vfork" * (sys.platform == "linux")
+        ),
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session(local_cores=8, settings=tuning)
     session.sparkContext.setLogLevel("ERROR")
     return session
