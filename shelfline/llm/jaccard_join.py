@@ -103,7 +103,8 @@ class _Join:
         members = self._with_tile_count().where("tiles > 1").join(roots.toDF("doc_id", "root"), "doc_id", "left")
         members = members.selectExpr("leader", "doc_id", "weight", "coalesce(root, doc_id) AS class")
         members = self._work.store(members, "classed")
-        cores = members.groupBy("leader", "class").count().groupBy("leader").agg(F.expr("max(struct(count, class)) core"))
+        sizes = members.groupBy("leader", "class").count()
+        cores = sizes.groupBy("leader").agg(F.expr("max(struct(count, class)) AS core"))
         return lookup(members, cores, ["leader"]).withColumn("in_core", F.expr("class = core.class")).drop("core")
 
     def tile_pairs(self, members: DataFrame) -> DataFrame:
@@ -233,7 +234,8 @@ def _neighbourhoods(suspects: DataFrame, similarity: Similarity, work: Workspace
     blocks = work.store(map_slices(suspects, partial(_list_blocks, similarity), schema), "blocks")
     shared = blocks.groupBy("key").count().where("count > 1").hint("rebalance")
     sketch = Window.partitionBy("doc_id", "band").orderBy(F.desc("filled"), "count", "key")
-    shared_and_filled = F.count_if("filled").over(sketch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    whole_sketch = sketch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared_and_filled = F.count_if("filled").over(whole_sketch)
     ranked = blocks.join(shared, "key").withColumn("place", F.row_number().over(sketch) - shared_and_filled)
     rarest = work.store(ranked.where("place <= spare").select("key", "doc_id", "weight"), "rarest")
     leaders = rarest.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("met")).where("met > 1")

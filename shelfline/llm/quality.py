@@ -79,8 +79,8 @@ class ImportanceModel:
     def fit(cls, docs: DataFrame, buckets: int = BUCKETS) -> ImportanceModel:
         """Fit the raw model to every ``text``, and the target model to those where ``is_target`` is true."""
         rows = docs.selectExpr("coalesce(text, '') AS text", "is_target <=> true AS is_target")
-        partial_counts = map_partitions(rows, partial(_count_features, buckets), "bucket int, raw bigint, target bigint")
-        totals = partial_counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
+        counts = map_partitions(rows, partial(_count_features, buckets), "bucket int, raw bigint, target bigint")
+        totals = counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
         raw, target = (np.bincount(totals["bucket"], totals[name], buckets) for name in ("raw", "target"))
         expected = raw * target.sum() / max(raw.sum(), 1)
         return cls(np.maximum(np.log((target + _PRIOR_COUNT) / (expected + _PRIOR_COUNT)), _LEAST_LOG_RATIO))

@@ -94,7 +94,8 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def redaction_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's tokens as it is and once its personal data is masked, recounting only around the masks."""
     docs, ranks = read_table(spark, data_dir), vocabulary_file(RANKS, tokenizer_dir)
-    masks = find_personal_data(docs).select("doc_id", F.inline("spans")).withColumn("replacement", marker(F.col("kind")))
+    spans = find_personal_data(docs).select("doc_id", F.inline("spans"))
+    masks = spans.withColumn("replacement", marker(F.col("kind")))
     return apply_edits(count_tokens(docs, ranks), masks, ranks).selectExpr(
         "doc_id", "n_tokens_before AS n_tokens", "n_tokens AS n_tokens_redacted", "n_edits", "n_recounted_chars"
     )

@@ -73,7 +73,10 @@ def apply_edits(trees: DataFrame, edits: DataFrame, ranks_file: str, leaf_chars:
     edit = F.expr("struct(bigint(start) AS start, bigint(end) AS end, coalesce(replacement, '') AS replacement)")
     listed = edits.dropna(subset=["doc_id", "start", "end"]).groupBy("doc_id").agg(F.collect_set(edit).alias("edits"))
     rows = attach(trees.select("doc_id", "text", "n_tokens", "char_sums", "token_sums"), listed).selectExpr(
-        "*", "n_tokens AS n_tokens_before", "bigint(zeroifnull(array_size(edits))) AS n_edits", "0L AS n_recounted_chars"
+        "*",
+        "n_tokens AS n_tokens_before",
+        "bigint(zeroifnull(array_size(edits))) AS n_edits",
+        "0L AS n_recounted_chars",
     )
     return map_slices(rows, update, f"{TREES}, n_tokens_before bigint, n_edits bigint, n_recounted_chars bigint")
 

@@ -9,11 +9,13 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm.vocabulary import SPLIT_PATTERN, vocabulary_file
+from shelfline.sources.folders import materialise
 from tests.support import data_dir, rows_of
 
 # Names that the operators use for their own columns.
@@ -25,8 +27,8 @@ CLASHING = (
 # Pieces from which texts with every kind of pre-token boundary can be drawn.
 TRICKY_PIECES = [
     *("a", "b", "the", "The", "'s", "'re", "'l", "'", "7", "42", ".", ",", "!!", "-", "_", "\x00", "\x7f"),
-    *(" ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", " ", " ", "　"),
-    *("é", "É", "ß", "«", "́", "٣", "½", "​", "’", "中文", "あ", "😀"),
+    *(" ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u3000"),
+    *("é", "É", "ß", "«", "\u0301", "٣", "½", "\u200b", "’", "中文", "あ", "😀"),
 ]
 
 
@@ -43,7 +45,10 @@ def tricky_texts(seed: int, count: int, pieces: int = 30) -> list[str]:
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], id_column: str = "doc_id") -> DataFrame:
-    return spark.createDataFrame(list(rows), f"{id_column} bigint, text string").coalesce(3).checkpoint()
+    """The rows as a Parquet table of a few files."""
+    schema = pa.schema({id_column: pa.int64(), "text": pa.string()})
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return materialise(spark.createDataFrame(table).coalesce(3), "texts")
 
 
 def odd_rows() -> list[tuple]:

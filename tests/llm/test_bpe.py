@@ -44,13 +44,14 @@ def test_cutting_at_seams_changes_no_pre_token():
 
 def test_long_pre_tokens_are_encoded_as_tiktoken_does(bpe):
     word = prose(1, 1500).replace(" ", "")
-    assert_as_tiktoken(bpe, [word, "a" * 5001, " " + "a" * 3000, "." * 2049, " " * 999 + "x", "中文" * 700, "10" * 900])
+    runs = ["a" * 5001, " " + "a" * 3000, "." * 2049, " " * 999 + "x", "中文" * 700, "10" * 900]
+    assert_as_tiktoken(bpe, [word, *runs])
 
 
 def test_every_code_point_is_classed_as_tiktoken_does():
     characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
     ranks = {bytes([byte]): byte for byte in range(256)}
-    ranks |= {bytes([lead, byte]): 256 * (at + 1) + byte for at, lead in enumerate(b"a1.") for byte in range(256)}
+    ranks |= {bytes([lead, byte]): 256 * lead + byte for lead in b"a1." for byte in range(256)}
     library = tiktoken.Encoding("probe", pat_str=vocabulary.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     for lead in "a1.":
         ids = np.array(library.encode_ordinary("".join(f"{lead}{character}\n" for character in characters[128:])))

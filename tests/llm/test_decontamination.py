@@ -63,14 +63,17 @@ def test_a_stored_index_answers_phrase_and_proximity_queries(spark, output):
     PositionalIndex(docs, output).build()
     index = PositionalIndex(docs, output, lists=3)
     asked = [("a", "rare", "b"), ("é", "É"), ("rare",), ("a", "a", "a", "b"), ("unseen", "a")]
-    queries = spark.createDataFrame([(list(words),) for words in [*asked, *asked, ()]] + [(None,)], "words array<string>")
+    queries = spark.createDataFrame([(words,) for words in [*asked, *asked, (), None]], "words array<string>")
     places = [(doc_id, words_of(text), at) for doc_id, text in texts.items() for at in range(len(words_of(text)))]
 
     def listed(matches):
         return sorted((tuple(row.words), row.doc_id, row.position) for row in matches.collect())
 
     assert listed(index.phrase_matches(queries)) == sorted(
-        (query, doc_id, at) for query in asked for doc_id, words, at in places if tuple(words[at:][: len(query)]) == query
+        (query, doc_id, at)
+        for query in asked
+        for doc_id, words, at in places
+        if tuple(words[at:][: len(query)]) == query
     )
     assert listed(index.proximity_matches(queries, 2)) == sorted(
         (query, doc_id, at)
@@ -82,7 +85,8 @@ def test_a_stored_index_answers_phrase_and_proximity_queries(spark, output):
 
 def test_odd_rows_in_both_tables(spark):
     ending = " ".join(prose(4, 30_000).split()[-12:])
-    items = [(1, None), (2, " ?! "), (3, ending), (3, ending), (None, prose(6, 10)), (5, "中文"), (6, prose(8, 9) + " no")]
+    items = [(1, None), (2, " ?! "), (3, ending), (3, ending), (None, prose(6, 10))]
+    items += [(5, "中文"), (6, prose(8, 9) + " no")]
     found = outcome(find_contamination(odd_frame(spark), frame(spark, items, "item_id")))
     assert found == brute_force(odd_documents(), items)
     assert [found[doc_id][2:4] for doc_id in (4, 6, 7, -8)] == [(12, [3]), (10, []), (0, []), (1, [5])]

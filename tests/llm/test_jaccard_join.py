@@ -62,7 +62,7 @@ def test_hamming_distances_never_exceed_the_symmetric_difference():
         assert np.count_nonzero(blocks[one] != blocks[other]) <= len(exact[one] ^ exact[other])
 
 
-@pytest.mark.parametrize(("seed", "width", "percent", "tile_bytes"), [(1, 5, 75, 1 << 20), (2, 5, 75, 3000), (3, 2, 90, 5000)])
+@pytest.mark.parametrize("seed, width, percent, tile_bytes", [(1, 5, 75, 1 << 20), (2, 5, 75, 3000), (3, 2, 90, 5000)])
 def test_classes_agree_with_brute_force_whatever_the_tiles(spark, seed, width, percent, tile_bytes):
     texts = families(seed)
     found = near_duplicate_classes(frame(spark, texts.items()), Similarity(width, percent), tile_bytes)

@@ -48,12 +48,12 @@ def test_suffixes_are_sorted_and_adjacent_prefixes_measured(depth):
         assert adjacent_prefixes(data, order, depth).tolist() == shared
 
 
-@pytest.mark.parametrize(("length", "sharding"), [(50, Sharding()), (50, Sharding(2, 4, 2000)), (3, Sharding(3, 50, 500))])
+@pytest.mark.parametrize("length, sharding", [(50, Sharding()), (50, Sharding(2, 4, 2000)), (3, Sharding(3, 50, 500))])
 def test_agrees_with_brute_force_however_the_work_is_dealt(spark, length, sharding):
     rng = random.Random(5)
     shared = [prose(seed, rng.randint(4, 25)) for seed in range(6)] + ["a" * 70, "é" * 40, "abc" * 30]
     texts = {
-        doc_id: "".join(rng.choice([piece[rng.randrange(9) :], str(rng.random())]) for piece in rng.choices(shared, k=5))
+        doc_id: "".join(rng.choice([part[rng.randrange(9) :], str(rng.random())]) for part in rng.choices(shared, k=5))
         for doc_id in range(70)
     }
     found = remove_repeated_substrings(frame(spark, texts.items()), length, sharding)

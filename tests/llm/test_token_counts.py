@@ -4,6 +4,7 @@ from shelfline.llm.pii import redact_personal_data
 from shelfline.llm.queries import RANKS, read_table, redaction_token_counts
 from shelfline.llm.token_counts import apply_edits, count_tokens
 from shelfline.llm.vocabulary import vocabulary_file
+from shelfline.sources.folders import materialise
 from tests.llm.support import by_id, frame, odd_frame, odd_rows, prose, sample_texts, tiktoken_encoding, tricky_texts
 from tests.support import assert_same_rows, data_dir, rows_of
 
@@ -30,7 +31,7 @@ def test_counts_stay_right_through_generations_of_random_edits(spark):
                 end, replacement = min(start + rng.choice([0, 1, 2, 40]), limit), rng.choice(insertions)
                 edits.append((doc_id, start, end, replacement))
                 texts[doc_id] = texts[doc_id][:start] + replacement + texts[doc_id][end:]
-        trees = edited(spark, trees, edits, leaf_chars=4).checkpoint()
+        trees = materialise(edited(spark, trees, edits, leaf_chars=4), "trees")
         for doc_id, row in by_id(trees).items():
             assert (row.text, row.n_tokens) == (texts[doc_id], full_count(texts[doc_id]))
             for sums in (row.char_sums, row.token_sums):
@@ -66,5 +67,6 @@ def test_the_query_counts_the_original_and_the_redacted_texts(spark):
     redacted = by_id(redact_personal_data(read_table(spark, folder)))
     found = rows_of(redaction_token_counts(spark, folder), "doc_id", "n_tokens", "n_tokens_redacted")
     texts = sample_texts("sf0.01")
-    assert_same_rows(found, [(doc_id, full_count(texts[doc_id]), full_count(redacted[doc_id].text)) for doc_id in texts])
+    expected = [(doc_id, full_count(texts[doc_id]), full_count(redacted[doc_id].text)) for doc_id in texts]
+    assert_same_rows(found, expected)
     assert any(before != after for _, before, after in found)
