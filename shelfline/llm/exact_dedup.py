@@ -3,7 +3,7 @@
 For each digest ever seen, Spark's RocksDB state store keeps the id of the first document that had
 it and the locator (file and row) of its text. There is no watermark, so nothing expires. A later
 document with that digest is a hit, and counts as a copy only once both texts have been fetched and
-compared byte for byte. The verdict on every row goes to a ledger, from which the keepers are read.
+compared byte for byte. The outcome for every row goes to a ledger, from which the keepers are read.
 """
 
 from __future__ import annotations
@@ -101,11 +101,11 @@ class DuplicateStream:
             state = rows.where("first IS NOT NULL").select("digest", "first")
             arrivals = work.store(lookup(rows.where("first IS NULL").drop("first"), state, ["digest"]), "arrivals")
             mismatches = self._mismatches(arrivals.where("locator != first.locator"), work)
-            verdicts = arrivals.join(mismatches, "locator", "left").selectExpr(
+            outcomes = arrivals.join(mismatches, "locator", "left").selectExpr(
                 "doc_id", "locator", "digest", "first.doc_id AS first_id", "coalesce(variant, '') AS variant"
             )
             staged = self._folder / f"staged-{uuid.uuid4().hex}"
-            verdicts.write.parquet(staged.path)
+            outcomes.write.parquet(staged.path)
             staged.move_to(entry)
 
     def _mismatches(self, hits: DataFrame, work: Workspace) -> DataFrame:
