@@ -14,19 +14,27 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shelfline.llm.corpus import ascii_lower, texts_of
 from shelfline.operators.relational import lookup
 from shelfline.session import overridden
 from shelfline.sources.folders import Folder, Workspace, materialise
+from shelfline.sources.stored import no_rows
 
 _DOCUMENTS = "doc_id bigint, text string"
-_LEDGER = "doc_id bigint, locator struct<file: string, row: bigint>, digest string, first_id bigint, variant string"
+_LOCATOR = "struct<file: string, row: bigint>"
+# The two tables of a ledger entry: every row with the first of its digest, and the hits that proved false.
+_LEDGER = {
+    "arrivals": f"digest string, doc_id bigint, locator {_LOCATOR}, first_id bigint, original {_LOCATOR}",
+    "mismatches": f"locator {_LOCATOR}, variant string",
+}
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # All partitions on an executor share one memory budget, and reserve no disk ahead of need.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
@@ -78,14 +86,15 @@ class DuplicateStream:
         smallest, and of repeated rows the last. ``first_id`` is the document that brought the digest.
         Unlike ``keep_id``, it stays the same when more copies arrive.
         """
-        ledger = self._spark.read.schema(_LEDGER).parquet(self._ledger.create().path, recursiveFileLookup=True)
+        arrivals, mismatches = (self._read(self._ledger / "batch-*", name) for name in _LEDGER)
+        ledger = arrivals.join(mismatches, "locator", "left").fillna("", "variant")
         keys = ["digest", "variant"]
         groups = ledger.groupBy(*keys).agg(F.expr("max(struct(doc_id, locator)) AS keeper"), F.expr("count(*) AS size"))
-        return lookup(ledger, groups, keys).selectExpr(
+        return lookup(ledger, groups.where("size > 1"), keys).selectExpr(
             "doc_id",
-            "keeper.doc_id AS keep_id",
-            "size AS group_size",
-            "locator = keeper.locator AS kept",
+            "coalesce(keeper.doc_id, doc_id) AS keep_id",
+            "coalesce(size, 1) AS group_size",
+            "coalesce(locator = keeper.locator, true) AS kept",
             "digest AS text_sha256",
             "first_id",
         )
@@ -98,19 +107,23 @@ class DuplicateStream:
             rows = work.store(batch, "batch")
             if entry.exists():
                 return
-            state = rows.where("first IS NOT NULL").select("digest", "first")
-            arrivals = work.store(lookup(rows.where("first IS NULL").drop("first"), state, ["digest"]), "arrivals")
-            mismatches = self._mismatches(arrivals.where("locator != first.locator"), work)
-            outcomes = arrivals.join(mismatches, "locator", "left").selectExpr(
-                "doc_id", "locator", "digest", "first.doc_id AS first_id", "coalesce(variant, '') AS variant"
-            )
+            state = rows.where("first IS NOT NULL").select("digest", "first.doc_id", "first.locator")
+            arrived = rows.where("first IS NULL").drop("first")
+            arrivals = lookup(arrived, state.toDF("digest", "first_id", "original"), ["digest"])
             staged = self._folder / f"staged-{uuid.uuid4().hex}"
-            outcomes.write.parquet(staged.path)
+            arrivals.write.parquet((staged / "arrivals").path)
+            hits = self._read(staged, "arrivals").where("locator != original").select("locator", "original")
+            self._mismatches(hits, work).write.parquet((staged / "mismatches").path)
             staged.move_to(entry)
 
-    def _mismatches(self, hits: DataFrame, work: Workspace) -> DataFrame:
+    def _read(self, entries: Folder, table: str) -> DataFrame:
+        schema = StructType.fromDDL(_LEDGER[table])
+        if not entries.contains(table):
+            return no_rows(self._spark, schema)
+        return self._spark.read.schema(schema).parquet((entries / table).path)
+
+    def _mismatches(self, pairs: DataFrame, work: Workspace) -> DataFrame:
         """The hits whose bytes differ from the first text of their digest; their own text then tells them apart."""
-        pairs = hits.selectExpr("locator", "first.locator AS original")
         wanted = pairs.selectExpr("explode(array(locator, original)) AS locator").distinct()
         files = [row.file for row in wanted.select("locator.file").distinct().collect()]
         source = self._spark.read.schema(_DOCUMENTS).parquet(self._source, recursiveFileLookup=True)

@@ -39,7 +39,7 @@ def test_state_outlives_restarts_and_the_first_id_is_stable(deliver, output):
         (8, 8, 1, True, 8),
         (9, 9, 4, True, 5),
     ]
-    assert any(Path(output.path, "checkpoint", "state").rglob("*.sst"))
+    assert "RocksDBStateStoreProvider" in Path(output.path, "checkpoint", "offsets", "1").read_text()
 
 
 def test_equal_digests_of_different_bytes_are_not_copies(deliver, monkeypatch):
