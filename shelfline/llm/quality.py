@@ -33,6 +33,8 @@ BUCKETS = 1 << 16
 
 # Weights are those of a passage with this many features, 128 words, so that length does not decide.
 _PASSAGE_FEATURES = 512
+# Every text is taken to have this many neutral features besides, so that one odd word cannot sink a short one.
+_NEUTRAL_FEATURES = 64
 # Both models count every bucket this often besides, which draws the ratio of a rare one towards 1.
 _PRIOR_COUNT = 5.0
 _LEAST_LOG_RATIO = -8.0
@@ -92,7 +94,7 @@ class ImportanceModel:
     def _weigh(self, batch: pa.RecordBatch) -> Columns:
         owners, features = _features(batch["text"], len(self.log_ratios))
         counts = np.bincount(owners, minlength=len(batch))
-        means = np.bincount(owners, self.log_ratios[features], len(batch)) / np.maximum(counts, 1)
+        means = np.bincount(owners, self.log_ratios[features], len(batch)) / (counts + _NEUTRAL_FEATURES)
         return batch["doc_id"], pa.array(means * _PASSAGE_FEATURES, mask=counts == 0)
 
 
