@@ -11,8 +11,10 @@ Hadoop and Arrow reach: a shared mount, HDFS, S3 or GCS.
 
 from __future__ import annotations
 
+import codecs
 import json
 import re
+import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import cached_property, partial
@@ -42,6 +44,10 @@ _SEGMENTS = "file string, offset bigint, first_doc_id bigint, n_docs bigint, n_t
 # Positions find their segment by an equality join on blocks of this many tokens.
 _BLOCK_TOKENS = 1 << 20
 
+# A byte-level vocabulary spells the visible Latin-1 bytes as themselves, and the others from U+0100 on.
+_HIDDEN = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_BYTE_ALPHABET = "".join(chr(256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte) for byte in range(256))
+
 
 class TokenStore:
     """The ids of all documents in ascending ``doc_id`` order, each document closed by an end id."""
@@ -85,9 +91,10 @@ class TokenStore:
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """The ``token_id`` at each distinct ``position`` that lies in the store, without decoding its neighbours."""
         blocks = F.expr(f"explode(sequence(start DIV {_BLOCK_TOKENS}, (start + n_tokens - 1) DIV {_BLOCK_TOKENS}))")
-        wanted = positions.selectExpr("bigint(position) AS position", f"position DIV {_BLOCK_TOKENS} AS block").distinct()
+        wanted = positions.selectExpr("bigint(position) AS position", f"position DIV {_BLOCK_TOKENS} AS block")
         located = (
-            wanted.join(self.segments().withColumn("block", blocks), "block")
+            wanted.distinct()
+            .join(self.segments().withColumn("block", blocks), "block")
             .where("position >= start AND position < start + n_tokens")
             .sortWithinPartitions("position")
         )
@@ -125,11 +132,16 @@ class LibraryEncoder:
         return encoded
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        if not words:
-            return []
-        found = self._tokenizer.encode([word.decode() for word in words], is_pretokenized=True, add_special_tokens=False)
-        offsets = offsets_of(np.bincount(found.word_ids, minlength=len(words)))
-        return binary_array(np.array(found.ids, TOKEN_ID), offsets).to_numpy(zero_copy_only=False).tolist()
+        """Go straight to the library's model, since its full pipeline spends more on offsets than on merging."""
+        tokenize, split = self._tokenizer.model.tokenize, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        packed = []
+        for word in words:
+            if word.decode().removeprefix(" ").isalpha():
+                tokens = tokenize(codecs.charmap_decode(word, "strict", _BYTE_ALPHABET)[0])
+            else:
+                tokens = [token for piece, _ in split(word.decode()) for token in tokenize(piece)]
+            packed.append(struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens]))
+        return packed
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -1,4 +1,5 @@
 import random
+import sys
 import zlib
 from pathlib import Path
 
@@ -56,6 +57,11 @@ def test_encoding_by_words_equals_the_library_on_whole_texts(name):
     assert [ids.tolist() for ids in found] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_whatever_python_calls_a_letter_is_one_to_the_library():
+    letters = "".join(filter(str.isalpha, map(chr, range(sys.maxunicode + 1))))
+    assert len(Tokenizer.from_file(vocabulary_file(TOKENIZER)).pre_tokenizer.pre_tokenize_str(" " + letters)) == 1
+
+
 def test_documents_and_single_tokens_come_back_from_the_files(spark, output):
     texts = {doc_id: prose(doc_id, doc_id % 50) for doc_id in random.Random(9).sample(range(-500, 500), 150)}
     folder = output / "token store"
@@ -78,5 +84,6 @@ def test_odd_rows_and_no_rows(spark, output):
 
 
 def test_the_query_covers_the_sample_corpus(spark):
-    expected = {doc_id: (*row[:3], zlib.crc32(row[3])) for doc_id, row in expected_store(sample_texts("sf0.01")).items()}
+    stored = expected_store(sample_texts("sf0.01"))
+    expected = {doc_id: (*row[:3], zlib.crc32(row[3])) for doc_id, row in stored.items()}
     assert by_id(token_files(spark, data_dir("sf0.01"))) == expected
