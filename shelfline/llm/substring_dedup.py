@@ -38,6 +38,10 @@ _TILE = 1 << 15
 _STRETCH = 512
 # Rare anchors are at home with the block of text in which they occur, so that copies stay in one piece.
 _BLOCK = 4096
+# Once an anchor is a whole window, this many of them can form only few distinct passages, however common.
+_LAST_BLOCK = 16
+# What the places of one passage have in common.
+_PASSAGE = ["home", "digest"]
 
 
 @dataclass(frozen=True)
@@ -69,10 +73,9 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 400, sharding: Sha
     documents = documents_of(docs).selectExpr("doc_id", "binary(text) AS text")
     grams = sorted({max(1, length * 8 // 25), max(1, length * 24 // 25), length})
     with Workspace(docs.sparkSession, "substrings") as work:
-        windows = _repeated_windows(documents.withColumn("copies", F.lit(1)), length, grams, sharding or Sharding(), work)
-        ranges = windows.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("ranges"))
-        covered = let(F.col("ranges"), partial(_covered_runs, length))
-        removals = materialise(ranges.select("doc_id", covered.alias("spans")), "repeated-spans")
+        texts = documents.withColumn("copies", F.lit(1))
+        windows = _repeated_windows(texts, length, grams, sharding or Sharding(), work)
+        removals = materialise(_covered_spans(windows, length), "repeated-spans")
     kept = F.when(F.isnull("spans"), F.col("text")).otherwise(let(F.col("text"), _between_spans))
     return attach(documents, removals).select(
         "doc_id",
@@ -93,23 +96,24 @@ def _repeated_windows(
     with Workspace(documents.sparkSession, "anchors") as step:
         schema = "doc_id bigint, first int, last int, anchor bigint, occurrences int"
         anchors = step.store(map_slices(documents, partial(_anchors, length, grams[0]), schema), "anchors")
-        ranges = step.store(_passage_ranges(anchors, sharding, can_deal_again=len(grams) > 1), "ranges")
-        passages = step.store(_cut_passages(documents, ranges, length), "passages")
-        identity = F.unhex(F.sha2("text", 256)).alias("digest")
-        places = work.store(passages.select("doc_id", F.col("first").alias("offset"), "home", identity), "places")
-        counted = passages.groupBy("home", "is_crowded", "text").agg(F.expr("int(least(sum(copies), 2)) AS copies"))
-        distinct = work.store(counted.select("*", identity, F.monotonically_increasing_id().alias("doc_id")), "distinct")
-
-    sizes = dict(distinct.groupBy("is_crowded").agg(F.sum(F.octet_length("text"))).collect())
-    shard = F.pmod("home", F.lit(sizes.get(False, 0) // sharding.shard_bytes + 1)).alias("shard")
-    sortable = distinct.where("NOT is_crowded").select(shard, "doc_id", "copies", "text")
-    found = map_groups(sortable, ["shard"], partial(_repeats_in_shard, length), "doc_id bigint, first int, last int")
-    if True in sizes:
-        crowded = distinct.where("is_crowded").select("doc_id", "text", "copies")
-        found = found.union(_repeated_windows(crowded, length, grams[1:], sharding, work))
-    by_content = found.join(distinct.select("doc_id", "home", "digest"), "doc_id").drop("doc_id")
-    located = places.join(by_content, ["home", "digest"])
-    return work.store(located.selectExpr("doc_id", "offset + first AS first", "offset + last AS last"), "windows")
+        ranges = _passage_ranges(anchors, sharding, can_deal_again=len(grams) > 1)
+        passages = work.store(_cut_passages(documents, ranges, length), "passages")
+    counted = passages.groupBy(*_PASSAGE, "is_crowded", "text").agg(F.expr("int(least(sum(copies), 2)) AS copies"))
+    distinct = work.store(counted.withColumn("doc_id", F.monotonically_increasing_id()), "distinct")
+    size, crowded = distinct.selectExpr("sum(IF(is_crowded, 0, octet_length(text)))", "count_if(is_crowded)").first()
+
+    shard = F.pmod("home", F.lit((size or 0) // sharding.shard_bytes + 1)).alias("shard")
+    sortable = distinct.where("NOT is_crowded").select(shard, *_PASSAGE, "copies", "text")
+    schema = "home bigint, digest binary, first int, last int"
+    found = map_groups(sortable, ["shard"], partial(_repeats_in_shard, length), schema)
+    if crowded:
+        again = distinct.where("is_crowded")
+        windows = _repeated_windows(again.select("doc_id", "text", "copies"), length, grams[1:], sharding, work)
+        # Neighbouring windows are merged first, or every place of a passage would get a row for each.
+        merged = _covered_spans(windows, 1).join(again, "doc_id").select(*_PASSAGE, F.inline("spans"))
+        found = found.union(merged.selectExpr(*_PASSAGE, "start AS first", "end - 1 AS last"))
+    located = passages.select("doc_id", F.col("first").alias("offset"), *_PASSAGE).join(found, _PASSAGE)
+    return located.selectExpr("doc_id", "offset + first AS first", "offset + last AS last")
 
 
 def _anchors(length: int, gram: int, batch: pa.RecordBatch) -> Columns:
@@ -129,7 +133,8 @@ def _anchors(length: int, gram: int, batch: pa.RecordBatch) -> Columns:
         anchors, shift = hashes[chosen[firsts]].view(np.int64), start - offsets[owners]
         is_head = run_starts(anchors) | run_starts(owners) | run_starts(firsts // _STRETCH)
         heads, tails = np.flatnonzero(is_head), np.flatnonzero(np.roll(is_head, -1))
-        found.append([owners[heads], (firsts + shift)[heads], (lasts + shift)[tails], anchors[heads], tails - heads + 1])
+        firsts, lasts = firsts + shift, lasts + shift
+        found.append([owners[heads], firsts[heads], lasts[tails], anchors[heads], tails - heads + 1])
     owners, *described, places = map(np.concatenate, zip(*found))
     return batch["doc_id"].take(owners), *described, places * batch["copies"].to_numpy()[owners]
 
@@ -157,20 +162,20 @@ def _lowest_in_windows(hashes: np.ndarray, span: int) -> np.ndarray:
 
 def _passage_ranges(anchors: DataFrame, sharding: Sharding, can_deal_again: bool) -> DataFrame:
     """Per document, the ``ranges`` of windows that may repeat, each with its ``home``."""
-    anchors = anchors.withColumn("block", F.expr(f"xxhash64(doc_id, first DIV {_BLOCK})"))
+    if can_deal_again:
+        rare = min(sharding.rare, sharding.crowded)
+        block, is_rare, is_crowded = _BLOCK, f"total <= {rare}", f"total > {sharding.crowded}"
+    else:
+        block, is_rare, is_crowded = _LAST_BLOCK, "true", "false"
     homes = (
         anchors.groupBy("anchor")
-        .agg(F.sum("occurrences").alias("total"), F.min("block").alias("block"))
+        .agg(F.sum("occurrences").alias("total"), F.expr(f"min(xxhash64(doc_id, first DIV {block})) AS block"))
         .where("total > 1")
-        .selectExpr(
-            "anchor",
-            f"IF(total <= {min(sharding.rare, sharding.crowded)}, block, anchor) AS home",
-            f"total > {sharding.crowded} AND {can_deal_again} AS is_crowded",
-        )
+        .selectExpr("anchor", f"IF({is_rare}, block, anchor) AS home", f"{is_crowded} AS is_crowded")
     )
     in_order = Window.partitionBy("doc_id").orderBy("first")
-    before = F.lag(F.struct("home", "block", "last")).over(in_order)
-    continues = (before == F.expr("struct(home, block, first - 1 AS last)")) & F.expr("home != anchor")
+    before = F.lag(F.expr(f"array(home, first DIV {_BLOCK}, last + 1)")).over(in_order)
+    continues = (before == F.expr(f"array(home, first DIV {_BLOCK}, first)")) & F.expr("home != anchor")
     return (
         anchors.join(homes.hint("rebalance"), "anchor")
         .withColumn("opens", ~F.coalesce(continues, F.lit(False)))
@@ -187,7 +192,8 @@ def _cut_passages(documents: DataFrame, ranges: DataFrame, length: int) -> DataF
         return windows.withField("text", F.substring(text, windows.first + 1, windows.last - windows.first + length))
 
     passages = let(F.col("text"), lambda text: F.transform("ranges", lambda windows: cut(text, windows)))
-    return attach(documents, ranges, "inner").select("doc_id", "copies", F.inline(passages))
+    rows = attach(documents, ranges, "inner").select("doc_id", "copies", F.inline(passages))
+    return rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
 def _repeats_in_shard(length: int, shard: pa.Table) -> Columns:
@@ -203,20 +209,24 @@ def _repeats_in_shard(length: int, shard: pa.Table) -> Columns:
     repeats[order] = np.bincount(groups, windows[order])[groups] > 1
     edges = np.flatnonzero(np.diff(repeats & fits, prepend=False))
     owners = np.searchsorted(offsets, edges[::2], side="right") - 1
-    return shard["doc_id"].take(owners), edges[::2] - offsets[owners], edges[1::2] - 1 - offsets[owners]
+    return *shard.select(_PASSAGE).take(owners).columns, edges[::2] - offsets[owners], edges[1::2] - 1 - offsets[owners]
 
 
-def _covered_runs(length: int, ranges: Column) -> Column:
-    """The maximal runs of bytes under sorted, disjoint ranges of windows."""
+def _covered_spans(windows: DataFrame, length: int) -> DataFrame:
+    """Per document, the maximal ``spans`` of bytes under disjoint ranges of windows of that ``length``."""
 
     def apart(left: Column, right: Column) -> Column:
         return F.coalesce(right.first > left.last + length, F.lit(True))
 
-    return F.zip_with(
-        F.filter(ranges, lambda own, at: apart(F.get(ranges, at - 1), own)),
-        F.filter(ranges, lambda own, at: apart(own, F.get(ranges, at + 1))),
-        lambda opening, closing: F.struct(opening.first.alias("start"), (closing.last + length).alias("end")),
-    )
+    def spans(ranges: Column) -> Column:
+        return F.zip_with(
+            F.filter(ranges, lambda own, at: apart(F.get(ranges, at - 1), own)),
+            F.filter(ranges, lambda own, at: apart(own, F.get(ranges, at + 1))),
+            lambda opening, closing: F.struct(opening.first.alias("start"), (closing.last + length).alias("end")),
+        )
+
+    ranges = windows.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    return ranges.select("doc_id", let(F.sort_array("ranges"), spans).alias("spans"))
 
 
 def _between_spans(text: Column) -> Column:
