@@ -7,7 +7,6 @@ start, so other columns do no harm, whatever their names. A null text is an empt
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,12 +51,3 @@ def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else. Spark's own ``lower`` is faster, but right only for pure ASCII."""
     is_ascii = F.length(text) == F.octet_length(text)
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once per row.
-
-    The optimizer may move a plain column's expression into a lambda that uses it, where it would be
-    computed again for every element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.corpus import attach, documents_of, let
+from shelfline.functions.series import let
+from shelfline.llm.corpus import attach, documents_of
 from shelfline.operators.relational import lookup
 from shelfline.sources.folders import Workspace, materialise
 

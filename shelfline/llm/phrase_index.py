@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.corpus import ascii_lower, attach, documents_of, let
+from shelfline.functions.series import let
+from shelfline.llm.corpus import ascii_lower, attach, documents_of
 from shelfline.sources.folders import Folder, Workspace, materialise
 
 # Once A-Z is lower-cased, every ASCII character but a letter or digit separates words.

@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.functions.series import let
 from shelfline.llm.batches import Columns, flat_bytes, map_groups, map_slices
-from shelfline.llm.corpus import attach, documents_of, let
+from shelfline.llm.corpus import attach, documents_of
 from shelfline.llm.hashing import GOLDEN, LOW_BYTES, eight_bytes, mix, run_starts
 from shelfline.llm.suffix_array import adjacent_prefixes, suffix_array
 from shelfline.sources.folders import Workspace, materialise
