@@ -23,8 +23,10 @@ TOKEN_ID = np.dtype("<u4")
 # The pattern by which byte-level BPE vocabularies split a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The words whose ids a Python worker keeps, at about 150 bytes each.
+REMEMBERED_WORDS = 600_000
+
 _PRE_TOKEN = regex.compile(SPLIT_PATTERN)
-_REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
 
 
@@ -59,8 +61,9 @@ class WordEncoder:
     words is bounded and only saves time.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]]) -> None:
+    def __init__(self, encode_words: Callable[[list[bytes]], list[bytes]], remembered: int = REMEMBERED_WORDS) -> None:
         self._encode_words = encode_words
+        self._remembered = remembered
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +78,7 @@ class WordEncoder:
     def _packed(self, words: list[bytes]) -> list[bytes]:
         packed = list(map(self._known.get, words))
         new = [index for index, ids in enumerate(packed) if ids is None]
-        if len(self._known) + len(new) > _REMEMBERED_WORDS:
+        if len(self._known) + len(new) > self._remembered:
             self._known = {word: ids for word, ids in zip(words, packed) if ids is not None}
         for index, ids in zip(new, self._encode_words([words[index] for index in new])):
             packed[index] = ids

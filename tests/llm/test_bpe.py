@@ -29,10 +29,10 @@ def assert_as_tiktoken(bpe, texts):
     assert bpe.decode(ids, offsets) == [text.encode() for text in texts]
 
 
-def test_every_kind_of_boundary_is_encoded_as_tiktoken_does(bpe, monkeypatch):
-    monkeypatch.setattr(vocabulary, "_REMEMBERED_WORDS", 500)
+def test_every_kind_of_boundary_is_encoded_as_tiktoken_does():
+    forgetful = TreeBpe.from_file(vocabulary_file(MULTILINGUAL_RANKS), remembered=500)
     for seed in range(4):
-        assert_as_tiktoken(bpe, tricky_texts(seed, 2000))
+        assert_as_tiktoken(forgetful, tricky_texts(seed, 2000))
 
 
 def test_cutting_at_seams_changes_no_pre_token():
