@@ -31,6 +31,7 @@ Tokens = tuple[int, ...]
 
 _LEAF_BYTES = 8
 _LEAF_TOKENS = 2048
+_REMEMBERED_MERGES = 200_000
 _LONGEST_REMEMBERED = 16
 
 
@@ -41,8 +42,8 @@ def encode_documents(docs: DataFrame, ranks_file: str, *, round_trip: bool = Fal
     are no special tokens. Rows are independent: repeated rows and rows without an id each get their
     result, and a null or empty text has no ids. Nothing is shuffled.
     """
-    # Ids and decoded bytes pass through the executor besides the texts, which leaves less room for words.
-    shared = docs.sparkSession.sparkContext.broadcast(TreeBpe.from_file(ranks_file, REMEMBERED_WORDS // 2))
+    # Ids and decoded bytes pass through the executor besides the texts, which leaves less room for merges.
+    shared = docs.sparkSession.sparkContext.broadcast(TreeBpe.from_file(ranks_file, merges=_REMEMBERED_MERGES // 2))
 
     def encode(batch: pa.RecordBatch) -> Columns:
         ids, offsets = shared.value.encode(batch["text"])
@@ -71,21 +72,24 @@ def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
 class TreeBpe:
     """A vocabulary whose ids are its merge ranks, numbered from 0 and covering every single byte.
 
-    It keeps the ids of up to ``remembered`` words, and of a third as many leaves and windows.
+    To save time it remembers the ids of up to ``words`` words, or one batch's if those are more, and of
+    up to ``merges`` leaves and windows.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], remembered: int = REMEMBERED_WORDS) -> None:
+    def __init__(
+        self, ranks: Mapping[bytes, int], *, words: int = REMEMBERED_WORDS, merges: int = _REMEMBERED_MERGES
+    ) -> None:
         if sorted(ranks.values()) != list(range(len(ranks))) or any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("ranks must be numbered from 0 without gaps and include all 256 single bytes")
         self._ranks = dict(ranks)
         self._spellings = sorted(ranks, key=ranks.get)
-        self._remembered = remembered
+        self._most_words, self._most_merges = words, merges
         self._merged: dict[bytes, Tokens] = {}
 
     @classmethod
-    def from_file(cls, path: str, remembered: int = REMEMBERED_WORDS) -> TreeBpe:
+    def from_file(cls, path: str, **remembered: int) -> TreeBpe:
         entries = (line.split() for line in Path(path).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in entries}, remembered)
+        return cls({base64.b64decode(token): int(rank) for token, rank in entries}, **remembered)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that delimit each text's."""
@@ -118,7 +122,7 @@ class TreeBpe:
         """Plain BPE, for leaves and windows: merge the pair of lowest rank, the leftmost first, while any has one."""
         if (tokens := self._merged.get(data)) is None:
             tokens = self._merge(data)
-            if len(self._merged) >= self._remembered // 3:
+            if len(self._merged) >= self._most_merges:
                 self._merged.clear()
             if len(data) <= _LONGEST_REMEMBERED:
                 self._merged[data] = tokens
@@ -154,7 +158,7 @@ class TreeBpe:
 
     @cached_property
     def _words(self) -> WordEncoder:
-        return WordEncoder(lambda words: [self._encode_word(word) for word in words])
+        return WordEncoder(lambda words: [self._encode_word(word) for word in words], self._most_words)
 
     @cached_property
     def _spelling_array(self) -> pa.Array:

@@ -30,11 +30,21 @@ def assert_as_tiktoken(bpe, texts):
 
 
 def test_every_kind_of_boundary_is_encoded_as_tiktoken_does():
-    forgetful = TreeBpe.from_file(vocabulary_file(MULTILINGUAL_RANKS), remembered=500)
+    forgetful = TreeBpe.from_file(vocabulary_file(MULTILINGUAL_RANKS), words=500, merges=200)
     for seed in range(4):
         assert_as_tiktoken(forgetful, tricky_texts(seed, 2000))
 
 
+@pytest.mark.parametrize(("words", "times_encoded"), [(100, 2), (10_000, 1)])
+def test_words_are_forgotten_only_beyond_the_bound(monkeypatch, words, times_encoded):
+    bounded, encoded = TreeBpe.from_file(vocabulary_file(MULTILINGUAL_RANKS), words=words), []
+    encode_word = bounded._encode_word
+    monkeypatch.setattr(bounded, "_encode_word", lambda word: encoded.append(word) or encode_word(word))
+    for text in ("first", prose(1, 1000), "first"):
+        assert_as_tiktoken(bounded, [text])
+    assert encoded.count(b"first") == times_encoded
+
+
 def test_cutting_at_seams_changes_no_pre_token():
     texts = tricky_texts(9, 20_000, pieces=8)
     data, offsets = flat_bytes(pa.array(texts))
