@@ -52,6 +52,8 @@ _LABEL = _ALPHANUMERIC | {"-"}
 _MAILBOX = _ALPHANUMERIC | set("._%+-")
 _DIALLED = DIGITS | set(" ().-")
 _UNQUOTED = _ALPHANUMERIC | set(string.punctuation) - set("\"'<>`")
+# One more than the 34 characters and 8 spaces of the longest IBAN, so that a group cut here is too long.
+_IBAN_REACH = 43
 
 Span = tuple[str, int, int]
 # A parser gets the text, its anchor's range and the end of its previous candidate. It returns the
@@ -164,7 +166,7 @@ def _url(text: str, start: int, after: int, _floor: int) -> Candidate:
 
 def _iban(text: str, cue: int, after: int, _floor: int) -> Candidate:
     start = _skip(text, after, " :#")
-    _, groups = _groups(text, start, _CODE, " ", most=9)
+    _, groups = _groups(text[start : start + _IBAN_REACH], 0, _CODE, " ", most=9)
     for count in range(len(groups), 0, -1):
         code = "".join(groups[:count])
         if 15 <= len(code) <= 34 and code[:2].isalpha() and code[2:4].isdigit():

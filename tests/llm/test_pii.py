@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
@@ -75,6 +76,21 @@ def test_boundaries_and_validation(text, expected):
     assert [(kind, text[start:end]) for kind, start, end in find_spans(text)] == expected
 
 
+def test_the_longest_iban_is_found_unless_it_runs_on():
+    account = "9876543210" * 3
+    code = f"ZZ{98 - int(account + '353500') % 97:02}{account}"
+    text = "IBAN " + " ".join(code[at : at + 4] for at in range(0, len(code), 4))
+    assert find_spans(text) == [("iban", 5, len(text))]
+    assert find_spans(text + "0") == find_spans(text + "000") == []
+
+
+@pytest.mark.parametrize("anchor", ["IBAN", "a@", "+1", "1.", "http://", "token=", "SSN:", "SSN#1-", "ACCT-"])
+def test_a_long_text_of_nothing_but_anchors_is_not_read_again_for_each(anchor):
+    started = time.process_time()
+    find_spans(anchor * 20_000)
+    assert time.process_time() - started < 5
+
+
 def test_redaction_covers_overlapping_spans(spark):
     docs = frame(spark, [(1, "😀 root@10.0.0.1 or +1 (555) 010-0199!"), (2, None)])
     assert rows_of(redact_personal_data(docs), "doc_id", "text") == [(1, "😀 <email><ip> or <phone>!"), (2, "")]
