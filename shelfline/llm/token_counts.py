@@ -1,9 +1,9 @@
 """Token counts that follow edits without encoding the documents again.
 
-A document is cut into leaves of whole pre-tokens, always between a visible character and a space or
-line feed. No pre-token spans such a seam or looks across it, so the counts of the leaves add up. A
-segment tree holds the characters and tokens below each node. An edit finds its leaves by the
-character sums, encodes only those again, and corrects the sums above them.
+A document is cut into leaves of whole pre-tokens: between a visible character and a space or line
+feed, or between a letter or digit and punctuation. No pre-token spans such a seam or looks across it,
+so the counts of the leaves add up. A segment tree holds the characters and tokens below each node. An
+edit finds its leaves by the character sums, encodes only those again, and corrects the sums above them.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ from shelfline.llm.corpus import attach, texts_of
 TREES = "doc_id bigint, text string, n_tokens bigint, char_sums array<int>, token_sums array<int>"
 LEAF_CHARS = 256
 
-_SEAM = re.compile(r"\S[ \n]")
+# All ASCII but letters and digits, and the commas and stops of Chinese and Japanese.
+_PUNCTUATION = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F、。！，：；？"
+_SEAM = re.compile(rf"\S[ \n]|[^\W_][{_PUNCTUATION}]")
 
 
 def count_tokens(docs: DataFrame, ranks_file: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:

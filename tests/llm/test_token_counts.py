@@ -1,9 +1,12 @@
 import random
+import sys
+
+import pytest
 
 from shelfline.llm.pii import redact_personal_data
 from shelfline.llm.queries import RANKS, read_table, redaction_token_counts
 from shelfline.llm.token_counts import apply_edits, count_tokens
-from shelfline.llm.vocabulary import vocabulary_file
+from shelfline.llm.vocabulary import pre_tokens, vocabulary_file
 from shelfline.sources.folders import materialise
 from tests.llm.support import by_id, frame, odd_frame, odd_rows, prose, sample_texts, tiktoken_encoding, tricky_texts
 from tests.support import assert_same_rows, data_dir, rows_of
@@ -38,8 +41,14 @@ def test_counts_stay_right_through_generations_of_random_edits(spark):
                 assert all(sums[node] == sums[2 * node] + sums[2 * node + 1] for node in range(1, len(sums) // 2))
 
 
-def test_an_edit_of_a_long_text_recounts_only_its_surroundings(spark):
-    text = prose(1, 30_000)
+def test_no_letter_or_digit_shares_a_pre_token_with_the_punctuation_after_it():
+    alphanumeric = filter(str.isalnum, map(chr, range(sys.maxunicode + 1)))
+    assert [character for character in alphanumeric if pre_tokens(character + ",。") != [character, ",。"]] == []
+
+
+@pytest.mark.parametrize("between_words", [" ", ",", "\t", "文。"])
+def test_an_edit_of_a_long_text_recounts_only_its_surroundings(spark, between_words):
+    text = prose(1, 30_000).replace(" ", between_words)
     trees = count_tokens(frame(spark, [(1, text)]), vocabulary_file(RANKS))
     (row,) = edited(spark, trees, [(1, 90_000, 90_003, "!")]).collect()
     assert (row.n_tokens_before, row.n_tokens) == (full_count(text), full_count(text[:90_000] + "!" + text[90_003:]))
