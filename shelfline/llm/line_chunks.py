@@ -3,6 +3,9 @@
 A chunk ends after each line at which a rolling hash of the last few line hashes is divisible by the
 wanted mean length. Boundaries thus follow from nearby content alone: a passage is cut at the same
 lines wherever it stands, and a line inserted above it shifts nothing.
+
+Chunks settle the bulk of a long repeat, but miss its ends and any repeat that is cut too finely. So
+what they leave is compared in overlapping passages of the least length, which make up all longer ones.
 """
 
 from __future__ import annotations
@@ -23,22 +26,26 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Per document: ``doc_id``, the ``text`` that is left, ``n_lines``, ``n_removed_lines`` and ``removed``.
 
-    A chunk with at least ``min_lines`` lines that are not blank goes if the same bytes form a chunk
-    elsewhere, in the same document or another. With ``keep_first``, its occurrence with the lowest
-    ``doc_id`` and line stays. ``removed`` lists the ``first`` line, from 0, and ``size`` of each.
+    A passage with at least ``min_lines`` lines that are not blank goes if the same lines follow each
+    other elsewhere, in the same document or another. Blank lines around it go only as part of a
+    repeated chunk. With ``keep_first``, its occurrence with the lowest ``doc_id`` and line stays, but
+    for lines that also lie in a later occurrence of some passage. ``removed`` lists the ``first``
+    line, from 0, and ``size`` of each unbroken stretch that went.
 
     Lines end at line feeds, and a null or empty text has none. Null and repeated ids are treated as
-    in :func:`shelfline.llm.corpus.identified`. Only chunks whose fingerprint repeats have their
-    bytes compared, and however common a chunk is, its occurrences are reduced by partial aggregation.
+    in :func:`shelfline.llm.corpus.identified`. Only passages whose fingerprint repeats have their
+    bytes compared, and however common one is, its occurrences are reduced by partial aggregation.
     """
     if min(mean_lines, window, min_lines) < 1:
         raise ValueError("mean_lines, window and min_lines must be positive")
     documents = documents_of(docs)
     with Workspace(docs.sparkSession, "line-chunks") as work:
         chunks = work.store(line_chunks(documents, mean_lines, window).where(F.col("filled") >= min_lines), "chunks")
-        repeated = chunks.groupBy("fingerprint").count().where("count > 1").hint("rebalance")
-        suspects = work.store(_with_content(chunks.join(repeated, "fingerprint", "left_semi"), documents), "suspects")
-        removals = materialise(_per_document(_confirmed(suspects, keep_first), "removed"), "removed-chunks")
+        matched = _repeats(chunks, documents, work)
+        # The earliest copy of a chunk stands in for the others, so its passages still take part.
+        rest = work.store(_outside(_shortest_passages(documents, min_lines), matched.where("is_later")), "passages")
+        repeats = matched.union(_repeats(rest, documents, work))
+        removals = materialise(_stretches(repeats.where("is_later") if keep_first else repeats), "removed-chunks")
     lines, removed = _lines(F.col("text")), F.coalesce("removed", F.array())
     return attach(documents, removals).select(
         "doc_id",
@@ -58,7 +65,7 @@ def line_chunks(documents: DataFrame, mean_lines: int, window: int) -> DataFrame
             lambda own: F.struct(
                 first.alias("first"),
                 F.size(own).alias("size"),
-                F.size(F.filter(own, lambda line: line.rlike(r"\S"))).alias("filled"),
+                F.size(F.filter(own, _is_filled)).alias("filled"),
                 _fingerprint(own).alias("fingerprint"),
             ),
         )
@@ -73,6 +80,29 @@ def line_chunks(documents: DataFrame, mean_lines: int, window: int) -> DataFrame
     return documents.select("doc_id", F.inline(F.when(F.col("text") != "", let(_lines(F.col("text")), chunks))))
 
 
+def _shortest_passages(documents: DataFrame, min_lines: int) -> DataFrame:
+    """``doc_id``, ``first``, ``size`` and ``fingerprint`` of any ``min_lines`` filled lines and the blanks between."""
+
+    def describe(lines: Column, first: Column, end: Column) -> Column:
+        fingerprint = _fingerprint(_lines_between(lines, first, end))
+        return F.struct(first.alias("first"), (end - first).alias("size"), fingerprint.alias("fingerprint"))
+
+    def passages(lines: Column) -> Column:
+        return let(
+            F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: _is_filled(lines[at])),
+            lambda filled: F.transform(
+                F.filter(filled, lambda _, at: at + min_lines <= F.size(filled)),
+                lambda first, at: describe(lines, first, filled[at + min_lines - 1] + 1),
+            ),
+        )
+
+    return documents.select("doc_id", F.inline(F.when(F.col("text") != "", let(_lines(F.col("text")), passages))))
+
+
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
 def _lines(text: Column) -> Column:
     return F.when(text != "", F.split(text, "\n")).otherwise(F.array())
 
@@ -113,12 +143,44 @@ def _with_content(chunks: DataFrame, documents: DataFrame) -> DataFrame:
     return attach(documents, _per_document(chunks, "chunks"), "inner").select("doc_id", F.inline(contents))
 
 
-def _confirmed(suspects: DataFrame, keep_first: bool) -> DataFrame:
-    """The occurrences to remove, judged by their bytes."""
+def _repeats(passages: DataFrame, documents: DataFrame, work: Workspace) -> DataFrame:
+    """The ``passages`` that have a copy among them, as :func:`_confirmed` gives them."""
+    repeated = passages.groupBy("fingerprint").count().where("count > 1").hint("rebalance")
+    with Workspace(documents.sparkSession, "contents") as step:
+        suspects = step.store(_with_content(passages.join(repeated, "fingerprint", "left_semi"), documents), "suspects")
+        return work.store(_confirmed(suspects), "repeats")
+
+
+def _confirmed(suspects: DataFrame) -> DataFrame:
+    """The occurrences whose bytes repeat, and whether each ``is_later`` than another."""
     place = F.struct("doc_id", "first")
     groups = suspects.groupBy("content").agg(F.min(place).alias("earliest"), F.count("*").alias("copies"))
-    matched = lookup(suspects, groups, ["content"])
-    return matched.where(place != F.col("earliest") if keep_first else F.col("copies") > 1)
+    matched = lookup(suspects, groups, ["content"]).where("copies > 1")
+    return matched.select("doc_id", "first", "size", (place != F.col("earliest")).alias("is_later"))
+
+
+def _by_line(passages: DataFrame) -> DataFrame:
+    """A row for each ``line`` of a passage, with the line count at which the passage comes to its ``end``."""
+    return passages.selectExpr("doc_id", "explode(sequence(first, first + size - 1)) AS line", "first + size AS end")
+
+
+def _outside(passages: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The ``passages`` that no one of the ``chunks`` holds whole. Joining by line keeps long documents linear."""
+    covered = _by_line(chunks).withColumnRenamed("doc_id", "owner").hint("shuffle_hash")
+    return passages.join(covered, F.expr("doc_id = owner AND first = line AND first + size <= end"), "left_anti")
+
+
+def _stretches(passages: DataFrame) -> DataFrame:
+    """Per document, ``removed``: its ``passages`` in order, merged where they overlap or touch."""
+
+    def merge(gone: Column) -> Column:
+        firsts = F.filter(gone, lambda line, at: ~F.get(gone, at - 1).eqNullSafe(line - 1))
+        lasts = F.filter(gone, lambda line, at: ~F.get(gone, at + 1).eqNullSafe(line + 1))
+        return F.zip_with(
+            firsts, lasts, lambda first, last: F.struct(first.alias("first"), (last - first + 1).alias("size"))
+        )
+
+    return _by_line(passages).groupBy("doc_id").agg(let(F.sort_array(F.collect_set("line")), merge).alias("removed"))
 
 
 def _remaining_text(lines: Column) -> Column:

@@ -1,5 +1,6 @@
 import random
-from collections import Counter
+from collections import defaultdict
+from itertools import accumulate, combinations, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,16 +27,35 @@ def chunks_of(text):
     return [tuple(chunk) for chunk in chunks if chunk]
 
 
+def repeated_lines(texts, spans_of, keep_first=True, min_lines=2):
+    """Per document, the lines in those spans ``(first, end)`` of which there is a copy."""
+    places, gone = defaultdict(list), defaultdict(set)
+    for doc_id, text in sorted(texts.items()):
+        lines = text.split("\n")
+        for first, end in sorted(spans_of(text)):
+            if sum(bool(line.strip()) for line in lines[first:end]) >= min_lines:
+                places[tuple(lines[first:end])].append((doc_id, range(first, end)))
+    for copies in places.values():
+        for doc_id, span in copies[1:] if keep_first or len(copies) == 1 else copies:
+            gone[doc_id].update(span)
+    return gone
+
+
+def filled_lines(text):
+    return [at for at, line in enumerate(text.split("\n")) if line.strip()]
+
+
+def chunks_and_pairs(text):
+    chunks = pairwise(accumulate(map(len, chunks_of(text)), initial=0))
+    return {*chunks, *((first, last + 1) for first, last in pairwise(filled_lines(text)))}
+
+
 def brute_force(texts, keep_first=True):
-    chunked = {doc_id: chunks_of(text) for doc_id, text in sorted(texts.items())}
-    counts, seen, left = Counter(chunk for chunks in chunked.values() for chunk in chunks), set(), {}
-    for doc_id, chunks in chunked.items():
-        lines = []
-        for chunk in chunks:
-            repeats = chunk in seen if keep_first else counts[chunk] > 1
-            lines += [] if repeats and sum(bool(line.strip()) for line in chunk) >= 2 else chunk
-            seen.add(chunk)
-        left[doc_id] = "\n".join(lines), sum(map(len, chunks)), sum(map(len, chunks)) - len(lines)
+    gone, left = repeated_lines(texts, chunks_and_pairs, keep_first), {}
+    for doc_id, text in texts.items():
+        lines = text.split("\n") if text else []
+        kept = [line for at, line in enumerate(lines) if at not in gone[doc_id]]
+        left[doc_id] = "\n".join(kept), len(lines), len(lines) - len(kept)
     return left
 
 
@@ -74,6 +94,31 @@ def test_a_passage_is_found_however_it_is_shifted(spark):
         assert found[shift].text.count("own ") == shift
 
 
+def test_planted_passages_go_whole_wherever_the_cuts_fall(spark):
+    texts, expected = {}, {}
+    for case, (size, _) in enumerate(product(range(2, 11), range(12))):
+        passage = "\n".join(prose(100 * case + at, 30) for at in range(size))
+        original, embedded, alone = range(3 * case, 3 * case + 3)
+        texts[original] = f"title {case}\n{passage}\nend {case}"
+        texts[embedded] = f"above {case}\n{passage}\nbelow {case}"
+        texts[alone] = passage
+        expected[original] = texts[original], 0, []
+        expected[embedded] = f"above {case}\nbelow {case}", size, [(1, size)]
+        expected[alone] = "", size, [(0, size)]
+    found = by_id(remove_repeated_chunks(frame(spark, texts.items())))
+    assert {doc_id: (row.text, row.n_removed_lines, row.removed) for doc_id, row in found.items()} == expected
+
+
+@pytest.mark.parametrize("min_lines, keep_first", [(1, True), (2, True), (3, False)])
+def test_a_filled_line_goes_exactly_if_a_repeated_passage_holds_it(spark, min_lines, keep_first):
+    texts = repetitive_texts()
+    gone = repeated_lines(texts, lambda text: combinations(range(text.count("\n") + 2), 2), keep_first, min_lines)
+    found = by_id(remove_repeated_chunks(frame(spark, texts.items()), min_lines=min_lines, keep_first=keep_first))
+    for doc_id, text in texts.items():
+        removed = {at for first, size in found[doc_id].removed for at in range(first, first + size)}
+        assert gone[doc_id].intersection(filled_lines(text)) <= removed <= gone[doc_id]
+
+
 def test_a_document_of_very_many_lines(spark):
     texts = {1: "\n".join(str(number % 20_000) for number in range(50_000))}
     assert outcome(remove_repeated_chunks(frame(spark, texts.items()))) == brute_force(texts)
