@@ -171,6 +171,10 @@ def _screen(documents: DataFrame, similarity: Similarity, work: Workspace) -> Da
 def _profile(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     """Choose each document's probes, and the number of them that it must share to be a suspect.
 
+    The probes are a sketch's first filled blocks, so of the blocks that two similar sketches share,
+    each sends the first few: all its probes but ``slack``, at least. Only those that both send are
+    counted, so a document is asked for no more than its smallest possible partner is sure to send.
+
     A probe that repeats within the batch is credited at once and sent on only once, so no bucket
     receives a common one from every document.
     """
@@ -179,10 +183,11 @@ def _profile(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     for shingles in sets:
         slack = similarity.slack(len(shingles))
         sketches = (similarity.blocks(shingles, band) for band in similarity.bands(len(shingles)))
-        chosen = [keys[filled][: slack + slack // 3 + 4] for keys, filled in sketches]
+        chosen = [keys[filled][: slack + _extra_probes(slack)] for keys, filled in sketches]
         probes += chosen
         counts.append(sum(map(len, chosen)))
-        needed.append(min(map(len, chosen), default=0) - slack)
+        assured = _extra_probes(similarity.slack(similarity.smallest_partner(len(shingles))))
+        needed.append(min(min(map(len, chosen), default=0) - slack, assured))
     keys, owners = np.concatenate(probes), np.repeat(np.arange(len(sets)), counts)
     is_first, is_repeated = _repeats(keys)
     sent = np.bincount(owners[is_first], minlength=len(sets))
@@ -197,6 +202,11 @@ def _profile(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     )
 
 
+def _extra_probes(slack: int) -> int:
+    """How many probes a sketch sends beyond the ``slack`` that a similar one may lack."""
+    return slack // 3 + 4
+
+
 def _pack_probes(buckets: int, batch: pa.RecordBatch) -> Columns:
     """Half of a probe picks the bucket and half is sent; a collision only makes a needless suspect."""
     data, offsets = flat_bytes(batch["probes"])

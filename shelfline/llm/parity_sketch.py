@@ -55,6 +55,10 @@ class Similarity:
         """The largest symmetric difference between a set of this size and one that is similar to it."""
         return size * (100 - self.percent) // self.percent
 
+    def smallest_partner(self, size: int) -> int:
+        """The least size of a set that is similar to one of this size."""
+        return -(-size * self.percent // 100)
+
     def bands(self, size: int) -> range:
         """A pair meets in the band of its larger set, so a set enters every band that a partner can be in."""
         return range(_band(size), _band(size * 100 // self.percent) + 1) if size else range(0)

@@ -85,6 +85,14 @@ def test_the_threshold_itself_links_and_links_chain(spark):
     assert rows_of(found) == [(1, 9, 1), (2, 16, 1), (3, 12, 1), (4, 6, 4), (5, 1, 5), (6, 1, 6), (7, 1, 5)]
 
 
+def test_a_text_links_with_a_shorter_one_that_sends_fewer_probes(spark):
+    # Made up for the test. The last two shingles fall in blocks that the shorter text sends as probes.
+    words = "That this eredsh for, onhe stount onth the anes ntea tioninger reeder. For the".split()
+    docs = frame(spark, [(1, " ".join(words)), (2, " ".join(words[:12]))])
+    assert sorted(rows_of(near_duplicate_classes(docs))) == [(1, 10, 1), (2, 8, 1)]
+    assert rows_of(similar_pairs(docs)[0]) == [(2, 1)]
+
+
 def test_many_near_copies_take_one_link_each():
     texts = pa.chunked_array([[f"{prose(1, 100)} copy {number}" for number in range(500)]])
     assert len(list(Similarity().links(texts, np.arange(500)))) == 499
