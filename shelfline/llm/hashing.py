@@ -68,6 +68,25 @@ def ngram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return combined
 
 
+def widened(hashes: np.ndarray, covered: int, width: int) -> np.ndarray:
+    """From a hash of every ``covered`` consecutive items, one of every ``width``, by doubling."""
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes = hashes[:-step] * GOLDEN + hashes[step:]
+        hashes ^= hashes >> 29
+        covered += step
+    return hashes
+
+
+def lowest_in_windows(hashes: np.ndarray, span: int) -> np.ndarray:
+    """Where among every ``span`` consecutive hashes the upper half is lowest, the first such on a tie."""
+    lowest, covered = hashes & ~LOW_BYTES[4] | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < span:
+        step = min(covered, span - covered)
+        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+    return (lowest & LOW_BYTES[4]).view(np.int64)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     starts = np.ones(len(values), bool)

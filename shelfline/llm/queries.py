@@ -1,4 +1,4 @@
-"""Each operator applied to a folder's whole ``documents`` table, as a function ``(spark, data_dir)``.
+"""Each operator applied to a folder's whole ``documents`` or ``embeddings``, as a function ``(spark, data_dir)``.
 
 Bulky results, such as ids and remaining bytes, are reported as counts and digests.
 :mod:`shelfline.llm.crosscheck` states some of the same results independently, in SQL.
@@ -14,12 +14,17 @@ from shelfline.llm.decontamination import find_contamination
 from shelfline.llm.exact_dedup import DuplicateStream
 from shelfline.llm.jaccard_join import near_duplicate_classes
 from shelfline.llm.line_chunks import remove_repeated_chunks
+from shelfline.llm.passage_dedup import remove_repeated_passages
+from shelfline.llm.periodic_runs import collapse_periodic_runs
 from shelfline.llm.pii import find_personal_data, marker
 from shelfline.llm.quality import select_quality
 from shelfline.llm.substring_dedup import remove_repeated_substrings
 from shelfline.llm.token_counts import apply_edits, count_tokens
 from shelfline.llm.token_store import TokenStore
+from shelfline.llm.vector_codes import compress_vectors
 from shelfline.llm.vocabulary import vocabulary_file
+from shelfline.llm.words import words_digest
+from shelfline.operators.salting import with_group_measures
 from shelfline.sources.folders import Folder, scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -126,3 +131,47 @@ def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> D
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight towards the text that ``labels`` calls good, and whether it is kept."""
     return select_quality(read_table(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, and digests of all its runs and of the words left by collapsing them."""
+    ranked = F.transform("runs", lambda run: F.struct(-run.length, run.start, run.period, run.alias("run")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
+    return (
+        collapse_periodic_runs(docs)
+        .withColumn("longest", F.array_min(ranked)["run"])
+        .select(
+            "doc_id",
+            F.size("runs").cast("bigint").alias("n_runs"),
+            "longest.*",
+            F.expr("1000 * longest.length DIV longest.period AS exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            words_digest("text").alias("collapsed_sha256"),
+            "n_words",
+            "n_dropped",
+        )
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 50-word passages of an earlier document, and a digest of the rest."""
+    return remove_repeated_passages(read_table(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        words_digest("text").alias("kept_sha256"),
+        F.expr("n_removed > 0 AS has_repeat"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of eight parts, its error and that of its label, and a digest of the codebooks."""
+    compressed = compress_vectors(read_table(spark, data_dir, "embeddings"), carry=["label"])
+    components = ",".join(map(str, compressed.codebooks.flat))
+    return with_group_measures(compressed.codes, ["label"], [F.sum("error").alias("label_error")], ["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(components), 256).alias("codebooks_sha256"),
+    )

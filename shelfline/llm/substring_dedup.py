@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.series import let
 from shelfline.llm.batches import Columns, flat_bytes, map_groups, map_slices
 from shelfline.llm.corpus import attach, documents_of
-from shelfline.llm.hashing import GOLDEN, LOW_BYTES, eight_bytes, mix, run_starts
+from shelfline.llm.hashing import LOW_BYTES, eight_bytes, lowest_in_windows, mix, run_starts, widened
 from shelfline.llm.suffix_array import adjacent_prefixes, suffix_array
 from shelfline.sources.folders import Workspace, materialise
 
@@ -123,7 +123,7 @@ def _anchors(length: int, gram: int, batch: pa.RecordBatch) -> Columns:
     found = [[np.empty(0, np.int64)] * 5]
     for start in range(0, len(data) - length + 1, _TILE):
         hashes = _gram_hashes(data[start : start + _TILE + length - 1], gram)
-        chosen = _lowest_in_windows(hashes, length - gram + 1)
+        chosen = lowest_in_windows(hashes, length - gram + 1)
         is_first = run_starts(chosen)
         is_first[offsets[(offsets >= start) & (offsets < start + len(chosen))] - start] = True
         firsts = np.flatnonzero(is_first)
@@ -141,24 +141,9 @@ def _anchors(length: int, gram: int, batch: pa.RecordBatch) -> Columns:
 
 
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
-    """A hash of every ``gram`` consecutive bytes, by joining hashes of half as many."""
+    """A hash of every ``gram`` consecutive bytes."""
     covered = min(gram, 8)
-    hashes = mix(eight_bytes(data)[: len(data) - covered + 1] & LOW_BYTES[covered])
-    while covered < gram:
-        step = min(covered, gram - covered)
-        hashes = hashes[:-step] * GOLDEN + hashes[step:]
-        hashes ^= hashes >> 29
-        covered += step
-    return hashes
-
-
-def _lowest_in_windows(hashes: np.ndarray, span: int) -> np.ndarray:
-    """Where among every ``span`` consecutive hashes the upper half is lowest, the first such on a tie."""
-    lowest, covered = hashes & ~LOW_BYTES[4] | np.arange(len(hashes), dtype=np.uint64), 1
-    while covered < span:
-        step = min(covered, span - covered)
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    return (lowest & LOW_BYTES[4]).view(np.int64)
+    return widened(mix(eight_bytes(data)[: len(data) - covered + 1] & LOW_BYTES[covered]), covered, gram)
 
 
 def _passage_ranges(anchors: DataFrame, sharding: Sharding, can_deal_again: bool) -> DataFrame:
