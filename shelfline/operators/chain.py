@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import utc_date
 from shelfline.functions.purchasing import RE_INBOUND
 from shelfline.functions.text import NULL_TOKEN
-from shelfline.operators.relational import TASK_ROWS, expand, expand_evenly, has_hot_key
+from shelfline.operators.hot_keys import TASK_ROWS, HotKeys, unnest, without_idle_parts
+from shelfline.operators.relational import union_all
 
 CHAIN_COLUMNS = (
     *("country", "sku_id", "pr_id", "pr_date", "pr_status", "status_text"),
@@ -32,8 +31,7 @@ def purchase_chain(
     Repeated rows are dropped from every input before it is joined, so they never multiply and the
     result is distinct without a shuffle of its own.
 
-    The keys are sketched first. Only if one has more than ``task_rows`` rows are the joins salted,
-    which takes twice the shuffles and gives the same rows.
+    Each join splits the keys that have more than ``task_rows`` rows, at no further shuffle.
     """
     request_rows = requests.select(
         "id",
@@ -60,21 +58,45 @@ def purchase_chain(
         utc_date("inbound_time").alias("inbound_date"),
         F.col("quantity").alias("inbound_quantity"),
     )
-    order_item = ["order_id", "item"]
-    keys = [line_rows.select("id"), order_rows.select("pr_id"), entry_rows[order_item], receipt_rows[order_item]]
-    join = partial(expand, task_rows=task_rows) if has_hot_key(keys, task_rows) else expand_evenly
     # Lines without an order match nothing further, so a common SKU among them is spread by its requests.
     item = F.expr("IF(order_id IS NULL, concat_ws(' ', pr_id, sku_id), sku_id)")
     return (
-        request_rows.transform(join, line_rows, ["id"])
-        .transform(join, order_rows, ["pr_id"])
+        _with_lines_and_orders(request_rows, line_rows, order_rows, task_rows)
         .withColumn("item", item)
-        .transform(join, entry_rows, order_item)
-        .transform(join, receipt_rows, order_item)
+        .transform(_with_deliveries, entry_rows, receipt_rows, task_rows)
         .selectExpr(*CHAIN_COLUMNS)
     )
 
 
+def _with_lines_and_orders(requests: DataFrame, lines: DataFrame, orders: DataFrame, task_rows: int) -> DataFrame:
+    """Pair each request's lines with its orders. Each part of the one meets each of the other in its own task."""
+    many_orders, many_lines = HotKeys.of(orders, ["pr_id"], task_rows), HotKeys.of(lines, ["id"], task_rows)
+    ordered = many_orders.nest(requests, orders, "orders").withColumnRenamed("salt", "order_part")
+    lines = many_orders.known_by(["id"], requests).repeat(lines).drop("parts").withColumnRenamed("salt", "order_part")
+    return unnest(many_lines.nest(ordered, lines, "lines", also_on=["order_part"]), "lines", "orders").drop("salt")
+
+
+def _with_deliveries(ordered: DataFrame, entries: DataFrame, receipts: DataFrame, task_rows: int) -> DataFrame:
+    """Left-join ordered lines to their distinct entries and receipts, which share one shuffle.
+
+    An order's entries fit into one row of the source, so only receipts can be too many for a task.
+    """
+    keys = ["order_id", "item"]
+    hot = HotKeys.of(receipts, keys, task_rows)
+    stacked = [
+        hot.repeat(entries.dropna(subset=keys)).withColumn("entry", F.struct(*entries.drop(*keys).columns)),
+        hot.deal(receipts).withColumn("receipt", F.struct(*receipts.drop(*keys).columns)),
+    ]
+    # Grouped by more than the join's keys, this side is shuffled anew, so adaptive execution can split the other.
+    deliveries = (
+        union_all(stacked)
+        .groupBy(*keys, "salt", "parts")
+        .agg(F.collect_set("entry").alias("entries"), F.collect_set("receipt").alias("receipts"))
+    )
+    joined = hot.repeat(ordered).join(deliveries.drop("parts"), [*keys, "salt"], "left")
+    return unnest(without_idle_parts(joined, "receipts"), "entries", "receipts")
+
+
 def real_purchases(chain: DataFrame) -> DataFrame:
     """The chain rows that buy something: neither requests without lines nor re-inbound bookings."""
     return chain.where(F.isnotnull("sku_id") & ~F.col("pr_reason").eqNullSafe(RE_INBOUND))

@@ -11,12 +11,6 @@ from pyspark.sql import functions as F
 from shelfline.functions.series import collect_days
 from shelfline.keys import SKU
 
-# The rows of one key that a single task is given before the key counts as hot and is spread.
-TASK_ROWS = 250_000
-MAX_PARTS = 1_024
-# Only the largest keys are spread. Any other holds under 1 / MAX_HOT_KEYS of the rows and joins unsalted.
-MAX_HOT_KEYS = 256
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join many ``rows`` to the one row that ``table`` has for their key, which may be hot.
@@ -27,54 +21,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(table.hint("rebalance"), list(keys), "left")
 
 
-def has_hot_key(keyed: Sequence[DataFrame], task_rows: int = TASK_ROWS) -> bool:
-    """Whether any frame, given as just its key columns, has a key with more than ``task_rows`` rows.
-
-    One pass fills a frequent-items sketch, so no rows are shuffled. The sketch can miss only keys
-    that hold less than a thousandth of all the rows.
-    """
-    keys = union_all([rows.dropna().select(F.xxhash64(F.lit(at), "*").alias("key")) for at, rows in enumerate(keyed)])
-    return any(top["count"] > task_rows for top in keys.selectExpr("approx_top_k(key, 1, 5000)").first()[0])
-
-
-def expand_evenly(parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """:func:`expand` where no key is hot: the shuffle for the join also serves to drop repeated children."""
-    return parents.join(children.dropna(subset=list(keys)).repartition(*keys).distinct(), list(keys), "left")
-
-
-def expand(parents: DataFrame, children: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
-    """Left-join ``parents`` to their distinct ``children``, of which one parent may have very many.
-
-    Adaptive execution cannot split the right side of a left join. So a key with more than
-    ``task_rows`` children has them salted into parts of that size, and its parents are repeated once
-    per part. All other keys join as usual.
-    """
-    children = children.dropna(subset=list(keys))
-    parts = F.coalesce(F.try_element_at(_parts_by_hot_key(children, keys, task_rows), F.struct(*keys)), F.lit(1))
-    repeated = parents.withColumn("parts", parts).selectExpr("*", "explode_outer(sequence(0, parts - 1)) AS salt")
-    # A salt that could be null would be tested at the scan, which would then wait for the hot keys.
-    salt = F.coalesce(F.pmod(F.hash("*"), parts), F.lit(0))
-    salted = children.distinct().withColumns({"salt": salt, "is_child": F.lit(True)})
-    # A hot key is known to have children, so a part that got none must not stand in as "no match".
-    joined = repeated.join(salted, [*keys, "salt"], "left").where("is_child OR parts = 1")
-    return joined.drop("parts", "salt", "is_child")
-
-
-def _parts_by_hot_key(rows: DataFrame, keys: Sequence[str], task_rows: int) -> Column:
-    """A map of at most ``MAX_HOT_KEYS`` entries, from each hot key to the number of parts that it needs."""
-    # Only some hundreds of different rows set all 64 bits, so a key is not hot through copies alone.
-    is_varied = f"bit_count(bit_or(shiftleft(1L, pmod(hash({', '.join(rows.columns)}), 64)))) = 64"
-    return (
-        rows.groupBy(*keys)
-        .agg(F.expr(f"IF({is_varied}, int(least(ceil(count(*) / {task_rows}), {MAX_PARTS})), 1) AS parts"))
-        .where("parts > 1")
-        .orderBy(F.desc("parts"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .agg(F.map_from_entries(F.collect_list(F.struct(F.struct(*keys), "parts"))))
-        .scalar()
-    )
-
-
 def first_row_per(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The lowest whole row of each key, nulls last; columns not in ``order_by`` break any ties left.
 

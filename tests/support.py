@@ -7,10 +7,13 @@ import inspect
 import math
 import os
 import pkgutil
+import re
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta, timezone
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -172,6 +175,51 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+class Shuffle(NamedTuple):
+    keys: list[str]
+    # The operators since the scans or the shuffles before, one to a line.
+    steps: str
+    records: int
+    partition_bytes: list[int]
+
+
+def shuffles_of(frame: DataFrame) -> list[Shuffle]:
+    """Run a frame, and describe the shuffles of the plan that it ends up with."""
+
+    def within_stage(node) -> Iterator:
+        yield node
+        for index in range(node.children().size()):
+            yield from within_stage(node.children().apply(index))
+
+    def below(root) -> Iterator[Shuffle]:
+        for stage in (node for node in within_stage(root) if node.nodeName().endswith("QueryStage")):
+            if (exchange := stage.plan()).nodeName() == "Exchange":
+                statistics = stage.mapStats()
+                yield Shuffle(
+                    re.findall(r"(\w+)#", exchange.outputPartitioning().toString()),
+                    "\n".join(node.simpleString(200) for node in within_stage(exchange)),
+                    exchange.metrics().apply("shuffleRecordsWritten").value(),
+                    list(statistics.get().bytesByPartitionId()) if statistics.isDefined() else [],
+                )
+            yield from below(exchange)
+
+    assert frame.collect()
+    return list(below(frame._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+@contextmanager
+def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the ``with`` block, holds the Spark jobs that the block started."""
+    jobs, group = [], uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(found) and math.isnan(wanted))

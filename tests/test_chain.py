@@ -1,3 +1,5 @@
+import pytest
+
 from shelfline.operators import chain as operators
 from shelfline.queries.crosscheck import crosscheck_sql
 from shelfline.queries.extracts import prepared_chain, purchase_chain
@@ -9,6 +11,7 @@ from tests.support import (
     YESTERDAY,
     ago,
     assert_matches_sql,
+    jobs_started,
     line,
     only,
     order,
@@ -16,6 +19,8 @@ from tests.support import (
     receipt,
     request,
     rows_of,
+    settings,
+    shuffles_of,
 )
 
 
@@ -77,10 +82,33 @@ def test_a_purchase_is_open_from_its_start_until_the_day_before_its_receipt(spar
     ]
 
 
-def test_a_hot_key_brings_salted_joins_with_the_same_rows(spark, awkward_dir):
-    tables = SourceTables.from_folder(spark, awkward_dir)
-    documents = [tables[name] for name in ("purchase_requests", "request_lines", "purchase_orders", "receipt_lines")]
-    assert "salt" not in physical_plan(operators.purchase_chain(*documents))
-    salted = operators.purchase_chain(*documents, task_rows=1)
-    assert "salt" in physical_plan(salted)
-    assert_matches_sql(salted, awkward_dir, crosscheck_sql("purchase_chain"))
+def documents(spark, folder):
+    tables = SourceTables.from_folder(spark, folder)
+    return [tables[name] for name in ("purchase_requests", "request_lines", "purchase_orders", "receipt_lines")]
+
+
+@pytest.mark.parametrize("task_rows", [1, 3])
+def test_split_keys_give_the_same_rows(spark, awkward_dir, task_rows):
+    split = operators.purchase_chain(*documents(spark, awkward_dir), task_rows=task_rows)
+    assert_matches_sql(split, awkward_dir, crosscheck_sql("purchase_chain"))
+
+
+def test_building_the_chain_starts_no_job(spark, awkward_dir):
+    with jobs_started(spark) as jobs:
+        physical_plan(purchase_chain(spark, awkward_dir))
+    assert jobs == []
+
+
+@pytest.mark.parametrize("crowded", ["request_lines", "purchase_orders", "receipt_lines"])
+def test_one_request_with_nearly_all_rows_of_a_table_is_spread_over_the_tasks(spark, tables, crowded):
+    usual = dict(request_lines=[line(1)], purchase_orders=[order(1, ago(8))], receipt_lines=[receipt(1, ago(2))])
+    varied = {"request_lines": "sku_id", "purchase_orders": "order_id", "receipt_lines": "inbound_id"}[crowded]
+    usual[crowded] += [usual[crowded][0] | {varied: str(number)} for number in range(3999)]
+    folder = tables(purchase_requests=[request(1, ago(9))], **usual)
+    spread = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with settings(spark, spread | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        chain = operators.purchase_chain(*documents(spark, folder), task_rows=100)
+        assert_matches_sql(chain, folder, crosscheck_sql("purchase_chain"))
+        sizes = [shuffle.partition_bytes for shuffle in shuffles_of(chain.select("*"))]
+    large = [partitions for partitions in sizes if sum(partitions) > 20_000]
+    assert large and all(max(partitions) < sum(partitions) / 5 for partitions in large)

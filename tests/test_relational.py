@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfline.operators.bloom import BloomFilter
 from shelfline.operators.graph import connected_components
+from shelfline.operators.hot_keys import HotKeys, unnest
 from shelfline.operators.ranking import with_running_totals
-from shelfline.operators.relational import _parts_by_hot_key, align, expand, first_row_per, has_hot_key, lookup
+from shelfline.operators.relational import align, first_row_per, lookup
+from shelfline.operators.salting import salted_lookup, with_group_measures
 from shelfline.queries.purchasing import supplier_sourcing_groups
 from tests.support import data_dir, physical_plan, rows_of, settings, sql_rows
 
@@ -24,6 +27,14 @@ def skewed(spark, rows):
     return spark.range(0, rows, 1, 8).selectExpr("IF(id % 3 = 0, 0, id % 1000) AS key", "id AS child")
 
 
+def expand(parents, children, keys, task_rows):
+    return unnest(HotKeys.of(children, keys, task_rows).nest(parents, children, "children"), "children")
+
+
+def task_sizes(rows):
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def lowest_members(groups):
     """Each member's lowest companion, where members of overlapping groups are companions."""
     merged = []
@@ -45,7 +56,7 @@ def test_expand_is_a_left_join_to_distinct_children(spark, task_rows):
 def test_expand_spreads_the_children_of_a_hot_parent(spark):
     with settings(spark, NO_SHORTCUTS):
         joined = expand(spark.range(1000).toDF("key"), skewed(spark, 30_000), ["key"], task_rows=200)
-        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        sizes = task_sizes(joined)
     assert sum(sizes) == 30_000
     assert max(sizes) < 30_000 / 8
 
@@ -54,13 +65,45 @@ def test_expand_does_not_repeat_parents_for_mere_copies_of_a_child(spark):
     parents = spark.range(300_000).selectExpr("id * 0 AS key", "id AS parent")
     copies = spark.range(300_000).selectExpr("id * 0 AS key", "id * 0 AS child")
     assert expand(parents, copies, ["key"], task_rows=1).count() == 300_000
-    assert spark.range(1).select(_parts_by_hot_key(copies, ["key"], task_rows=1)).first()[0] == {}
+    assert HotKeys.of(copies, ["key"], task_rows=2).parts.isEmpty()
+
 
+def test_a_key_with_a_ten_thousandth_of_the_rows_is_split(spark):
+    children = spark.range(0, 20_000_000, 1, 8).selectExpr("IF(id % 10000 = 0, -1, id DIV 5) AS key", "id AS child")
+    hot = HotKeys.of(children, ["key"], task_rows=1900)
+    assert rows_of(hot.parts, "key") == [(-1,)]
+    sizes = [size for _, size in hot.deal(children.where("key = -1")).groupBy("salt").count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) <= 1900
 
-def test_the_sketch_tells_a_hot_key_from_many_rows(spark):
-    even, nulls = spark.range(0, 300_000, 1, 8), spark.range(30_000).selectExpr("bigint(NULL) AS key")
-    assert not has_hot_key([even, nulls, even.limit(0)], task_rows=5000)
-    assert has_hot_key([even, skewed(spark, 30_000).select("key")], task_rows=5000)
+
+def test_no_key_just_over_the_limit_is_missed_and_no_small_one_is_split(spark):
+    hot_rows = spark.range(0, 1000 * 2001, 1, 8).selectExpr("id % 1000 AS key", "id AS child")
+    small_rows = spark.range(1000 * 400).selectExpr("1000 + id % 1000 AS key", "id AS child")
+    children = hot_rows.union(small_rows)
+    nested = HotKeys.of(children, ["key"], task_rows=2000).nest(spark.range(2000).toDF("key"), children, "children")
+    measured = nested.selectExpr("max(size(children))", "sum(size(children))", "count_if(key >= 1000)").first()
+    assert measured[0] <= 2000 and measured[1:] == (2_401_000, 1000)
+
+
+def test_salted_joins_give_the_plain_rows_and_split_a_hot_key(spark):
+    rows = skewed(spark, 30_000).withColumn("key", F.expr("nullif(key, 1)"))
+    table = spark.range(500).selectExpr("id AS key", "-id AS value")
+    with settings(spark, NO_SHORTCUTS):
+        looked_up = salted_lookup(rows, table, ["key"], ["child"])
+        measured = with_group_measures(rows, ["key"], [F.sum("child").alias("total")], ["child"])
+        assert rows_of(looked_up) == rows_of(rows.join(table, "key", "left"))
+        assert rows_of(measured) == rows_of(rows.select("*", F.sum("child").over(Window.partitionBy("key"))))
+        assert max(task_sizes(looked_up) + task_sizes(measured)) < 30_000 / 8
+
+
+@pytest.mark.parametrize("words, most_strangers", [(1, 90_000), (2048, 1000), (1 << 20, 5)])
+def test_a_bloom_filter_keeps_every_member_however_small_it_is(spark, words, most_strangers):
+    rows = spark.range(100_000).selectExpr("string(nullif(id, 0)) AS key", "id % 10 = 0 AS is_member")
+    bloom = BloomFilter(rows.where("is_member"), ["key"], words)
+    members, strangers = bloom.keep(rows).selectExpr("count_if(is_member)", "count_if(NOT is_member)").first()
+    assert members == 10_000 and strangers <= most_strangers
+    assert bloom.reject(rows).count() == bloom.mark(rows, "kept").where("NOT kept").count() == 90_000 - strangers
+    assert bloom._words.count() <= min(words, members)
 
 
 def test_lookup_lets_a_hot_partition_be_split(spark):
