@@ -15,9 +15,13 @@ from shelfline.operators.relational import align, grid, lookup, union_all
 
 
 def feed_readiness(
-    stock: DataFrame, warehouse: DataFrame, dates: Sequence[date], expected_countries: Sequence[str]
+    stock: DataFrame,
+    warehouse: DataFrame,
+    latest_dates: DataFrame,
+    dates: Sequence[date],
+    expected_countries: Sequence[str],
 ) -> DataFrame:
-    """Per country and date, whether no own-stock SKU is in both feeds, and how far the stock feed reaches."""
+    """Per country and date, whether no own-stock SKU is in both feeds, beside the stock feed's ``latest_dates``."""
     on_a_date = on_dates("grass_date", dates)
     ready = (
         stock.where(on_a_date & is_own_stock())
@@ -27,7 +31,7 @@ def feed_readiness(
         .groupBy("country")
         .agg(F.collect_set("grass_date").alias("ready_dates"))
     )
-    latest = stock.groupBy("country").agg(F.max("grass_date").alias("latest_stock_date"))
+    latest = latest_dates.withColumnRenamed("latest_date", "latest_stock_date")
     return (
         align(["country"], grid(stock.sparkSession, country=expected_countries), latest, ready)
         .withColumn("as_of", F.explode(date_array(dates)))

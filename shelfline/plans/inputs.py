@@ -34,24 +34,31 @@ class RunInputs:
     def from_tables(
         cls, tables: SourceTables, calendar: RunCalendar, countries: Sequence[str] | None = None
     ) -> RunInputs:
-        """Inputs for ``countries``, or for all. The country filter is pushed down to the scans."""
+        """Inputs for ``countries``, or for all. Other countries' partitions and regional tables are not read.
+
+        The exception is the brand extract, which covers the SKUs listed in any country of ``tables``.
+        """
 
         def extract(name: str) -> DataFrame:
-            rows = (EXTRACTS | {"warehouse": warehouse_history})[name](tables, calendar)
-            return rows if countries is None else rows.where(F.col("country").isin(*countries))
+            plan = (EXTRACTS | {"warehouse": warehouse_history})[name]
+            if countries is None:
+                return plan(tables, calendar)
+            rows = plan(tables if name == "brand" else tables.of_countries(countries), calendar)
+            return rows.where(F.col("country").isin(*countries))
 
         return cls(calendar, extract)
 
     def with_shared_chain(self) -> RunInputs:
         """The same inputs with the chain computed now, for the tracker's plans, which read it several times."""
         narrow = self.chain.drop("status_text", "sourcing_status", "po_quantity")
-        return self._with("chain", materialise(narrow, "chain"))
+        return self.with_extract("chain", materialise(narrow, "chain"))
 
     def with_shared_stock(self) -> RunInputs:
         """The same inputs with the stock unpacked from :attr:`stock_days`, so that one shuffle serves both."""
-        return self._with("stock", self._packed_stock.select(*SKU, F.inline("stock_days")))
+        return self.with_extract("stock", self._packed_stock.select(*SKU, F.inline("stock_days")))
 
-    def _with(self, replaced: str, rows: DataFrame) -> RunInputs:
+    def with_extract(self, replaced: str, rows: DataFrame) -> RunInputs:
+        """The same inputs with ``rows`` in place of one extract."""
         return RunInputs(self.calendar, lambda name: rows if name == replaced else self.extract(name))
 
     @property

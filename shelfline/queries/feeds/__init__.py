@@ -17,8 +17,8 @@ from shelfline.sources.tables import SourceTables
 def feed_readiness_check(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Whether each country's stock and warehouse feeds have data for the report dates."""
     tables = SourceTables.from_folder(spark, data_dir)
-    dates = RunCalendar(run_date).report_dates
-    return feed_readiness(tables["daily_stock"], tables["warehouse_daily"], dates, COUNTRIES)
+    latest, dates = tables.latest_dates("daily_stock"), RunCalendar(run_date).report_dates
+    return feed_readiness(tables["daily_stock"], tables["warehouse_daily"], latest, dates, COUNTRIES)
 
 
 def stock_feed_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

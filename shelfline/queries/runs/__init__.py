@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfline.functions.stock import loaded_before
+from shelfline.jobs.catalog import catalog_manifest, run_from_catalog, store_sources, stored_countries
 from shelfline.jobs.daily import COUNTRIES, REPORTS, TRACKER_TABLES, report_manifest, run_country_reports
 from shelfline.jobs.exports import column_profile, count_by_country, export_extracts, snapshot_files
 from shelfline.jobs.refresh import backfill_cause_counts, publish_advice
@@ -21,6 +23,8 @@ from shelfline.plans.extracts import EXTRACTS
 from shelfline.plans.snapshot import snapshot
 from shelfline.queries.arguments import RUN_DATE, output_folder, run_inputs
 from shelfline.run_calendar import RunCalendar, date_range
+from shelfline.sources.catalog import sql_text
+from shelfline.sources.folders import scratch_folder
 from shelfline.sources.stored import no_rows
 from shelfline.sources.tables import SourceTables
 
@@ -135,3 +139,24 @@ def stockout_cause_backfill(
     inputs = run_inputs(spark, data_dir, run_date)
     dates = date_range(inputs.calendar.sourcing_start, inputs.calendar.yesterday)
     return backfill_cause_counts(inputs, output_folder(spark, output_dir), dates).read(as_of=dates)
+
+
+def catalog_tables_run(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    first_countries: Sequence[str] = ("TH",),
+    database: str | None = None,
+) -> DataFrame:
+    """Store the sources in the catalog, build chain and snapshots from there, and count each country's stored rows.
+
+    The ``first_countries`` have a run of their own, and all others follow in a second. Without a
+    ``database``, a new one is made in scratch space.
+    """
+    if database is None:
+        database = f"shelfline_{uuid.uuid4().hex}"
+        spark.sql(f"CREATE DATABASE {database} LOCATION {sql_text(scratch_folder(spark, 'database').path)}")
+    store_sources(SourceTables.from_folder(spark, data_dir), database)
+    run_from_catalog(spark, database, run_date, first_countries)
+    run_from_catalog(spark, database, run_date, sorted(stored_countries(spark, database) - set(first_countries)))
+    return catalog_manifest(spark, database)

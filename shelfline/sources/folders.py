@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from functools import cached_property
 from itertools import count
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,11 @@ class Folder:
         """The full address, for readers that do not know Hadoop's default file system."""
         return self._file_system.makeQualified(self._location()).toUri().toASCIIString()
 
+    @property
+    def qualified_path(self) -> str:
+        """The path with its file system and from the root, for a catalog, which takes others as relative to itself."""
+        return self._file_system.makeQualified(self._location()).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location())
 
@@ -43,6 +49,15 @@ class Folder:
         """The sorted names of the entries that match ``pattern``; none if the folder is absent."""
         return sorted(entry.getPath().getName() for entry in self._matches(pattern))
 
+    def partition_columns(self) -> list[str]:
+        """The columns that the folder is partitioned by, from one path down."""
+        name = self.any_name("*=*")
+        return [name.partition("=")[0], *(self / name).partition_columns()] if name else []
+
+    def partition_values(self, column: str) -> list[str]:
+        """The values in the names of the subfolders ``<column>=<value>``."""
+        return [unquote(name.partition("=")[2]) for name in self.names(f"{column}=*")]
+
     def any_name(self, pattern: str) -> str | None:
         """The name of one entry that matches ``pattern``, without fetching all the others."""
         return next((entry.getPath().getName() for entry in self._matches(pattern)), None)

@@ -1,20 +1,24 @@
-"""File formats of stored tables, and the loader for CSV extracts from other systems."""
+"""File formats of stored tables, and the loaders for CSV extracts from other systems."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shelfline.sources.tables import SchemaMismatch
+from shelfline.sources.folders import Folder, Workspace
+from shelfline.sources.layouts import SchemaMismatch
 
 BYTE_ORDER_MARK = "\ufeff"
 
 # A file whose values may hold line breaks is read by a single task, so no file may grow large.
 CSV_RECORDS_PER_FILE = 1_000_000
 
+_BROKEN = "_broken_record"
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -55,24 +59,84 @@ def csv_format(null_token: str = "", byte_order_mark: bool = False) -> FileForma
     )
 
 
-def read_extract_files(spark: SparkSession, path: str, schema: str, null_token: str = "") -> DataFrame:
+def read_extract_files(
+    spark: SparkSession, path: str, schema: str, null_token: str = "", multi_line: bool = True
+) -> DataFrame:
     """Load the CSV files below ``path`` as the columns and types of the DDL ``schema``.
 
     Columns are found by header name, in any order and case and after any byte-order mark. Those
     that the schema does not declare, such as a leading row index, are dropped. All files must have
-    the same header; one that differs fails the load.
+    the same header; one that differs fails the load, as does a record that does not fit.
+
+    A file whose values may hold line breaks takes one task. Without ``multi_line`` it is split among many.
     """
 
     def reader():
-        return spark.read.options(**csv_format(null_token).options, recursiveFileLookup=True, enforceSchema=False)
+        options = {**csv_format(null_token).options, "multiLine": multi_line}
+        return spark.read.options(**options, recursiveFileLookup=True, enforceSchema=False)
 
     declared = StructType.fromDDL(schema)
     as_declared = reader().schema(declared).csv(path)
     if not as_declared.inputFiles():
         return as_declared
-    first_record = reader().option("header", False).csv(path).first()
-    header = [(name or null_token).lstrip(BYTE_ORDER_MARK).lower() for name in first_record]
-    if missing := [name for name in declared.names if name not in header]:
+    header = [name or null_token for name in reader().option("header", False).csv(path).first()]
+    return reader().schema(_as_stored(path, header, declared)).csv(path).select(*declared.names)
+
+
+def store_checked_records(
+    work: Workspace, landing: Folder, schema: str, null_token: str = "", partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Parse CSV files of one record per line into ``work``. A broken record spoils no other and fails nothing.
+
+    Columns are found as in :func:`read_extract_files`, and all files must have the same header.
+    The folders' names give the text columns ``partition_by``. A file of any size is split among tasks.
+    Empty text and ``null_token`` are null, and empty lines are no records. Each row also has its
+    ``file``, and if it is broken, the ``record`` as written and its ``problem``:
+
+    * 'field_count': it has more or fewer fields than the header.
+    * 'bad_value': a date or number cannot be read.
+
+    A broken row keeps whichever of its values could be read.
+    """
+    spark, declared = landing.spark, StructType.fromDDL(schema)
+    options = {**csv_format(null_token).options, "multiLine": False, "mode": "PERMISSIVE", "emptyValue": null_token}
+    options |= {"header": False, "columnNameOfCorruptRecord": _BROKEN, "enableDateTimeParsingFallback": False}
+
+    def parsed(fields: StructType) -> Column:
+        with_verdict = StructType([*fields, StructField(_BROKEN, StringType())]).toDDL()
+        return F.from_csv("line", with_verdict, {name: str(value) for name, value in options.items()})
+
+    files = spark.read.schema(_as_text(["value", *partition_by])).text(landing.path)
+    lines = files.selectExpr(*partition_by, "_metadata.file_path AS file", "value AS line").where("line != ''")
+    header, stored = "", declared
+    if first := lines.first():
+        names = spark.read.options(**options, recursiveFileLookup=True).csv(landing.path).first()
+        header = first.line
+        stored = _as_stored(landing.path, [name or f"unnamed_{at}" for at, name in enumerate(names)], declared)
+    # Read as text alone, a record can be broken only by its number of fields.
+    is_miscounted = parsed(_as_text(stored.names))[_BROKEN].isNotNull()
+    problem = F.when(is_miscounted, "field_count").otherwise("bad_value")
+    checked = lines.withColumn("row", parsed(stored)).select(
+        *partition_by,
+        *(f"row.{name}" for name in declared.names),
+        "file",
+        F.col("row")[_BROKEN].alias("record"),
+        F.when(F.col("row")[_BROKEN].isNotNull(), problem).alias("problem"),
+        (F.lower("line") == F.lower(F.lit(header))).alias("is_header"),
+    )
+    records = work.store(checked, "records")
+    if stray := records.groupBy("file").agg(F.bool_or("is_header").alias("fits")).where("NOT fits").first():
+        raise SchemaMismatch(f"{stray.file} does not have the header {header}")
+    return records.where("NOT is_header").drop("is_header")
+
+
+def _as_stored(path: str, header: Sequence[str], declared: StructType) -> StructType:
+    """The fields of the files in the order of their ``header``; those that are not ``declared`` are text."""
+    names = [name.lstrip(BYTE_ORDER_MARK).lower() for name in header]
+    if missing := [name for name in declared.names if name not in names]:
         raise SchemaMismatch(f"{path} lacks the columns {', '.join(missing)}")
-    as_stored = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    return reader().schema(StructType(as_stored)).csv(path).select(*declared.names)
+    return StructType([declared[text.name] if text.name in declared.names else text for text in _as_text(names)])
+
+
+def _as_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])

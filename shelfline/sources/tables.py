@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfline.sources.folders import Folder
+from shelfline.sources.footers import maximum_by_partition
+from shelfline.sources.layouts import SchemaMismatch, conform
 from shelfline.sources.schemas import SOURCE_SCHEMAS
 
+log = logging.getLogger(__name__)
 
-class SchemaMismatch(ValueError):
-    """Stored data lacks a declared column or holds it in another type."""
+# Another name for a source's table, or the name of each country's table.
+Route = str | Mapping[str, str]
+
+
+def country_column(columns: Collection[str]) -> str | None:
+    """The column that holds the country code, if there is one."""
+    return next((name for name in ("grass_region", "country") if name in map(str.lower, columns)), None)
 
 
 def normalise(rows: DataFrame) -> DataFrame:
@@ -30,76 +43,160 @@ def normalise(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*(expression(name, data_type) for name, data_type in rows.dtypes))
 
 
+@dataclass(frozen=True)
 class SourceTables:
     """Source tables by name: ``tables["daily_stock"]`` is typed and normalised, and read lazily."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        read: Callable[[str], DataFrame],
-        stored_schema: Callable[[str], StructType],
-    ) -> None:
-        self.spark = spark
-        self._read = read
-        self._stored_schema = stored_schema
+    spark: SparkSession
+    _store: _FolderStore | _CatalogStore
+    _countries: tuple[str, ...] | None = None
+    _conditions: Mapping[str, Column] = field(default_factory=dict)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> SourceTables:
-        """Tables stored as ``<folder>/<name>.parquet``, each a file or a partitioned directory."""
-        return cls(
-            spark,
-            lambda name: spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"),
-            lambda name: spark.read.parquet(f"{folder}/{name}.parquet").schema,
-        )
+    def from_folder(cls, spark: SparkSession, folder: str, routes: Mapping[str, Route] | None = None) -> SourceTables:
+        """Tables stored as ``<folder>/<name>.parquet``, each a file or a partitioned directory.
+
+        ``routes`` are as in :meth:`from_catalog`. Only routed tables may differ from their declared layout.
+        """
+        return cls(spark, _FolderStore(spark, folder, _checked(routes)))
 
     @classmethod
     def from_catalog(
-        cls, spark: SparkSession, database: str, routes: Mapping[str, str | Mapping[str, str]] | None = None
+        cls, spark: SparkSession, database: str, routes: Mapping[str, Route] | None = None
     ) -> SourceTables:
         """Tables of a catalog database, under their own names unless ``routes`` says otherwise.
 
         A route is another table name, or a table per country for a source that is kept that way:
-        ``{"flash_sale_stock": {"ID": "flash_sales_id", "TH": "flash_sales_th"}}``.
+        ``{"flash_sale_stock": {"ID": "flash_sales_id", "TH": "flash_sales_th"}}``. Each table is
+        reconciled with the declared schema on its own, by :func:`shelfline.sources.layouts.conform`.
         """
-        if unknown := (routes or {}).keys() - SOURCE_SCHEMAS.keys():
-            raise ValueError(f"no such source tables: {', '.join(sorted(unknown))}")
-
-        def stored(name: str) -> DataFrame:
-            route = (routes or {}).get(name, name)
-            if isinstance(route, str):
-                return spark.table(f"{database}.{route}")
-            column = "grass_region" if "grass_region" in _declared(name).names else "country"
-            parts = [spark.table(f"{database}.{route[code]}").withColumn(column, F.lit(code)) for code in route]
-            return reduce(DataFrame.unionByName, parts)
-
-        return cls(spark, lambda name: stored(name).to(_declared(name)), lambda name: stored(name).schema)
+        return cls(spark, _CatalogStore(spark, database, _checked(routes)))
 
     def __getitem__(self, name: str) -> DataFrame:
         return normalise(self.raw(name))
 
     def raw(self, name: str) -> DataFrame:
         """The table in its declared schema, with names and values as delivered."""
-        return self._read(name)
+        route = self._store.routes.get(name, name)
+        rows = self._single(name, route) if isinstance(route, str) else self._regional(name, route)
+        return rows.where(self._conditions[name]) if name in self._conditions else rows
 
     def restricted(self, name: str, condition: Column) -> SourceTables:
         """The same tables, of which ``name`` shows only the raw rows that meet ``condition``."""
-        return SourceTables(
-            self.spark,
-            lambda table: self.raw(table).where(condition) if table == name else self.raw(table),
-            self._stored_schema,
-        )
+        both = self._conditions[name] & condition if name in self._conditions else condition
+        return replace(self, _conditions={**self._conditions, name: both})
+
+    def of_countries(self, countries: Collection[str]) -> SourceTables:
+        """The same tables without the rows, partitions and regional tables known to be of other countries.
+
+        Lines, orders, receipts and supplier links declare no country. They are narrowed too where
+        they are stored with one, as :func:`shelfline.jobs.catalog.store_sources` stores them.
+        """
+        wanted = (code for code in dict.fromkeys(countries) if self._countries is None or code in self._countries)
+        return replace(self, _countries=tuple(wanted))
+
+    def latest_dates(self, name: str) -> DataFrame:
+        """The ``latest_date`` of each ``country`` in a daily feed.
+
+        Where the feed is Parquet partitioned by country, the files' footers answer and no row is read.
+        """
+        if (from_footers := self._latest_dates_in_footers(name)) is not None:
+            try:
+                known = [(code, day) for code, day in from_footers.collect() if self._covers(code)]
+                return self.spark.createDataFrame(known, "country string, latest_date date")
+            except (Py4JJavaError, PySparkException):
+                log.warning("the footers of %s do not all hold statistics; reading its dates instead", name)
+        return self[name].groupBy("country").agg(F.max("grass_date").alias("latest_date"))
 
     def check_schema(self, name: str) -> None:
         """Raise :class:`SchemaMismatch` unless every declared column is stored in its declared type."""
-        stored = {field.name.lower(): field.dataType.simpleString() for field in self._stored_schema(name)}
+        route = self._store.routes.get(name, name)
+        rows = self._store.open(route) if isinstance(route, str) else self._regional(name, route)
+        stored = {column.lower(): data_type for column, data_type in rows.dtypes}
         faults = [
-            f"{field.name} should be {field.dataType.simpleString()} but is {stored.get(field.name, 'missing')}"
-            for field in _declared(name)
-            if stored.get(field.name) != field.dataType.simpleString()
+            f"{column.name} should be {column.dataType.simpleString()} but is {stored.get(column.name, 'missing')}"
+            for column in _declared(name)
+            if stored.get(column.name) != column.dataType.simpleString()
         ]
         if faults:
             raise SchemaMismatch(f"{name}: {'; '.join(faults)}")
 
+    def _covers(self, country: str) -> bool:
+        return self._countries is None or country in self._countries
+
+    def _single(self, name: str, table: str) -> DataFrame:
+        def of_own_countries(rows: DataFrame) -> DataFrame:
+            column = self._countries is not None and country_column(rows.columns)
+            return rows.where(F.col(column).isin(*self._countries)) if column else rows
+
+        return self._store.read(name, table, of_own_countries)
+
+    def _regional(self, name: str, tables: Mapping[str, str]) -> DataFrame:
+        """The wanted countries' tables stacked. A row's country is that of its table, whatever the table says."""
+        declared = _declared(name)
+        country = country_column(declared.names) or "country"
+        expected = StructType([column for column in declared if column.name != country])
+        parts = [
+            conform(self._store.open(table), expected, table).withColumn(country, F.lit(code)).select(*declared.names)
+            for code, table in tables.items()
+            if self._covers(code)
+        ]
+        return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], declared)
+
+    def _latest_dates_in_footers(self, name: str) -> DataFrame | None:
+        route = self._store.routes.get(name, name)
+        if name in self._conditions or not isinstance(route, str) or not (path := self._store.parquet_folder(route)):
+            return None
+        return maximum_by_partition(Folder(self.spark, path), SOURCE_SCHEMAS[name], "grass_region", "grass_date")
+
+
+@dataclass(frozen=True)
+class _FolderStore:
+    spark: SparkSession
+    folder: str
+    routes: Mapping[str, Route]
+
+    def parquet_folder(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
+    def open(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(self.parquet_folder(table))
+
+    def read(self, name: str, table: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if name in self.routes:
+            return conform(narrow(self.open(table)), _declared(name), table)
+        return narrow(self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.parquet_folder(table)))
+
+
+@dataclass(frozen=True)
+class _CatalogStore:
+    spark: SparkSession
+    database: str
+    routes: Mapping[str, Route]
+
+    def parquet_folder(self, table: str) -> str | None:
+        """The folder of a managed Parquet table. An external table's partitions may lie anywhere."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.database}.{table}").collect()
+        details = {row.col_name: row.data_type for row in described}
+        return details["Location"] if (details.get("Type"), details.get("Provider")) == ("MANAGED", "parquet") else None
+
+    def open(self, table: str) -> DataFrame:
+        return self.spark.table(f"{self.database}.{table}")
+
+    def read(self, name: str, table: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return conform(narrow(self.open(table)), _declared(name), table)
+
+
+def regional_route(pattern: str, countries: Collection[str]) -> dict[str, str]:
+    """The route to one table per country, whose name is ``pattern`` with the lower-case code for ``{country}``."""
+    return {code: pattern.format(country=code.lower()) for code in countries}
+
+
+def _checked(routes: Mapping[str, Route] | None) -> Mapping[str, Route]:
+    if unknown := (routes or {}).keys() - SOURCE_SCHEMAS.keys():
+        raise ValueError(f"no such source tables: {', '.join(sorted(unknown))}")
+    return routes or {}
+
 
 def _declared(name: str) -> StructType:
     return StructType.fromDDL(SOURCE_SCHEMAS[name])
