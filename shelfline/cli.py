@@ -15,7 +15,7 @@ from shelfline.jobs.regional import SUMMARY_STAGE, run_regional_summary
 from shelfline.jobs.run_folder import STAGES
 from shelfline.session import build_session
 from shelfline.sources.folders import Folder
-from shelfline.sources.tables import SourceTables
+from shelfline.sources.tables import SourceTables, regional_route
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
@@ -31,7 +31,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         action="append",
         default=[],
         metavar=("SOURCE", "TABLE"),
-        help="the name of a source in the database; {country} in it stands for one table per country",
+        help="the name under which a source is stored; {country} in it stands for one table per country",
     )
     parser.add_argument("--output", metavar="FOLDER", required=True, help="folder for saved stages and reports")
     parser.add_argument(
@@ -46,6 +46,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         "--skip", nargs="+", default=(), choices=[*STAGES, SUMMARY_STAGE], help="stages not to build in this attempt"
     )
     parser.add_argument("--stop-after", choices=STAGES, help="end the attempt after this stage")
+    parser.add_argument("--buckets", type=int, metavar="N", help="buckets of the saved feeds; 0 saves plain files")
     parser.add_argument("--csv", action="store_true", help="also write the reports as CSV for spreadsheets")
     parser.add_argument("--local-cores", type=int, metavar="N", help="run on N cores of this machine")
     arguments = parser.parse_args(argv)
@@ -60,15 +61,13 @@ def session_settings(arguments: argparse.Namespace) -> dict[str, str]:
 
 
 def source_tables(spark: SparkSession, arguments: argparse.Namespace) -> SourceTables | None:
-    def routed(table: str) -> str | dict[str, str]:
-        if "{country}" not in table:
-            return table
-        return {code: table.format(country=code.lower()) for code in arguments.countries}
-
+    routes = {
+        name: regional_route(table, arguments.countries) if "{country}" in table else table
+        for name, table in arguments.route
+    }
     if arguments.database:
-        routes = {name: routed(table) for name, table in arguments.route}
         return SourceTables.from_catalog(spark, arguments.database, routes)
-    return SourceTables.from_folder(spark, arguments.tables) if arguments.tables else None
+    return SourceTables.from_folder(spark, arguments.tables, routes) if arguments.tables else None
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -79,14 +78,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     spark = build_session(arguments.local_cores, session_settings(arguments))
     tables, output = source_tables(spark, arguments), Folder(spark, arguments.output)
-    run_date, countries, resume = arguments.date, arguments.countries, arguments.resume
+    run_date, countries = arguments.date, arguments.countries
+    options = {"resume": arguments.resume, "buckets": arguments.buckets}
     if arguments.stop_after:
-        skip = set(arguments.skip) - {SUMMARY_STAGE}
-        run = run_country_reports(
-            tables, output, run_date, countries, resume=resume, skip=skip, stop_after=arguments.stop_after
-        )
+        options |= {"skip": set(arguments.skip) - {SUMMARY_STAGE}, "stop_after": arguments.stop_after}
+        run = run_country_reports(tables, output, run_date, countries, **options)
     else:
-        run = run_regional_summary(tables, output, run_date, countries, resume=resume, skip=arguments.skip)
+        run = run_regional_summary(tables, output, run_date, countries, skip=arguments.skip, **options)
 
     if arguments.csv and (published := run.countries_with("reports", countries)):
         export_reports(run, run.folder / "csv", published)

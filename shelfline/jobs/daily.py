@@ -1,14 +1,16 @@
 """The daily job: from the source tables to each country's ten published reports.
 
 It runs in four saved stages, each of which reads only the ones before. All countries go through a
-stage together, and a stage's tables are written side by side.
+stage together, and a stage's tables are written side by side. The stock and sourcing extracts are
+shuffled once, into buckets by SKU, and the later stages read them where they lie.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -29,6 +31,7 @@ from shelfline.plans.inputs import RunInputs
 from shelfline.plans.snapshot import snapshot
 from shelfline.run_calendar import RunCalendar
 from shelfline.session import map_concurrently, run_together
+from shelfline.sources.bucketed import planned_buckets
 from shelfline.sources.folders import Folder
 from shelfline.sources.tables import SourceTables
 
@@ -36,6 +39,7 @@ log = logging.getLogger(__name__)
 
 COUNTRIES = ("ID", "MY", "TH", "VN", "TW", "PH")
 TRACKER_TABLES = ("tracker", "requests", "receipts")
+BUCKETED_EXTRACTS = ("stock", "sourcing")
 REPORTS = ("detail_two_weeks_ago", "detail_yesterday", *CAUSES, *TRACKER_TABLES)
 
 
@@ -48,6 +52,7 @@ def run_country_reports(
     resume: bool = False,
     skip: Collection[str] = (),
     stop_after: str = STAGES[-1],
+    buckets: int | None = None,
 ) -> RunFolder:
     """Build and publish the reports of ``countries`` for ``run_date`` under ``output``.
 
@@ -55,6 +60,8 @@ def run_country_reports(
     * ``skip`` names stages to take as saved; skipping one skips all before it. A country whose
       saved stage is missing or unfinished is named in the log and left out.
     * ``stop_after`` ends the attempt early.
+    * ``buckets`` is the number for the stock and sourcing extracts, by default that of the shuffle
+      partitions. Buckets need the right to declare tables in the current database; 0 does without.
 
     Only the first stage reads ``tables``; an attempt that starts later may pass ``None``.
     """
@@ -67,11 +74,24 @@ def run_country_reports(
     for index in range(first, STAGES.index(stop_after) + 1):
         if due := _countries_due(run, index, countries, resume):
             log.info("attempt %d: building %s for %s", attempt, STAGES[index], ", ".join(due))
-            builders[index](_Stage(run, STAGES[index], due, attempt))
+            builders[index](_Stage(run, STAGES[index], due, attempt, buckets))
             run.record(STAGES[index], due, attempt, finished=True)
     return run
 
 
+@contextmanager
+def saved_inputs(run: RunFolder, countries: Sequence[str]) -> Iterator[RunInputs]:
+    """The saved extracts of ``countries``, for plans that run within the ``with`` block."""
+    with ExitStack() as in_use:
+        feeds = {name: in_use.enter_context(run.feed(name).opened(countries)) for name in BUCKETED_EXTRACTS}
+
+        def extract(name: str) -> DataFrame:
+            parts = ["cost", "colour"] if name == "warehouse" else [name]
+            return union_all([run.table("extracts", part).read(country=countries) for part in parts])
+
+        yield RunInputs(run.calendar, lambda name: feeds[name] if name in feeds else extract(name))
+
+
 def report_date(report: str, calendar: RunCalendar) -> date:
     return calendar.two_weeks_ago if report == "detail_two_weeks_ago" else calendar.yesterday
 
@@ -117,24 +137,21 @@ class _Stage:
     name: str
     countries: list[str]
     attempt: int
+    buckets: int | None
 
     def saved(self, stage: str, table: str, **partitions: Collection) -> DataFrame:
         return self.run.table(stage, table).read(country=self.countries, **partitions)
 
-    def saved_inputs(self) -> RunInputs:
-        def extract(name: str) -> DataFrame:
-            parts = ["cost", "colour"] if name == "warehouse" else [name]
-            return union_all([self.saved("extracts", part) for part in parts])
-
-        return RunInputs(self.run.calendar, extract)
-
     def save(self, **tables: DataFrame) -> None:
         """Write tables side by side. Earlier results stand until now, so a mistyped source path voids nothing."""
 
         def write(name: str) -> None:
-            # Extracts are not shuffled, which would undo their order by date.
-            compact = self.name != "extracts"
-            self.run.table(self.name, name).replace(tables[name], compact=compact, country=self.countries)
+            if name in BUCKETED_EXTRACTS:
+                self.run.feed(name).save(tables[name], self.countries, self.buckets)
+            else:
+                # Other extracts are not shuffled, which would undo their order by date.
+                compact = self.name != "extracts"
+                self.run.table(self.name, name).replace(tables[name], compact=compact, country=self.countries)
 
         self.run.record(self.name, self.countries, self.attempt, finished=False)
         map_concurrently(self.run.spark, write, tables)
@@ -147,24 +164,25 @@ def _save_extracts(tables: SourceTables | None, stage: _Stage) -> None:
     extracts = dict(zip(EXTRACTS, map_concurrently(tables.spark, inputs.extract, EXTRACTS)))
     # Later stages read only a few days of these, and can skip the pages of all the others.
     by_date = {name: extracts[name].sortWithinPartitions("country", "grass_date") for name in ("cost", "colour")}
-    stage.save(**extracts | by_date)
+    buckets = planned_buckets(extracts["stock"]) if stage.buckets is None else stage.buckets
+    replace(stage, buckets=buckets).save(**extracts | by_date)
 
 
 def _save_snapshots(stage: _Stage) -> None:
-    inputs = stage.saved_inputs()
-    unit_cost = as_of_rows(inputs.extract("cost"), inputs.calendar.report_dates).dropDuplicates(SKU_AS_OF)
-    stage.save(snapshot=snapshot(inputs), unit_cost=unit_cost)
+    with saved_inputs(stage.run, stage.countries) as inputs:
+        unit_cost = as_of_rows(inputs.extract("cost"), inputs.calendar.report_dates).dropDuplicates(SKU_AS_OF)
+        stage.save(snapshot=snapshot(inputs), unit_cost=unit_cost)
 
 
 def _save_tracker(stage: _Stage) -> None:
-    inputs = stage.saved_inputs()
-    decisions = stage.saved("snapshots", "snapshot", as_of=[inputs.calendar.four_weeks_ago])
-    signals, _ = run_together(
-        stage.run.spark,
-        lambda: tracking.labelled_signals(inputs, still_sourced(decisions, inputs.sourcing, inputs.calendar)),
-        lambda: stage.save(tracker=tracking.sku_tracker(inputs, decisions)),
-    )
-    stage.save(requests=request_lead_times(signals), receipts=tracking.receipt_table(inputs, signals))
+    with saved_inputs(stage.run, stage.countries) as inputs:
+        decisions = stage.saved("snapshots", "snapshot", as_of=[inputs.calendar.four_weeks_ago])
+        signals, _ = run_together(
+            stage.run.spark,
+            lambda: tracking.labelled_signals(inputs, still_sourced(decisions, inputs.sourcing, inputs.calendar)),
+            lambda: stage.save(tracker=tracking.sku_tracker(inputs, decisions)),
+        )
+        stage.save(requests=request_lead_times(signals), receipts=tracking.receipt_table(inputs, signals))
 
 
 def _publish_reports(stage: _Stage) -> None:

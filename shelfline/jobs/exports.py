@@ -54,12 +54,20 @@ def snapshot_files(output: Folder) -> PartitionedTable:
 
 
 def count_by_country(parts: Iterable[tuple[str, DataFrame]], label: str, countries: Sequence[str]) -> DataFrame:
-    """The ``row_count`` of each country in the frames of each name, zero where there are no rows."""
+    """The ``row_count`` of each country in the frames of each name, zero where there are no rows.
+
+    A frame that holds copies only once says in ``delivered`` how many rows there were.
+    """
+
+    def weighed(name: str, frame: DataFrame) -> DataFrame:
+        weight = "delivered" if "delivered" in frame.columns else "1L"
+        return frame.selectExpr("country", f"'{name}' AS {label}", f"{weight} AS weight")
+
     parts = list(parts)
-    rows = [frame.selectExpr("country", f"'{name}' AS {label}", "true AS present") for name, frame in parts]
+    rows = [weighed(*part) for part in parts]
     names = list(dict.fromkeys(name for name, _ in parts))
     expected = grid(rows[0].sparkSession, country=countries, **{label: names})
-    return union_all([*rows, expected]).groupBy("country", label).agg(F.count("present").alias("row_count"))
+    return union_all([*rows, expected]).groupBy("country", label).agg(F.zeroifnull(F.sum("weight")).alias("row_count"))
 
 
 def column_profile(rows: DataFrame, by: Sequence[str]) -> DataFrame:

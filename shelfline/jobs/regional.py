@@ -50,12 +50,14 @@ def run_regional_summary(
     *,
     resume: bool = False,
     skip: Collection[str] = (),
+    buckets: int | None = None,
 ) -> RunFolder:
     """Publish and register the reports of ``countries``, then summarise the latest reports of the region.
 
-    ``resume`` and ``skip`` work as in :func:`run_country_reports`; ``skip`` may also name 'summaries'.
+    The options work as in :func:`run_country_reports`; ``skip`` may also name 'summaries'.
     """
-    run = run_country_reports(tables, output, run_date, countries, resume=resume, skip=set(skip) - {SUMMARY_STAGE})
+    saved = set(skip) - {SUMMARY_STAGE}
+    run = run_country_reports(tables, output, run_date, countries, resume=resume, skip=saved, buckets=buckets)
     register_reports(output, run, countries)
     if SUMMARY_STAGE not in skip:
         publish_summaries(output, run.calendar, list(dict.fromkeys([*summaries.REGION, *countries])))

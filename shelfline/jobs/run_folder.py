@@ -12,6 +12,7 @@ import json
 from collections.abc import Iterable, Sequence
 
 from shelfline.run_calendar import RunCalendar
+from shelfline.sources.bucketed import BucketedFeed
 from shelfline.sources.folders import Folder
 from shelfline.sources.stored import PartitionedTable
 
@@ -31,6 +32,10 @@ class RunFolder:
         partition_by = ["country", "as_of"] if stage == "snapshots" else ["country"]
         return PartitionedTable(self.folder / stage / name, partition_by)
 
+    def feed(self, name: str) -> BucketedFeed:
+        """One of the extracts that are saved in buckets."""
+        return BucketedFeed(self.folder / STAGES[0] / name)
+
     def finished_stages(self) -> dict[str, dict[str, int]]:
         """For each country, its finished stages and the attempt that built each.
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from shelfline.analytics.quality import stock_row_problem
 from shelfline.functions.stock import is_out, load_date, loaded_before
 from shelfline.keys import SKU
+from shelfline.operators.bloom import BloomFilter
+from shelfline.operators.relational import union_all
 from shelfline.session import run_together
 from shelfline.sources.folders import Folder
-from shelfline.sources.stored import STATE_BUCKETS, PartitionedTable, StateTable
+from shelfline.sources.stored import ChangeTable, PartitionedTable
 from shelfline.sources.tables import SourceTables
 
 LATEST_COLUMNS = ("grass_date", "real_sales", "be_stock", "l30d_forecast")
@@ -34,8 +36,8 @@ def validate_stock_feed(tables: SourceTables, output: Folder) -> tuple[Partition
     return accepted, quarantine
 
 
-def current_stock(output: Folder, buckets: int = STATE_BUCKETS) -> StateTable:
-    return StateTable(output / "current_stock", CURRENT_STOCK_SCHEMA, SKU, buckets)
+def current_stock(output: Folder) -> ChangeTable:
+    return ChangeTable(output / "current_stock", CURRENT_STOCK_SCHEMA, SKU)
 
 
 def monthly_loads(stock: DataFrame) -> list[DataFrame]:
@@ -44,27 +46,29 @@ def monthly_loads(stock: DataFrame) -> list[DataFrame]:
     return [stock.where(~loaded_before(month) & loaded_before(F.add_months(F.lit(month), 1))) for month in months]
 
 
-def merge_stock_load(table: StateTable, load: DataFrame) -> None:
+def merge_stock_load(table: ChangeTable, load: DataFrame) -> None:
     """Merge a load of stock rows into :func:`current_stock`.
 
     Every column is a minimum or a maximum by business date, so late, repeated and replayed rows
-    never overwrite newer ones, and the order of loads does not matter.
+    never overwrite newer ones, and the order of loads does not matter. Only the SKUs that the load
+    changes are written.
     """
     day = F.col("grass_date")
     arrivals = load.select(
         *SKU, *LATEST_COLUMNS, day.alias("first_date"), F.when(~is_out(), day).alias("last_purchasable_date")
     )
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return (
-            arrivals.unionByName(stored)
-            .groupBy(*SKU)
-            .agg(
-                F.max_by(F.struct(*LATEST_COLUMNS), day).alias("latest"),
-                F.min("first_date").alias("first_date"),
-                F.max("last_purchasable_date").alias("last_purchasable_date"),
-            )
-            .select(*SKU, "latest.*", "first_date", "last_purchasable_date")
+    row = F.struct(*LATEST_COLUMNS, "first_date", "last_purchasable_date")
+    stored = table.read(BloomFilter(load, SKU).keep).withColumn("stored_row", row)
+    merged = (
+        union_all([arrivals, stored])
+        .groupBy(*SKU)
+        .agg(
+            F.max_by(F.struct(*LATEST_COLUMNS), day).alias("latest"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_purchasable_date").alias("last_purchasable_date"),
+            F.max("stored_row").alias("stored_row"),
         )
-
-    table.update(arrivals, merge)
+        .select(*SKU, "latest.*", "first_date", "last_purchasable_date", "stored_row")
+    )
+    changed = merged.where(~row.eqNullSafe(F.col("stored_row"))).drop("stored_row")
+    table.append(changed, max(table.batch_ids(), default=-1) + 1)

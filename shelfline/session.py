@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,6 +30,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each override in force, the blocks that use it and the values from before.
+_overrides: dict[tuple, tuple[int, dict]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs: on ``local_cores`` of this machine, else as submitted."""
@@ -46,18 +51,31 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL ``settings`` to the whole session for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL ``settings`` to the whole session for the length of a ``with`` block.
+
+    Blocks with the same settings may overlap in several threads; the last one to end restores the session.
+    """
+    key = spark, frozenset(settings.items())
+    with _overrides_lock:
+        users, before = _overrides.get(key) or (0, {name: spark.conf.get(name, None) for name in settings})
+        _overrides[key] = users + 1, before
+        _apply(spark, settings)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
+        with _overrides_lock:
+            if users := _overrides.pop(key)[0] - 1:
+                _overrides[key] = users, before
             else:
-                spark.conf.set(name, value)
+                _apply(spark, before)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

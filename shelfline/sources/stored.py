@@ -15,10 +15,6 @@ from shelfline.sources.folders import Folder
 from shelfline.sources.formats import BYTE_ORDER_MARK, PARQUET, FileFormat
 
 SCHEMA_FILE = "_schema.json"
-STATE_BUCKETS = 16
-
-_BUCKETS_FILE = "_buckets"
-_PHASE_FILE = "_phase"
 
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ENCODED_IN_PATHS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -50,10 +46,13 @@ class PartitionedTable:
         self._format = file_format
         self._declared = StructType.fromDDL(schema) if schema else None
 
+    @property
+    def schema(self) -> StructType:
+        return self._declared or StructType.fromJson(json.loads(self.folder.read_text(SCHEMA_FILE)))
+
     def read(self, **partitions: Collection) -> DataFrame:
         """All rows, or those of some partitions, as in ``read(country=["ID"])``; only these are listed."""
-        spark = self.folder.spark
-        schema = self._declared or StructType.fromJson(json.loads(self.folder.read_text(SCHEMA_FILE)))
+        spark, schema = self.folder.spark, self.schema
         if not self.holds(**partitions):
             return no_rows(spark, schema)
         folders = self._leaves(partitions) if partitions else [self.folder]
@@ -82,11 +81,11 @@ class PartitionedTable:
         if self.folder.read_text(SCHEMA_FILE) != rows.schema.json():
             self.folder.write_text(SCHEMA_FILE, rows.schema.json())
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, *, compact: bool = True) -> None:
         self._claim(rows)
         # A staging area of its own keeps this write from committing files that a crashed one left.
         staging = {"mapreduce.job.application.attempt.id": random.SystemRandom().randrange(1, 2**31)}
-        self._writer(rows, compact=True).options(**staging).save(self.folder.path, mode="append")
+        self._writer(rows, compact).options(**staging).save(self.folder.path, mode="append")
 
     def _claim(self, rows: DataFrame) -> None:
         if self.folder.contains(SCHEMA_FILE):
@@ -116,59 +115,39 @@ class PartitionedTable:
         return folders
 
 
-class StateTable:
-    """A row per key, partitioned into hash buckets of which an update rewrites only those it touches.
+class ChangeTable:
+    """A row per key, stored as the rows that each batch changed, in plain appended files.
 
-    Spark's overwrite of a partition is not atomic. So the new buckets are first written in full
-    beside the table, and if copying them in breaks off, the next read or update does that again.
-    The folder thus never holds more than twice the state. ``buckets`` is fixed by the first update;
-    choose it well above the keys of a small batch.
+    A key's row is that of its highest ``batch_id``. So a batch that broke off or is written twice does
+    no harm, and readers need no coordination with the writer.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], buckets: int = STATE_BUCKETS) -> None:
-        self.folder = folder
-        self._schema = f"{schema}, bucket int"
-        self._rows = PartitionedTable(folder / "rows", ["bucket"], schema=self._schema)
-        self._staged = folder / "staged"
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str]) -> None:
+        self.changes = PartitionedTable(folder, ["batch_id"], schema=f"{schema}, batch_id bigint")
         self._keys = list(keys)
-        self._buckets = int(self._note(_BUCKETS_FILE) or buckets)
 
-    def read(self, **partitions: Collection) -> DataFrame:
-        if self._note(_PHASE_FILE) == "publishing":
-            self._publish()
-        return self._rows.read(**partitions).drop("bucket")
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. ``narrow`` may filter by key before the changes are shuffled."""
+        changes = narrow(self.changes.read()) if narrow else self.changes.read()
+        columns = changes.drop("batch_id").columns
+        newest = F.max_by(F.struct(*(name for name in columns if name not in self._keys)), "batch_id")
+        return changes.groupBy(*self._keys).agg(newest.alias("row")).select(*self._keys, "row.*").select(*columns)
 
-    def update(
-        self,
-        changes: DataFrame,
-        merge: Callable[[DataFrame], DataFrame],
-        before_publishing: Callable[[DataFrame], object] | None = None,
-    ) -> None:
-        """Replace the stored rows in the buckets of ``changes`` with what ``merge`` makes of them.
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        self.changes.append(rows.selectExpr("*", f"{batch_id}L AS batch_id"), compact=False)
+
+    def batch_ids(self) -> list[int]:
+        return sorted(map(int, self.changes.folder.partition_values("batch_id")))
 
-        ``merge`` must keep every key that it is given. It may add columns for ``before_publishing``,
-        which sees the merged rows before they take effect.
+    def consolidate(self) -> list[Folder]:
+        """Repeat all current rows in the newest batch, and return the older batches' folders, which may then expire.
+
+        Run it between batches, whenever reading has become slow.
         """
-        bucket = F.pmod(F.hash(*self._keys), F.lit(self._buckets))
-        if not (touched := [number for (number,) in changes.select(bucket).distinct().collect()]):
-            return
-        if not self._note(_BUCKETS_FILE):
-            if self._staged.exists():
-                raise FileExistsError(f"{self.folder.path} holds data that was not written as this table")
-            self.folder.write_text(_BUCKETS_FILE, str(self._buckets))
-        merged = merge(self.read(bucket=touched)).withColumn("bucket", bucket)
-        merged.write.parquet(self._staged.path, mode="overwrite")
-        if before_publishing:
-            before_publishing(self.folder.spark.read.schema(merged.schema).parquet(self._staged.path))
-        self.folder.write_text(_PHASE_FILE, "publishing")
-        self._publish()
-
-    def _publish(self) -> None:
-        self._rows.replace(self.folder.spark.read.schema(self._schema).parquet(self._staged.path), bucket=[])
-        self.folder.write_text(_PHASE_FILE, "published")
-
-    def _note(self, name: str) -> str:
-        return self.folder.read_text(name) if self.folder.contains(name) else ""
+        *older, newest = self.batch_ids() or [0]
+        if older:
+            self.append(self.read(), newest)
+        return [self.changes.folder / f"batch_id={number}" for number in older]
 
 
 def _any_of(values: Collection) -> str:

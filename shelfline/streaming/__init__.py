@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the feeds.
 
-Rows may arrive any number of days late and any number of times, and none may be dropped. A
-watermark would drop them, and without one Spark's state store would grow for ever. These jobs
-therefore keep their memory in Parquet tables, of which a micro-batch reads only the partitions it
-touches, and every update can be repeated without effect after a failure.
+Rows may arrive any number of days late and any number of times, and none may be dropped, so no job
+has a watermark. What is bounded per SKU lives in Spark's state store. What grows with the days would
+fill that store for ever, and lives in Parquet tables, of which a micro-batch reads only the
+partitions it touches. Every update can be repeated without effect after a failure.
 """

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfline.session import overridden
 from shelfline.sources.folders import Folder
 from shelfline.sources.schemas import SOURCE_SCHEMAS
 from shelfline.sources.stored import PartitionedTable
@@ -16,6 +17,14 @@ from shelfline.sources.tables import normalise
 
 BATCH_BYTES = 64 << 30
 
+# State lies on the executors' disks, and each batch saves just its changes to the checkpoint.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_feed(
     spark: SparkSession, table: str, landing: str, batch_bytes: int | None = BATCH_BYTES, **options: str | int
@@ -33,6 +42,8 @@ class StreamJob(ABC):
     """A streaming job whose checkpoint and tables live together in ``folder``."""
 
     feeds: tuple[str, ...] = ("daily_stock",)
+    # Whether :meth:`prepare` keeps state in Spark's store, so that a batch is the rows that have changed.
+    is_stateful = False
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
@@ -43,16 +54,18 @@ class StreamJob(ABC):
         The query takes what has arrived and ends, or with ``every="5 minutes"`` keeps running.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
-            .foreachBatch(self._process_cached)
             .trigger(**trigger)
-            .start()
         )
+        if not self.is_stateful:
+            return writer.foreachBatch(self._process_cached).start()
+        with overridden(self.folder.spark, STATE_ON_DISK):
+            return writer.outputMode("update").foreachBatch(self.process).start()
 
     def _process_cached(self, batch: DataFrame, batch_id: int) -> None:
-        """Every job goes over its batch more than once, so the files are read into the cache."""
+        """A job without such state goes over its batch more than once, so the files are read into the cache."""
         try:
             self.process(batch.persist(), batch_id)
         finally:

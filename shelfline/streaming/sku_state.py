@@ -1,119 +1,120 @@
-"""Jobs that carry a small state per SKU from batch to batch.
+"""Jobs that carry a small state per SKU from batch to batch, in Spark's state store.
 
-A batch rewrites only the buckets of the state that hold its SKUs. Rows that the state already
-reflects change nothing, so a batch that Spark sends again does no harm.
+A batch reads and writes the state of only its own SKUs, and appends only their rows to the job's
+table. The state of a SKU has a fixed size, so it needs no watermark and no late row is dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import within_days
-from shelfline.functions.series import collect_days, let, trimmed_mean
+from shelfline.functions.series import let, trimmed_mean
 from shelfline.functions.stock import DEMAND_DAYS, coverage, is_out, is_own_stock, shows_demand
-from shelfline.keys import SKU, SKU_DAY
+from shelfline.keys import SKU
 from shelfline.sources.folders import Folder
-from shelfline.sources.stored import STATE_BUCKETS, PartitionedTable, StateTable
-from shelfline.streaming.job import StreamJob, append_unseen
-
-_ALERT_FIELDS = "grass_date date, alert string, loaded_at timestamp, days_in_previous_state int"
-ALERT_SCHEMA = f"country string, sku_id string, {_ALERT_FIELDS}, batch_id bigint"
-ALERT_STATE_SCHEMA = "sku_id string, country string, latest_date date, is_out boolean, since date"
-
-# Applies a SKU's arrivals in order. A row that is not newer than all before it changes nothing, and
-# the very first row, which meets a null state, raises no alert.
-APPLY_ARRIVALS = f"""
-    aggregate(
-        coalesce(arrivals, array()),
-        struct(latest_date, is_out, since, CAST(array() AS array<struct<{_ALERT_FIELDS}>>) AS new_alerts),
-        (state, row) -> CASE
-            WHEN row.grass_date <= state.latest_date THEN state
-            WHEN row.is_out != state.is_out THEN struct(
-                row.grass_date AS latest_date,
-                row.is_out AS is_out,
-                row.grass_date AS since,
-                array_append(state.new_alerts, struct(
-                    row.grass_date AS grass_date,
-                    IF(row.is_out, 'out', 'back') AS alert,
-                    row.loaded_at AS loaded_at,
-                    datediff(row.grass_date, state.since) AS days_in_previous_state)) AS new_alerts)
-            ELSE struct(
-                row.grass_date AS latest_date,
-                row.is_out AS is_out,
-                coalesce(state.since, row.grass_date) AS since,
-                state.new_alerts AS new_alerts)
-        END)"""
-
-COVER_SCHEMA = """
-    country string, sku_id string, grass_date date, be_stock double, l30d_demand double, coverage double,
-    recent_days array<struct<grass_date date, be_stock double, demand double>>"""
+from shelfline.sources.stored import ChangeTable, PartitionedTable
+from shelfline.streaming.job import StreamJob
+
+ALERT_SCHEMA = """
+    country string, sku_id string, grass_date date, alert string, loaded_at timestamp, days_in_previous_state int,
+    batch_id bigint"""
+COVER_SCHEMA = "country string, sku_id string, grass_date date, be_stock double, l30d_demand double, coverage double"
 
 
 class StockoutAlerts(StreamJob):
-    """Appends an alert whenever a SKU goes out of stock or comes back."""
+    """Appends an alert whenever a SKU goes out of stock or comes back.
+
+    Rows take effect in the order of their arrival, which no aggregate can express. This job therefore
+    needs pandas and PyArrow on the executors.
+    """
+
+    is_stateful = True
 
-    def __init__(self, folder: Folder, buckets: int = STATE_BUCKETS) -> None:
+    def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        self.states = StateTable(folder / "states", ALERT_STATE_SCHEMA, SKU, buckets)
         self.alerts = PartitionedTable(folder / "alerts", ["batch_id"], schema=ALERT_SCHEMA)
 
     def prepare(self, stock: DataFrame) -> DataFrame:
-        return stock.select(*SKU, F.struct("loaded_at", "grass_date", is_out().alias("is_out")).alias("arrival"))
+        # Both functions are local, so they travel with the query and the executors need not have this package.
+        def without_copies(batches):
+            """Thin out repeated rows before the shuffle, so that a row sent very often swamps no task."""
+            import pyarrow as pa
+
+            for batch in batches:
+                yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+        def raise_alerts(sku, chunks, state):
+            """A row that is not newer than all before it changes nothing, and the very first raises no alert."""
+            import pandas as pd
+
+            rows = (zip(*(chunk[name].tolist() for name in ("loaded", "day", "is_out"))) for chunk in chunks)
+            arrivals, alerts = sorted({arrival for chunk in rows for arrival in chunk}), []
+            _, first_day, starts_out = arrivals[0]
+            latest, was_out, since = state.getOption or (first_day, starts_out, first_day)
+            for loaded, day, now_out in arrivals:
+                if day > latest and now_out != was_out:
+                    alerts.append((*sku, loaded, day, now_out, day - since))
+                    was_out, since = now_out, day
+                latest = max(latest, day)
+            state.update((latest, was_out, since))
+            if alerts:
+                yield pd.DataFrame(alerts, columns=[*SKU, "loaded", "day", "is_out", "days_before"])
+
+        arrival = "sku_id string, country string, loaded bigint, day int, is_out boolean"
+        state = "latest int, is_out boolean, since int"
+        return (
+            stock.select(*SKU, F.unix_micros("loaded_at"), F.unix_date("grass_date"), is_out())
+            .toDF(*SKU, "loaded", "day", "is_out")
+            .mapInArrow(without_copies, arrival)
+            .groupBy(*SKU)
+            .applyInPandasWithState(raise_alerts, f"{arrival}, days_before int", state, "update", "NoTimeout")
+            .selectExpr(
+                *("country", "sku_id", "date_from_unix_date(day) AS grass_date", "IF(is_out, 'out', 'back') AS alert"),
+                *("timestamp_micros(loaded) AS loaded_at", "days_before AS days_in_previous_state"),
+            )
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def merge(stored: DataFrame) -> DataFrame:
-            arrivals = batch.groupBy(*SKU).agg(F.sort_array(F.collect_set("arrival")).alias("arrivals"))
-            return arrivals.join(stored, SKU, "full").selectExpr(*SKU, f"inline(array({APPLY_ARRIVALS}))")
-
-        def append_alerts(merged: DataFrame) -> None:
-            raised = merged.select("country", "sku_id", F.inline("new_alerts"), F.lit(batch_id).alias("batch_id"))
-            append_unseen(self.alerts, raised, SKU_DAY)
-
-        # The alerts go first, because the new state would not raise them again after a failure.
-        self.states.update(batch, merge, before_publishing=append_alerts)
+        self.alerts.replace(batch.selectExpr("*", f"{batch_id}L AS batch_id"), compact=False, batch_id=[batch_id])
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("batch_id")
 
 
 class StockCover(StreamJob):
-    """Keeps each own-stock SKU's trimmed demand and days of cover, remembering only its last 30 days."""
+    """Keeps each own-stock SKU's trimmed demand and days of cover.
+
+    The state is a ring of 30 slots, each the newest row of the days that are a multiple of 30 apart.
+    That always includes the last 30 days, and as a maximum it is blind to repeats and to the order of rows.
+    """
+
+    is_stateful = True
 
-    def __init__(self, folder: Folder, buckets: int = STATE_BUCKETS) -> None:
+    def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        self.cover = StateTable(folder / "cover", COVER_SCHEMA, SKU, buckets)
+        self.cover = ChangeTable(folder / "cover", COVER_SCHEMA, SKU)
 
     def prepare(self, stock: DataFrame) -> DataFrame:
-        demand = F.when(shows_demand(), F.col("sales"))
-        return stock.where(is_own_stock()).select(*SKU_DAY, "be_stock", demand.alias("demand"))
+        def is_recent(day: Column) -> Column:
+            return day.demand.isNotNull() & within_days(day.grass_date, F.col("latest.grass_date"), DEMAND_DAYS)
+
+        day = F.struct("grass_date", "be_stock", F.when(shows_demand(), F.col("sales")).alias("demand"))
+        slots = ", ".join(f"max(IF(slot = {slot}, day, NULL))" for slot in range(DEMAND_DAYS))
+        return (
+            stock.where(is_own_stock())
+            .select(*SKU, day.alias("day"), F.pmod(F.unix_date("grass_date"), F.lit(DEMAND_DAYS)).alias("slot"))
+            .groupBy(*SKU)
+            .agg(F.expr(f"array({slots}) AS days"))
+            .withColumn("latest", F.array_max("days"))
+            .withColumn("l30d_demand", let(F.sort_array(F.filter("days", is_recent))["demand"], trimmed_mean))
+            .select("country", "sku_id", "latest.grass_date", "latest.be_stock", "l30d_demand")
+            .withColumn("coverage", coverage(F.col("be_stock"), F.col("l30d_demand")))
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def last_month(days):
-            newest = F.element_at(days, -1)["grass_date"]
-            return F.filter(days, lambda day: within_days(day["grass_date"], newest, DEMAND_DAYS))
-
-        arrived = batch.groupBy(*SKU).agg(collect_days("be_stock", "demand").alias("new_days"))
-        known_days = F.coalesce(F.sort_array(F.array_union("recent_days", "new_days")), "recent_days", "new_days")
-        latest = F.element_at("recent_days", -1)
-        demand = let(F.array_compact("recent_days.demand"), trimmed_mean)
-
-        def merge(stored: DataFrame) -> DataFrame:
-            return (
-                arrived.join(stored, SKU, "full")
-                .withColumn("recent_days", let(known_days, last_month))
-                .withColumns(
-                    {
-                        "grass_date": latest["grass_date"],
-                        "be_stock": latest["be_stock"],
-                        "l30d_demand": F.when(F.isnotnull("new_days"), demand).otherwise(F.col("l30d_demand")),
-                    }
-                )
-                .withColumn("coverage", coverage(F.col("be_stock"), F.col("l30d_demand")))
-                .drop("new_days")
-            )
-
-        self.cover.update(batch, merge)
+        self.cover.append(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.cover.read().drop("recent_days")
+        return self.cover.read()

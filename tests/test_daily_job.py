@@ -1,6 +1,7 @@
 """The daily and regional jobs: what they publish, and how they go on after a stop."""
 
 import codecs
+import re
 import shutil
 from datetime import timedelta
 
@@ -16,6 +17,9 @@ from shelfline.jobs.exports import SPREADSHEET_CSV
 from shelfline.jobs.run_folder import STAGES, RunFolder
 from shelfline.operators.reports import LIST_COLUMNS, LIST_EXTRAS
 from shelfline.operators.summaries import ALL_CLUSTERS, OTHER_REASONS
+from shelfline.operators.tracker import still_sourced
+from shelfline.plans import tracking
+from shelfline.plans.snapshot import snapshot
 from shelfline.queries.arguments import RUN_DATE
 from shelfline.queries.crosscheck import crosscheck_sql
 from shelfline.queries.reports import country_summary_sheets
@@ -25,7 +29,17 @@ from shelfline.session import map_concurrently
 from shelfline.sources.folders import Folder
 from shelfline.sources.stored import PartitionedTable
 from shelfline.sources.tables import SourceTables
-from tests.support import CALENDAR, FOUR_WEEKS_AGO, YESTERDAY, assert_same_rows, files_below, rows_of, sql_rows
+from tests.support import (
+    CALENDAR,
+    FOUR_WEEKS_AGO,
+    YESTERDAY,
+    assert_same_rows,
+    files_below,
+    rows_of,
+    settings,
+    shuffles_of,
+    sql_rows,
+)
 
 
 @pytest.fixture(scope="module")
@@ -102,6 +116,23 @@ def test_country_pages_add_up_to_the_regional_cells(spark, published, awkward_di
     assert_same_rows(rows_of(totals.dropna()), [cell for cell in cells if cell[-1] is not None])
 
 
+@pytest.mark.parametrize("step", ["snapshot", "tracker", "signals"])
+def test_later_stages_group_the_saved_stock_and_sourcing_where_they_lie(spark, published, step):
+    run = RunFolder(published, CALENDAR)
+    decisions = run.table("snapshots", "snapshot").read(as_of=[FOUR_WEEKS_AGO])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), daily.saved_inputs(run, ["ID"]) as inputs:
+        plans = {
+            "snapshot": lambda: snapshot(inputs),
+            "tracker": lambda: tracking.sku_tracker(inputs, decisions),
+            "signals": lambda: tracking.matched_signals(inputs, still_sourced(decisions, inputs.sourcing, CALENDAR)),
+        }
+        from_feeds = [shuffle for shuffle in shuffles_of(plans[step]()) if "shelfline_feed" in shuffle.steps]
+    for shuffle in from_feeds:
+        grouped_by_sku = re.search(r"Aggregate\(keys?=\[sku_id[^\n]*functions=\[(collect_set|min)", shuffle.steps)
+        assert grouped_by_sku or shuffle.keys == ["country"], shuffle.steps
+    assert from_feeds and not spark.catalog.listTables(pattern="shelfline_feed*")
+
+
 def test_resuming_a_finished_run_writes_nothing(copy):
     before = files_below(copy)
     daily.run_country_reports(None, copy, RUN_DATE, resume=True)

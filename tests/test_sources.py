@@ -7,11 +7,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from shelfline import cli
+from shelfline.keys import SKU
+from shelfline.sources.bucketed import BucketedFeed
 from shelfline.sources.folders import Workspace, materialise, scratch_folder
 from shelfline.sources.formats import PARQUET, csv_format, read_extract_files
-from shelfline.sources.stored import PartitionedTable, StateTable
-from shelfline.sources.tables import SchemaMismatch, SourceTables
-from tests.support import YESTERDAY, files_below, only, rows_of, stock
+from shelfline.sources.layouts import SchemaMismatch
+from shelfline.sources.stored import ChangeTable, PartitionedTable
+from shelfline.sources.tables import SourceTables
+from tests.support import YESTERDAY, files_below, only, physical_plan, rows_of, stock
 
 EXTRACT_SCHEMA = "id bigint, day date, name string"
 
@@ -130,26 +133,41 @@ def test_partition_values_are_never_taken_for_patterns_or_paths(spark, output):
     assert rows_of(table.read(country=["a,b/{c}", "?D"])) == [("a,b/{c}", 1, 2)]
 
 
-def test_a_state_update_that_broke_off_is_finished_or_forgotten(spark, output, monkeypatch):
-    def table(buckets=4):
-        return StateTable(output, "country string, week int, units int", ["country"], buckets)
-
-    def set_units(units, before_publishing=None):
-        changes = frame(spark, ("ID", 1, units))
-        table(buckets=units).update(changes, lambda _: changes, before_publishing)
-
-    def fail(*_, **__):
-        raise RuntimeError("lost")
-
-    assert table().read().isEmpty()
-    set_units(5)
-    with pytest.raises(RuntimeError, match="lost"):
-        set_units(6, before_publishing=fail)
-    assert rows_of(table().read()) == [("ID", 1, 5)]
-    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="lost"):
-        patched.setattr(PartitionedTable, "replace", fail)
-        set_units(7)
-    assert rows_of(table().read()) == [("ID", 1, 7)]
+def test_a_batch_of_changes_may_break_off_or_come_twice_and_reading_writes_nothing(spark, output):
+    table = ChangeTable(output, "country string, week int, units int", ["country"])
+    assert table.read().isEmpty() and table.consolidate() == []
+    table.append(frame(spark, ("ID", 1, 5), ("TH", 1, 5), ("VN", 1, 5)), 9)
+    with pytest.raises(Exception, match="lost"):
+        table.append(frame(spark, ("ID", 1, 6)).where("assert_true(rand() < 0, 'lost') IS NULL"), 10)
+    before = files_below(output)
+    assert rows_of(table.read(), "units") == [(5,)] * 3
+    assert files_below(output) == before
+    table.append(frame(spark, ("ID", 2, 7)), 10)
+    table.append(frame(spark, ("ID", 2, 7), ("TH", 2, 0)), 10)
+    expected = [("ID", 2, 7), ("TH", 2, 0), ("VN", 1, 5)]
+    assert rows_of(table.read()) == expected
+    assert [folder.path for folder in table.consolidate()] == [f"{output.path}/batch_id=9"]
+    assert rows_of(table.read()) == rows_of(table.read(lambda changes: changes.where("batch_id = 10"))) == expected
+
+
+@pytest.mark.parametrize("buckets", [3, 4, 0])
+def test_a_bucketed_feed_is_replaced_by_country_and_keeps_its_first_layout(spark, tables, output, buckets):
+    countries = ["ID", "TH", "VN"]
+    rows = [stock(YESTERDAY, sku_id=f"{item}_0", grass_region=code) for item in range(20) for code in countries]
+    feed = SourceTables.from_folder(spark, tables(daily_stock=rows))["daily_stock"]
+    BucketedFeed(output).save(feed, countries, buckets)
+    untouched = files_below(output / "country=VN")
+    BucketedFeed(output).save(feed.where("country = 'ID' AND sku_id < '2'"), ["ID", "TH"], 7)
+    assert files_below(output / "country=VN") == untouched and BucketedFeed(output).buckets == buckets
+    with BucketedFeed(output).opened(["ID", "TH", "PH"]) as saved:
+        assert rows_of(saved, *feed.columns) == rows_of(feed.where("country = 'ID' AND sku_id < '2'"))
+        assert ("Exchange" in physical_plan(saved.groupBy(*SKU).count())) == (buckets == 0)
+
+
+def test_copies_of_a_row_do_not_grow_its_bucket_but_are_counted(spark, tables, output):
+    feed = SourceTables.from_folder(spark, tables(daily_stock=[stock(YESTERDAY)] * 5000))["daily_stock"]
+    BucketedFeed(output).save(feed, ["ID"], 4)
+    assert rows_of(BucketedFeed(output).read(), "sku_id", "delivered") == [("1_0", 5000)]
 
 
 def test_a_database_turns_on_the_hive_catalog():

@@ -85,26 +85,27 @@ def test_an_overtaken_row_raises_no_alert(output, deliver):
     assert rows_of(alerts, "grass_date", "alert", "days_in_previous_state") == [(ago(4), "out", 5), (ago(1), "back", 3)]
 
 
-def test_the_cover_state_forgets_days_older_than_a_month(output, deliver):
+def test_the_cover_state_forgets_days_older_than_a_month(spark, output, deliver):
     job = StockCover(output)
-    deliver(job, daily_stock=[stock(ago(back)) for back in range(50, 100)])
-    deliver(job, daily_stock=[stock(ago(back)) for back in range(50)])
-    assert len(only(job.cover.read())["recent_days"]) == 30
-
-
-def test_small_batches_rewrite_one_bucket_and_storage_stays_bounded(output, deliver):
-    def stored_bytes():
-        return sum(path.stat().st_size for path in files_below(job.cover.folder))
-
-    job = StockCover(output)
-    deliver(job, daily_stock=[stock(ago(20), sku_id=f"{number}_0") for number in range(200)])
-    after_the_load, before = stored_bytes(), files_below(job.cover.folder / "rows")
-    for back in range(10, 0, -1):
-        cover = deliver(job, daily_stock=[stock(ago(back))])
-    rewritten = files_below(job.cover.folder / "rows").items() - before.items()
-    assert len({path.parent for path, _ in rewritten}) == 1
-    assert stored_bytes() < 1.1 * after_the_load
-    assert (cover.count(), only(cover, "sku_id = '1_0'")["grass_date"]) == (200, ago(1))
+    deliver(job, daily_stock=[stock(ago(back), 9.0) for back in range(50, 100)])
+    assert only(deliver(job, daily_stock=[stock(ago(back)) for back in range(0, 50, 2)]))["l30d_demand"] == 1.0
+    assert len(only(spark.read.format("statestore").load((output / "checkpoint").path))["value"]) == 30
+
+
+@pytest.mark.parametrize("job_type, table", [(StockCover, "cover"), (StockoutAlerts, "alerts")])
+def test_a_small_batch_updates_and_writes_only_its_own_skus(spark, tmp_path, output, job_type, table):
+    def run(number, rows):
+        write_table(tmp_path / f"landing/{number}.parquet", "daily_stock", rows)
+        query = job_type(output).start(read_feed(spark, "daily_stock", str(tmp_path / "landing")))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0]
+
+    run(0, [stock(ago(20), sku_id=f"{number}_0") for number in range(2000)])
+    before = files_below(output / table / "batch_id=0")
+    state = run(1, [out(ago(19), sku_id=f"{number}_0") for number in range(50)] * 3)
+    assert (state.numRowsTotal, state.numRowsUpdated) == (2000, 50)
+    assert spark.read.parquet((output / table / "batch_id=1").path).count() == 50
+    assert files_below(output / table / "batch_id=0") == before
 
 
 def test_any_batch_brings_stored_outcomes_past_their_deadline_up_to_date(output, deliver):

@@ -11,7 +11,8 @@ from shelfline.queries import runs
 from shelfline.queries.arguments import RUN_DATE, run_inputs, source
 from shelfline.queries.crosscheck import crosscheck_sql
 from shelfline.queries.snapshot import availability_snapshot
-from shelfline.sources.tables import SchemaMismatch, SourceTables
+from shelfline.sources.layouts import SchemaMismatch
+from shelfline.sources.tables import SourceTables
 from tests.support import (
     CALENDAR,
     YESTERDAY,
@@ -75,6 +76,20 @@ def test_loads_merge_to_the_same_state_in_any_order(spark, tables, output, seque
     ]
 
 
+def test_a_load_writes_only_the_skus_that_it_changes(spark, output):
+    def load(skus, day):
+        return spark.range(skus).selectExpr(
+            *("string(id) AS sku_id", "'ID' AS country", f"DATE '{day}' AS grass_date"),
+            *("'1' AS real_sales", "1D AS be_stock", "double(NULL) AS l30d_forecast"),
+        )
+
+    table = current_stock(output)
+    for rows in (load(200_000, ago(2)), load(50, ago(1)), load(200_000, ago(2))):
+        merge_stock_load(table, rows)
+    assert rows_of(table.changes.read().groupBy("batch_id").count()) == [(0, 200_000), (1, 50)]
+    assert rows_of(table.read().groupBy("grass_date").count()) == [(ago(2), 199_950), (ago(1), 50)]
+
+
 def test_accepted_and_quarantined_rows_together_are_the_feed(spark, awkward_dir, tables, output):
     feed = SourceTables.from_folder(spark, awkward_dir)
     accepted, quarantine = validate_stock_feed(feed, output)
