@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import on_dates
@@ -19,20 +19,24 @@ from shelfline.keys import SKU
 from shelfline.operators.demand import LONGEST_WINDOW_DAYS
 
 
-def sku_histories(stock: DataFrame, dates: Sequence[date], carry: Sequence[str] = ()) -> DataFrame:
+def sku_histories(
+    stock: DataFrame, dates: Sequence[date], carry: Sequence[str] = (), where: Column | None = None
+) -> DataFrame:
     """One row per SKU, with four columns that hold at most an entry per day.
 
     * ``purchasable_dates``: the days on which it could be bought.
     * ``sales_days``: its known sales on those days.
     * ``sales_series``: those that a window ending on one of ``dates`` can reach, indexed by date.
-    * ``positions``: ``as_of``, ``is_out`` and the ``carry`` columns of its rows on ``dates``.
+    * ``positions``: ``as_of``, ``is_out`` and the ``carry`` columns of its rows on ``dates``,
+      or of those among them ``where`` a condition holds.
     """
     position = F.struct(F.col("grass_date").alias("as_of"), is_out().alias("is_out"), *carry)
+    is_position = on_dates("grass_date", dates) if where is None else on_dates("grass_date", dates) & where
     # Later joins would push this filter into only some uses of the result, which then share no shuffle.
     keyed = stock.where("sku_id IS NOT NULL AND country IS NOT NULL")
     histories = keyed.groupBy(*SKU).agg(
         collect_days("sales", where=~is_out()).alias("days"),
-        F.collect_set(F.when(on_dates("grass_date", dates), position)).alias("positions"),
+        F.collect_set(F.when(is_position, position)).alias("positions"),
     )
     reach = (max(dates) - min(dates)).days + LONGEST_WINDOW_DAYS
     sales_days = F.filter("days", lambda day: day["sales"].isNotNull())

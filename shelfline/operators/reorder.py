@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfline.functions import stock as rules
 from shelfline.functions.dates import date_array
 from shelfline.keys import SKU
+from shelfline.operators.bloom import BloomFilter
 from shelfline.operators.demand import with_trimmed_demand, with_volatility
 from shelfline.operators.positions import sku_histories, to_positions
 from shelfline.operators.purchasing import open_spans
@@ -19,6 +20,10 @@ from shelfline.operators.sourcing import one_source_per_day
 from shelfline.run_calendar import date_range
 
 LEAD_TIMES = ("avg_lead_time", "stddev_lead_time")
+PANEL_MEASURES = (
+    *("l30d_demand", "volatility", "coverage", "safety_stock"),
+    *("reorder_point", "in_progress", "reorder_recommendation"),
+)
 RUN_DETAILS = ("run_end_date", "calm_date", "start_censored", "lead_time_is_new")
 
 
@@ -58,31 +63,56 @@ def reorder_panel(
     decisions_only: bool = False,
     skus: DataFrame | None = None,
 ) -> DataFrame:
-    """The reorder decision for every stock row from ``first`` through ``last``, dated ``reorder_date``.
+    """The reorder decision for every stock row from ``first`` through ``last``, as by :func:`decide_days`.
 
-    Lead times and open purchases are folded to a row per SKU and joined before the days are
+    ``skus`` limits the panel to those SKUs, and is read twice. A Bloom filter of them sheds the rows of
+    nearly all others at the scans, so the three shuffles shrink with their share; a join drops the rest.
+    """
+    if skus is not None:
+        stock, sourcing, chain = map(BloomFilter(skus, SKU).keep, (stock, sourcing, chain))
+    histories = panel_histories(stock, first, last)
+    if skus is not None:
+        histories = histories.join(skus, SKU, "left_semi")
+    sourcing = sourcing.where(F.col("grass_date").between(first, last))
+    return decide_days(histories, sourcing, purchase_spans(chain, first, last), decisions_only)
+
+
+def panel_histories(
+    stock: DataFrame, first: date, last: date, carry: Sequence[str] = ("l30d_forecast",), where: Column | None = None
+) -> DataFrame:
+    """The :func:`shelfline.operators.positions.sku_histories` with a position on each day of a panel."""
+    return sku_histories(stock.where(F.col("grass_date") <= last), date_range(first, last), ["be_stock", *carry], where)
+
+
+def purchase_spans(chain: DataFrame, first: date, last: date) -> DataFrame:
+    """Per SKU, the distinct ``spans`` of a panel's days on which it had a purchase under way."""
+    return open_spans(chain, first, last).groupBy(*SKU).agg(F.collect_set("span").alias("spans"))
+
+
+def decide_days(
+    histories: DataFrame, sourcing: DataFrame, spans: DataFrame | None, decisions_only: bool = False
+) -> DataFrame:
+    """The reorder decision for each position of the ``histories``, dated ``reorder_date``.
+
+    Lead times and :func:`purchase_spans` are folded to a row per SKU and joined before the days are
     unrolled. The panel itself is therefore never shuffled, and it stays partitioned by SKU for the
-    windows that read it.
+    windows that read it. Without ``spans``, no purchase is ever under way.
 
     A day with a purchase under way is a 'no' whatever the demand. ``decisions_only`` leaves demand
-    unknown on those days, and ``skus`` limits the panel to those SKUs, before any window is computed.
+    unknown on those days.
     """
-    dates, known = date_range(first, last), stock.where(F.col("grass_date") <= last)
-    histories = sku_histories(known, dates, ["be_stock", "l30d_forecast"])
-    if skus is not None:
-        histories = histories.join(skus, SKU, "left_semi")
     lead_times = (
-        one_source_per_day(sourcing.where(F.col("grass_date").between(first, last)), *LEAD_TIMES)
+        one_source_per_day(sourcing, *LEAD_TIMES)
         .groupBy(*SKU)
         .agg(F.map_from_entries(F.collect_list(F.struct("grass_date", F.struct(*LEAD_TIMES)))).alias("lead_times"))
     )
-    purchases = open_spans(chain, first, last).groupBy(*SKU).agg(F.collect_set("span").alias("spans"))
-    under_way = F.exists("spans", lambda span: F.col("as_of").between(span["first"], span["last"]))
+    skus, under_way = histories.join(lead_times, SKU, "left"), F.lit(False)
+    if spans is not None:
+        skus = skus.join(spans, SKU, "left")
+        under_way = F.exists("spans", lambda span: F.col("as_of").between(span["first"], span["last"]))
     wanted = ~F.col("in_progress") if decisions_only else F.lit(True)
     return (
-        histories.join(lead_times, SKU, "left")
-        .join(purchases, SKU, "left")
-        .transform(to_positions)
+        to_positions(skus)
         .selectExpr("*", *(f"try_element_at(lead_times, as_of).{name} AS {name}" for name in LEAD_TIMES))
         .withColumn("in_progress", under_way.eqNullSafe(True))
         .withColumn("sales_series", F.when(wanted, F.col("sales_series")))

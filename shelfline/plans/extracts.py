@@ -47,7 +47,8 @@ def _brand(tables: SourceTables, calendar: RunCalendar) -> DataFrame:
     return catalog.sku_brands(tables["daily_stock"], tables["item_profile"], calendar.report_dates)
 
 
-def _chain(tables: SourceTables, calendar: RunCalendar) -> DataFrame:
+def whole_chain(tables: SourceTables, calendar: RunCalendar | None = None) -> DataFrame:
+    """The purchase chain, which is the same whatever the run date."""
     return purchase_chain(
         tables["purchase_requests"], tables["request_lines"], tables["purchase_orders"], tables["receipt_lines"]
     )
@@ -70,7 +71,7 @@ EXTRACTS: dict[str, Callable[[SourceTables, RunCalendar], DataFrame]] = {
     "category": _category,
     "profile": _profile,
     "brand": _brand,
-    "chain": _chain,
+    "chain": whole_chain,
     "campaign": _campaign,
     "purchase_type": _purchase_type,
 }

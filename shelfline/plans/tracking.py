@@ -100,7 +100,7 @@ def matched_runs(inputs: RunInputs, tracked: DataFrame) -> DataFrame:
 def _panel_and_requests(inputs: RunInputs, tracked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A SKU without a request can match nothing, so its decisions are not replayed."""
     requests = lead_times.daily_requests(inputs.chain, inputs.calendar)
-    requested = tracked.select(*SKU).join(requests, SKU, "left_semi")
+    requested = materialise(tracked.select(*SKU).join(requests, SKU, "left_semi"), "requested-skus")
     return panel(inputs, decisions_only=True, skus=requested), requests
 
 

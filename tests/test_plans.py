@@ -5,13 +5,15 @@ import re
 import pytest
 
 from shelfline.jobs.stock_feed import monthly_loads
+from shelfline.keys import SKU
 from shelfline.plans import tracking
 from shelfline.plans.inputs import RunInputs
 from shelfline.plans.snapshot import snapshot
 from shelfline.queries.arguments import RUN_DATE, run_inputs, source
+from shelfline.sources.folders import materialise
 from shelfline.sources.schemas import SOURCE_SCHEMAS
 from shelfline.sources.tables import SourceTables
-from tests.support import CALENDAR, all_queries, data_dir, physical_plan, settings
+from tests.support import CALENDAR, all_queries, data_dir, physical_plan, rows_of, settings, shuffles_of
 
 QUERIES = all_queries()
 
@@ -65,8 +67,9 @@ def test_advice_reads_three_days_of_sourcing_and_no_product_names(spark):
     assert "item_name" not in scan
 
 
-def test_the_chain_shuffles_each_input_once(spark):
-    assert plan_of(spark, "purchase_chain").count("Exchange") == 7
+def test_the_chain_takes_seven_shuffles_besides_those_of_its_samples(spark):
+    shuffles = re.findall(r"Exchange hashpartitioning.*\n.*", plan_of(spark, "purchase_chain"))
+    assert len([shuffle for shuffle in shuffles if "approx_count_distinct" not in shuffle]) == 7
 
 
 def test_the_snapshot_scans_the_warehouse_once(spark):
@@ -92,6 +95,22 @@ def test_panel_rows_are_never_shuffled(spark):
     assert found and "Exchange" not in above_the_unrolling
 
 
+def test_the_history_shuffle_shrinks_with_the_share_of_tracked_skus(spark):
+    inputs = run_inputs(spark, data_dir("sf0.01"), RUN_DATE).with_shared_chain()
+    whole = materialise(tracking.panel(inputs), "test")
+
+    def histories_shuffled(panel):
+        (shuffle,) = [shuffle for shuffle in shuffles_of(panel) if "/daily_stock.parquet" in shuffle.steps]
+        return shuffle.records
+
+    all_records = histories_shuffled(tracking.panel(inputs))
+    for one_in in (2, 20):
+        skus = whole.select(*SKU).where(f"pmod(hash(sku_id), {one_in}) = 0")
+        limited = tracking.panel(inputs, skus=skus)
+        assert histories_shuffled(limited) < 1.5 * all_records / one_in
+        assert rows_of(limited, *whole.columns) == rows_of(whole.join(skus, SKU, "left_semi"), *whole.columns)
+
+
 def test_top_stockouts_are_cut_before_the_shuffle(spark):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(spark, "merchandiser_top_stockouts"))
 
