@@ -25,6 +25,10 @@ INTERNAL_LEAD_DAYS = 3
 NO_DEMAND_COVER_DAYS = 91.0
 MAX_VOLATILITY_DAYS = 7.0
 RECENT_STOCKOUT_DAYS = 14
+# Fewer units than this are floating-point noise.
+UNIT_TOLERANCE = 1e-6
+# A wait of this many days outlasts any calendar, and still fits into date arithmetic.
+NEVER_DAYS = 10_000_000
 
 
 def is_out() -> Column:
@@ -50,6 +54,21 @@ def units_sold() -> Column:
     return F.zeroifnull("sales") + F.zeroifnull("flash_sales")
 
 
+def at_least_zero(name: str) -> Column:
+    """The column with unknown and negative values as 0."""
+    return F.greatest(name, F.lit(0.0))
+
+
+def unless_negligible(units: Column) -> Column:
+    """``units``, or 0 if they are negative or mere noise."""
+    return F.when(units >= UNIT_TOLERANCE, units).otherwise(0.0)
+
+
+def whole_days(days: Column) -> Column:
+    """A known duration rounded up."""
+    return F.ceil(F.least(days, F.lit(NEVER_DAYS))).cast("int")
+
+
 def load_date() -> Column:
     """The UTC date on which the row arrived."""
     return utc_date(F.unix_seconds("loaded_at"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.analytics import demand
-from shelfline.queries.arguments import source
+from shelfline.analytics import campaigns, demand
+from shelfline.queries.arguments import RUN_DATE, source
+from shelfline.run_calendar import RunCalendar
 
 
 def converged_spike_trim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +29,9 @@ def intermittent_demand_forecast(spark: SparkSession, data_dir: str) -> DataFram
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error and bias of the upstream daily forecast against the following week's sales."""
     return demand.forecast_accuracy(source(spark, data_dir, "daily_stock"))
+
+
+def flash_sale_outcomes(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Past flash sales: how much of their stock sold, what they added to usual sales, and the stock-outs after."""
+    sales = campaigns.past_sales(source(spark, data_dir, "flash_sale_stock"), RunCalendar(run_date).yesterday)
+    return campaigns.sale_outcomes(sales, source(spark, data_dir, "daily_stock"))

@@ -6,11 +6,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.analytics import inventory
+from shelfline.analytics import inventory, supply
+from shelfline.operators.availability import with_stock_on_hand
 from shelfline.operators.catalog import coming_bookings
-from shelfline.queries.arguments import RUN_DATE, source
+from shelfline.operators.demand import with_trimmed_demand
+from shelfline.operators.positions import stock_positions
+from shelfline.plans.orders import order_lines
+from shelfline.plans.snapshot import sourced, with_warehouse
+from shelfline.queries.arguments import RUN_DATE, run_inputs, source
 from shelfline.queries.extracts import sku_catalog
 from shelfline.run_calendar import RunCalendar
+from shelfline.sources.folders import materialise
 from shelfline.sources.tables import SourceTables
 
 
@@ -53,3 +59,25 @@ def stock_movement_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = SourceTables.from_folder(spark, data_dir)
     received = inventory.daily_receipts(tables["receipt_lines"], tables["purchase_orders"], tables["purchase_requests"])
     return inventory.stock_movements(tables["daily_stock"], tables["warehouse_daily"], received)
+
+
+def stock_runout_projection(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """When each sourced SKU runs out in the next four weeks, given its demand, flash sales and open orders."""
+    tables, inputs = SourceTables.from_folder(spark, data_dir), run_inputs(spark, data_dir, run_date)
+    yesterday = inputs.calendar.yesterday
+    positions = (
+        with_trimmed_demand(stock_positions(inputs.stock, [yesterday]))
+        .transform(sourced, inputs, [yesterday], ["sourcing_status", "avg_lead_time"])
+        .transform(with_stock_on_hand, inputs.extract("colour"), [yesterday])
+    )
+    lines = supply.open_lines(order_lines(tables, inputs.calendar))
+    return supply.project_runout(positions, lines, coming_bookings(tables["flash_sale_stock"], yesterday), run_date)
+
+
+def surplus_supply_review(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The warehouse stock and open order units beyond thirteen weeks of demand, for buyers to clear or cancel."""
+    tables, inputs = SourceTables.from_folder(spark, data_dir), run_inputs(spark, data_dir, run_date)
+    day = [inputs.calendar.yesterday]
+    positions = with_warehouse(with_trimmed_demand(stock_positions(inputs.stock, day)), inputs, day)
+    lines = materialise(supply.open_lines(order_lines(tables, inputs.calendar)), "open-lines")
+    return supply.surplus_supply(positions, lines)

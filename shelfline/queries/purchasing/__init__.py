@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.analytics import orders, suppliers
+from shelfline.analytics import orders, policy, suppliers
+from shelfline.operators.reorder import panel_histories, purchase_spans
 from shelfline.plans.inputs import RunInputs
 from shelfline.plans.orders import order_lines, supplied_order_lines
 from shelfline.plans.snapshot import advice, with_warehouse
@@ -63,3 +64,13 @@ def supplier_sourcing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of suppliers that can stand in for one another, directly or through a chain of shared SKUs."""
     tables = SourceTables.from_folder(spark, data_dir)
     return suppliers.sourcing_groups(tables["supplier_master"], tables["supplier_skus"])
+
+
+def request_need_audit(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each SKU of the last six weeks' live requests, and whether it was advised, already on order or amply covered."""
+    tables, calendar = SourceTables.from_folder(spark, data_dir), RunCalendar(run_date)
+    inputs, days = RunInputs.from_tables(tables, calendar), (calendar.panel_start, calendar.yesterday)
+    first = calendar.sourcing_start + timedelta(1)
+    requested = policy.requested_units(tables["purchase_requests"], tables["request_lines"], first, run_date)
+    histories, spans = panel_histories(inputs.stock_history, *days, carry=()), purchase_spans(inputs.chain, *days)
+    return policy.audit_requests(requested, histories, inputs.sourcing, spans)

@@ -5,11 +5,18 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.analytics.availability import backtest_advice
+from shelfline.analytics.policy import replay_policy
+from shelfline.functions.dates import midnight_epoch
+from shelfline.functions.stock import loaded_before
+from shelfline.jobs.stored_panel import PanelPeriod, StoredPanel
 from shelfline.operators import purchasing, reorder
 from shelfline.plans.tracking import panel
-from shelfline.queries.arguments import RUN_DATE, run_inputs
+from shelfline.queries.arguments import RUN_DATE, output_folder, run_inputs
+from shelfline.run_calendar import RunCalendar
+from shelfline.sources.tables import SourceTables
 
 
 def open_purchase_days(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -20,10 +27,38 @@ def open_purchase_days(spark: SparkSession, data_dir: str, run_date: date = RUN_
 
 def reorder_panel(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Demand, reorder point and decision for every SKU and day, each from what was known by that day."""
-    return panel(run_inputs(spark, data_dir, run_date)).select(
-        *("country", "sku_id", "reorder_date", "l30d_demand", "volatility", "coverage"),
-        *("safety_stock", "reorder_point", "in_progress", "reorder_recommendation"),
-    )
+    decided = panel(run_inputs(spark, data_dir, run_date))
+    return decided.select("country", "sku_id", "reorder_date", *reorder.PANEL_MEASURES)
+
+
+def reorder_panel_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    late_sourcing_day: date = date(2024, 5, 15),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store the panel as it stood a day earlier, then move it on, recomputing only what has arrived since.
+
+    The first run lacks the stock rows loaded on the run date, the sourcing rows of yesterday and of
+    ``late_sourcing_day``, and the purchase documents from two days before the run date on.
+    """
+    tables, calendar = SourceTables.from_folder(spark, data_dir), RunCalendar(run_date)
+    documents_from = midnight_epoch(calendar.days_ago(2))
+    is_late = {
+        "daily_stock": ~loaded_before(run_date),
+        "sourcing_daily": (F.col("grass_date") == late_sourcing_day) | (F.col("grass_date") >= calendar.yesterday),
+        "purchase_requests": F.col("ctime") >= documents_from,
+        "purchase_orders": F.col("ctime") >= documents_from,
+        "receipt_lines": F.isnotnull("inbound_time") & (F.col("inbound_time") >= documents_from),
+    }
+    known = arrivals = tables
+    for name, condition in is_late.items():
+        known, arrivals = known.restricted(name, ~condition), arrivals.restricted(name, condition)
+    stored, period = StoredPanel(output_folder(spark, output_dir) / "reorder_panel"), PanelPeriod.of(calendar)
+    stored.build(known, period.moved(-1))
+    stored.refresh(tables, arrivals, period)
+    return stored.read(period.last)
 
 
 def reorder_signals(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -40,3 +75,11 @@ def advice_backtest(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     """Whether reorder recommendations really came before stock-outs."""
     inputs = run_inputs(spark, data_dir, run_date)
     return backtest_advice(panel(inputs, decisions_only=True), inputs.calendar.yesterday)
+
+
+def reorder_policy_replay(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Six weeks replayed as if buyers had always ordered at the reorder point, beside what really happened."""
+    inputs = run_inputs(spark, data_dir, run_date)
+    first, last = inputs.calendar.sourcing_start, inputs.calendar.yesterday
+    histories = reorder.panel_histories(inputs.stock_history, first, last, carry=["sales", "flash_sales"])
+    return replay_policy(reorder.decide_days(histories, inputs.sourcing, spans=None))
