@@ -45,7 +45,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The packed ``ids`` of every row, their count, and digests of them and of what they decode to."""
+    """The packed ``ids`` of every row, their count, and digests of them and of what they decode to.
+
+    Rows are independent here: repeated rows and rows without an id each get their result. A null or
+    empty text has no ids, a text of any length is encoded whole, other columns are left behind, and an
+    empty table stays empty.
+    """
     return encoded_with_digests(docs)
 
 
