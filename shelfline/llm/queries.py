@@ -23,7 +23,7 @@ from shelfline.llm.token_counts import apply_edits, count_tokens
 from shelfline.llm.token_store import TokenStore
 from shelfline.llm.vector_codes import compress_vectors
 from shelfline.llm.vocabulary import vocabulary_file
-from shelfline.llm.words import words_digest
+from shelfline.llm.words import words_digest, words_of
 from shelfline.operators.salting import with_group_measures
 from shelfline.sources.folders import Folder, scratch_folder
 
@@ -34,6 +34,10 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The kinds of personal data that are known by their form alone, without a cue.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
+# A repeat counts as a passage above this many words. At three letters and a space each, they fill these bytes.
+PASSAGE_WORDS = 50
+PASSAGE_BYTES = 200
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -86,13 +90,23 @@ def exact_copies(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
-    return remove_repeated_substrings(read_table(spark, data_dir)).selectExpr(
+    """Each document without the strings of 400 bytes that occur twice: how much went, and the ``text`` left.
+
+    Fifty words are often fewer than 400 bytes, so a copied paragraph may stay. ``n_passages`` shows
+    those too: it counts the runs of repeated 200-byte strings that hold over 50 words, removed or not.
+    """
+    removed = F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)")
+    passages = F.size(F.filter("repeats", lambda quote: F.size(words_of(quote)) > PASSAGE_WORDS)).cast("bigint")
+    return remove_repeated_substrings(read_table(spark, data_dir), report_length=PASSAGE_BYTES).select(
         "doc_id",
         "n_bytes",
-        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
-        "bigint(size(spans)) AS n_spans",
-        "sha2(kept, 256) AS kept_sha256",
+        removed.alias("n_removed"),
+        F.expr("bigint(size(spans)) AS n_spans"),
+        F.expr("sha2(kept, 256) AS kept_sha256"),
+        passages.alias("n_passages"),
+        F.expr("n_removed > 0 OR n_passages > 0 AS has_repeat"),
+        F.expr("n_removed / greatest(n_bytes, 1) AS removed_share"),
+        "text",
     )
 
 

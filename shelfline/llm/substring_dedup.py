@@ -54,11 +54,13 @@ class Sharding:
     """
 
     rare: int = 32
-    crowded: int = 2048
+    crowded: int = 128
     shard_bytes: int = 1 << 17
 
 
-def remove_repeated_substrings(docs: DataFrame, length: int = 400, sharding: Sharding | None = None) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, length: int = 400, sharding: Sharding | None = None, report_length: int | None = None
+) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, the removed ``spans``, and what is left as ``kept`` and ``text``.
 
     A byte of the UTF-8 text goes if it lies in a string of ``length`` bytes that also starts
@@ -66,27 +68,41 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 400, sharding: Sha
     cross documents. ``spans`` are the maximal removed runs, as ``start`` and exclusive ``end``.
     ``kept`` is the remaining bytes; in ``text``, a character that was cut reads as U+FFFD.
 
+    The last column, ``repeats``, quotes the runs that a ``length`` of ``report_length`` would remove,
+    by default those that did go. A shorter one is searched first, and spares the second search
+    every document in which it finds no run of ``length``.
+
     A null text is empty, and a text shorter than ``length`` stays whole. Null and repeated ids are
     treated as in :func:`shelfline.llm.corpus.identified`.
     """
-    if length < 2:
-        raise ValueError("length must be at least 2")
+    report_length, sharding = length if report_length is None else report_length, sharding or Sharding()
+    if not 2 <= report_length <= length:
+        raise ValueError("length must be at least 2, and report_length from 2 to length")
     documents = documents_of(docs).selectExpr("doc_id", "binary(text) AS text")
-    grams = sorted({max(1, length * 8 // 25), max(1, length * 24 // 25), length})
-    with Workspace(docs.sparkSession, "substrings") as work:
-        texts = documents.withColumn("copies", F.lit(1))
-        windows = _repeated_windows(texts, length, grams, sharding or Sharding(), work)
-        removals = materialise(_covered_spans(windows, length), "repeated-spans")
+    removals = reported = _repeated_spans(documents, report_length, sharding)
+    if report_length < length:
+        with Workspace(docs.sparkSession, "suspects") as work:
+            suspects = reported.where(F.exists("spans", lambda span: span.end - span.start >= length))
+            removals = _repeated_spans(work.store(attach(documents, suspects, "left_semi"), "texts"), length, sharding)
     kept = F.when(F.isnull("spans"), F.col("text")).otherwise(let(F.col("text"), _between_spans))
-    return attach(documents, removals).select(
+    return attach(attach(documents, removals), reported.toDF("doc_id", "reported")).select(
         "doc_id",
         F.octet_length("text").cast("bigint").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
         kept.alias("kept"),
         F.make_valid_utf8(kept.cast("string")).alias("text"),
+        F.coalesce(let(F.col("text"), _reported_quotes), F.array()).alias("repeats"),
     )
 
 
+def _repeated_spans(documents: DataFrame, length: int, sharding: Sharding) -> DataFrame:
+    """The ``spans`` of each document that has any."""
+    grams = sorted({max(1, length * 8 // 25), max(1, length * 24 // 25), length})
+    with Workspace(documents.sparkSession, "substrings") as work:
+        windows = _repeated_windows(documents.withColumn("copies", F.lit(1)), length, grams, sharding, work)
+        return materialise(_covered_spans(windows, length), "repeated-spans")
+
+
 def _repeated_windows(
     documents: DataFrame, length: int, grams: Sequence[int], sharding: Sharding, work: Workspace
 ) -> DataFrame:
@@ -220,3 +236,10 @@ def _between_spans(text: Column) -> Column:
     ends = F.array_append(F.col("spans.start"), F.octet_length(text))
     parts = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start).cast("string"))
     return F.array_join(parts, "").cast("binary")
+
+
+def _reported_quotes(text: Column) -> Column:
+    def quote(span: Column) -> Column:
+        return F.make_valid_utf8(F.substring(text, span.start + 1, span.end - span.start).cast("string"))
+
+    return F.transform("reported", quote)

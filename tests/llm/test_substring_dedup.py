@@ -12,7 +12,7 @@ from shelfline.llm.queries import repeated_substrings
 from shelfline.llm.substring_dedup import Sharding, remove_repeated_substrings
 from shelfline.llm.suffix_array import adjacent_prefixes, suffix_array
 from tests.llm.support import by_id, frame, odd_documents, odd_frame, prose, sample_texts
-from tests.support import data_dir
+from tests.support import data_dir, rows_of
 
 
 def brute_force(texts, length):
@@ -74,14 +74,29 @@ def test_a_cut_character_stays_in_the_bytes_and_is_replaced_in_the_text(spark):
     assert (found[1].kept, found[1].text) == (b"\xa9!", "�!")
 
 
-def test_odd_rows_and_no_rows(spark):
-    assert outcome(remove_repeated_substrings(odd_frame(spark))) == brute_force(odd_documents(), 400)
-    assert remove_repeated_substrings(frame(spark, [])).count() == 0
+def test_shorter_repeats_are_quoted_but_stay(spark):
+    short, long = prose(1, 200)[:250], prose(2, 200)[:420]
+    texts = {1: f"<{short}>", 2: f"[{short}]{long}", 3: f"{long}!", 4: prose(3, 200)}
+    found = remove_repeated_substrings(frame(spark, texts.items()), report_length=200)
+    assert outcome(found) == brute_force(texts, 400)
+    assert rows_of(found, "doc_id", "repeats") == [(1, [short]), (2, [short, long]), (3, [long]), (4, [])]
+
+
+@pytest.mark.parametrize("report_length", [None, 200])
+def test_odd_rows_and_no_rows(spark, report_length):
+    found = remove_repeated_substrings(odd_frame(spark), report_length=report_length)
+    assert outcome(found) == brute_force(odd_documents(), 400)
+    assert remove_repeated_substrings(frame(spark, []), report_length=report_length).count() == 0
 
 
 def test_the_query_covers_the_sample_corpus(spark):
-    expected = {
-        doc_id: (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, (size, spans, kept) in brute_force(sample_texts(), 400).items()
-    }
+    texts, expected = sample_texts(), {}
+    shorter = brute_force(texts, 200)
+    for doc_id, (size, spans, kept) in brute_force(texts, 400).items():
+        passages = sum(len(texts[doc_id].encode()[start:end].split()) > 50 for start, end in shorter[doc_id][1])
+        removed = size - len(kept)
+        expected[doc_id] = (
+            *(doc_id, size, removed, len(spans), hashlib.sha256(kept).hexdigest()),
+            *(passages, removed + passages > 0, removed / max(size, 1), kept.decode(errors="replace")),
+        )
     assert by_id(repeated_substrings(spark, data_dir("sf0.001"))) == expected
