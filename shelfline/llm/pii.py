@@ -14,12 +14,15 @@ boundaries of the value and validates it. Text away from any anchor is never loo
 | iban | after its cue, an international account number that passes the mod-97 check |
 | account | after a cue such as "account no" or "SSN", an identifier with 6 to 20 digits |
 | secret | after a cue such as "password", and ``=`` or ``:``, a value that is quoted or has a digit |
+| bearer | after "Bearer", an access token of at least 16 characters with a digit |
+| ipv6 | a valid address of at least three groups, with a digit, that no letter or digit adjoins |
 
 Candidates of one kind are leftmost and never overlap. One that fails validation is dropped whole.
 """
 
 from __future__ import annotations
 
+import ipaddress
 import string
 from collections.abc import Callable, Collection
 from functools import cache
@@ -27,15 +30,14 @@ from urllib.parse import parse_qs
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shelfline.llm.batches import Columns, map_slices
 from shelfline.llm.corpus import texts_of
 
 SPANS = "spans array<struct<kind: string, start: int, end: int>>"
 
-# The words that announce each kind of value, matched in lower case, upper case and capitalised.
+# The words that announce each kind of value, matched in any case.
 URL_SCHEMES = ("http://", "https://", "ftp://", "sftp://", "ssh://", "mysql://", "postgres://", "postgresql://")
 ACCOUNT_CUES = ("account", "acct", "customer id", "passport", "ssn", "social security", "tax id")
 SECRET_CUES = ("api_key", "api-key", "apikey", "access_key", "secret_key", "secret", "password", "passwd", "token")
@@ -52,6 +54,8 @@ _LABEL = _ALPHANUMERIC | {"-"}
 _MAILBOX = _ALPHANUMERIC | set("._%+-")
 _DIALLED = DIGITS | set(" ().-")
 _UNQUOTED = _ALPHANUMERIC | set(string.punctuation) - set("\"'<>`")
+_TOKEN = _ALPHANUMERIC | set("-._~+/=")
+_IPV6 = frozenset(string.hexdigits + ":.")
 # One more than the 34 characters and 8 spaces of the longest IBAN, so that a group cut here is too long.
 _IBAN_REACH = 43
 
@@ -86,15 +90,15 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     return map_slices(texts_of(docs), scan, f"doc_id bigint, {SPANS}, text string")
 
 
-def marker(kind: Column) -> Column:
-    """What :func:`redact_personal_data` writes in place of a span."""
-    return F.format_string("<%s>", kind)
+def masks(text: str) -> list[tuple[int, int, str]]:
+    """The edits ``(start, end, marker)`` that :func:`redact_personal_data` makes to a text."""
+    return [(start, end, f"<{kind}>") for kind, start, end in find_spans(text)]
 
 
 def find_spans(text: str) -> list[Span]:
     found: dict[str, list[Span]] = {kind: [] for kind in _KINDS}
     parsed_to = dict.fromkeys(_KINDS, 0)
-    for last, (length, kinds) in _automaton().iter(text):
+    for last, (length, kinds) in _automaton().iter(text.encode().lower().decode()):
         anchor = last + 1 - length
         for kind in kinds:
             if anchor >= parsed_to[kind]:
@@ -176,12 +180,16 @@ def _iban(text: str, cue: int, after: int, _floor: int) -> Candidate:
 
 
 def _account(text: str, cue: int, after: int, _floor: int) -> Candidate:
-    start = _skip(text, after, " .:#")
-    if start == after or text[cue - 1 : cue].isalpha():
+    if text[cue - 1 : cue].isalpha():
         return cue, after, False
+    start = _skip(text, after, " .:#=_")
     if text[start : (word_end := _skip(text, start, _LETTERS))].lower() in NUMBER_WORDS:
-        start = _skip(text, word_end, " .:#")
+        start = _skip(text, word_end, " .:#=")
+    if start == after:
+        return cue, after, False
     end, _ = _groups(text, start, _CODE, "-")
+    if _count_digits(text[start:end]) < 6:
+        end, _ = _groups(text, start, DIGITS, " ", most=20)
     return (start, end, True) if 6 <= _count_digits(text[start:end]) <= 20 else (cue, after, False)
 
 
@@ -195,6 +203,26 @@ def _secret(text: str, cue: int, after: int, _floor: int) -> Candidate:
     return start, end, end - start >= 8 and (is_quoted or _count_digits(text[start:end]) > 0)
 
 
+def _bearer(text: str, _cue: int, after: int, _floor: int) -> Candidate:
+    token = text[after : _skip(text, after, _TOKEN)].rstrip(".")
+    return after, after + len(token), len(token) >= 16 and _count_digits(token) > 0
+
+
+def _ipv6(text: str, colon: int, after: int, floor: int) -> Candidate:
+    start, reached = colon, _skip(text, after, _IPV6)
+    while start > floor and text[start - 1] in string.hexdigits:
+        start -= 1
+    address = text[start:reached].rstrip(".")
+    stands_alone = not (text[start - 1 : start].isalnum() or text[reached : reached + 1].isalnum())
+    if not (stands_alone and _count_digits(address) and len(address.replace(":", " ").split()) >= 3):
+        return start, reached, False
+    try:
+        ipaddress.IPv6Address(address)
+    except ValueError:
+        return start, reached, False
+    return start, start + len(address), True
+
+
 def _count_digits(value: str) -> int:
     return sum(map(DIGITS.__contains__, value))
 
@@ -209,16 +237,18 @@ _KINDS: dict[str, tuple[Collection[str], Parser]] = {
     "iban": (["iban"], _iban),
     "account": (ACCOUNT_CUES, _account),
     "secret": (SECRET_CUES, _secret),
+    "bearer": (["bearer "], _bearer),
+    "ipv6": ([":"], _ipv6),
 }
+KINDS = tuple(_KINDS)
 
 
 @cache
 def _automaton() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for kind, (anchors, _) in _KINDS.items():
-        cases = str.lower, str.upper, str.title, str.capitalize
-        for spelling in {case(anchor) for anchor in anchors for case in cases}:
-            _, kinds = automaton.get(spelling, (0, ()))
-            automaton.add_word(spelling, (len(spelling), (*kinds, kind)))
+        for anchor in anchors:
+            _, kinds = automaton.get(anchor, (0, ()))
+            automaton.add_word(anchor, (len(anchor), (*kinds, kind)))
     automaton.make_automaton()
     return automaton

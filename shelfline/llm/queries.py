@@ -16,10 +16,10 @@ from shelfline.llm.jaccard_join import near_duplicate_classes
 from shelfline.llm.line_chunks import remove_repeated_chunks
 from shelfline.llm.passage_dedup import remove_repeated_passages
 from shelfline.llm.periodic_runs import collapse_periodic_runs
-from shelfline.llm.pii import find_personal_data, marker
+from shelfline.llm.pii import KINDS, find_personal_data, masks
 from shelfline.llm.quality import select_quality
 from shelfline.llm.substring_dedup import remove_repeated_substrings
-from shelfline.llm.token_counts import apply_edits, count_tokens
+from shelfline.llm.token_counts import count_and_edit
 from shelfline.llm.token_store import TokenStore
 from shelfline.llm.vector_codes import compress_vectors
 from shelfline.llm.vocabulary import vocabulary_file
@@ -44,19 +44,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and a digest of each document's base spans, and all its ``spans`` as ``kind:start:end``."""
+    """Counts and a digest of each document's base spans, all ``spans`` as ``kind:start:end``, and the other counts."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
+    def counted(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}")
+
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     return find_personal_data(read_table(spark, data_dir)).select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
+        *map(counted, BASE_KINDS),
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        *(counted(kind) for kind in KINDS if kind not in BASE_KINDS),
+        F.expr("bigint(size(spans)) AS n_spans"),
+        F.expr("size(spans) > 0 AS has_personal_data"),
     )
 
 
@@ -113,9 +119,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def redaction_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's tokens as it is and once its personal data is masked, recounting only around the masks."""
     docs, ranks = read_table(spark, data_dir), vocabulary_file(RANKS, tokenizer_dir)
-    spans = find_personal_data(docs).select("doc_id", F.inline("spans"))
-    masks = spans.withColumn("replacement", marker(F.col("kind")))
-    return apply_edits(count_tokens(docs, ranks), masks, ranks).selectExpr(
+    return count_and_edit(docs, masks, ranks).selectExpr(
         "doc_id", "n_tokens_before AS n_tokens", "n_tokens AS n_tokens_redacted", "n_edits", "n_recounted_chars"
     )
 

@@ -9,7 +9,7 @@ edit finds its leaves by the character sums, encodes only those again, and corre
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from itertools import accumulate, chain, pairwise, zip_longest
 
 import numpy as np
@@ -24,6 +24,15 @@ from shelfline.llm.corpus import attach, texts_of
 TREES = "doc_id bigint, text string, n_tokens bigint, char_sums array<int>, token_sums array<int>"
 LEAF_CHARS = 256
 
+# The start and end of a range of code points, and its replacement.
+Edit = tuple[int, int, str]
+
+_EDITED_TREES = f"{TREES}, n_tokens_before bigint, n_edits bigint, n_recounted_chars bigint"
+_SUMS = pa.list_(pa.int32())
+_TREE_FIELDS = pa.schema(
+    {"doc_id": pa.int64(), "text": pa.string(), "n_tokens": pa.int64(), "char_sums": _SUMS, "token_sums": _SUMS}
+)
+
 # All ASCII but letters and digits, and the commas and stops of Chinese and Japanese.
 _PUNCTUATION = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F、。！，：；？"
 _SEAM = re.compile(rf"\S[ \n]|[^\W_][{_PUNCTUATION}]")
@@ -36,16 +45,23 @@ def count_tokens(docs: DataFrame, ranks_file: str, leaf_chars: int = LEAF_CHARS)
     empty text has no tokens. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(TreeBpe.from_file(ranks_file))
+    return map_slices(texts_of(docs), lambda batch: _build(shared.value, leaf_chars, batch).columns, TREES)
+
 
-    def build(batch: pa.RecordBatch) -> Columns:
-        leaves = [_cut(text, leaf_chars) for text in batch["text"].to_pylist()]
-        counts = _count(shared.value, list(chain.from_iterable(leaves)))
-        bounds = pairwise(accumulate(map(len, leaves), initial=0))
-        token_sums = [_subtree_sums(counts[start:end]) for start, end in bounds]
-        char_sums = [_subtree_sums(list(map(len, own))) for own in leaves]
-        return batch["doc_id"], batch["text"], [sums[1] for sums in token_sums], char_sums, token_sums
+def count_and_edit(
+    docs: DataFrame, propose: Callable[[str], Iterable[Edit]], ranks_file: str, leaf_chars: int = LEAF_CHARS
+) -> DataFrame:
+    """:func:`count_tokens`, then :func:`apply_edits` with the edits that ``propose`` finds in each text.
+
+    Every row gets just its own edits, whether its id is null, shared or unique. Nothing is shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(TreeBpe.from_file(ranks_file))
 
-    return map_slices(texts_of(docs), build, TREES)
+    def build_and_update(batch: pa.RecordBatch) -> Columns:
+        edits = [set(propose(text)) for text in batch["text"].to_pylist()]
+        return _update(shared.value, leaf_chars, _build(shared.value, leaf_chars, batch), edits)
+
+    return map_slices(texts_of(docs), build_and_update, _EDITED_TREES)
 
 
 def apply_edits(trees: DataFrame, edits: DataFrame, ranks_file: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
@@ -60,27 +76,36 @@ def apply_edits(trees: DataFrame, edits: DataFrame, ranks_file: str, leaf_chars:
     shared = trees.sparkSession.sparkContext.broadcast(TreeBpe.from_file(ranks_file))
 
     def update(batch: pa.RecordBatch) -> Columns:
-        touched = np.flatnonzero(batch["edits"].is_valid())
-        stored = batch.drop_columns("edits")
-        updated = []
-        for row in batch.take(touched).to_pylist():
-            tree = CountTree(row["text"], row["char_sums"], row["token_sums"], shared.value, leaf_chars)
-            # From the right, so that the offsets of the edits still to come hold.
-            recounted = sum(tree.replace(*edit) for edit in reversed(_disjoint(row["edits"], len(row["text"]))))
-            updated.append(row | tree.columns() | {"n_recounted_chars": recounted})
-        sources = np.arange(len(batch))
-        sources[touched] = len(batch) + np.arange(len(touched))
-        return pa.concat_batches([stored, pa.RecordBatch.from_pylist(updated, stored.schema)]).take(sources).columns
+        edits = [[tuple(edit.values()) for edit in own or ()] for own in batch["edits"].to_pylist()]
+        return _update(shared.value, leaf_chars, batch.drop_columns("edits"), edits)
 
     edit = F.expr("struct(bigint(start) AS start, bigint(end) AS end, coalesce(replacement, '') AS replacement)")
     listed = edits.dropna(subset=["doc_id", "start", "end"]).groupBy("doc_id").agg(F.collect_set(edit).alias("edits"))
-    rows = attach(trees.select("doc_id", "text", "n_tokens", "char_sums", "token_sums"), listed).selectExpr(
-        "*",
-        "n_tokens AS n_tokens_before",
-        "bigint(zeroifnull(array_size(edits))) AS n_edits",
-        "0L AS n_recounted_chars",
-    )
-    return map_slices(rows, update, f"{TREES}, n_tokens_before bigint, n_edits bigint, n_recounted_chars bigint")
+    return map_slices(attach(trees.select(*_TREE_FIELDS.names), listed), update, _EDITED_TREES)
+
+
+def _build(bpe: TreeBpe, leaf_chars: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    leaves = [_cut(text, leaf_chars) for text in batch["text"].to_pylist()]
+    counts = _count(bpe, list(chain.from_iterable(leaves)))
+    bounds = pairwise(accumulate(map(len, leaves), initial=0))
+    token_sums = [_subtree_sums(counts[start:end]) for start, end in bounds]
+    char_sums = [_subtree_sums(list(map(len, own))) for own in leaves]
+    columns = [batch["doc_id"], batch["text"], [sums[1] for sums in token_sums], char_sums, token_sums]
+    return pa.record_batch(columns, schema=_TREE_FIELDS)
+
+
+def _update(bpe: TreeBpe, leaf_chars: int, trees: pa.RecordBatch, edits: Sequence[Collection[Edit]]) -> Columns:
+    counts = np.array([len(own) for own in edits], np.int64)
+    touched, recounted, updated = np.flatnonzero(counts), np.zeros_like(counts), []
+    for index, row in zip(touched, trees.take(touched).to_pylist()):
+        tree = CountTree(row["text"], row["char_sums"], row["token_sums"], bpe, leaf_chars)
+        # From the right, so that the offsets of the edits still to come hold.
+        recounted[index] = sum(tree.replace(*edit) for edit in reversed(_disjoint(edits[index], len(row["text"]))))
+        updated.append(row | tree.columns())
+    sources = np.arange(len(trees))
+    sources[touched] = len(trees) + np.arange(len(touched))
+    edited = pa.concat_batches([trees, pa.RecordBatch.from_pylist(updated, trees.schema)]).take(sources)
+    return *edited.columns, trees["n_tokens"], counts, recounted
 
 
 class CountTree:
@@ -162,9 +187,9 @@ def _subtree_sums(values: Sequence[int]) -> list[int]:
     return sums
 
 
-def _disjoint(edits: list[dict], length: int) -> list[tuple[int, int, str]]:
+def _disjoint(edits: Iterable[Edit], length: int) -> list[Edit]:
     clipped, reached = [], 0
-    for start, end, replacement in sorted((edit["start"], edit["end"], edit["replacement"]) for edit in edits):
+    for start, end, replacement in sorted(edits):
         start = min(max(start, reached), length)
         reached = min(max(end, start), length)
         clipped.append((start, reached, replacement))

@@ -7,7 +7,7 @@ import time
 
 import pytest
 
-from shelfline.llm.pii import find_personal_data, find_spans, redact_personal_data
+from shelfline.llm.pii import KINDS, find_personal_data, find_spans, redact_personal_data
 from shelfline.llm.queries import BASE_KINDS, personal_data
 from tests.llm.support import by_id, frame, odd_frame, odd_rows, sample_texts
 from tests.support import data_dir, rows_of
@@ -69,6 +69,11 @@ def test_the_parsers_agree_with_regular_expressions_on_random_text():
         ("on account of 1234567 ants; accounts 1234567", []),
         ('API_KEY = "made-up-key"; password: made4test', [("secret", "made-up-key"), ("secret", "made4test")]),
         ("the secret: perseverance", []),
+        ("İ apiKey=abcd1234efgh", [("secret", "abcd1234efgh")]),
+        ("account 1234 5678 90 and AccountNo: 12345678", [("account", "1234 5678 90"), ("account", "12345678")]),
+        ("Bearer made.up-token_01234. The bearer responsibilities-in-full", [("bearer", "made.up-token_01234")]),
+        ("from [2001:db8::8a2e:7334] or 2001:DB8::1.", [("ipv6", "2001:db8::8a2e:7334"), ("ipv6", "2001:DB8::1")]),
+        ("at 12:30:45, std::vector, x[1::2], 00:1a:2b:3c:4d:5e", []),
     ],
     ids=lambda value: value[:24] if isinstance(value, str) else "",
 )
@@ -84,7 +89,7 @@ def test_the_longest_iban_is_found_unless_it_runs_on():
     assert find_spans(text + "0") == find_spans(text + "000") == []
 
 
-@pytest.mark.parametrize("anchor", ["IBAN", "a@", "+1", "1.", "http://", "token=", "SSN:", "SSN#1-", "ACCT-"])
+@pytest.mark.parametrize("anchor", ["IBAN", "a@", "+1", "1.", "http://", "token=", "SSN:", "SSN#1-", "ACCT-", "1:"])
 def test_a_long_text_of_nothing_but_anchors_is_not_read_again_for_each(anchor):
     started = time.process_time()
     find_spans(anchor * 20_000)
@@ -110,3 +115,6 @@ def test_the_query_reports_the_base_spans_of_every_document(spark):
         assert found[doc_id].base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert found[doc_id].spans.startswith(listed)
         assert found[doc_id][1:5] == tuple(sum(span[0] == kind for span in spans) for kind in BASE_KINDS)
+        kinds = [kind for kind, _, _ in find_spans(text)]
+        assert [found[doc_id][f"n_{kind}"] for kind in KINDS] == list(map(kinds.count, KINDS))
+        assert (found[doc_id].n_spans, found[doc_id].has_personal_data) == (len(kinds), bool(kinds))

@@ -9,7 +9,7 @@ from shelfline.llm.token_counts import apply_edits, count_tokens
 from shelfline.llm.vocabulary import pre_tokens, vocabulary_file
 from shelfline.sources.folders import materialise
 from tests.llm.support import by_id, frame, odd_frame, odd_rows, prose, sample_texts, tiktoken_encoding, tricky_texts
-from tests.support import assert_same_rows, data_dir, rows_of
+from tests.support import assert_same_rows, data_dir, physical_plan, rows_of
 
 
 def full_count(text):
@@ -79,3 +79,14 @@ def test_the_query_counts_the_original_and_the_redacted_texts(spark):
     expected = [(doc_id, full_count(texts[doc_id]), full_count(redacted[doc_id].text)) for doc_id in texts]
     assert_same_rows(found, expected)
     assert any(before != after for _, before, after in found)
+
+
+def test_the_query_masks_each_row_by_its_own_text_without_a_shuffle(spark, tmp_path):
+    # The address is made up for the test.
+    personal, masked, clean = "Write to kim.lee@example.org", "Write to <email>", "Nothing to hide in this longer line"
+    docs = frame(spark, [(None, personal), (1, personal), (1, clean), (2, None)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = redaction_token_counts(spark, str(tmp_path))
+    expected = [(None, full_count(masked), 1), (1, full_count(masked), 1), (1, full_count(clean), 0), (2, 0, 0)]
+    assert_same_rows(rows_of(found, "doc_id", "n_tokens_redacted", "n_edits"), expected)
+    assert "Exchange" not in physical_plan(found)
