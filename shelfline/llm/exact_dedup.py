@@ -17,7 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfline.llm.corpus import ascii_lower, texts_of
+from shelfline.operators.bloom import BloomFilter
 from shelfline.operators.relational import lookup
+from shelfline.operators.salting import salted_lookup
 from shelfline.session import overridden
 from shelfline.sources.folders import Folder, Workspace, materialise
 from shelfline.sources.stored import no_rows
@@ -30,6 +32,9 @@ _LEDGER = {
     "mismatches": f"locator {_LOCATOR}, variant string",
 }
 
+# Up to this many files with hits are picked out by name. With more, all files are scanned for the same rows.
+_MOST_LISTED_FILES = 10_000
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,7 +50,9 @@ class DuplicateStream:
     """Deduplicates the Parquet files at ``source``, a file or a folder that may keep growing.
 
     ``folder`` holds the checkpoint and the ledger, so a later run reads only new files and still
-    knows every earlier text. Source files must stay where they are, since locators point into them.
+    knows every earlier text. Source files must stay as they are, since locators point into them; a
+    batch that meets a changed one fails, and goes through once the file is restored.
+
     A micro-batch reads at most ``batch_bytes`` of new files, plus the old files that its hits are in.
     """
 
@@ -112,7 +119,7 @@ class DuplicateStream:
             arrivals = lookup(arrived, state.toDF("digest", "first_id", "original"), ["digest"])
             staged = self._folder / f"staged-{uuid.uuid4().hex}"
             arrivals.write.parquet((staged / "arrivals").path)
-            hits = self._read(staged, "arrivals").where("locator != original").select("locator", "original")
+            hits = self._read(staged, "arrivals").where("locator != original").drop("doc_id", "first_id")
             self._mismatches(hits, work).write.parquet((staged / "mismatches").path)
             staged.move_to(entry)
 
@@ -123,15 +130,27 @@ class DuplicateStream:
         return self._spark.read.schema(schema).parquet((entries / table).path)
 
     def _mismatches(self, pairs: DataFrame, work: Workspace) -> DataFrame:
-        """The hits whose bytes differ from the first text of their digest; their own text then tells them apart."""
-        wanted = pairs.selectExpr("explode(array(locator, original)) AS locator").distinct()
-        files = [row.file for row in wanted.select("locator.file").distinct().collect()]
+        """The hits whose bytes differ from the first text of their digest; their own text then tells them apart.
+
+        If either text is no longer in its place, the batch fails: no hit counts as a copy unseen.
+        """
+        wanted = pairs.selectExpr("explode(array(locator, original)) AS locator", "digest").distinct()
         source = self._spark.read.schema(_DOCUMENTS).parquet(self._source, recursiveFileLookup=True)
-        located = _located(source.where(F.col("_metadata.file_path").isin(files)))
-        fetched = located.join(wanted.hint("shuffle_hash"), "locator", "left_semi")
-        texts = work.store(fetched.select("locator", _normalised("text").alias("text")), "texts")
-        compared = pairs.join(texts, "locator").join(texts.toDF("original", "original_text"), "original")
-        return compared.where("text != original_text").selectExpr("locator", "concat('=', text) AS variant")
+        files = [row.file for row in wanted.select("locator.file").distinct().take(_MOST_LISTED_FILES + 1)]
+        if len(files) <= _MOST_LISTED_FILES:
+            source = source.where(F.col("_metadata.file_path").isin(files))
+        fetched = (
+            BloomFilter(wanted, ["locator"])
+            .keep(_located(source))
+            .join(wanted.hint("shuffle_hash"), "locator")
+            .withColumn("text", _normalised("text"))
+        )
+        is_intact = _digest(F.col("text")) == F.col("digest")
+        texts = work.store(fetched.select("locator", F.when(is_intact, F.col("text")).alias("text")), "texts")
+        originals = salted_lookup(pairs, texts.toDF("original", "original_text"), ["original"], ["locator"])
+        lost = F.expr("raise_error(IF(text IS NULL, locator, original).file || ' has changed since it was taken in')")
+        differing = originals.join(texts, "locator", "left").where(F.coalesce(F.expr("text != original_text"), lost))
+        return differing.selectExpr("locator", "concat('=', text) AS variant")
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:

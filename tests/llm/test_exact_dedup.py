@@ -1,5 +1,10 @@
+import hashlib
+import random
+from collections import defaultdict
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -49,6 +54,40 @@ def test_equal_digests_of_different_bytes_are_not_copies(deliver, monkeypatch):
     assert rows_of(found, "doc_id", "keep_id") == [(1, 4), (2, 3), (3, 3), (4, 4), (5, 5)]
 
 
+@pytest.mark.parametrize("changed", [[], ["dog", "cat"]], ids=["emptied", "reordered"])
+def test_a_hit_whose_original_has_moved_fails_until_the_file_is_restored(tmp_path, output, changed):
+    def write(name, first_id, texts):
+        columns = [range(first_id, first_id + len(texts)), texts]
+        pq.write_table(pa.table(columns, schema=pa.schema({"doc_id": pa.int64(), "text": pa.string()})), landing / name)
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    stream = DuplicateStream(str(landing), output)
+    write("first.parquet", 1, ["cat", "dog"])
+    stream.catch_up()
+    write("first.parquet", 1, changed)
+    write("second.parquet", 3, ["cat"])
+    with pytest.raises(StreamingQueryException, match="first.parquet has changed"):
+        stream.catch_up()
+    write("first.parquet", 1, ["cat", "dog"])
+    assert rows_of(stream.catch_up().decisions(), "doc_id", "kept") == [(1, False), (2, True), (3, True)]
+
+
+@pytest.mark.parametrize("listed_files", [1, 10_000])
+def test_agrees_with_a_dictionary_however_many_files_have_hits(deliver, monkeypatch, listed_files):
+    monkeypatch.setattr(exact_dedup, "_MOST_LISTED_FILES", listed_files)
+    rng, groups = random.Random(2), defaultdict(list)
+    rows = [(doc_id, "".join(rng.choices("aAéÉ ", k=rng.randint(0, 4)))) for doc_id in rng.sample(range(999), 400)]
+    for doc_id, text in rows:
+        groups[text.encode().lower()].append(doc_id)
+    deliver(*rows[:200])
+    assert rows_of(deliver(*rows[200:]), *DECISION, "text_sha256") == sorted(
+        (doc_id, max(ids), len(ids), doc_id == max(ids), hashlib.sha256(text).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    )
+
+
 def test_a_batch_that_fails_after_its_ledger_entry_counts_once(deliver, monkeypatch):
     record = DuplicateStream._record
 
