@@ -31,13 +31,8 @@ from shelfline.sources.folders import Workspace, materialise
 MAX_LABELS = 1_000_000
 BUCKETS = 1 << 16
 
-# Weights are those of a passage with this many features, 128 words, so that length does not decide.
-_PASSAGE_FEATURES = 512
-# Every text is taken to have this many neutral features besides, so that one odd word cannot sink a short one.
-_NEUTRAL_FEATURES = 64
 # Both models count every bucket this often besides, which draws the ratio of a rare one towards 1.
-_PRIOR_COUNT = 5.0
-_LEAST_LOG_RATIO = -8.0
+PRIOR_COUNT = 5.0
 
 # What a shape keeps of a byte: letters and digits are reduced to their class, other ASCII stays.
 _BYTE_CLASS = np.arange(256, dtype=np.uint64)
@@ -46,29 +41,59 @@ _BYTE_CLASS[ord("A") : ord("Z") + 1] = ord("A")
 _BYTE_CLASS[ord("a") : ord("z") + 1] = _BYTE_CLASS[0x80:] = ord("a")
 
 
+@dataclass(frozen=True)
+class Tempering:
+    """How the likelihood ratio, which grows with a text's length, becomes a weight that compares any two texts.
+
+    A text weighs as much as a passage of ``passage_features`` (four to a word) with its mean log ratio.
+    That mean takes in ``neutral_features`` more, so that one odd word cannot sink a short text, and
+    counts no feature as less than ``least_log_ratio``.
+    """
+
+    passage_features: int = 512
+    neutral_features: int = 64
+    least_log_ratio: float = -8.0
+
+
 def select_quality(
-    docs: DataFrame, labels: DataFrame, *, size: int | None = None, max_labels: int = MAX_LABELS, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    size: int | None = None,
+    resample_share: float | None = None,
+    tempering: Tempering | None = None,
+    max_labels: int = MAX_LABELS,
+    seed: int = 0,
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``log_weight``, its ``rank`` in the draw and whether it is ``kept``.
+    """For every row: ``doc_id``, ``log_ratio``, ``log_weight``, its ``rank`` in the draw and whether it is ``kept``.
 
     ``labels`` (``doc_id``, ``quality`` 0 or 1) name the target text; of more than ``max_labels``,
-    a fixed random sample is used. ``size`` rows are drawn. By default that is as many as have a
-    weight above the cut which best separates the good labels from the bad, so the draw acts as a
-    classifier. Without labels of both kinds there is no cut, and every row with words is drawn.
+    a fixed random sample is used. ``log_ratio`` is the plain ratio of the text's two likelihoods, and
+    ``log_weight`` is that after :class:`Tempering`. ``size`` rows are drawn by the latter. By default
+    that is as many as have a weight above the cut which best separates the good labels from the bad,
+    so the draw acts as a classifier. Without labels of both kinds there is no cut, and every row with
+    words is drawn.
 
-    A null or blank text has no weight and is never kept. Repeated rows and rows without an id are
+    With ``resample_share``, that share of the rows is also drawn by the plain ratio, which gives a
+    sample distributed like the target: ``resample_rank`` and ``resampled``.
+
+    A null or blank text has no weight and is never drawn. Repeated rows and rows without an id are
     each weighed; ties go to the lower id. Labels with nulls are ignored, and a document that is
-    labelled both ways counts as bad. The draw depends on ``seed`` and the ids, not on partitioning.
+    labelled both ways counts as bad. The draws depend on ``seed`` and the ids, not on partitioning.
     """
     with Workspace(docs.sparkSession, "quality") as work:
         known = labels.dropna(subset=["doc_id", "quality"]).groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
         sample = known.agg(F.expr("min(int(quality)) > 0 AS is_target")).orderBy(F.xxhash64("doc_id"), "doc_id")
         labelled = F.broadcast(work.store(sample.limit(max_labels), "labels"))
         model = ImportanceModel.fit(texts_of(docs).join(labelled, "doc_id", "left"))
-        weighted = work.store(model.weigh(docs), "weights")
+        weighted = work.store(model.weigh(docs, tempering), "weights")
         if size is None:
             size = weighted.where(F.col("log_weight") >= _best_cut(weighted.join(labelled, "doc_id"))).count()
-        return materialise(gumbel_top_k(weighted, size, seed), "selection")
+        drawn = gumbel_top_k(weighted, size, seed)
+        if resample_share is not None:
+            share = math.ceil(resample_share * weighted.count())
+            drawn = gumbel_top_k(drawn, share, seed, "log_ratio", ("resample_rank", "resampled"))
+        return materialise(drawn, "selection")
 
 
 @dataclass(frozen=True)
@@ -78,35 +103,40 @@ class ImportanceModel:
     log_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, buckets: int = BUCKETS) -> ImportanceModel:
+    def fit(cls, docs: DataFrame, buckets: int = BUCKETS, prior_count: float = PRIOR_COUNT) -> ImportanceModel:
         """Fit the raw model to every ``text``, and the target model to those where ``is_target`` is true."""
         rows = docs.selectExpr("coalesce(text, '') AS text", "is_target <=> true AS is_target")
         counts = map_partitions(rows, partial(_count_features, buckets), "bucket int, raw bigint, target bigint")
         totals = counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
         raw, target = (np.bincount(totals["bucket"], totals[name], buckets) for name in ("raw", "target"))
         expected = raw * target.sum() / max(raw.sum(), 1)
-        return cls(np.maximum(np.log((target + _PRIOR_COUNT) / (expected + _PRIOR_COUNT)), _LEAST_LOG_RATIO))
+        return cls(np.log((target + prior_count) / (expected + prior_count)))
 
-    def weigh(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``log_weight`` of every row, from its whole text; null if it has no words."""
-        return map_slices(texts_of(docs), self._weigh, "doc_id bigint, log_weight double")
+    def weigh(self, docs: DataFrame, tempering: Tempering | None = None) -> DataFrame:
+        """``doc_id``, ``log_ratio`` and ``log_weight`` of every row, from its whole text; null if it has no words."""
+        kernel = partial(self._weigh, tempering or Tempering())
+        return map_slices(texts_of(docs), kernel, "doc_id bigint, log_ratio double, log_weight double")
 
-    def _weigh(self, batch: pa.RecordBatch) -> Columns:
+    def _weigh(self, tempering: Tempering, batch: pa.RecordBatch) -> Columns:
         owners, features = _features(batch["text"], len(self.log_ratios))
-        counts = np.bincount(owners, minlength=len(batch))
-        means = np.bincount(owners, self.log_ratios[features], len(batch)) / (counts + _NEUTRAL_FEATURES)
-        return batch["doc_id"], pa.array(means * _PASSAGE_FEATURES, mask=counts == 0)
+        counts, ratios = np.bincount(owners, minlength=len(batch)), self.log_ratios[features]
+        plain = np.bincount(owners, ratios, len(batch))
+        floored = np.bincount(owners, np.maximum(ratios, tempering.least_log_ratio), len(batch))
+        tempered = floored / np.maximum(counts + tempering.neutral_features, 1) * tempering.passage_features
+        return batch["doc_id"], *(pa.array(values, pa.float64(), counts == 0) for values in (plain, tempered))
 
 
-def gumbel_top_k(weighted: DataFrame, size: int, seed: int = 0) -> DataFrame:
-    """Add each row's ``rank`` by ``log_weight`` plus Gumbel noise, and whether it is among the ``size`` ``kept``.
+def gumbel_top_k(
+    weighted: DataFrame, size: int, seed: int = 0, weight: str = "log_weight", names: tuple[str, str] = ("rank", "kept")
+) -> DataFrame:
+    """Add, as ``names``, each row's rank by its log ``weight`` plus Gumbel noise and whether it is within ``size``.
 
     The noise is a hash of the id, so a task that is run again draws the same.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / float(1 << 52)
-    keyed = weighted.select("doc_id", "log_weight", (F.col("log_weight") - F.log(-F.log(uniform))).alias("key"))
-    ranked = with_running_totals(keyed, [], [F.desc_nulls_last("key"), F.asc("doc_id")], "log_weight")
-    return ranked.selectExpr("doc_id", "log_weight", "rank", f"rank <= {size} AND log_weight IS NOT NULL AS kept")
+    keyed = weighted.select(F.struct("*").alias("row"), (F.col(weight) - F.log(-F.log(uniform))).alias("key"))
+    ranked = with_running_totals(keyed, [], [F.desc_nulls_last("key"), F.asc("row.doc_id")], "key")
+    return ranked.selectExpr("row.*", f"rank AS {names[0]}", f"rank <= {size} AND key IS NOT NULL AS {names[1]}")
 
 
 def _best_cut(labelled: DataFrame) -> float:

@@ -147,8 +147,11 @@ def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> D
 
 
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's importance weight towards the text that ``labels`` calls good, and whether it is kept."""
-    return select_quality(read_table(spark, data_dir), read_table(spark, data_dir, "labels"))
+    """Each document's importance weight towards the text that ``labels`` calls good, and whether it is kept.
+
+    ``resampled`` marks the quarter of the corpus that a draw by the plain likelihood ratio picks.
+    """
+    return select_quality(read_table(spark, data_dir), read_table(spark, data_dir, "labels"), resample_share=0.25)
 
 
 def periodic_run_report(docs: DataFrame) -> DataFrame:

@@ -1,14 +1,84 @@
 import math
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from shelfline.llm.quality import ImportanceModel, gumbel_top_k, select_quality
+from shelfline.llm.quality import BUCKETS, ImportanceModel, Tempering, gumbel_top_k, select_quality
 from shelfline.llm.queries import quality_selection, read_table
-from tests.llm.support import frame, odd_frame, odd_rows, prose
+from tests.llm.support import frame, odd_frame, odd_rows, prose, sample_texts
 from tests.support import assert_same_rows, data_dir, rows_of
 
+GOLDEN, LONGS = 0x9E3779B97F4A7C15, 1 << 64
+
+
+def mix(value):
+    """The finaliser of SplitMix64."""
+    value %= LONGS
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % LONGS
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % LONGS
+    return value ^ value >> 31
+
+
+def word_hash(word):
+    first, *rest = (mix(int.from_bytes(word[at : at + 8], "little")) for at in range(0, len(word), 8))
+    return mix(first + len(word) + sum(mix(part + 8 * number * GOLDEN) for number, part in enumerate(rest, 1)))
+
+
+def byte_class(byte):
+    character = bytes([byte])
+    if character.islower() or byte > 127:
+        return ord("a")
+    return ord("0" if character.isdigit() else "A" if character.isupper() else character)
+
+
+def buckets_of(text):
+    words = text.encode().split()
+    shapes = [
+        mix((byte_class(word[0]) << 9 | byte_class(word[-1]) << 1 | (word == before)) + GOLDEN)
+        for before, word in pairwise([None, *words])
+    ]
+    unigrams = list(map(word_hash, words)), shapes
+    bigrams = [mix(left * GOLDEN + right) for grams in unigrams for left, right in pairwise(grams)]
+    return [(feature >> 32) * BUCKETS >> 32 for feature in [*unigrams[0], *unigrams[1], *bigrams]]
+
+
+def plain_weights(texts, good_ids, tempering):
+    """Each text's plain log ratio, and each one's tempered weight."""
+    features = {doc_id: buckets_of(text) for doc_id, text in texts.items() if text.encode().split()}
+    raw = Counter(bucket for own in features.values() for bucket in own)
+    target = Counter(bucket for doc_id in good_ids for bucket in features.get(doc_id, ()))
+    share = target.total() / raw.total()
+    ratio = {bucket: math.log((target[bucket] + 5) / (count * share + 5)) for bucket, count in raw.items()}
+
+    def tempered(own):
+        floored = sum(max(ratio[bucket], tempering.least_log_ratio) for bucket in own)
+        return floored / (len(own) + tempering.neutral_features) * tempering.passage_features
+
+    plain = {doc_id: sum(map(ratio.get, own)) for doc_id, own in features.items()}
+    return plain, {doc_id: tempered(own) for doc_id, own in features.items()}
+
+
+def plain_ranks(weights):
+    def key(doc_id):
+        seeded = xxhash.xxh64_intdigest(bytes(4), 42)
+        uniform = ((xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), seeded) >> 12) + 0.5) / 2**52
+        return math.log(-math.log(uniform)) - weights[doc_id], doc_id
+
+    return {doc_id: rank for rank, doc_id in enumerate(sorted(weights, key=key), 1)}
+
+
+def plain_cut(weights, labels):
+    """The middle of the widest gap between labelled weights, in whole numbers, that makes the fewest errors."""
+    known = [(math.floor(weights[doc_id]), is_good) for doc_id, is_good in labels.items() if doc_id in weights]
+    gaps = pairwise(sorted({level for level, _ in known}))
+    rated = ((sum((level > low) == is_good for level, is_good in known), high - low, low, high) for low, high in gaps)
+    *_, low, high = max(rated)
+    return (low + 1 + high) / 2
+
 
 def label_frame(spark, rows):
     return spark.createDataFrame(rows, "doc_id bigint, quality int")
@@ -38,7 +108,8 @@ def test_the_raw_model_and_the_weights_cover_whole_texts(spark):
     # The shouting is made up for the test.
     good, spoiled = prose(1, 3000), prose(1, 3000) + " BUY!!! NOW!!!" * 300
     rows = spark.createDataFrame([(good, True), (spoiled, None)], "text string, is_target boolean")
-    weights = dict(rows_of(ImportanceModel.fit(rows).weigh(frame(spark, [(1, good), (2, spoiled)]))))
+    weighed = ImportanceModel.fit(rows).weigh(frame(spark, [(1, good), (2, spoiled)]))
+    weights = dict(rows_of(weighed, "doc_id", "log_weight"))
     assert weights[1] > 0 > weights[2]
     assert np.allclose(ImportanceModel.fit(rows.where("is_target")).log_ratios, 0)
 
@@ -55,6 +126,24 @@ def test_a_given_size_is_met_among_ties_and_an_empty_table_stays_empty(spark):
     assert select_quality(frame(spark, []), labels).count() == 0
 
 
-def test_the_query_ranks_every_document(spark):
-    ranks = [row["rank"] for row in quality_selection(spark, data_dir("sf0.001")).collect()]
-    assert sorted(ranks) == list(range(1, read_table(spark, data_dir("sf0.001")).count() + 1))
+def test_the_query_agrees_with_plain_python_on_weights_ranks_and_both_draws(spark):
+    folder, texts = data_dir("sf0.001"), sample_texts()
+    labels = dict(rows_of(read_table(spark, folder, "labels"), "doc_id", "quality"))
+    plain, tempered = plain_weights(texts, list(filter(labels.get, labels)), Tempering())
+    ranks, resample_ranks, cut = plain_ranks(tempered), plain_ranks(plain), plain_cut(tempered, labels)
+    size = sum(weight >= cut for weight in tempered.values())
+    found = quality_selection(spark, folder)
+    assert sorted(row["rank"] for row in found.collect()) == list(range(1, len(texts) + 1))
+    expected = [
+        (doc_id, plain[doc_id], tempered[doc_id], ranks[doc_id], ranks[doc_id] <= size, rank, rank <= len(texts) / 4)
+        for doc_id, rank in resample_ranks.items()
+    ]
+    assert_same_rows(rows_of(found.dropna()), expected)
+    assert list(resample_ranks) != sorted(plain, key=plain.get, reverse=True)
+
+
+def test_the_tempering_can_be_chosen(spark):
+    texts = {1: prose(1, 200), 2: prose(2, 9) + " WOW! " * 400, 3: "Éloquently-overlong"}
+    tempering = Tempering(passage_features=1, neutral_features=0, least_log_ratio=-0.5)
+    found = select_quality(frame(spark, texts.items()), label_frame(spark, [(1, 1)]), tempering=tempering)
+    assert_same_rows(rows_of(found, "doc_id", "log_weight"), list(plain_weights(texts, [1], tempering)[1].items()))
