@@ -29,6 +29,7 @@ from shelfline.llm.hashing import run_starts
 from shelfline.llm.parity_sketch import Similarity
 from shelfline.operators.graph import connected_components
 from shelfline.operators.relational import lookup
+from shelfline.operators.salting import per_salt, salts_in_use, with_salt
 from shelfline.sources.folders import Workspace, materialise
 
 NEAR_DUPLICATE = Similarity(width=5, percent=75)
@@ -83,6 +84,7 @@ class _Join:
 
     def __init__(self, documents: DataFrame, similarity: Similarity, tile_bytes: int, work: Workspace) -> None:
         self._similarity = similarity
+        self._tile_bytes = tile_bytes
         self._tile_count = F.ceil(F.sum("weight") / tile_bytes).alias("tiles")
         self._work = work
         with Workspace(documents.sparkSession, "screen") as step:
@@ -99,13 +101,27 @@ class _Join:
         return dealt.selectExpr("leader", "tile", "tile AS partner", "doc_id", "doc_id AS class")
 
     def split_by(self, roots: DataFrame) -> DataFrame:
-        """The members of neighbourhoods of several tiles, their ``class``, and whether it is the largest there."""
+        """The members of neighbourhoods of several tiles, their ``class``, and whether they are ``in_core``.
+
+        No two members of a core need comparing. It is the neighbourhood's largest class or, if they
+        are more, those of its members that :func:`_have_no_larger_partner`, such as the pages of a template.
+        """
         members = self._with_tile_count().where("tiles > 1").join(roots.toDF("doc_id", "root"), "doc_id", "left")
         members = members.selectExpr("leader", "doc_id", "weight", "coalesce(root, doc_id) AS class")
         members = self._work.store(members, "classed")
-        sizes = members.groupBy("leader", "class").count()
-        cores = sizes.groupBy("leader").agg(F.expr("max(struct(count, class)) AS core"))
-        return lookup(members, cores, ["leader"]).withColumn("in_core", F.expr("class = core.class")).drop("core")
+        classes = members.groupBy("leader", "class").agg(F.sum("weight").alias("weight"))
+        largest = F.expr("max(struct(weight, class)) AS core")
+        cores = classes.groupBy("leader").agg(largest, F.sum("weight").alias("total"))
+        members = self._work.store(lookup(members, cores, ["leader"]), "cored")
+        crowded = members.where(F.expr("total - core.weight") > self._tile_bytes)
+        if crowded.isEmpty():
+            return members.selectExpr("leader", "doc_id", "weight", "class", "class = core.class AS in_core")
+        texts = self._suspects.join(crowded.select("doc_id", "class").distinct(), "doc_id")
+        aloof = _have_no_larger_partner(texts, self._similarity, self._work).withColumn("is_aloof", F.lit(True))
+        members = members.join(aloof, "doc_id", "left")
+        weights = members.where("is_aloof").groupBy("leader").agg(F.sum("weight").alias("aloof_weight"))
+        in_core = "IF(aloof_weight > core.weight, is_aloof IS NOT NULL, class = core.class) AS in_core"
+        return lookup(members, weights, ["leader"]).selectExpr("leader", "doc_id", "weight", "class", in_core)
 
     def tile_pairs(self, members: DataFrame) -> DataFrame:
         """Pairs of tiles that bring any two neighbours together, unless both are ``in_core``.
@@ -268,6 +284,29 @@ def _list_blocks(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     return *described, np.concatenate(listed_keys).view(np.int64), np.concatenate(listed_filled)
 
 
+def _have_no_larger_partner(texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """The ``doc_id`` of the ``texts`` that share too few shingles with other classes to link with a set of their size.
+
+    A larger set would need still more. One of any two sets is the smaller, so no two of these link.
+    """
+    with Workspace(texts.sparkSession, "shingles") as step:
+        schema = "doc_id bigint, class bigint, size bigint, shingle bigint"
+        listed = step.store(map_slices(texts, partial(_list_shingles, similarity), schema), "shingles")
+        shingles = with_salt(listed, "doc_id")
+        spread = shingles.groupBy("shingle").agg(F.expr("min(class) < max(class) AS crosses"), salts_in_use())
+        marked = shingles.join(per_salt(spread.where("crosses")), ["shingle", "salt"], "left")
+        counted = marked.groupBy("doc_id", "size").agg(F.count("crosses").alias("shared"))
+        too_few = f"shared * {100 + similarity.percent} < 2 * size * {similarity.percent}"
+        return work.store(counted.where(too_few).select("doc_id"), "aloof")
+
+
+def _list_shingles(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
+    sets = similarity.shingle_sets(batch["text"])
+    sizes = [len(shingles) for shingles in sets]
+    described = np.repeat([batch["doc_id"].to_numpy(), batch["class"].to_numpy(), sizes], sizes, axis=1)
+    return *described, np.concatenate(sets).view(np.int64)
+
+
 def _compare(similarity: Similarity, spanning: bool, tile: pa.Table) -> Columns:
     tile = tile.sort_by("doc_id")
     ids = tile["doc_id"].to_pylist()

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfline.llm import jaccard_join
 from shelfline.llm.crosscheck import NEAR_DUPLICATES
 from shelfline.llm.jaccard_join import near_duplicate_classes, similar_pairs
 from shelfline.llm.parity_sketch import Similarity, bit_sketches
@@ -86,13 +87,32 @@ def test_the_threshold_itself_links_and_links_chain(spark):
 
 
 def test_a_text_links_with_a_shorter_one_that_sends_fewer_probes(spark):
-    # Made up for the test. The last two shingles fall in blocks that the shorter text sends as probes.
+    # Invented words from the sample corpus. The last two shingles fall in blocks that the shorter text probes.
     words = "That this eredsh for, onhe stount onth the anes ntea tioninger reeder. For the".split()
     docs = frame(spark, [(1, " ".join(words)), (2, " ".join(words[:12]))])
     assert sorted(rows_of(near_duplicate_classes(docs))) == [(1, 10, 1), (2, 8, 1)]
     assert rows_of(similar_pairs(docs)[0]) == [(2, 1)]
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair_yet_lose_no_link(spark, monkeypatch):
+    dealt, links = [], jaccard_join._Join.links
+
+    def counted(join, tiles, spanning):
+        dealt[-1] += tiles.count()
+        return links(join, tiles, spanning)
+
+    monkeypatch.setattr(jaccard_join._Join, "links", counted)
+    for pages in (300, 600):
+        dealt.append(0)
+        # Only the few short pages link: with each other, and with those of middling length.
+        own_words = {17: 20, 140: 30, 290: 30, 77: 50, 201: 52}
+        texts = {page: f"{prose(-1, 240)} {prose(page + 2, own_words.get(page, 62))}" for page in range(pages)}
+        found = near_duplicate_classes(frame(spark, texts.items()), tile_bytes=60_000)
+        assert set(rows_of(found)) == brute_force(texts)
+        assert found.where("component_id = 17").count() == len(own_words)
+    assert dealt[1] < 2.5 * dealt[0]
+
+
 def test_many_near_copies_take_one_link_each():
     texts = pa.chunked_array([[f"{prose(1, 100)} copy {number}" for number in range(500)]])
     assert len(list(Similarity().links(texts, np.arange(500)))) == 499
