@@ -52,22 +52,40 @@ windows AS MATERIALIZED (
     FROM (SELECT item_id, {_WORDS} AS words FROM benchmark)
     WHERE len(words) > 0
 ),
+places AS MATERIALIZED (
+    SELECT *,
+           list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead,
+           list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN 12 PRECEDING AND 12 FOLLOWING) AS around
+    FROM (SELECT doc_id, unnest(range(len(words))) AS start, unnest(words) AS word FROM split)
+),
 stretches AS (
-    SELECT doc_id,
-           unnest(range(1, len(words) - width + 2)) AS start,
-           unnest([words[i : i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM (SELECT *, unnest((SELECT list(DISTINCT len(phrase)) FROM windows)) AS width FROM split)
+    SELECT doc_id, start, ahead[:width] AS phrase
+    FROM (SELECT *, unnest((SELECT list(DISTINCT len(phrase)) FROM windows)) AS width FROM places)
 ),
 hits AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + len(phrase))) AS hit
     FROM stretches JOIN windows USING (phrase)
+),
+with_longest_word AS (
+    SELECT doc_id, item_id, phrase
+    FROM (SELECT DISTINCT doc_id, word FROM places)
+    JOIN (SELECT *, list_max([(len(own), own) FOR own IN phrase])[2] AS word FROM windows) USING (word)
+),
+near AS (
+    SELECT doc_id, count(DISTINCT start) AS n_near, count(DISTINCT item_id) AS n_near_items
+    FROM places
+    JOIN (SELECT *, phrase[1] AS word FROM with_longest_word) USING (doc_id, word)
+    WHERE list_has_all(around, phrase)
+    GROUP BY doc_id
 )
 SELECT doc_id,
        any_value(len(words)) AS n_words,
        count(DISTINCT hit) AS n_hit,
        count(DISTINCT item) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
-       count(hit) > 0 AS contaminated
-FROM split LEFT JOIN hits USING (doc_id)
+       count(hit) > 0 AS contaminated,
+       coalesce(any_value(n_near), 0) AS n_near,
+       coalesce(any_value(n_near_items), 0) AS n_near_items
+FROM split LEFT JOIN hits USING (doc_id) LEFT JOIN near USING (doc_id)
 GROUP BY doc_id
 """

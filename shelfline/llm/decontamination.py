@@ -7,54 +7,56 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.series import let
 from shelfline.llm.phrase_index import PositionalIndex, words_of
+from shelfline.operators.salting import salted_lookup
 from shelfline.sources.folders import Workspace, materialise
 
 WINDOW_WORDS = 10
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, distance: int | None = None
+) -> DataFrame:
     """:func:`benchmark_overlap` through an index that is built for this one search."""
     with Workspace(docs.sparkSession, "decontamination") as work:
-        index = PositionalIndex(docs, work.new_folder("postings")).build()
-        return materialise(benchmark_overlap(index, benchmark, window), "contamination")
+        index = PositionalIndex(work.new_folder("postings")).build(docs)
+        return materialise(benchmark_overlap(index, benchmark, window, distance), "contamination")
 
 
-def benchmark_overlap(index: PositionalIndex, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def benchmark_overlap(
+    index: PositionalIndex, benchmark: DataFrame, window: int = WINDOW_WORDS, distance: int | None = None
+) -> DataFrame:
     """Per indexed document: ``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``.
 
     Every ``window`` consecutive words of a ``benchmark`` item (``item_id``, ``text``) are searched
     as a phrase; a shorter item is one phrase. ``n_hit`` counts the words inside any occurrence, and
     ``item_ids`` lists, in order, the items that occur.
 
+    A ``distance`` also finds quotations with words moved or put in, and adds two columns. ``n_near``
+    counts the places where a window's first word has all its others within that many words, and
+    ``near_item_ids`` lists those windows' items. They do not make a document ``contaminated``.
+
     A null text has no words, in either table, so it neither hits nor is hit. Repeated items count
     once. An item without an id hits words but is not listed. With an empty benchmark all is clean.
     """
     windows = benchmark_windows(benchmark, window)
-    matches = index.phrase_matches(windows)
-    hits = (
-        matches.selectExpr("doc_id", "explode(sequence(position, position + size(words) - 1)) AS hit")
-        .groupBy("doc_id")
-        .agg(F.count_distinct("hit").alias("n_hit"))
-    )
-    items = (
-        matches.select("doc_id", "words")
-        .distinct()
-        .join(windows, "words")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    )
-    return (
-        index.lengths()
-        .join(hits, "doc_id", "left")
-        .join(items, "doc_id", "left")
-        .selectExpr(
-            "doc_id",
-            "n_words",
-            "zeroifnull(n_hit) AS n_hit",
-            "coalesce(item_ids, array()) AS item_ids",
-            "n_hit IS NOT NULL AS contaminated",
+    matches = index.search(windows, distance)
+
+    def with_tally(documents: DataFrame, found: DataFrame, places: str, count: str, items: str) -> DataFrame:
+        counts = found.selectExpr("doc_id", f"{places} AS place").groupBy("doc_id").agg(F.count_distinct("place"))
+        quoted = salted_lookup(found.select("doc_id", "words").distinct(), windows, ["words"], ["doc_id"])
+        lists = quoted.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")))
+        return (
+            documents.join(counts.toDF("doc_id", count), "doc_id", "left")
+            .join(lists.toDF("doc_id", items), "doc_id", "left")
+            .withColumns({count: F.zeroifnull(count), items: F.coalesce(items, F.array())})
         )
-    )
+
+    covered = "explode(sequence(position, position + size(words) - 1))"
+    overlap = with_tally(index.lengths(), matches.where("is_phrase"), covered, "n_hit", "item_ids")
+    overlap = overlap.withColumn("contaminated", F.col("n_hit") > 0)
+    if distance is None:
+        return overlap
+    return with_tally(overlap, matches.where("NOT is_phrase"), "position", "n_near", "near_item_ids")
 
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:

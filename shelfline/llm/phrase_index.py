@@ -1,29 +1,37 @@
 """A positional inverted index with phrase and proximity search, in DataFrame functions only.
 
-Each input partition becomes one segment of postings ``(term, doc_id, position)`` sorted by term, so
-building takes no shuffle and a frequent word is spread over all segments. A search walks the list
-of each query's rarest term, intersects it with the next rarest at the implied positions, and checks
-the few survivors against the documents' words (Williams, Zobel and Bahle, 2004). The long lists of
-common words are never shuffled.
+Each input partition becomes one segment of postings ``(term, doc_id, position)`` grouped by term, so
+building takes no shuffle and a frequent word is spread over all segments. A search needs nothing but
+the index, and goes from the rarest terms to the commonest:
+
+1. The lists of each query's two rarest terms are intersected at the right distance. Queries with the
+   same two share that work, so the survivors grow with the postings and not with the queries.
+2. Of all other lists, only the blocks around the survivors are taken. A Bloom filter skips the rest
+   at the scan, so the long lists of common words are never shuffled.
+3. Shifted by their offsets, those postings spell the terms at each surviving place. A phrase matches
+   by a join on them, and a proximity query by a test of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.series import let
-from shelfline.llm.corpus import ascii_lower, attach, documents_of
+from shelfline.llm.corpus import ascii_lower, documents_of
+from shelfline.operators.bloom import BloomFilter
 from shelfline.sources.folders import Folder, Workspace, materialise
 
 # Once A-Z is lower-cased, every ASCII character but a letter or digit separates words.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_POSTINGS = "term bigint, doc_id bigint, position int"
+_POSTINGS = "term string, doc_id bigint, position int"
+# No word is empty, so this term can stand after each document's last. Its list gives all the lengths.
+_END = ""
+_BLOCK = ["doc_id", "block"]
+_PAIR = ["rarest", "second"]
 
-# Query terms are fixed-width hashes. Up to this many are broadcast; more are joined by a shuffle.
-BROADCAST_TERMS = 2_000_000
+# Up to about this size of the queries, tables made from them are broadcast; beyond it they are joined by a shuffle.
+BROADCAST_BYTES = 32 << 20
 
 
 def words_of(text: Column) -> Column:
@@ -32,115 +40,155 @@ def words_of(text: Column) -> Column:
 
 
 class PositionalIndex:
-    """The index of ``docs`` in ``folder``. Once built, it serves any number of searches.
+    """The index in ``folder``. Once built, it serves any number of searches.
 
-    Null and repeated ids are treated as in :func:`shelfline.llm.corpus.identified`. Queries are
-    frames with a ``words`` array, as :func:`words_of` gives it; repeated queries count once, and
-    null or empty ones match nothing. ``lists`` is the number of rarest terms to intersect. It
-    affects only speed.
+    Queries are frames with a ``words`` array, as :func:`words_of` gives it; repeated queries count
+    once, and null or empty ones match nothing.
     """
 
-    def __init__(self, docs: DataFrame, folder: Folder, lists: int = 2) -> None:
-        self._documents = documents_of(docs)
+    def __init__(self, folder: Folder) -> None:
         self._folder = folder
-        self._lists = lists
 
-    def build(self) -> PositionalIndex:
-        words = self._documents.select("doc_id", F.posexplode(let(F.col("text"), words_of)).alias("position", "word"))
-        postings = words.select(_term(F.col("word")).alias("term"), "doc_id", "position")
-        postings.sortWithinPartitions("term").write.parquet(self._folder.path)
+    def build(self, docs: DataFrame) -> PositionalIndex:
+        """Index ``docs``. Null and repeated ids are treated as in :func:`shelfline.llm.corpus.identified`."""
+        terms = let(F.col("text"), lambda text: F.array_append(words_of(text), _END))
+        postings = documents_of(docs).select("doc_id", F.posexplode(terms).alias("position", "term"))
+        # A hash groups the terms as well as their text would, and sorts by radix.
+        postings.sortWithinPartitions(F.xxhash64("term")).write.parquet(self._folder.path)
         return self
 
     def postings(self) -> DataFrame:
-        return self._folder.spark.read.schema(_POSTINGS).parquet(self._folder.path)
+        return self._stored().where(F.col("term") != _END)
 
     def lengths(self) -> DataFrame:
         """``doc_id`` and ``n_words`` of every document."""
-        counts = self.postings().groupBy("doc_id").agg(F.count("*").alias("n_words"))
-        return self._documents.select("doc_id").join(counts, "doc_id", "left").fillna(0, "n_words")
+        return self._stored().where(F.col("term") == _END).selectExpr("doc_id", "bigint(position) AS n_words")
 
     def phrase_matches(self, queries: DataFrame) -> DataFrame:
         """``words``, ``doc_id`` and ``position`` wherever a query's words start in exactly that order."""
-
-        def holds(text: Column, words: Column, position: Column) -> Column:
-            return F.transform(words, lambda _, offset: F.get(text, position + offset)) == words
-
-        return self._search(queries, holds, in_order=True, distance=0)
+        return self.search(queries).drop("is_phrase")
 
     def proximity_matches(self, queries: DataFrame, distance: int) -> DataFrame:
         """``words``, ``doc_id`` and ``position`` of each first word of a query that has all the others near.
 
         Near is at most ``distance`` words before or after, in any order.
         """
+        return self.search(queries, distance).where("NOT is_phrase").drop("is_phrase")
 
-        def holds(text: Column, words: Column, position: Column) -> Column:
-            near = F.transform(F.sequence(position - distance, position + distance), lambda at: F.get(text, at))
-            return (F.get(text, position) == words[0]) & (F.size(F.array_except(words, near)) == 0)
-
-        if distance < 0:
+    def search(self, queries: DataFrame, distance: int | None = None) -> DataFrame:
+        """The phrase matches and, given a ``distance``, the proximity matches too, told apart by ``is_phrase``."""
+        if distance is not None and distance < 0:
             raise ValueError("distance must not be negative")
-        return self._search(queries, holds, in_order=False, distance=distance)
-
-    def _search(
-        self, queries: DataFrame, holds: Callable[[Column, Column, Column], Column], in_order: bool, distance: int
-    ) -> DataFrame:
         with Workspace(self._folder.spark, "search") as work:
-            distinct = queries.select("words").where("size(words) > 0").distinct()
-            numbered = work.store(distinct.withColumn("query", F.monotonically_increasing_id()), "queries")
-            terms = numbered.select("query", F.posexplode(F.transform("words", _term)).alias("offset", "term"))
-            rarest = work.store(self._rarest(terms if in_order else terms.withColumn("offset", F.lit(0))), "rarest")
-            candidates = (
-                self._intersect(rarest, distance)
-                .join(numbered, "query")
-                .groupBy("doc_id")
-                .agg(F.collect_list(F.struct("words", "position")).alias("candidates"))
-            )
-            confirmed = let(
-                words_of(F.col("text")),
-                lambda text: F.filter("candidates", lambda found: holds(text, found.words, found.position)),
-            )
-            matches = attach(self._documents, candidates, "inner").select("doc_id", F.inline(confirmed))
-            return materialise(matches.select("words", "doc_id", "position"), "matches")
-
-    def _rarest(self, terms: DataFrame) -> DataFrame:
-        """The rarest terms and their offsets, for each query whose terms are all in the corpus."""
-        wanted = _broadcast_if_few(terms.select("term").distinct())
-        frequencies = self.postings().join(wanted, "term", "left_semi").groupBy("term").count().hint("rebalance")
-        by_rarity = F.sort_array(F.collect_list(F.struct("count", "term", "offset")))
-        return (
-            terms.join(frequencies, "term", "left")
-            .groupBy("query")
-            .agg(F.slice(by_rarity, 1, self._lists).alias("rarest"))
-            .where("rarest[0].count IS NOT NULL")
-        )
+            search = _Search(self.postings(), queries, distance, work)
+            matches = search.phrases().withColumn("is_phrase", F.lit(True))
+            if distance is not None:
+                matches = matches.union(search.neighbourhoods(distance).withColumn("is_phrase", F.lit(False)))
+            return materialise(matches, "matches")
 
-    def _intersect(self, rarest: DataFrame, distance: int) -> DataFrame:
-        """The ``query``, ``doc_id`` and ``position`` on which the lists agree, once shifted by their offsets."""
-
-        def probes(rank: int) -> DataFrame:
-            return rarest.selectExpr("query", f"inline(array(rarest[least({rank}, size(rarest) - 1)]))")
+    def _stored(self) -> DataFrame:
+        return self._folder.spark.read.schema(_POSTINGS).parquet(self._folder.path)
 
-        def around(position: str) -> Column:
-            return F.expr(f"explode(sequence({position} - {distance}, {position} + {distance}))")
 
-        def settled(rows: DataFrame) -> DataFrame:
-            places = rows.select("query", "doc_id", "position")
-            return places.distinct() if distance else places
+class _Search:
+    """The stored steps that the phrase and proximity matches of one set of queries share."""
+
+    def __init__(self, postings: DataFrame, queries: DataFrame, distance: int | None, work: Workspace) -> None:
+        distinct = work.store(queries.select("words").where("size(words) > 0").distinct(), "queries")
+        query_bytes = "octet_length(array_join(words, '')) + 32 * size(words)"
+        size, longest = distinct.selectExpr(f"sum({query_bytes})", "max(size(words))").first()
+        self._are_few = (size or 0) <= BROADCAST_BYTES
+        self._plans = work.store(self._two_rarest(postings, distinct), "plans")
+        # How far from its rarest term a match can extend. Anything within that lies in at most two blocks.
+        self._reach = max(longest or 1, 2 * (distance or 0))
+        self.survivors = work.store(self._intersect(postings, work, in_order=distance is None), "survivors")
+        wanted = self.survivors.select("doc_id", self._blocks_around("at"))
+        taken = BloomFilter(wanted, _BLOCK).keep(postings.withColumn("block", self._block_of(F.col("position"))))
+        in_order = F.sort_array(F.collect_list(F.struct("position", "term")))["term"]
+        self._blocks = work.store(taken.groupBy(*_BLOCK).agg(in_order.alias("terms")), "blocks")
+
+    def phrases(self) -> DataFrame:
+        shapes = self._plans.selectExpr(*_PAIR, "gap", "offset", "size(words) AS width").distinct()
+        places = (
+            self.survivors.join(self._query_side(shapes), [*_PAIR, "gap"])
+            .selectExpr("doc_id", "at - offset AS first", "at - offset + width - 1 AS last")
+            .where("first >= 0")
+            .distinct()
+        )
+        spelt = self._with_terms(places).selectExpr("terms AS words", "doc_id", "first AS position")
+        return spelt.join(self._query_side(self._plans.select("words")), "words", "left_semi")
+
+    def neighbourhoods(self, distance: int) -> DataFrame:
+        def has_all_near(position: Column) -> Column:
+            index = position - F.col("first")
+            start = F.greatest(index - distance, F.lit(0))
+            near = F.slice("terms", start + 1, F.greatest(index + distance + 1 - start, F.lit(0)))
+            return (F.get("terms", index) == F.col("words")[0]) & (F.size(F.array_except("words", near)) == 0)
+
+        around = F.greatest(F.col("at") - 2 * distance, F.lit(0)).alias("first"), F.expr(f"at + {2 * distance} AS last")
+        starts = F.filter(F.expr(f"sequence(greatest(at - {distance}, 0), at + {distance})"), has_all_near)
+        return (
+            self._with_terms(self.survivors.select("doc_id", "at", *_PAIR, *around).distinct())
+            .join(self._query_side(self._plans.select(*_PAIR, "words")), _PAIR)
+            .where("forall(words, word -> array_contains(terms, word))")
+            .select("words", "doc_id", F.explode(starts).alias("position"))
+            .distinct()
+        )
 
-        postings = self.postings().withColumnRenamed("position", "at")
-        seeds = postings.join(_broadcast_if_few(probes(0)), "term")
-        found = settled(seeds.withColumn("position", around("at - offset"))).where("position >= 0")
-        for rank in range(1, self._lists):
-            listed = postings.join(_broadcast_if_few(probes(rank).select("term").distinct()), "term", "left_semi")
-            implied = found.join(_broadcast_if_few(probes(rank)), "query").withColumn("at", around("position + offset"))
-            found = settled(implied.join(listed, ["doc_id", "at", "term"], "left_semi"))
-        return found
+    def _two_rarest(self, postings: DataFrame, queries: DataFrame) -> DataFrame:
+        """Per query whose terms all occur: its ``rarest`` at its ``offset``, and the ``second``, ``gap`` words on."""
+        terms = queries.select("words", F.posexplode("words").alias("offset", "term"))
+        wanted = self._query_side(terms.select("term").distinct())
+        frequencies = postings.join(wanted, "term", "left_semi").groupBy("term").count().hint("rebalance")
+        # A term is always near itself, so another one makes the better second.
+        other = F.expr("coalesce(get(filter(ranked, own -> own.term != ranked[0].term), 0), ranked[0])")
+        return (
+            terms.join(frequencies, "term", "left")
+            .groupBy("words")
+            .agg(F.sort_array(F.collect_list(F.struct("count", "term", "offset"))).alias("ranked"))
+            .where("ranked[0].count IS NOT NULL")
+            .withColumn("other", other)
+            .selectExpr(
+                *("words", "ranked[0].term AS rarest", "ranked[0].offset AS offset"),
+                *("other.term AS second", "other.offset - ranked[0].offset AS gap"),
+            )
+        )
 
+    def _intersect(self, postings: DataFrame, work: Workspace, in_order: bool) -> DataFrame:
+        """Each posting ``at`` which a query's ``rarest`` term has its ``second`` within reach, ``gap`` words on."""
 
-def _term(word: Column) -> Column:
-    """Words are indexed by hash. A collision only adds a candidate, which the final check turns down."""
-    return F.xxhash64(word)
+        def list_of(source: DataFrame, *roles: str) -> DataFrame:
+            terms = self._plans.select(F.explode(F.array(*roles)).alias("term")).distinct()
+            return source.join(self._query_side(terms), "term", "left_semi")
 
+        lists = work.store(list_of(postings, *_PAIR), "lists")
+        ones = list_of(lists, "rarest").selectExpr("doc_id", "term AS rarest", "position AS at")
+        others = list_of(lists, "second").withColumn("block", self._block_of(F.col("position")))
+        keys = [*_PAIR, "gap"] if in_order else _PAIR
+        return (
+            ones.select("*", self._blocks_around("at"))
+            .join(others, _BLOCK)
+            .selectExpr("doc_id", "at", "rarest", "term AS second", "position - at AS gap")
+            .where(F.abs("gap") <= self._reach)
+            .join(self._query_side(self._plans.select(*keys).distinct()), keys, "left_semi")
+        )
 
-def _broadcast_if_few(terms: DataFrame) -> DataFrame:
-    return F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms.hint("rebalance")
+    def _with_terms(self, places: DataFrame) -> DataFrame:
+        """Add the ``terms`` from position ``first`` through ``last``, or through the document's end."""
+        for end in ("first", "last"):
+            keys = ["doc_id", f"{end}_block"]
+            located = places.withColumn(f"{end}_block", self._block_of(F.col(end)))
+            places = located.join(self._blocks.toDF(*keys, f"{end}_terms"), keys, "left")
+        both = F.expr("IF(first_block = last_block OR last_terms IS NULL, first_terms, first_terms || last_terms)")
+        terms = F.slice(both, F.col("first") % (2 * self._reach) + 1, F.expr("last - first + 1"))
+        return places.withColumn("terms", terms)
+
+    def _block_of(self, position: Column) -> Column:
+        return F.floor(position / (2 * self._reach))
+
+    def _blocks_around(self, position: str) -> Column:
+        ends = F.greatest(F.col(position) - self._reach, F.lit(0)), F.col(position) + self._reach
+        return F.explode(F.sequence(*map(self._block_of, ends))).alias("block")
+
+    def _query_side(self, rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if self._are_few else rows.hint("rebalance")

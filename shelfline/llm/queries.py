@@ -37,6 +37,8 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 # A repeat counts as a passage above this many words. At three letters and a space each, they fill these bytes.
 PASSAGE_WORDS = 50
 PASSAGE_BYTES = 200
+# Room for a window of ten words with three put in.
+NEAR_WORDS = 12
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -77,15 +79,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in a ten-word window of the ``benchmark``, and of which items."""
-    found = find_contamination(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return found.selectExpr(
+    """How many words of each document lie in a ten-word window of the ``benchmark``, and of which items.
+
+    ``n_near`` and ``n_near_items`` also count windows whose words are only within twelve of their first.
+    """
+    docs, benchmark = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return find_contamination(docs, benchmark, distance=NEAR_WORDS).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
         "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
         "contaminated",
+        "n_near",
+        "bigint(size(near_item_ids)) AS n_near_items",
     )
 
 

@@ -1,13 +1,15 @@
 import random
 import re
+from functools import partial
 
 import pytest
 
 from shelfline.llm import phrase_index
 from shelfline.llm.crosscheck import BENCHMARK_CONTAMINATION
-from shelfline.llm.decontamination import find_contamination
+from shelfline.llm.decontamination import benchmark_overlap, benchmark_windows, find_contamination
 from shelfline.llm.phrase_index import PositionalIndex
 from shelfline.llm.queries import benchmark_contamination
+from shelfline.sources.folders import Workspace
 from tests.llm.support import assert_matches_corpus_sql, by_id, frame, odd_documents, odd_frame, prose
 from tests.support import data_dir
 
@@ -43,25 +45,62 @@ def babble(rng, most):
     return "".join(word + rng.choice([" ", ", ", "\n", "_", "--"]) for word in words)
 
 
-@pytest.mark.parametrize("weak_terms", [False, True])
-def test_agrees_with_brute_force_even_if_terms_collide_and_nothing_is_broadcast(spark, monkeypatch, weak_terms):
-    if weak_terms:
-        strong = phrase_index._term
-        monkeypatch.setattr(phrase_index, "_term", lambda word: strong(word) % 2)
-        monkeypatch.setattr(phrase_index, "BROADCAST_TERMS", 0)
+def brute_force_near(texts, items, window, distance):
+    split = [(item_id, words_of(text)) for item_id, text in items if words_of(text)]
+    windows = [(item, own[at : at + window]) for item, own in split for at in range(max(len(own) - window + 1, 1))]
+    expected = {}
+    for doc_id, words in zip(texts, map(words_of, texts.values())):
+        found = [
+            (at, item_id)
+            for at, word in enumerate(words)
+            for item_id, phrase in windows
+            if phrase[0] == word and set(phrase) <= set(words[max(at - distance, 0) : at + distance + 1])
+        ]
+        expected[doc_id] = len({at for at, _ in found}), sorted({item_id for _, item_id in found})
+    return expected
+
+
+@pytest.mark.parametrize("at_scale", [False, True])
+def test_agrees_with_brute_force_even_if_the_filter_is_full_and_nothing_is_broadcast(spark, monkeypatch, at_scale):
+    if at_scale:
+        monkeypatch.setattr(phrase_index, "BloomFilter", partial(phrase_index.BloomFilter, words=1))
+        monkeypatch.setattr(phrase_index, "BROADCAST_BYTES", 0)
     rng = random.Random(3)
     texts = {doc_id: babble(rng, 40) for doc_id in range(80)}
     items = [*((item_id, "b " + babble(rng, 9)) for item_id in range(12)), (12, "RARE"), (13, "a unseen")]
-    found = find_contamination(frame(spark, texts.items()), frame(spark, items, "item_id"), window=4)
-    assert outcome(found) == brute_force(texts, items, window=4)
+    found = find_contamination(frame(spark, texts.items()), frame(spark, items, "item_id"), window=4, distance=2)
+    exact, near = brute_force(texts, items, window=4), brute_force_near(texts, items, 4, 2)
+    assert outcome(found) == {doc_id: exact[doc_id] + near[doc_id] for doc_id in texts}
+
+
+def test_a_reworded_quotation_is_near_but_no_hit(spark):
+    item = "one two three four five six seven eight nine ten"
+    reworded, scattered = "one three two four and five six seven, then eight nine ten", item[:-3] + "x x x x ten"
+    texts = [(1, item), (2, reworded), (3, scattered)]
+    found = outcome(find_contamination(frame(spark, texts), frame(spark, [(7, item)], "item_id"), distance=12))
+    assert [found[doc_id][2:] for doc_id in (1, 2, 3)] == [
+        (10, [7], True, 1, [7]),
+        (0, [], False, 1, [7]),
+        (0, [], False, 0, []),
+    ]
+
+
+def test_where_every_word_is_common_the_survivors_do_not_grow_with_the_queries(spark, output):
+    rng = random.Random(5)
+    texts = {doc_id: " ".join(rng.choices("0123456789", k=1000)) for doc_id in range(50)}
+    items = [(item_id, " ".join(rng.choices("0123456789", k=100))) for item_id in range(100)] + [(-1, texts[3][:39])]
+    index, benchmark = PositionalIndex(output).build(frame(spark, texts.items())), frame(spark, items, "item_id")
+    with Workspace(spark, "test") as work:
+        search = phrase_index._Search(index.postings(), benchmark_windows(benchmark, 10), None, work)
+        assert search.survivors.count() < 3 * 50_000
+    assert outcome(benchmark_overlap(index, benchmark)) == brute_force(texts, items)
 
 
 def test_a_stored_index_answers_phrase_and_proximity_queries(spark, output):
     rng = random.Random(4)
     texts = {doc_id: babble(rng, 30) for doc_id in range(40)}
-    docs = frame(spark, texts.items())
-    PositionalIndex(docs, output).build()
-    index = PositionalIndex(docs, output, lists=3)
+    PositionalIndex(output).build(frame(spark, texts.items()))
+    index = PositionalIndex(output)
     asked = [("a", "rare", "b"), ("é", "É"), ("rare",), ("a", "a", "a", "b"), ("unseen", "a")]
     queries = spark.createDataFrame([(words,) for words in [*asked, *asked, (), None]], "words array<string>")
     places = [(doc_id, words_of(text), at) for doc_id, text in texts.items() for at in range(len(words_of(text)))]
