@@ -20,7 +20,9 @@ class BloomFilter:
     """
 
     def __init__(self, members: DataFrame, keys: Sequence[str], words: int = MAX_WORDS) -> None:
-        key_hash = f"xxhash64({', '.join(keys)})"
+        # Equal numbers of different widths hash differently, so both sides are hashed in the members' types.
+        typed = (f"CAST({key} AS {key_type})" for key, key_type in members.select(*keys).dtypes)
+        key_hash = f"xxhash64({', '.join(typed)})"
         self._word = F.expr(f"shiftrightunsigned({key_hash}, {6 * BITS_PER_KEY}) % {words}")
         shifts = (f"shiftleft(1L, int(shiftright({key_hash}, {6 * at}) & 63))" for at in range(BITS_PER_KEY))
         self._bits = F.expr(" | ".join(shifts))

@@ -17,6 +17,7 @@ from shelfline.sources.folders import Folder
 from shelfline.sources.footers import maximum_by_partition
 from shelfline.sources.layouts import SchemaMismatch, conform
 from shelfline.sources.schemas import SOURCE_SCHEMAS
+from shelfline.sources.stored import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -102,10 +103,11 @@ class SourceTables:
         """
         if (from_footers := self._latest_dates_in_footers(name)) is not None:
             try:
-                known = [(code, day) for code, day in from_footers.collect() if self._covers(code)]
-                return self.spark.createDataFrame(known, "country string, latest_date date")
+                known = [F.struct(*map(F.lit, row)) for row in from_footers.collect() if self._covers(row.grass_region)]
             except (Py4JJavaError, PySparkException):
                 log.warning("the footers of %s do not all hold statistics; reading its dates instead", name)
+            else:
+                return self.spark.tvf.inline(F.array(*known).cast("array<struct<country: string, latest_date: date>>"))
         return self[name].groupBy("country").agg(F.max("grass_date").alias("latest_date"))
 
     def check_schema(self, name: str) -> None:
@@ -141,7 +143,7 @@ class SourceTables:
             for code, table in tables.items()
             if self._covers(code)
         ]
-        return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], declared)
+        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, declared)
 
     def _latest_dates_in_footers(self, name: str) -> DataFrame | None:
         route = self._store.routes.get(name, name)
@@ -188,8 +190,8 @@ class _CatalogStore:
 
 
 def regional_route(pattern: str, countries: Collection[str]) -> dict[str, str]:
-    """The route to one table per country, whose name is ``pattern`` with the lower-case code for ``{country}``."""
-    return {code: pattern.format(country=code.lower()) for code in countries}
+    """The route to a table per country, named ``pattern`` with its ``{code}`` or, in lower case, ``{country}``."""
+    return {code: pattern.format(code=code, country=code.lower()) for code in countries}
 
 
 def _checked(routes: Mapping[str, Route] | None) -> Mapping[str, Route]:

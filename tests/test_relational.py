@@ -28,7 +28,7 @@ def skewed(spark, rows):
 
 
 def expand(parents, children, keys, task_rows):
-    return unnest(HotKeys.of(children, keys, task_rows).nest(parents, children, "children"), "children")
+    return unnest(HotKeys.of(children, keys, task_rows).nest(parents, children, "children"), "children").drop("salt")
 
 
 def task_sizes(rows):
@@ -106,6 +106,10 @@ def test_a_bloom_filter_keeps_every_member_however_small_it_is(spark, words, mos
     assert bloom._words.count() <= min(words, members)
 
 
+def test_a_bloom_filter_knows_a_number_in_another_width(spark):
+    assert BloomFilter(spark.range(50), ["id"]).keep(spark.range(50).selectExpr("int(id) AS id")).count() == 50
+
+
 def test_lookup_lets_a_hot_partition_be_split(spark):
     small_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
