@@ -84,14 +84,14 @@ def _with_deliveries(ordered: DataFrame, entries: DataFrame, receipts: DataFrame
     keys = ["order_id", "item"]
     hot = HotKeys.of(receipts, keys, task_rows)
     stacked = [
-        hot.repeat(entries.dropna(subset=keys)).withColumn("entry", F.struct(*entries.drop(*keys).columns)),
-        hot.deal(receipts).withColumn("receipt", F.struct(*receipts.drop(*keys).columns)),
+        hot.repeat(entries).selectExpr("*", "struct(po_quantity) AS entry").where("item IS NOT NULL"),
+        hot.deal(receipts).selectExpr("*", "struct(inbound_id, inbound_date, inbound_quantity) AS receipt"),
     ]
     # Grouped by more than the join's keys, this side is shuffled anew, so adaptive execution can split the other.
     deliveries = (
         union_all(stacked)
         .groupBy(*keys, "salt", "parts")
-        .agg(F.collect_set("entry").alias("entries"), F.collect_set("receipt").alias("receipts"))
+        .agg(F.expr("collect_set(entry) AS entries"), F.expr("collect_set(receipt) AS receipts"))
     )
     joined = hot.repeat(ordered).join(deliveries.drop("parts"), [*keys, "salt"], "left")
     return unnest(without_idle_parts(joined, "receipts"), "entries", "receipts")

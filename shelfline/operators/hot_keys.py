@@ -23,7 +23,10 @@ MAX_HOT_KEYS = 1 << 18
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A table of at most ``MAX_HOT_KEYS`` rows with the number of ``parts`` for each hot value of the ``keys``."""
+    """A table of at most ``MAX_HOT_KEYS`` rows with the number of ``parts`` for each hot value of the ``keys``.
+
+    It is broadcast. Rows of any other key get null ``parts`` and the ``salt`` 0.
+    """
 
     keys: list[str]
     parts: DataFrame
@@ -37,23 +40,24 @@ class HotKeys:
         Rows are sampled by a hash of their content: copies count once, and a repeated task draws the same.
         """
         stride = max(task_rows // SAMPLED_ROWS, 1)
-        sample = rows.dropna(subset=list(keys)).select(*keys, F.xxhash64("*").alias("row")).where(f"row % {stride} = 0")
+        sample = rows.selectExpr(*keys, "xxhash64(*) AS row").where(f"{_are_filled(keys)} AND row % {stride} = 0")
         parts = F.expr(f"int(ceil(approx_count_distinct(row, 0.1) * {2 * stride} / {task_rows})) AS parts")
         hot = sample.groupBy(*keys).agg(parts).where("parts > 1")
-        return cls(list(keys), hot.orderBy(F.desc("parts"), *keys).limit(MAX_HOT_KEYS))
+        return cls(list(keys), F.broadcast(hot.orderBy(F.desc("parts"), *keys).limit(MAX_HOT_KEYS)))
 
     def known_by(self, keys: Sequence[str], parents: DataFrame) -> HotKeys:
         """The same parts under other ``keys``, of which ``parents`` have one value for each of the present ones."""
-        return HotKeys(list(keys), parents.join(F.broadcast(self.parts), self.keys).select(*keys, "parts"))
+        return HotKeys(list(keys), F.broadcast(parents.join(self.parts, self.keys).selectExpr(*keys, "parts")))
 
     def deal(self, children: DataFrame) -> DataFrame:
         """Add each row's ``parts`` and its ``salt`` among them, which copies share. Null keys join nothing, and go."""
-        keyed = self._with_parts(children.dropna(subset=self.keys))
-        return keyed.withColumn("salt", F.pmod(F.hash(*children.columns), F.col("parts")))
+        salt = f"pmod(hash({', '.join(children.columns)}), coalesce(parts, 1)) AS salt"
+        return children.where(_are_filled(self.keys)).join(self.parts, self.keys, "left").selectExpr("*", salt)
 
     def repeat(self, parents: DataFrame) -> DataFrame:
         """Each row with its ``parts``, once for every ``salt`` among them."""
-        return self._with_parts(parents).selectExpr("*", "explode(sequence(0, parts - 1)) AS salt")
+        salts = "explode(sequence(0, coalesce(parts, 1) - 1)) AS salt"
+        return parents.join(self.parts, self.keys, "left").selectExpr("*", salts)
 
     def nest(self, parents: DataFrame, children: DataFrame, name: str, also_on: Sequence[str] = ()) -> DataFrame:
         """Add each parent's distinct ``children`` as the array ``name``, null if it has none.
@@ -62,21 +66,22 @@ class HotKeys:
         before the one shuffle that both groups and joins the children.
         """
         keys = [*self.keys, *also_on]
-        child = F.struct(*(column for column in children.columns if column not in keys))
-        packed = self.deal(children).groupBy(*keys, "salt").agg(F.collect_set(child).alias(name))
+        child = ", ".join(column for column in children.columns if column not in keys)
+        packed = self.deal(children).groupBy(*keys, "salt").agg(F.expr(f"collect_set(struct({child})) AS {name}"))
         return without_idle_parts(self.repeat(parents).join(packed, [*keys, "salt"], "left"), name)
 
-    def _with_parts(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.parts), self.keys, "left").fillna({"parts": 1})
-
 
 def without_idle_parts(joined: DataFrame, name: str) -> DataFrame:
     """A hot key is known to have children, so a part whose array ``name`` got none must not read as "no match"."""
-    return joined.where(f"parts = 1 OR array_size({name}) > 0").drop("parts")
+    return joined.where(f"parts IS NULL OR array_size({name}) > 0").drop("parts")
 
 
 def unnest(rows: DataFrame, *names: str) -> DataFrame:
     """A row for each combination of entries of the arrays ``names``; an empty one gives nulls, as in a left join."""
     for name in names:
-        rows = rows.select("*", F.inline_outer(name)).drop(name)
+        rows = rows.selectExpr("*", f"inline_outer({name})").drop(name)
     return rows
+
+
+def _are_filled(keys: Sequence[str]) -> str:
+    return " AND ".join(f"{key} IS NOT NULL" for key in keys)
