@@ -103,8 +103,8 @@ def store_checked_records(
     options |= {"header": False, "columnNameOfCorruptRecord": _BROKEN, "enableDateTimeParsingFallback": False}
 
     def parsed(fields: StructType) -> Column:
-        with_verdict = StructType([*fields, StructField(_BROKEN, StringType())]).toDDL()
-        return F.from_csv("line", with_verdict, {name: str(value) for name, value in options.items()})
+        with_record = StructType([*fields, StructField(_BROKEN, StringType())]).toDDL()
+        return F.from_csv("line", with_record, {name: str(value) for name, value in options.items()})
 
     files = spark.read.schema(_as_text(["value", *partition_by])).text(landing.path)
     lines = files.selectExpr(*partition_by, "_metadata.file_path AS file", "value AS line").where("line != ''")
