@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfline.functions.dates import within_days
 from shelfline.functions.series import let, trimmed_mean
@@ -21,6 +22,7 @@ ALERT_SCHEMA = """
     country string, sku_id string, grass_date date, alert string, loaded_at timestamp, days_in_previous_state int,
     batch_id bigint"""
 COVER_SCHEMA = "country string, sku_id string, grass_date date, be_stock double, l30d_demand double, coverage double"
+_CHANGE_SCHEMA = "sku_id string, country string, loaded bigint, day int, out int, days_before int"
 
 
 class StockoutAlerts(StreamJob):
@@ -37,20 +39,25 @@ class StockoutAlerts(StreamJob):
         self.alerts = PartitionedTable(folder / "alerts", ["batch_id"], schema=ALERT_SCHEMA)
 
     def prepare(self, stock: DataFrame) -> DataFrame:
-        # Both functions are local, so they travel with the query and the executors need not have this package.
-        def without_copies(batches):
-            """Thin out repeated rows before the shuffle, so that a row sent very often swamps no task."""
-            import pyarrow as pa
+        import numpy as np
+        import pandas as pd
+        import pyarrow as pa
+
+        change = StructType.fromDDL(_CHANGE_SCHEMA)
+        change_columns = pd.Index(change.names)
 
+        # Both functions are local, so they travel with the query and the executors need not have this package.
+        def packed_by_sku(batches):
+            """Each Arrow batch's distinct rows as lists per SKU, so that a row sent very often swamps no task."""
             for batch in batches:
-                yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+                distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+                lists = [(name, "list") for name in ("loaded", "day", "out")]
+                yield from distinct.group_by(SKU, use_threads=False).aggregate(lists).to_batches()
 
         def raise_alerts(sku, chunks, state):
             """A row that is not newer than all before it changes nothing, and the very first raises no alert."""
-            import pandas as pd
-
-            rows = (zip(*(chunk[name].tolist() for name in ("loaded", "day", "is_out"))) for chunk in chunks)
-            arrivals, alerts = sorted({arrival for chunk in rows for arrival in chunk}), []
+            packs = (pack.reshape(3, -1).tolist() for chunk in chunks for pack in chunk["lists"].to_numpy())
+            arrivals, alerts = sorted({arrival for lists in packs for arrival in zip(*lists)}), []
             _, first_day, starts_out = arrivals[0]
             latest, was_out, since = state.getOption or (first_day, starts_out, first_day)
             for loaded, day, now_out in arrivals:
@@ -58,20 +65,22 @@ class StockoutAlerts(StreamJob):
                     alerts.append((*sku, loaded, day, now_out, day - since))
                     was_out, since = now_out, day
                 latest = max(latest, day)
-            state.update((latest, was_out, since))
+            state.update((latest, bool(was_out), since))
             if alerts:
-                yield pd.DataFrame(alerts, columns=[*SKU, "loaded", "day", "is_out", "days_before"])
+                yield pd.DataFrame(np.array(alerts, object), columns=change_columns, dtype=object)
 
-        arrival = "sku_id string, country string, loaded bigint, day int, is_out boolean"
+        packed = "sku_id string, country string, loaded_list array<bigint>, day_list array<int>, out_list array<int>"
         state = "latest int, is_out boolean, since int"
         return (
-            stock.select(*SKU, F.unix_micros("loaded_at"), F.unix_date("grass_date"), is_out())
-            .toDF(*SKU, "loaded", "day", "is_out")
-            .mapInArrow(without_copies, arrival)
+            stock.select(*SKU, F.unix_micros("loaded_at"), F.unix_date("grass_date"), is_out().cast("int"))
+            .toDF(*SKU, "loaded", "day", "out")
+            .mapInArrow(packed_by_sku, packed)
+            # Every column is converted to pandas once per SKU, which costs more than all the work on its rows.
+            .selectExpr(*SKU, "concat(loaded_list, day_list, out_list) AS lists")
             .groupBy(*SKU)
-            .applyInPandasWithState(raise_alerts, f"{arrival}, days_before int", state, "update", "NoTimeout")
+            .applyInPandasWithState(raise_alerts, change, state, "update", "NoTimeout")
             .selectExpr(
-                *("country", "sku_id", "date_from_unix_date(day) AS grass_date", "IF(is_out, 'out', 'back') AS alert"),
+                *("country", "sku_id", "date_from_unix_date(day) AS grass_date", "IF(out = 1, 'out', 'back') AS alert"),
                 *("timestamp_micros(loaded) AS loaded_at", "days_before AS days_in_previous_state"),
             )
         )

@@ -25,6 +25,7 @@ from tests.support import (
     out,
     receipt,
     rows_of,
+    settings,
     stock,
     write_table,
 )
@@ -85,6 +86,15 @@ def test_an_overtaken_row_raises_no_alert(output, deliver):
     assert rows_of(alerts, "grass_date", "alert", "days_in_previous_state") == [(ago(4), "out", 5), (ago(1), "back", 3)]
 
 
+def test_alerts_do_not_depend_on_how_a_skus_rows_are_cut_into_arrow_batches(spark, tables, output, deliver):
+    rng = random.Random(3)
+    rows = [rng.choice([stock, out])(ago(back), sku_id=f"{sku}_0") for sku in range(3) for back in range(25)] * 2
+    rng.shuffle(rows)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        alerts = deliver(StockoutAlerts(output), daily_stock=rows)
+    assert_matches_sql(alerts, tables(daily_stock=rows), crosscheck_sql("stream_stockout_alerts"))
+
+
 def test_the_cover_state_forgets_days_older_than_a_month(spark, output, deliver):
     job = StockCover(output)
     deliver(job, daily_stock=[stock(ago(back), 9.0) for back in range(50, 100)])
