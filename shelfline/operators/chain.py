@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.dates import utc_date
 from shelfline.functions.purchasing import RE_INBOUND
 from shelfline.functions.text import NULL_TOKEN
+from shelfline.operators.bloom import BloomFilter
 from shelfline.operators.hot_keys import TASK_ROWS, HotKeys, unnest, without_idle_parts
 from shelfline.operators.relational import union_all
 
@@ -68,6 +69,18 @@ def purchase_chain(
     )
 
 
+def documents_of_requests(
+    requests: DataFrame, lines: DataFrame, orders: DataFrame, receipts: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ``lines``, ``orders`` and ``receipts`` that may belong to ``requests``; their chain is that of all.
+
+    The others are shed at their scans, so the chain of a few requests shuffles about their share of the documents.
+    """
+    lines = BloomFilter(requests.selectExpr("id AS pr_id"), ["pr_id"]).keep(lines)
+    orders = BloomFilter(requests, ["request_id"]).keep(orders)
+    return lines, orders, BloomFilter(orders, ["order_id"]).keep(receipts)
+
+
 def _with_lines_and_orders(requests: DataFrame, lines: DataFrame, orders: DataFrame, task_rows: int) -> DataFrame:
     """Pair each request's lines with its orders. Each part of the one meets each of the other in its own task."""
     many_orders, many_lines = HotKeys.of(orders, ["pr_id"], task_rows), HotKeys.of(lines, ["id"], task_rows)

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.stock import is_own_stock
 from shelfline.operators import catalog
-from shelfline.operators.chain import purchase_chain
+from shelfline.operators.chain import documents_of_requests, purchase_chain
 from shelfline.run_calendar import RunCalendar
 from shelfline.sources.tables import SourceTables
 
+# A run for more countries uses so many of the purchase documents that shedding the others does not pay.
+FEW_COUNTRIES = 3
+
+_DOCUMENTS = ("request_lines", "purchase_orders", "receipt_lines")
+
 
 def _stock(tables: SourceTables, calendar: RunCalendar) -> DataFrame:
     return tables["daily_stock"].where(is_own_stock() & (F.col("grass_date") >= calendar.stock_start))
@@ -48,10 +53,14 @@ def _brand(tables: SourceTables, calendar: RunCalendar) -> DataFrame:
 
 
 def whole_chain(tables: SourceTables, calendar: RunCalendar | None = None) -> DataFrame:
-    """The purchase chain, which is the same whatever the run date."""
-    return purchase_chain(
-        tables["purchase_requests"], tables["request_lines"], tables["purchase_orders"], tables["receipt_lines"]
-    )
+    """The purchase chain, which is the same whatever the run date.
+
+    Documents that are stored without a country are narrowed through their requests when few countries are wanted.
+    """
+    requests, documents = tables["purchase_requests"], [tables[name] for name in _DOCUMENTS]
+    if tables.countries and len(tables.countries) <= FEW_COUNTRIES and not all(map(tables.has_countries, _DOCUMENTS)):
+        documents = documents_of_requests(requests, *documents)
+    return purchase_chain(requests, *documents)
 
 
 def _campaign(tables: SourceTables, calendar: RunCalendar) -> DataFrame:

@@ -50,7 +50,7 @@ class SourceTables:
 
     spark: SparkSession
     _store: _FolderStore | _CatalogStore
-    _countries: tuple[str, ...] | None = None
+    countries: tuple[str, ...] | None = None
     _conditions: Mapping[str, Column] = field(default_factory=dict)
 
     @classmethod
@@ -93,8 +93,13 @@ class SourceTables:
         Lines, orders, receipts and supplier links declare no country. They are narrowed too where
         they are stored with one, as :func:`shelfline.jobs.catalog.store_sources` stores them.
         """
-        wanted = (code for code in dict.fromkeys(countries) if self._countries is None or code in self._countries)
-        return replace(self, _countries=tuple(wanted))
+        wanted = (code for code in dict.fromkeys(countries) if self._covers(code))
+        return replace(self, countries=tuple(wanted))
+
+    def has_countries(self, name: str) -> bool:
+        """Whether the table is stored with its rows' countries, so that :meth:`of_countries` narrows it."""
+        route = self._store.routes.get(name, name)
+        return not isinstance(route, str) or country_column(self._store.stored(name, route).columns) is not None
 
     def latest_dates(self, name: str) -> DataFrame:
         """The ``latest_date`` of each ``country`` in a daily feed.
@@ -124,12 +129,12 @@ class SourceTables:
             raise SchemaMismatch(f"{name}: {'; '.join(faults)}")
 
     def _covers(self, country: str) -> bool:
-        return self._countries is None or country in self._countries
+        return self.countries is None or country in self.countries
 
     def _single(self, name: str, table: str) -> DataFrame:
         def of_own_countries(rows: DataFrame) -> DataFrame:
-            column = self._countries is not None and country_column(rows.columns)
-            return rows.where(F.col(column).isin(*self._countries)) if column else rows
+            column = self.countries is not None and country_column(rows.columns)
+            return rows.where(F.col(column).isin(*self.countries)) if column else rows
 
         return self._store.read(name, table, of_own_countries)
 
@@ -164,10 +169,14 @@ class _FolderStore:
     def open(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.parquet_folder(table))
 
-    def read(self, name: str, table: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def stored(self, name: str, table: str) -> DataFrame:
         if name in self.routes:
-            return conform(narrow(self.open(table)), _declared(name), table)
-        return narrow(self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.parquet_folder(table)))
+            return self.open(table)
+        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.parquet_folder(table))
+
+    def read(self, name: str, table: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = narrow(self.stored(name, table))
+        return conform(rows, _declared(name), table) if name in self.routes else rows
 
 
 @dataclass(frozen=True)
@@ -185,6 +194,9 @@ class _CatalogStore:
     def open(self, table: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{table}")
 
+    def stored(self, name: str, table: str) -> DataFrame:
+        return self.open(table)
+
     def read(self, name: str, table: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return conform(narrow(self.open(table)), _declared(name), table)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfline.jobs.catalog import catalog_manifest, run_from_catalog, store_sources, stored_countries
 from shelfline.jobs.loads import load_regional_bookings
+from shelfline.plans.extracts import whole_chain
 from shelfline.plans.inputs import RunInputs
 from shelfline.plans.snapshot import snapshot
 from shelfline.queries.arguments import RUN_DATE
@@ -75,6 +76,12 @@ def test_one_country_reads_only_its_own_partition_of_all_twelve_tables(spark, st
     assert {partition for _, partition in folders} == {"grass_region=TH", "country=TH"}
 
 
+def test_documents_that_are_stored_by_country_need_no_bloom_filter(spark, awkward_dir, stored):
+    files, catalog = SourceTables.from_folder(spark, awkward_dir), SourceTables.from_catalog(spark, stored[0])
+    assert "bloom_word" in physical_plan(whole_chain(files.of_countries(["TH"])))
+    assert "bloom_word" not in physical_plan(whole_chain(catalog.of_countries(["TH"])))
+
+
 def test_country_runs_add_up_to_the_run_from_files_and_leave_each_other_alone(spark, awkward_dir, stored):
     database, folder = stored
     run_from_catalog(spark, database, RUN_DATE, ["TH"])

@@ -1,6 +1,7 @@
 import pytest
 
 from shelfline.operators import chain as operators
+from shelfline.plans.extracts import whole_chain
 from shelfline.queries.crosscheck import crosscheck_sql
 from shelfline.queries.extracts import prepared_chain, purchase_chain
 from shelfline.queries.reorder import open_purchase_days
@@ -112,3 +113,26 @@ def test_one_request_with_nearly_all_rows_of_a_table_is_spread_over_the_tasks(sp
         sizes = [shuffle.partition_bytes for shuffle in shuffles_of(chain.select("*"))]
     large = [partitions for partitions in sizes if sum(partitions) > 20_000]
     assert large and all(max(partitions) < sum(partitions) / 5 for partitions in large)
+
+
+@pytest.mark.parametrize("countries", [["TH"], ["ID", "VN"], ["nowhere"]])
+def test_the_chain_of_some_countries_is_their_part_of_the_whole(spark, awkward_dir, countries):
+    chain = whole_chain(SourceTables.from_folder(spark, awkward_dir).of_countries(countries))
+    theirs = f"SELECT * FROM ({crosscheck_sql('purchase_chain')}) WHERE list_contains({countries}, country)"
+    assert_matches_sql(chain, awkward_dir, theirs)
+
+
+def test_a_small_country_shuffles_only_its_share_of_documents_that_name_no_country(spark, tables):
+    numbers = range(5000)
+    folder = tables(
+        purchase_requests=[request(number, ago(9), country="ID" if number % 100 else "TH") for number in numbers],
+        request_lines=[line(number) for number in numbers],
+        purchase_orders=[order(number, ago(8)) for number in numbers],
+        receipt_lines=[receipt(number, ago(2)) for number in numbers],
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with jobs_started(spark) as jobs:
+            thai = whole_chain(SourceTables.from_folder(spark, folder).of_countries(["TH"]))
+        assert jobs == []
+        assert max(shuffle.records for shuffle in shuffles_of(thai)) <= 110
+    assert rows_of(thai, "inbound_id") == sorted((f"IN{number}",) for number in numbers[::100])
