@@ -93,6 +93,7 @@ def store_checked_records(
     Empty text and ``null_token`` are null, and empty lines are no records. Each row also has its
     ``file``, and if it is broken, the ``record`` as written and its ``problem``:
 
+    * 'bad_encoding': it is not UTF-8. Its ``record`` has U+FFFD for the bytes that cannot be read.
     * 'field_count': it has more or fewer fields than the header.
     * 'bad_value': a date or number cannot be read.
 
@@ -115,13 +116,15 @@ def store_checked_records(
         stored = _as_stored(landing.path, [name or f"unnamed_{at}" for at, name in enumerate(names)], declared)
     # Read as text alone, a record can be broken only by its number of fields.
     is_miscounted = parsed(_as_text(stored.names))[_BROKEN].isNotNull()
-    problem = F.when(is_miscounted, "field_count").otherwise("bad_value")
-    checked = lines.withColumn("row", parsed(stored)).select(
+    problem = F.when(~F.col("is_utf8"), "bad_encoding").when(is_miscounted, "field_count").otherwise("bad_value")
+    is_broken = ~F.col("is_utf8") | F.col("row")[_BROKEN].isNotNull()
+    readable = lines.withColumns({"is_utf8": F.is_valid_utf8("line"), "line": F.make_valid_utf8("line")})
+    checked = readable.withColumn("row", parsed(stored)).select(
         *partition_by,
         *(f"row.{name}" for name in declared.names),
         "file",
-        F.col("row")[_BROKEN].alias("record"),
-        F.when(F.col("row")[_BROKEN].isNotNull(), problem).alias("problem"),
+        F.when(is_broken, F.col("line")).alias("record"),
+        F.when(is_broken, problem).alias("problem"),
         (F.lower("line") == F.lower(F.lit(header))).alias("is_header"),
     )
     records = work.store(checked, "records")
