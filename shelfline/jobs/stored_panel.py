@@ -4,6 +4,7 @@
 
     <folder>/<last day>/rows/country=<code>/*.parquet
     <folder>/<last day>/purchases/country=<code>/*.parquet
+    <folder>/<last day>/files/feed=<name>/*.parquet      the source files that an update saw
     <folder>/<last day>/_finished.json
 
 Each day's *edition* is made from the one before, which it leaves untouched. A refresh can therefore
@@ -13,6 +14,7 @@ fail or be repeated at any point. Old editions are left to the owner's retention
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import date, timedelta
@@ -30,10 +32,16 @@ from shelfline.operators.reorder import PANEL_MEASURES, decide_days, panel_histo
 from shelfline.plans.extracts import whole_chain
 from shelfline.run_calendar import RunCalendar
 from shelfline.session import run_together
+from shelfline.sources.arrivals import arrivals_between, file_register
 from shelfline.sources.folders import Folder, Workspace
 from shelfline.sources.stored import PartitionedTable
 from shelfline.sources.tables import SourceTables
 
+log = logging.getLogger(__name__)
+
+# The new and late rows of the stock and sourcing feeds, by the name of the feed.
+Arrivals = SourceTables | Mapping[str, DataFrame]
+
 # A SKU's stale days are the bits of one long.
 MAX_PANEL_DAYS = 62
 
@@ -58,6 +66,10 @@ class PanelPeriod:
     def of(cls, calendar: RunCalendar) -> PanelPeriod:
         return cls(calendar.panel_start, calendar.yesterday, calendar.stock_start, calendar.sourcing_start)
 
+    @property
+    def history_starts(self) -> dict[str, date]:
+        return {"daily_stock": self.stock_start, "sourcing_daily": self.sourcing_start}
+
     def moved(self, days: int) -> PanelPeriod:
         """The panel some ``days`` later, on history that starts where it did."""
         return replace(self, first=self.first + timedelta(days), last=self.last + timedelta(days))
@@ -91,7 +103,7 @@ class StoredPanel:
         fresh = decide_days(histories, _sourcing(tables, period), edition.purchases.read())
         edition.finish(_merged(fresh, fresh.limit(0)), period, reach)
 
-    def refresh(self, tables: SourceTables, arrivals: SourceTables, period: PanelPeriod) -> None:
+    def refresh(self, tables: SourceTables, arrivals: Arrivals, period: PanelPeriod) -> None:
         """Store what :meth:`build` would, taking every row that cannot have changed from the edition before.
 
         ``tables`` hold all rows, and ``arrivals`` at least those stock and sourcing rows that the
@@ -106,7 +118,7 @@ class StoredPanel:
         Rows that enter or leave because the history starts on another day count like late ones.
         Without an earlier edition that starts by the panel's first day, everything is built.
         """
-        earlier = next((self._edition(day) for day in reversed(self.editions()) if day < period.last), None)
+        earlier = self._edition_before(period)
         if not earlier or period.first < earlier.period.first:
             self.build(tables, period)
             return
@@ -134,15 +146,37 @@ class StoredPanel:
             rows = _merged(fresh, bloom.keep(stored)).unionByName(_merged(fresh.limit(0), bloom.reject(stored)))
             edition.finish(rows, period, reach)
 
+    def update(self, tables: SourceTables, period: PanelPeriod) -> None:
+        """:meth:`refresh` for feeds that grow by new files, whose rows are then the arrivals.
+
+        Everything is built if the edition before was not made this way, or if a file that it rests
+        on has gone or changed since, as after a compaction.
+        """
+        earlier = self._edition_before(period)
+        with Workspace(tables.spark, "files") as work:
+            # Listed before any row is read, so a file that lands during the job is new to the next one.
+            files = work.store(file_register(tables, period.history_starts), "register")
+            seen = earlier.seen_files() if earlier else None
+            if seen is not None and (arrivals := arrivals_between(tables, seen, files, earlier.period.history_starts)):
+                self.refresh(tables, arrivals, period)
+            else:
+                log.info("no earlier panel rests on the present files; computing all days up to %s", period.last)
+                self.build(tables, period)
+            self._edition(period.last).record_files(files)
+
     def _edition(self, last: date) -> _Edition:
         return _Edition(self.folder / last.isoformat())
 
+    def _edition_before(self, period: PanelPeriod) -> _Edition | None:
+        return next((self._edition(day) for day in reversed(self.editions()) if day < period.last), None)
+
 
 class _Edition:
     def __init__(self, folder: Folder) -> None:
         self._folder = folder
         self.rows = PartitionedTable(folder / "rows")
         self.purchases = PartitionedTable(folder / "purchases")
+        self._files = PartitionedTable(folder / "files", ["feed"])
 
     def note(self) -> dict:
         """Empty unless the edition is finished."""
@@ -169,6 +203,14 @@ class _Edition:
         self.rows.replace(rows, compact=False)
         self._folder.write_text(_NOTE, json.dumps({"period": asdict(period), "reach": reach}, default=str))
 
+    def record_files(self, files: DataFrame) -> None:
+        """Add the register of source files to a finished edition. A new attempt voids it with the note."""
+        self._files.replace(files)
+        self._folder.write_text(_NOTE, json.dumps(self.note() | {"has_files": True}))
+
+    def seen_files(self) -> DataFrame | None:
+        return self._files.read() if self.note().get("has_files") else None
+
     def _dates(self, name: str) -> dict[str, date]:
         return {key: date.fromisoformat(day) for key, day in self.note()[name].items()}
 
@@ -190,7 +232,7 @@ def _by_country(reach: Mapping[str, date], period: PanelPeriod) -> Column:
 
 
 def _stale_days(
-    tables: SourceTables, arrivals: SourceTables, period: PanelPeriod, earlier: _Edition, purchases: DataFrame
+    tables: SourceTables, arrivals: Arrivals, period: PanelPeriod, earlier: _Edition, purchases: DataFrame
 ) -> DataFrame:
     """The SKUs with stored rows that may have changed; bit ``k`` of ``stale_days`` is the panel's day ``k``."""
     day, before, stored_until = F.col("grass_date"), earlier.period, _by_country(earlier.reach, period)

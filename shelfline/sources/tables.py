@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 # Another name for a source's table, or the name of each country's table.
 Route = str | Mapping[str, str]
 
+# What Spark knows of the file that a row lies in.
+FILE_COLUMNS = ("file_path", "file_size", "file_modification_time")
+
 
 def country_column(columns: Collection[str]) -> str | None:
     """The column that holds the country code, if there is one."""
@@ -78,9 +81,11 @@ class SourceTables:
 
     def raw(self, name: str) -> DataFrame:
         """The table in its declared schema, with names and values as delivered."""
-        route = self._store.routes.get(name, name)
-        rows = self._single(name, route) if isinstance(route, str) else self._regional(name, route)
-        return rows.where(self._conditions[name]) if name in self._conditions else rows
+        return self._read(name)
+
+    def with_files(self, name: str) -> DataFrame:
+        """The normalised table with each row's ``FILE_COLUMNS``. Spark refuses this for a view."""
+        return normalise(self._read(name, *(f"_metadata.{column}" for column in FILE_COLUMNS)))
 
     def restricted(self, name: str, condition: Column) -> SourceTables:
         """The same tables, of which ``name`` shows only the raw rows that meet ``condition``."""
@@ -131,20 +136,28 @@ class SourceTables:
     def _covers(self, country: str) -> bool:
         return self.countries is None or country in self.countries
 
-    def _single(self, name: str, table: str) -> DataFrame:
+    def _read(self, name: str, *hidden: str) -> DataFrame:
+        route = self._store.routes.get(name, name)
+        rows = self._single(name, route, *hidden) if isinstance(route, str) else self._regional(name, route, *hidden)
+        return rows.where(self._conditions[name]) if name in self._conditions else rows
+
+    def _single(self, name: str, table: str, *hidden: str) -> DataFrame:
         def of_own_countries(rows: DataFrame) -> DataFrame:
             column = self.countries is not None and country_column(rows.columns)
             return rows.where(F.col(column).isin(*self.countries)) if column else rows
 
-        return self._store.read(name, table, of_own_countries)
+        rows = self._store.read(name, table, of_own_countries)
+        return rows.select("*", *hidden) if hidden else rows
 
-    def _regional(self, name: str, tables: Mapping[str, str]) -> DataFrame:
+    def _regional(self, name: str, tables: Mapping[str, str], *hidden: str) -> DataFrame:
         """The wanted countries' tables stacked. A row's country is that of its table, whatever the table says."""
         declared = _declared(name)
         country = country_column(declared.names) or "country"
         expected = StructType([column for column in declared if column.name != country])
         parts = [
-            conform(self._store.open(table), expected, table).withColumn(country, F.lit(code)).select(*declared.names)
+            conform(self._store.open(table), expected, table)
+            .withColumn(country, F.lit(code))
+            .select(*declared.names, *hidden)
             for code, table in tables.items()
             if self._covers(code)
         ]
