@@ -1,63 +1,115 @@
-"""The command line of the daily job."""
+"""The command line: the daily job, which is the default, and the jobs that are scheduled around it."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from shelfline.analytics.quality import feed_readiness
+from shelfline.functions.text import NULL_TOKEN
+from shelfline.jobs.catalog import store_sources
 from shelfline.jobs.daily import COUNTRIES, run_country_reports
 from shelfline.jobs.exports import export_reports
+from shelfline.jobs.loads import load_extracts_with_quarantine
 from shelfline.jobs.regional import SUMMARY_STAGE, run_regional_summary
 from shelfline.jobs.run_folder import STAGES
+from shelfline.jobs.stored_panel import PanelPeriod, StoredPanel
+from shelfline.queries.directory import all_queries
+from shelfline.run_calendar import RunCalendar
 from shelfline.session import build_session
 from shelfline.sources.folders import Folder
 from shelfline.sources.tables import SourceTables, regional_route
 
+log = logging.getLogger(__name__)
+
+# Runs a job and returns the exit status. Its docstring is its help.
+Command = Callable[[SparkSession, argparse.Namespace], int]
+
+
+def publish_reports(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Publish each country's reports and the regional summaries. Exits with 1 if a country was left out."""
+    tables, output = source_tables(spark, arguments), Folder(spark, arguments.output)
+    run_date, countries = arguments.date, arguments.countries
+    options = {"resume": arguments.resume, "buckets": arguments.buckets}
+    if arguments.stop_after:
+        options |= {"skip": set(arguments.skip) - {SUMMARY_STAGE}, "stop_after": arguments.stop_after}
+        run = run_country_reports(tables, output, run_date, countries, **options)
+    else:
+        run = run_regional_summary(tables, output, run_date, countries, skip=arguments.skip, **options)
+
+    if arguments.csv and (published := run.countries_with("reports", countries)):
+        export_reports(run, run.folder / "csv", published)
+    return 0 if run.countries_with(arguments.stop_after or "reports", countries) == list(countries) else 1
+
+
+def check_feeds(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Check that the stock and warehouse feeds cover the report dates. Exits with 1 if a country's do not."""
+    tables = source_tables(spark, arguments).of_countries(arguments.countries)
+    latest, dates = tables.latest_dates("daily_stock"), RunCalendar(arguments.date).report_dates
+    checked = feed_readiness(tables["daily_stock"], tables["warehouse_daily"], latest, dates, arguments.countries)
+    gaps = sorted(checked.where("is_empty").select("country", "as_of", "latest_stock_date").collect())
+    for gap in gaps:
+        log.warning("%s has no data for %s; its latest stock date is %s", *gap)
+    return 1 if gaps else 0
+
+
+def fill_catalog(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Store the sources as catalog tables split by country, so that a country's run reads only its own rows."""
+    store_sources(source_tables(spark, arguments), arguments.into)
+    return 0
+
+
+def load_files(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Load CSV files into a typed table and a quarantine. Exits with 1 if too many records were broken."""
+    landing, output = Folder(spark, arguments.landing), Folder(spark, arguments.output)
+    _, quarantine = load_extracts_with_quarantine(landing, arguments.schema, output, arguments.null_token)
+    broken = quarantine.read(country=landing.partition_values("country"))
+    problems = sorted(broken.groupBy("country", "problem").count().collect())
+    for problem in problems:
+        log.warning("%s, %s: %d records quarantined", *problem)
+    return 1 if sum(problem["count"] for problem in problems) > arguments.tolerate else 0
+
+
+def update_panel(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Bring the stored reorder panel up to the run date, computing only what new files can have changed."""
+    first_run = arguments.history_of or arguments.date
+    period = PanelPeriod.of(RunCalendar(first_run)).moved((arguments.date - first_run).days)
+    tables = source_tables(spark, arguments).of_countries(arguments.countries)
+    StoredPanel(Folder(spark, arguments.output)).update(tables, period)
+    return 0
+
+
+def save_query(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Write the result of a ready-made query as Parquet, into a folder that does not exist yet."""
+    query = all_queries()[arguments.name]
+    dated = {"run_date": arguments.date} if "run_date" in inspect.signature(query).parameters else {}
+    query(spark, arguments.tables, **dated).write.parquet(arguments.output)
+    return 0
+
 
 def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser(
-        prog="shelfline", description="Publish each country's stock reports and the regional summaries."
-    )
-    source = parser.add_mutually_exclusive_group()
-    source.add_argument("--tables", metavar="FOLDER", help="folder that holds the source tables as <name>.parquet")
-    source.add_argument("--database", help="catalog database that holds the source tables")
-    parser.add_argument(
-        "--route",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("SOURCE", "TABLE"),
-        help="the name under which a source is stored; {country} in it stands for one table per country",
-    )
-    parser.add_argument("--output", metavar="FOLDER", required=True, help="folder for saved stages and reports")
-    parser.add_argument(
-        "--date",
-        type=date.fromisoformat,
-        default=datetime.now(timezone.utc).date(),
-        help="run date as YYYY-MM-DD (default: today in UTC)",
-    )
-    parser.add_argument("--countries", nargs="+", default=COUNTRIES, metavar="CODE", help="default: %(default)s")
-    parser.add_argument("--resume", action="store_true", help="keep the stages that an earlier attempt finished")
-    parser.add_argument(
-        "--skip", nargs="+", default=(), choices=[*STAGES, SUMMARY_STAGE], help="stages not to build in this attempt"
-    )
-    parser.add_argument("--stop-after", choices=STAGES, help="end the attempt after this stage")
-    parser.add_argument("--buckets", type=int, metavar="N", help="buckets of the saved feeds; 0 saves plain files")
-    parser.add_argument("--csv", action="store_true", help="also write the reports as CSV for spreadsheets")
-    parser.add_argument("--local-cores", type=int, metavar="N", help="run on N cores of this machine")
-    arguments = parser.parse_args(argv)
-    if not (arguments.tables or arguments.database or arguments.resume or set(arguments.skip) & set(STAGES)):
-        parser.error("a run from the start needs --tables or --database")
+    words, parser = list(sys.argv[1:] if argv is None else argv), _parser()
+    if words and words[0].startswith("--") and words[0] != "--help":
+        words.insert(0, "reports")
+    arguments = parser.parse_args(words)
+    if arguments.command is publish_reports and not (arguments.tables or arguments.database):
+        if not (arguments.resume or set(arguments.skip) & set(STAGES)):
+            parser.error("a run from the start needs --tables or --database")
+    if arguments.command is save_query and arguments.name not in (names := sorted(all_queries())):
+        parser.error(f"no query is called {arguments.name}; there are {', '.join(names)}")
     return arguments
 
 
 def session_settings(arguments: argparse.Namespace) -> dict[str, str]:
     """A database is looked up in the Hive metastore; Spark's default catalog would start empty."""
-    return {"spark.sql.catalogImplementation": "hive"} if arguments.database else {}
+    uses_catalog = arguments.database or arguments.command is fill_catalog
+    return {"spark.sql.catalogImplementation": "hive"} if uses_catalog else {}
 
 
 def source_tables(spark: SparkSession, arguments: argparse.Namespace) -> SourceTables | None:
@@ -71,21 +123,83 @@ def source_tables(spark: SparkSession, arguments: argparse.Namespace) -> SourceT
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run the job. The exit status is 1 if a country was left out because its saved stages are missing."""
+    """Run the command that ``argv`` names, and return its exit status."""
     arguments = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfline").setLevel(logging.INFO)
+    return arguments.command(build_session(arguments.local_cores, session_settings(arguments)), arguments)
 
-    spark = build_session(arguments.local_cores, session_settings(arguments))
-    tables, output = source_tables(spark, arguments), Folder(spark, arguments.output)
-    run_date, countries = arguments.date, arguments.countries
-    options = {"resume": arguments.resume, "buckets": arguments.buckets}
-    if arguments.stop_after:
-        options |= {"skip": set(arguments.skip) - {SUMMARY_STAGE}, "stop_after": arguments.stop_after}
-        run = run_country_reports(tables, output, run_date, countries, **options)
-    else:
-        run = run_regional_summary(tables, output, run_date, countries, skip=arguments.skip, **options)
 
-    if arguments.csv and (published := run.countries_with("reports", countries)):
-        export_reports(run, run.folder / "csv", published)
-    return 0 if run.countries_with(arguments.stop_after or "reports", countries) == list(countries) else 1
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelfline", description="Stock availability and replenishment analytics.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND", help="default: reports")
+
+    def add(name: str, command: Command, *shared: Callable[[argparse.ArgumentParser], None]) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        options.set_defaults(command=command, database=None)
+        options.add_argument("--local-cores", type=int, metavar="N", help="run on N cores of this machine")
+        for add_options in shared:
+            add_options(options)
+        return options
+
+    reports = add("reports", publish_reports, _source_options, _date_option, _output_option)
+    reports.add_argument("--resume", action="store_true", help="keep the stages that an earlier attempt finished")
+    reports.add_argument(
+        "--skip", nargs="+", default=(), choices=[*STAGES, SUMMARY_STAGE], help="stages not to build in this attempt"
+    )
+    reports.add_argument("--stop-after", choices=STAGES, help="end the attempt after this stage")
+    reports.add_argument("--buckets", type=int, metavar="N", help="buckets of the saved feeds; 0 saves plain files")
+    reports.add_argument("--csv", action="store_true", help="also write the reports as CSV for spreadsheets")
+
+    add("ready", check_feeds, _source_options, _date_option)
+
+    catalog = add("catalog", fill_catalog, _source_options)
+    catalog.add_argument("--into", metavar="DATABASE", required=True, help="database for the twelve tables")
+
+    load = add("load", load_files, _output_option)
+    load.add_argument("--landing", metavar="FOLDER", required=True, help="folder that holds country=<code>/*.csv")
+    load.add_argument("--schema", metavar="DDL", required=True, help="columns to load, as in 'sku_id string, day date'")
+    load.add_argument("--null-token", default=NULL_TOKEN, metavar="TEXT", help="default: %(default)s")
+    load.add_argument("--tolerate", type=int, default=0, metavar="N", help="broken records that still give status 0")
+
+    panel = add("panel", update_panel, _source_options, _date_option, _output_option)
+    panel.add_argument(
+        "--history-of",
+        type=date.fromisoformat,
+        metavar="DATE",
+        help="let the history start where it did on this earlier run date, which leaves most rows as they are",
+    )
+
+    query = add("query", save_query, _date_option, _output_option)
+    query.add_argument("name", help="a function of shelfline.queries, such as reorder_advice")
+    query.add_argument("--tables", metavar="FOLDER", required=True, help="folder that holds the source tables")
+    return parser
+
+
+def _source_options(options: argparse.ArgumentParser) -> None:
+    """Only the reports can do without sources, when they start from saved stages."""
+    source = options.add_mutually_exclusive_group(required=options.get_default("command") is not publish_reports)
+    source.add_argument("--tables", metavar="FOLDER", help="folder that holds the source tables as <name>.parquet")
+    source.add_argument("--database", help="catalog database that holds the source tables")
+    options.add_argument(
+        "--route",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("SOURCE", "TABLE"),
+        help="the name under which a source is stored; {country} in it stands for one table per country",
+    )
+    options.add_argument("--countries", nargs="+", default=COUNTRIES, metavar="CODE", help="default: %(default)s")
+
+
+def _date_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument(
+        "--date",
+        type=date.fromisoformat,
+        default=datetime.now(timezone.utc).date(),
+        help="run date as YYYY-MM-DD (default: today in UTC)",
+    )
+
+
+def _output_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--output", metavar="FOLDER", required=True, help="folder for what the job saves")

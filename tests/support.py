@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
 import math
 import os
-import pkgutil
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta, timezone
 from pathlib import Path
@@ -22,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import shelfline.queries
 from shelfline.functions.dates import midnight_epoch
 from shelfline.queries.arguments import RUN_DATE
 from shelfline.run_calendar import RunCalendar
@@ -37,18 +33,6 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the query packages, by name."""
-    packages = (info.name for info in pkgutil.iter_modules(shelfline.queries.__path__) if info.ispkg)
-    modules = (importlib.import_module(f"shelfline.queries.{name}") for name in packages)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def ago(days: int) -> date:
     """The date ``days`` before yesterday."""
     return YESTERDAY - timedelta(days)

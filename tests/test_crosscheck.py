@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from shelfline.queries.crosscheck import crosscheck_sql, statements
-from tests.support import all_queries, assert_matches_sql, data_dir
+from shelfline.queries.directory import all_queries
+from tests.support import assert_matches_sql, data_dir
 
 QUERIES = all_queries()
 CHECKED = sorted(QUERIES.keys() & statements().keys())

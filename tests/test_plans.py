@@ -10,10 +10,11 @@ from shelfline.plans import tracking
 from shelfline.plans.inputs import RunInputs
 from shelfline.plans.snapshot import snapshot
 from shelfline.queries.arguments import RUN_DATE, run_inputs, source
+from shelfline.queries.directory import all_queries
 from shelfline.sources.folders import materialise
 from shelfline.sources.schemas import SOURCE_SCHEMAS
 from shelfline.sources.tables import SourceTables
-from tests.support import CALENDAR, all_queries, data_dir, physical_plan, rows_of, settings, shuffles_of
+from tests.support import CALENDAR, data_dir, physical_plan, rows_of, settings, shuffles_of
 
 QUERIES = all_queries()
 

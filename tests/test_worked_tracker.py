@@ -6,13 +6,13 @@ covers 50 days and is enough; a stock of 10 covers 5 and is not. The tracked dec
 
 import pytest
 
+from shelfline.queries.directory import all_queries
 from shelfline.session import map_concurrently
 from tests.support import (
     FOUR_WEEKS_AGO,
     TWO_WEEKS_AGO,
     YESTERDAY,
     ago,
-    all_queries,
     assert_same_rows,
     line,
     listing,
