@@ -20,7 +20,10 @@ from shelfline.llm.batches import Columns, flat_bytes, map_slices
 from shelfline.llm.corpus import texts_of
 from shelfline.llm.hashing import Words, mix, split_words, widened, word_hashes
 from shelfline.llm.suffix_tree import SuffixTree
-from shelfline.llm.words import merged, without_words
+from shelfline.llm.words import Span, merged, without_words
+
+# The two trees of so many words take about 150 MB.
+TREE_WORDS = 250_000
 
 _SCHEMA = """
     doc_id bigint, n_words bigint, runs array<struct<start: bigint, length: bigint, period: bigint>>,
@@ -33,7 +36,9 @@ class Run(NamedTuple):
     period: int
 
 
-def collapse_periodic_runs(docs: DataFrame, min_length: int = 12, screen: bool = True) -> DataFrame:
+def collapse_periodic_runs(
+    docs: DataFrame, min_length: int = 12, screen: bool = True, tree_words: int = TREE_WORDS
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, its ``runs``, ``n_dropped``, and the ``text`` with each run said once.
 
     A run is a stretch of at least ``min_length`` words, and at least twice its smallest ``period``,
@@ -41,15 +46,16 @@ def collapse_periodic_runs(docs: DataFrame, min_length: int = 12, screen: bool =
     ``period``. A word is dropped if any run holds it after its first period; the rest keeps its layout.
 
     A run makes some ``min_length / 2`` consecutive words occur twice. With ``screen``, no trees are
-    built for a text in which none do; the result is the same either way.
+    built for a text in which none do. A text of over ``tree_words`` words gets trees for each stretch
+    that such repeats cover, since no run leaves one. Neither setting changes the result.
 
     Every row is answered on its own, without a shuffle, whether its id is null, repeated or unique.
     A null text is empty and has no runs. Other columns are ignored, and no rows give no rows. A text
-    may be of any length; its trees take about 600 bytes a word.
+    may be of any length; trees take about 600 bytes for each word that they hold.
     """
     if min_length < 2:
         raise ValueError("min_length must be at least 2")
-    return map_slices(texts_of(docs), partial(_collapse, min_length, screen), _SCHEMA)
+    return map_slices(texts_of(docs), partial(_collapse, min_length, screen, tree_words), _SCHEMA)
 
 
 def find_runs(words: Sequence[Hashable], min_length: int = 2) -> list[Run]:
@@ -79,15 +85,41 @@ def _lyndon_ends(suffix_order: np.ndarray) -> list[int]:
     return ends
 
 
-def _collapse(min_length: int, screen: bool, batch: pa.RecordBatch) -> Columns:
+def _collapse(min_length: int, screen: bool, tree_words: int, batch: pa.RecordBatch) -> Columns:
     data, offsets = flat_bytes(batch["text"])
     words, texts = split_words(data, offsets), batch["text"].cast(pa.binary()).to_pylist()
     runs, dropped = [[] for _ in texts], [0] * len(texts)
-    for row in _with_repeated_grams(data, words, (min_length + 1) // 2) if screen else range(len(texts)):
-        runs[row] = find_runs(texts[row].split(), min_length)
+    sizes = np.diff(words.offsets)
+    for row in _with_repeated_grams(data, words, _repeated_words(min_length)) if screen else range(len(texts)):
+        is_long = sizes[row] > tree_words
+        runs[row] = _runs_by_stretch(texts[row], min_length) if is_long else find_runs(texts[row].split(), min_length)
         repeats = merged((run.start + run.period, run.start + run.length) for run in runs[row])
         texts[row], dropped[row] = without_words(texts[row], repeats), sum(end - start for start, end in repeats)
-    return batch["doc_id"], np.diff(words.offsets), runs, dropped, texts
+    return batch["doc_id"], sizes, runs, dropped, texts
+
+
+def _repeated_words(min_length: int) -> int:
+    """A run less its first period equals the run less its last. Each has at least so many words, and they cover it."""
+    return (min_length + 1) // 2
+
+
+def _runs_by_stretch(text: bytes, min_length: int) -> list[Run]:
+    """What :func:`find_runs` gives for the words of ``text``, with the trees of only one stretch at a time."""
+    data = np.frombuffer(text, np.uint8)
+    words = split_words(data, np.array([0, len(text)]))
+    return [
+        run._replace(start=first + run.start)
+        for first, end in _repeated_stretches(word_hashes(data, words), _repeated_words(min_length))
+        if end - first >= min_length
+        for run in find_runs(text[words.starts[first] : words.ends[end - 1]].split(), min_length)
+    ]
+
+
+def _repeated_stretches(hashes: np.ndarray, width: int) -> list[Span]:
+    """The maximal stretches that are covered by ``width`` consecutive words whose hash occurs twice."""
+    _, kinds, counts = np.unique(widened(hashes, 1, width), return_inverse=True, return_counts=True)
+    edges = np.flatnonzero(np.diff(counts[kinds] > 1, prepend=False, append=False))
+    return merged(zip(edges[::2].tolist(), (edges[1::2] + width - 1).tolist()))
 
 
 def _with_repeated_grams(data: np.ndarray, words: Words, width: int) -> list[int]:

@@ -4,8 +4,10 @@ import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shelfline.llm import periodic_runs
 from shelfline.llm.periodic_runs import collapse_periodic_runs, find_runs
 from shelfline.llm.queries import periodic_run_report
 from shelfline.llm.suffix_tree import SuffixTree
@@ -86,6 +88,26 @@ def test_the_screen_changes_nothing(spark, min_length):
     assert any(row.runs for row in screened.values()) and not all(row.runs for row in screened.values())
 
 
+@pytest.mark.parametrize("min_length", [2, 7, 12])
+def test_trees_of_single_stretches_find_the_runs_of_the_whole_text(spark, min_length):
+    rng = random.Random(min_length)
+    texts = [[word for part in range(rng.randint(0, 3)) for word in (*stuttering(rng), f"w{part}")] for _ in range(300)]
+    texts += [stuttering(rng) for _ in range(100)]
+    docs = frame(spark, enumerate(map(" ".join, texts)))
+    found = by_id(collapse_periodic_runs(docs, min_length, screen=False, tree_words=0))
+    assert [found[doc_id].runs for doc_id in range(400)] == [brute_force_runs(words, min_length) for words in texts]
+
+
+def test_a_huge_text_gets_trees_only_for_its_loops(monkeypatch):
+    sizes = []
+    monkeypatch.setattr(periodic_runs, "SuffixTree", lambda symbols: sizes.append(len(symbols)) or SuffixTree(symbols))
+    words = list(map(str, range(1_000_000)))
+    words[700_000:700_000] = ["to", "and", "fro"] * 10
+    batch = pa.record_batch({"doc_id": [1], "text": [" ".join(words)]})
+    _, _, runs, dropped, _ = periodic_runs._collapse(12, True, periodic_runs.TREE_WORDS, batch)
+    assert (runs, dropped, sizes) == ([[(700_000, 30, 3)]], [27], [30, 30])
+
+
 def test_thresholds_ties_and_layout(spark):
     texts = {
         1: "no " * 11,
