@@ -25,7 +25,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,14 +63,15 @@ class TokenStore:
 
         No special tokens are added. A null or empty text is just its ``end_id``, and an empty table
         gives an empty store. Null and repeated ids are treated as in
-        :func:`shelfline.llm.corpus.identified`. A finished store is never written over.
+        :func:`shelfline.llm.corpus.identified`. A finished store is never written over, and a folder
+        that Arrow cannot reach is refused before any text is read.
         """
         if self._manifest.exists():
             raise FileExistsError(f"{self._manifest.path} belongs to an earlier store")
-        spark = docs.sparkSession
+        spark, files = docs.sparkSession, _reachable(self._files.create().uri)
         encoder = spark.sparkContext.broadcast(LibraryEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
         ordered = documents_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-        write = partial(_write_file, self._files.create().uri, encoder, end_id, segment_bytes)
+        write = partial(_write_file, files, encoder, end_id, segment_bytes)
         with Workspace(spark, "token-store") as work:
             segments = work.store(map_partitions(ordered, write, _SEGMENTS), "segments")
             placed = with_running_totals(segments, [], [F.col("first_doc_id")], "n_tokens")
@@ -205,5 +206,18 @@ def _codes(file: pa.NativeFile, segment: dict) -> DirectCodes:
     return DirectCodes(lambda offset, size: file.read_at(size, base + offset))
 
 
+def _reachable(uri: str) -> str:
+    """``uri``, of a folder that Hadoop has made, once Arrow has found it too with its own schemes and credentials."""
+    complaint = f"Arrow cannot reach {uri}; token files need a shared mount, HDFS, S3 or GCS that it has access to"
+    try:
+        file_system, path = _reach(uri)
+        found = file_system.get_file_info(path)
+    except (OSError, pa.ArrowException) as error:
+        raise OSError(complaint) from error
+    if found.type != FileType.Directory:
+        raise OSError(complaint)
+    return uri
+
+
 def _reach(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

@@ -12,8 +12,9 @@ from shelfline.llm.direct_codes import DirectCodes, encode_codes
 from shelfline.llm.queries import TOKENIZER, token_files
 from shelfline.llm.token_store import LibraryEncoder, TokenStore
 from shelfline.llm.vocabulary import TOKEN_ID, vocabulary_file
+from shelfline.sources.folders import Folder
 from tests.llm.support import by_id, frame, odd_documents, odd_frame, prose, sample_texts, tricky_texts
-from tests.support import data_dir, rows_of
+from tests.support import data_dir, jobs_started, rows_of
 
 
 def expected_store(texts):
@@ -77,6 +78,15 @@ def test_documents_and_single_tokens_come_back_from_the_files(spark, output):
         store.write(frame(spark, []), vocabulary_file(TOKENIZER))
 
 
+@pytest.mark.parametrize("uri", ["viewfs://cluster/tokens", "file:///a/mount/that/only/hadoop/has"])
+def test_a_folder_that_only_hadoop_reaches_is_refused_before_any_work(spark, output, monkeypatch, uri):
+    monkeypatch.setattr(Folder, "uri", uri)
+    docs = frame(spark, [(1, "some text")])
+    with jobs_started(spark) as jobs, pytest.raises(OSError, match="Arrow cannot reach"):
+        TokenStore(output).write(docs, vocabulary_file(TOKENIZER))
+    assert jobs == []
+
+
 def test_odd_rows_and_no_rows(spark, output):
     store = TokenStore(output / "odd").write(odd_frame(spark), vocabulary_file(TOKENIZER))
     assert by_id(store.documents()) == expected_store(odd_documents())
