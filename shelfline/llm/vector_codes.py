@@ -8,22 +8,25 @@ compared only with the moved ones. No vector is shuffled; only the sums per entr
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.batches import Columns, binary_array, flat_bytes, map_partitions, offsets_of, slices
-from shelfline.sources.folders import Workspace, materialise
+from shelfline.sources.folders import Folder, Workspace, materialise
 
 MAX_ENTRIES = 256
 
+_CODEBOOKS_FILE = "codebooks.json"
+
 
 @dataclass(frozen=True)
 class CompressedVectors:
@@ -35,12 +38,35 @@ class CompressedVectors:
 
     def decoded(self) -> DataFrame:
         """The codes with the ``approximation`` that each stands for, in the units of the input."""
-        entries = [
-            F.lit((book / self.scale).tolist())[F.conv(F.hex(F.substring("code", part, 1)), 16, 10).cast("int")]
-            for part, book in enumerate(self.codebooks, 1)
-            if book.size
-        ]
-        return self.codes.withColumn("approximation", F.concat(F.array().cast("array<double>"), *entries))
+
+        def entry(part: int, book: np.ndarray) -> Column:
+            # As JSON, a codebook is one literal of the plan instead of one for each of its components.
+            entries = F.from_json(F.lit(json.dumps((book / self.scale).tolist())), "array<array<double>>")
+            return entries[F.conv(F.hex(F.substring("code", part, 1)), 16, 10).cast("int")]
+
+        parts = [entry(part, book) for part, book in enumerate(self.codebooks, 1) if book.size]
+        return self.codes.withColumn("approximation", F.concat(F.array().cast("array<double>"), *parts))
+
+    def applied_to(self, vectors: DataFrame, carry: Sequence[str] = ()) -> CompressedVectors:
+        """Later ``vectors`` coded by the same codebooks, in one pass without a shuffle.
+
+        Rows are treated as in :func:`compress_vectors`, with the codebooks' dimension as the table's.
+        """
+        parts, entries, width = self.codebooks.shape
+        points = _points(vectors.where(F.size("embedding") == parts * width), parts, self.scale, carry)
+        return replace(self, codes=_codes(_assigned(points, self.codebooks, np.ones((parts, entries), bool))))
+
+    def save(self, folder: Folder) -> None:
+        """Write the codes as Parquet and then the codebooks, which finishes the folder. Nothing is written over."""
+        self.codes.write.parquet((folder / "codes").path)
+        note = {"scale": self.scale, "shape": self.codebooks.shape, "components": self.codebooks.ravel().tolist()}
+        folder.write_text(_CODEBOOKS_FILE, json.dumps(note))
+
+    @classmethod
+    def load(cls, folder: Folder) -> CompressedVectors:
+        note = json.loads(folder.read_text(_CODEBOOKS_FILE))
+        codebooks = np.array(note["components"], np.int64).reshape(note["shape"])
+        return cls(codebooks, folder.spark.read.parquet((folder / "codes").path), note["scale"])
 
 
 def compress_vectors(
@@ -67,28 +93,22 @@ def compress_vectors(
     if parts < 1 or not 1 <= entries <= MAX_ENTRIES:
         raise ValueError(f"parts must be positive, and entries from 1 to {MAX_ENTRIES}")
     spark = vectors.sparkSession
-    usable = vectors.where(
-        f"size(embedding) > 0 AND size(embedding) % {parts} = 0 AND forall(embedding, x -> abs(x) < double('inf'))"
-    ).select(F.struct("vec_id", *carry).alias("carried"), "embedding")
-    carried = f"carried struct<{vectors.select('vec_id', *carry).schema.toNullable().toDDL()}>"
-
     work = Workspace(spark, "vectors")
     try:
-        state = work.store(map_partitions(usable, partial(_to_integers, scale), f"{carried}, point binary"), "points")
+        state = work.store(_points(vectors, parts, scale, carry), "points")
         codebooks = _starting_codebooks(state, parts, entries)
         state = state.where(F.octet_length("point") == 4 * parts * codebooks.shape[2])
         moved = np.ones(codebooks.shape[:2], bool)
-        schema = f"{carried}, point binary, code binary, distances binary, error bigint, totals array<bigint>"
         for remaining in range(rounds, -1, -1):
             earlier, work = work, Workspace(spark, "vectors")
             with earlier:
-                state = work.store(map_partitions(state, partial(_assign, codebooks, moved), schema), "assigned")
+                state = work.store(_assigned(state, codebooks, moved), "assigned")
             updated = _means(state, codebooks) if remaining else codebooks
             moved, codebooks = (updated != codebooks).any(axis=2), updated
             state = state.where("code IS NOT NULL").drop("totals")
             if not moved.any():
                 break
-        return CompressedVectors(codebooks, materialise(state.select("carried.*", "code", "error"), "codes"), scale)
+        return CompressedVectors(codebooks, materialise(_codes(state), "codes"), scale)
     finally:
         work.close()
 
@@ -112,6 +132,27 @@ def _nearest(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.nd
     return beyond_own_norm.argmin(axis=1), beyond_own_norm.min(axis=1) + (points**2).sum(axis=1)
 
 
+def _points(vectors: DataFrame, parts: int, scale: int, carry: Sequence[str]) -> DataFrame:
+    """Each usable vector as a ``point``, beside a struct of the ``carried`` columns."""
+    usable = vectors.where(
+        f"size(embedding) > 0 AND size(embedding) % {parts} = 0 AND forall(embedding, x -> abs(x) < double('inf'))"
+    ).select(F.struct("vec_id", *carry).alias("carried"), "embedding")
+    return map_partitions(usable, partial(_to_integers, scale), f"{_carried(usable)}, point binary")
+
+
+def _assigned(state: DataFrame, codebooks: np.ndarray, moved: np.ndarray) -> DataFrame:
+    schema = f"{_carried(state)}, point binary, code binary, distances binary, error bigint, totals array<bigint>"
+    return map_partitions(state, partial(_assign, codebooks, moved), schema)
+
+
+def _codes(state: DataFrame) -> DataFrame:
+    return state.where("code IS NOT NULL").select("carried.*", "code", "error")
+
+
+def _carried(rows: DataFrame) -> str:
+    return rows.select("carried").schema.toNullable().toDDL()
+
+
 def _to_integers(scale: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Each vector as a ``point`` of packed 32-bit integers."""
     for batch in batches:

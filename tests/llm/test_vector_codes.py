@@ -7,13 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
 from shelfline.llm import vector_codes
 from shelfline.llm.queries import embedding_codes
-from shelfline.llm.vector_codes import compress_vectors, reassign
-from tests.support import data_dir, rows_of
+from shelfline.llm.vector_codes import CompressedVectors, compress_vectors, reassign
+from tests.support import data_dir, physical_plan, rows_of
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
 
@@ -87,6 +87,30 @@ def test_the_error_is_the_distance_to_what_the_code_decodes_to(spark):
         assert (((vectors[row.vec_id] - row.approximation) * 4096) ** 2).sum() == row.error
 
 
+def test_saved_codebooks_give_later_vectors_the_codes_that_the_fit_would(spark, output):
+    vectors = np.random.default_rng(2).integers(-3, 4, (200, 4)) / 2
+    fitted = compress_vectors(spark.createDataFrame(table(enumerate(vectors))), parts=2, entries=5, rounds=2, scale=2)
+    fitted.save(output)
+    loaded = CompressedVectors.load(output)
+    unusable = [(-1, None), (-2, []), (-3, [1.0] * 6), (-4, [1.0, 1.0, 1.0, math.nan]), (-5, [1.0, 1.0, 1.0, None])]
+    later = loaded.applied_to(spark.createDataFrame(table([*enumerate(vectors), *unusable]))).codes
+    assert rows_of(later) == rows_of(loaded.codes) == rows_of(fitted.codes)
+    assert "Exchange" not in physical_plan(later)
+    with pytest.raises(AnalysisException, match="already exists"):
+        fitted.save(output)
+
+
+def test_codebooks_fitted_to_nothing_code_nothing(spark, output):
+    compress_vectors(spark.createDataFrame(table([(1, None)]))).save(output)
+    assert CompressedVectors.load(output).applied_to(spark.createDataFrame(table([(2, [1.0] * 8)]))).codes.count() == 0
+
+
+def test_codebooks_of_production_size_decode(spark):
+    codebooks, code = np.random.default_rng(3).integers(-4096, 4096, (8, 256, 128)), bytes(range(248, 256))
+    (row,) = CompressedVectors(codebooks, spark.range(1).withColumn("code", F.lit(code)), 4096).decoded().collect()
+    assert row.approximation == (codebooks[range(8), list(code)].ravel() / 4096).tolist()
+
+
 def test_unusable_vectors_go_and_null_labels_are_one_group(spark, tmp_path):
     rng = random.Random(4)
     rows = [(vec_id, [rng.uniform(-1, 1) for _ in range(16)], rng.choice([None, 1, 2])) for vec_id in range(60)]
