@@ -11,6 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.session import overridden
+from shelfline.sources.splits import in_small_splits
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -147,12 +148,19 @@ class Workspace:
     def new_folder(self, label: str) -> Folder:
         return self._folder / f"{next(self._numbers)}-{label}"
 
-    def store(self, rows: DataFrame, label: str) -> DataFrame:
-        """Compute ``rows`` once into a table, and free the shuffle files that led to it."""
+    def store(self, rows: DataFrame, label: str, *, small_splits: bool = False) -> DataFrame:
+        """Compute ``rows`` once into a table, and free the shuffle files that led to it.
+
+        ``small_splits`` is for rows that compress as well as a daily feed's.
+        """
         path = self.new_folder(label).path
+
+        def read(spark: SparkSession) -> DataFrame:
+            return spark.read.schema(rows.schema).parquet(path)
+
         with overridden(rows.sparkSession, _FREE_SHUFFLE_FILES):
             rows.write.parquet(path)
-        return self._folder.spark.read.schema(rows.schema).parquet(path)
+        return in_small_splits(self._folder.spark, read) if small_splits else read(self._folder.spark)
 
     def close(self) -> None:
         self._folder._file_system.cancelDeleteOnExit(self._folder._location())

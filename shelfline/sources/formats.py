@@ -127,7 +127,7 @@ def store_checked_records(
         F.when(is_broken, problem).alias("problem"),
         (F.lower("line") == F.lower(F.lit(header))).alias("is_header"),
     )
-    records = work.store(checked, "records")
+    records = work.store(checked, "records", small_splits=True)
     if stray := records.groupBy("file").agg(F.bool_or("is_header").alias("fits")).where("NOT fits").first():
         raise SchemaMismatch(f"{stray.file} does not have the header {header}")
     return records.where("NOT is_header").drop("is_header")

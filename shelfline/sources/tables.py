@@ -17,6 +17,7 @@ from shelfline.sources.folders import Folder
 from shelfline.sources.footers import maximum_by_partition
 from shelfline.sources.layouts import SchemaMismatch, conform
 from shelfline.sources.schemas import SOURCE_SCHEMAS
+from shelfline.sources.splits import in_small_splits
 from shelfline.sources.stored import no_rows
 
 log = logging.getLogger(__name__)
@@ -27,6 +28,9 @@ Route = str | Mapping[str, str]
 # What Spark knows of the file that a row lies in.
 FILE_COLUMNS = ("file_path", "file_size", "file_modification_time")
 
+# The tables with a row for every SKU and day.
+DAILY_FEEDS = ("daily_stock", "warehouse_daily", "sourcing_daily")
+
 
 def country_column(columns: Collection[str]) -> str | None:
     """The column that holds the country code, if there is one."""
@@ -138,7 +142,12 @@ class SourceTables:
 
     def _read(self, name: str, *hidden: str) -> DataFrame:
         route = self._store.routes.get(name, name)
-        rows = self._single(name, route, *hidden) if isinstance(route, str) else self._regional(name, route, *hidden)
+
+        def read(session: SparkSession) -> DataFrame:
+            tables = replace(self, spark=session, _store=replace(self._store, spark=session))
+            return (tables._single if isinstance(route, str) else tables._regional)(name, route, *hidden)
+
+        rows = in_small_splits(self.spark, read) if name in DAILY_FEEDS else read(self.spark)
         return rows.where(self._conditions[name]) if name in self._conditions else rows
 
     def _single(self, name: str, table: str, *hidden: str) -> DataFrame:

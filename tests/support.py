@@ -204,6 +204,13 @@ def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
     jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
 
 
+def most_tasks(spark: SparkSession, jobs: Sequence[int]) -> int:
+    """The tasks of the widest stage of ``jobs``."""
+    tracker = spark.sparkContext.statusTracker()
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(found) and math.isnan(wanted))
