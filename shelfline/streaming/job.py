@@ -84,20 +84,28 @@ class StreamJob(ABC):
         """What the stored tables say so far."""
 
 
+def values_in(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
+    """The values that ``rows`` have in ``columns``, which are dates and countries and so are few."""
+    return rows.select(*columns).distinct().agg(*(F.collect_set(name).alias(name) for name in columns)).first().asDict()
+
+
 def append_unseen(
-    table: PartitionedTable, rows: DataFrame, keys: Sequence[str], same_in_copies: Sequence[str] = ()
+    table: PartitionedTable,
+    rows: DataFrame,
+    keys: Sequence[str],
+    same_in_copies: Sequence[str] = (),
+    touched: dict[str, list] | None = None,
 ) -> dict[str, list]:
     """Append each of ``rows`` whose ``keys`` the table does not hold yet, once.
 
     Only the partitions of ``rows`` are searched, and within them only files that share their values
-    of ``same_in_copies``. Returns the values that ``rows`` have in all those columns, which are
-    dates and countries and so are few.
+    of ``same_in_copies``. Returns the :func:`values_in` all those columns. A caller that knows
+    which values can occur saves a pass over ``rows`` by giving them as ``touched``.
     """
-    columns = [*table.partition_by, *same_in_copies]
-    touched = rows.select(*columns).distinct().agg(*(F.collect_set(name).alias(name) for name in columns)).first()
-    if all(touched):
+    touched = touched or values_in(rows, [*table.partition_by, *same_in_copies])
+    if all(touched.values()):
         stored = table.read(**{name: touched[name] for name in table.partition_by})
         for name in same_in_copies:
             stored = stored.where(F.col(name).between(min(touched[name]), max(touched[name])))
         table.append(rows.dropDuplicates(list(keys)).join(stored.select(*keys), list(keys), "left_anti"))
-    return touched.asDict()
+    return touched

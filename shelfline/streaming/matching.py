@@ -12,18 +12,23 @@ from shelfline.functions.dates import SECONDS_PER_DAY, on_dates, week_start
 from shelfline.functions.purchasing import LIVE_ORDER
 from shelfline.functions.stock import is_out, is_own_stock
 from shelfline.keys import SKU_DAY
+from shelfline.operators.bloom import BloomFilter
 from shelfline.operators.relational import union_all
 from shelfline.session import run_together
 from shelfline.sources.folders import Folder
 from shelfline.sources.stored import PartitionedTable
-from shelfline.streaming.job import StreamJob, append_unseen
+from shelfline.streaming.job import StreamJob, append_unseen, values_in
 
 DELIVERY_SECONDS = 14 * SECONDS_PER_DAY
 RECEIPT_COLUMNS = ("order_id", "inbound_id", "sku_id", "inbound_time", "quantity")
 
 
 class StockSyncAlerts(StreamJob):
-    """Appends an alert for each day on which an own-stock SKU was out although the warehouse had stock."""
+    """Appends an alert for each day on which an own-stock SKU was out although the warehouse had stock.
+
+    Most warehouse rows never find a partner. They are therefore stored as they come, copies included,
+    and only those that may match an out day are ever shuffled.
+    """
 
     feeds = ("daily_stock", "warehouse_daily")
 
@@ -46,17 +51,20 @@ class StockSyncAlerts(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         out = batch.where("stock_on_hand IS NULL").drop("stock_on_hand")
         stocked = batch.where("stock_on_hand IS NOT NULL").drop("shopid", "be_stock")
-        shop, warehouse = run_together(
+        shop, warehouse, _ = run_together(
             batch.sparkSession,
             lambda: append_unseen(self.out_in_shop, out, SKU_DAY, ["grass_date"]),
-            lambda: append_unseen(self.in_warehouse, stocked, SKU_DAY, ["grass_date"]),
+            lambda: values_in(stocked, ["week_start", "grass_date"]),
+            lambda: self.in_warehouse.append(stocked, compact=False),
         )
         if days := sorted({*shop["grass_date"], *warehouse["grass_date"]}):
             weeks = {*shop["week_start"], *warehouse["week_start"]}
-            pairs = self.out_in_shop.read(week_start=weeks).join(
-                self.in_warehouse.read(week_start=weeks).drop("week_start"), SKU_DAY
+            out_days, stocked_days = (
+                side.read(week_start=weeks).where(on_dates("grass_date", days))
+                for side in (self.out_in_shop, self.in_warehouse)
             )
-            append_unseen(self.alerts, pairs.where(on_dates("grass_date", days)), SKU_DAY)
+            partners = BloomFilter(out_days, SKU_DAY).keep(stocked_days).drop("week_start").dropDuplicates(SKU_DAY)
+            append_unseen(self.alerts, out_days.join(partners, SKU_DAY), SKU_DAY, touched={"week_start": sorted(weeks)})
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("week_start")

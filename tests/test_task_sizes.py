@@ -4,11 +4,25 @@ from pathlib import Path
 
 import pytest
 
+from shelfline.queries.arguments import source
 from shelfline.queries.directory import all_queries
 from shelfline.session import overridden
 from shelfline.sources.schemas import SOURCE_SCHEMAS
 from shelfline.sources.splits import SPLIT_SETTING, in_small_splits
-from tests.support import ago, out, physical_plan, rows_of, shuffles_of, sourcing, stock, warehouse, write_table
+from shelfline.sources.stored import PartitionedTable
+from shelfline.streaming.matching import StockSyncAlerts
+from tests.support import (
+    ago,
+    out,
+    physical_plan,
+    rows_of,
+    settings,
+    shuffles_of,
+    sourcing,
+    stock,
+    warehouse,
+    write_table,
+)
 
 QUERIES = all_queries()
 DAYS, SKUS = 30, 5
@@ -66,3 +80,13 @@ def test_small_splits_leave_the_callers_other_reads_alone(spark, feeds, a_file_p
     rows = in_small_splits(spark, read)
     assert rows.sparkSession is spark and rows_of(rows) == rows_of(read(spark))
     assert read(spark).rdd.getNumPartitions() < rows.rdd.getNumPartitions() == DAYS
+
+
+def test_sync_alerts_shuffle_only_warehouse_rows_that_may_have_a_partner(spark, tables, output, calls):
+    stocked = [warehouse(ago(1), 5.0, sku_id=f"{number}_0") for number in range(2000)]
+    folder, job = tables(daily_stock=[out(ago(1))], warehouse_daily=stocked * 2), StockSyncAlerts(output)
+    appended = calls(PartitionedTable, "append")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job.process(job.prepare(*(source(spark, folder, feed) for feed in job.feeds)), 0)
+        assert sum(records_shuffled(rows) for _, rows in appended) < 20
+    assert rows_of(job.result(), "sku_id", "stock_on_hand") == [("1_0", 5.0)]
