@@ -9,10 +9,10 @@ from shelfline.sources.folders import Folder, scratch_folder
 from shelfline.sources.tables import SourceTables
 from shelfline.streaming.job import StreamJob, read_feed
 
-# For each feed, a number that grows with the time at which a row arrived.
+# For each feed, a value that grows with the time at which a row arrived.
 ARRIVAL = {
-    "daily_stock": "unix_micros(loaded_at)",
-    "warehouse_daily": "unix_date(grass_date)",
+    "daily_stock": "loaded_at",
+    "warehouse_daily": "grass_date",
     "purchase_orders": "ctime",
     "receipt_lines": "coalesce(inbound_time, 0)",
 }
@@ -40,8 +40,16 @@ def replay(job: StreamJob, tables: SourceTables, instalments: int = 3) -> Stream
 
 
 def _stage(tables: SourceTables, feed: str, folder: Folder, instalments: int) -> None:
+    """Each instalment is a range that the scan can skip to. One partitioned write would sort every row instead."""
     rows, arrival = tables.raw(feed), F.expr(ARRIVAL[feed])
     fractions = [step / instalments for step in range(1, instalments + 1)]
-    ends = rows.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
-    instalment = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
-    rows.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(folder.path)
+    ends = rows.agg(F.slice(F.percentile_approx(arrival, fractions, 100), 1, instalments - 1)).first()[0] or []
+    cuts = [F.lit(end) for end in sorted(ends)]
+
+    def write(number: int) -> None:
+        part = rows.where(arrival > cuts[number - 1]) if number else rows
+        part = part.where(arrival <= cuts[number]) if number < len(cuts) else part
+        if not part.isEmpty():
+            part.write.parquet((folder / f"instalment={number}").path)
+
+    map_concurrently(tables.spark, write, range(len(cuts) + 1))

@@ -3,8 +3,10 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfline.queries.arguments import source
+from shelfline.queries.crosscheck import crosscheck_sql
 from shelfline.queries.directory import all_queries
 from shelfline.session import overridden
 from shelfline.sources.schemas import SOURCE_SCHEMAS
@@ -13,6 +15,7 @@ from shelfline.sources.stored import PartitionedTable
 from shelfline.streaming.matching import StockSyncAlerts
 from tests.support import (
     ago,
+    assert_matches_sql,
     out,
     physical_plan,
     rows_of,
@@ -90,3 +93,10 @@ def test_sync_alerts_shuffle_only_warehouse_rows_that_may_have_a_partner(spark,
         job.process(job.prepare(*(source(spark, folder, feed) for feed in job.feeds)), 0)
         assert sum(records_shuffled(rows) for _, rows in appended) < 20
     assert rows_of(job.result(), "sku_id", "stock_on_hand") == [("1_0", 5.0)]
+
+
+def test_a_replays_instalments_are_ranges_at_the_scan(spark, feeds, calls):
+    written = calls(DataFrameWriter, "parquet")
+    assert_matches_sql(QUERIES["stream_stock_cover"](spark, feeds), feeds, crosscheck_sql("stream_stock_cover"))
+    assert len(written) == 3
+    assert all("PushedFilters: [IsNotNull(loaded_at), " in physical_plan(writer._df) for writer, _ in written)
