@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfline.session import overridden
 from shelfline.sources.folders import Folder
 from shelfline.sources.schemas import SOURCE_SCHEMAS
+from shelfline.sources.splits import in_small_splits
 from shelfline.sources.stored import PartitionedTable
 from shelfline.sources.tables import normalise
 
@@ -34,8 +35,12 @@ def read_feed(
     A backlog is taken oldest file first, in micro-batches of about ``batch_bytes``, or all at once if that is None.
     """
     limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes and "maxFilesPerTrigger" not in options else {}
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).options(recursiveFileLookup=True, **limit | options)
-    return normalise(reader.parquet(landing))
+
+    def read(session: SparkSession) -> DataFrame:
+        reader = session.readStream.schema(SOURCE_SCHEMAS[table])
+        return reader.options(recursiveFileLookup=True, **limit | options).parquet(landing)
+
+    return normalise(in_small_splits(spark, read))
 
 
 class StreamJob(ABC):

@@ -12,10 +12,13 @@ from shelfline.session import overridden
 from shelfline.sources.schemas import SOURCE_SCHEMAS
 from shelfline.sources.splits import SPLIT_SETTING, in_small_splits
 from shelfline.sources.stored import PartitionedTable
+from shelfline.streaming.job import read_feed
 from shelfline.streaming.matching import StockSyncAlerts
+from shelfline.streaming.sku_state import StockoutAlerts
 from tests.support import (
     ago,
     assert_matches_sql,
+    most_tasks,
     out,
     physical_plan,
     rows_of,
@@ -100,3 +103,11 @@ def test_a_replays_instalments_are_ranges_at_the_scan(spark, feeds, calls):
     assert_matches_sql(QUERIES["stream_stock_cover"](spark, feeds), feeds, crosscheck_sql("stream_stock_cover"))
     assert len(written) == 3
     assert all("PushedFilters: [IsNotNull(loaded_at), " in physical_plan(writer._df) for writer, _ in written)
+
+
+def test_a_streams_batch_is_read_in_small_splits(spark, feeds, output, a_file_per_split):
+    job = StockoutAlerts(output)
+    query = job.start(read_feed(spark, "daily_stock", f"{feeds}/daily_stock.parquet"))
+    query.awaitTermination()
+    assert most_tasks(spark, spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) == DAYS
+    assert_matches_sql(job.result(), feeds, crosscheck_sql("stream_stockout_alerts"))
