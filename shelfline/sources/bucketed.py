@@ -11,19 +11,20 @@ from pyspark.sql import functions as F
 
 from shelfline.keys import SKU
 from shelfline.sources.catalog import CatalogTable, sql_text
+from shelfline.sources.splits import stored_bytes
 from shelfline.sources.stored import SCHEMA_FILE, PartitionedTable
 
 # A feed is not cut into buckets smaller than this, unless cores would otherwise be idle.
-MIN_BUCKET_BYTES = 16 << 20
+MIN_BUCKET_BYTES = 1 << 20
 
 _BUCKETS_FILE = "_buckets"
 
 
 def planned_buckets(feed: DataFrame) -> int:
     """As many buckets as the shuffles that they replace would have partitions, or fewer for a small feed."""
-    spark, size = feed.sparkSession, int(feed._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    worthwhile = max(size // MIN_BUCKET_BYTES, spark.sparkContext.defaultParallelism)
-    return min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spark = feed.sparkSession
+    worthwhile = max(stored_bytes(feed) // MIN_BUCKET_BYTES, spark.sparkContext.defaultParallelism)
+    return min(worthwhile, spark._jconf.numShufflePartitions())
 
 
 class BucketedFeed(PartitionedTable):
@@ -44,16 +45,19 @@ class BucketedFeed(PartitionedTable):
 
     def save(self, feed: DataFrame, countries: Collection[str], buckets: int) -> None:
         """Replace the rows of ``countries``. The first save fixes the number of ``buckets``; 0 saves plain files."""
-        rows = _distinct_by_sku(feed)
+        packed = _packed_by_sku(feed)
         if buckets and not self.folder.contains(SCHEMA_FILE):
-            self._claim(rows)
+            self._claim(_unpacked(packed))
             self.folder.write_text(_BUCKETS_FILE, str(buckets))
         if not self.buckets:
             self.replace(feed, compact=False, country=countries)
             return
+        # With a bucket for each shuffle partition, the rows are in place and Spark leaves this step out.
+        placed = packed.repartition(self.buckets, *SKU)
+        # Whole SKUs are put into the order of the files, so neither the writer nor a reader has days to reorder.
+        ordered = placed.sortWithinPartitions("country", F.pmod(F.hash(*SKU), F.lit(self.buckets)), "sku_id")
         with self._declared_in_catalog() as table:
-            # With a bucket for each shuffle partition, the rows are in place and Spark leaves this step out.
-            table.replace(rows.repartition(self.buckets, *SKU), countries, compact=False)
+            table.replace(_unpacked(ordered), countries, compact=False)
 
     @contextmanager
     def opened(self, countries: Collection[str]) -> Iterator[DataFrame]:
@@ -69,7 +73,7 @@ class BucketedFeed(PartitionedTable):
     def _declared_in_catalog(self) -> Iterator[CatalogTable]:
         spark = self.folder.spark
         table = CatalogTable(spark, f"shelfline_feed_{uuid.uuid4().hex}")
-        layout = f"CLUSTERED BY (sku_id, sku_country) SORTED BY (grass_date) INTO {self.buckets} BUCKETS"
+        layout = f"CLUSTERED BY (sku_id, sku_country) INTO {self.buckets} BUCKETS"
         table.create(self.schema, f"{layout} LOCATION {sql_text(self.folder.qualified_path)}")
         try:
             spark.catalog.recoverPartitions(table.name)
@@ -79,11 +83,14 @@ class BucketedFeed(PartitionedTable):
             spark.sql(f"DROP TABLE {table.name}")
 
 
-def _distinct_by_sku(feed: DataFrame) -> DataFrame:
+def _packed_by_sku(feed: DataFrame) -> DataFrame:
     """Copies collapse before the one shuffle, which leaves the rows partitioned by SKU."""
-    packed = feed.groupBy(*SKU).agg(
+    return feed.groupBy(*SKU).agg(
         F.collect_set(F.struct(*feed.drop(*SKU).columns)).alias("rows"), F.count("*").alias("delivered")
     )
+
+
+def _unpacked(packed: DataFrame) -> DataFrame:
     return packed.select(*SKU, "delivered", F.posexplode("rows").alias("number", "row")).selectExpr(
         *SKU, "row.*", "country AS sku_country", "IF(number = 0, delivered, 0L) AS delivered"
     )

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -9,6 +10,8 @@ from shelfline.queries.arguments import source
 from shelfline.queries.crosscheck import crosscheck_sql
 from shelfline.queries.directory import all_queries
 from shelfline.session import overridden
+from shelfline.sources.bucketed import BucketedFeed
+from shelfline.sources.catalog import CatalogTable
 from shelfline.sources.schemas import SOURCE_SCHEMAS
 from shelfline.sources.splits import SPLIT_SETTING, in_small_splits
 from shelfline.sources.stored import PartitionedTable
@@ -111,3 +114,12 @@ def test_a_streams_batch_is_read_in_small_splits(spark, feeds, output, a_file_pe
     query.awaitTermination()
     assert most_tasks(spark, spark.sparkContext.statusTracker().getJobIdsForGroup(query.runId)) == DAYS
     assert_matches_sql(job.result(), feeds, crosscheck_sql("stream_stockout_alerts"))
+
+
+def test_a_skus_days_travel_to_their_bucket_together_and_stay_together(spark, tables, output, calls):
+    rows = [stock(ago(back), sku_id=f"{number}_0") for back in range(DAYS) for number in range(SKUS)]
+    replaced = calls(CatalogTable, "replace")
+    BucketedFeed(output).save(source(spark, tables(daily_stock=rows), "daily_stock"), ["ID"], 2)
+    assert [records_shuffled(call[1]) for call in replaced] == [2 * SKUS]
+    files = [pq.read_table(path)["sku_id"].to_pylist() for path in Path(output.path).glob("*/part-*")]
+    assert sum(map(len, files)) == len(rows) and all(skus == sorted(skus) for skus in files)
