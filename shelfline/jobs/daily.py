@@ -33,6 +33,7 @@ from shelfline.run_calendar import RunCalendar
 from shelfline.session import map_concurrently, run_together
 from shelfline.sources.bucketed import planned_buckets
 from shelfline.sources.folders import Folder
+from shelfline.sources.splits import small_shuffles
 from shelfline.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)
@@ -164,8 +165,9 @@ def _save_extracts(tables: SourceTables | None, stage: _Stage) -> None:
     extracts = dict(zip(EXTRACTS, map_concurrently(tables.spark, inputs.extract, EXTRACTS)))
     # Later stages read only a few days of these, and can skip the pages of all the others.
     by_date = {name: extracts[name].sortWithinPartitions("country", "grass_date") for name in ("cost", "colour")}
-    buckets = planned_buckets(extracts["stock"]) if stage.buckets is None else stage.buckets
-    replace(stage, buckets=buckets).save(**extracts | by_date)
+    with small_shuffles(extracts["stock"]):
+        buckets = planned_buckets(extracts["stock"]) if stage.buckets is None else stage.buckets
+        replace(stage, buckets=buckets).save(**extracts | by_date)
 
 
 def _save_snapshots(stage: _Stage) -> None:

@@ -8,15 +8,20 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from contextlib import suppress
+from contextlib import AbstractContextManager, nullcontext, suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.session import overridden
+
 # About a million feed rows. A session may choose another size with ``SPLIT_SETTING``.
 SPLIT_BYTES = 4 << 20
 SPLIT_SETTING = "spark.shelfline.splitBytes"
 
+# How many times larger feed rows are in a shuffle than in Parquet, roughly.
+_SHUFFLE_GROWTH = 4
+
 
 def split_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(SPLIT_SETTING, str(SPLIT_BYTES)))
@@ -50,6 +55,24 @@ def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFram
         spark.catalog.dropGlobalTempView(view)
 
 
+def small_shuffles(feed: DataFrame) -> AbstractContextManager:
+    """Within a ``with`` block, shuffles have a partition for each split of ``feed`` and merge only small ones."""
+    spark, limit = feed.sparkSession, split_bytes(feed.sparkSession)
+    splits = feed.rdd.getNumPartitions()
+    if splits <= spark.sparkContext.defaultParallelism:
+        return nullcontext()
+    sizes = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(splits, spark._jconf.numShufflePartitions()),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": min(_SHUFFLE_GROWTH * limit, _advisory_bytes(spark)),
+    }
+    return overridden(spark, {name: str(size) for name, size in sizes.items()})
+
+
+def _advisory_bytes(spark: SparkSession) -> int:
+    text = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(text)
+
+
 def _session_like(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():

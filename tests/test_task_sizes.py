@@ -6,15 +6,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from shelfline.queries.arguments import source
+from shelfline.jobs.daily import run_country_reports
+from shelfline.keys import SKU
+from shelfline.queries.arguments import RUN_DATE, source
 from shelfline.queries.crosscheck import crosscheck_sql
 from shelfline.queries.directory import all_queries
 from shelfline.session import overridden
 from shelfline.sources.bucketed import BucketedFeed
 from shelfline.sources.catalog import CatalogTable
 from shelfline.sources.schemas import SOURCE_SCHEMAS
-from shelfline.sources.splits import SPLIT_SETTING, in_small_splits
+from shelfline.sources.splits import SPLIT_SETTING, in_small_splits, small_shuffles
 from shelfline.sources.stored import PartitionedTable
+from shelfline.sources.tables import SourceTables
 from shelfline.streaming.job import read_feed
 from shelfline.streaming.matching import StockSyncAlerts
 from shelfline.streaming.sku_state import StockoutAlerts
@@ -123,3 +126,19 @@ def test_a_skus_days_travel_to_their_bucket_together_and_stay_together(spark, ta
     assert [records_shuffled(call[1]) for call in replaced] == [2 * SKUS]
     files = [pq.read_table(path)["sku_id"].to_pylist() for path in Path(output.path).glob("*/part-*")]
     assert sum(map(len, files)) == len(rows) and all(skus == sorted(skus) for skus in files)
+
+
+def test_shuffles_grow_with_a_feed_only_within_the_block(spark, feeds, a_file_per_split):
+    rows = in_small_splits(spark, lambda session: session.read.parquet(f"{feeds}/daily_stock.parquet"))
+    before = spark.conf.getAll
+    with small_shuffles(rows):
+        (shuffle,) = shuffles_of(rows.distinct())
+    assert len(shuffle.partition_bytes) == DAYS and spark.conf.getAll == before
+
+
+def test_the_daily_job_has_a_bucket_for_each_split_of_a_large_feed(spark, feeds, output, a_file_per_split, monkeypatch):
+    monkeypatch.setattr("shelfline.sources.bucketed.MIN_BUCKET_BYTES", 1)
+    run = run_country_reports(SourceTables.from_folder(spark, feeds), output, RUN_DATE, stop_after="extracts")
+    assert run.feed("stock").buckets == DAYS
+    with run.feed("stock").opened(["ID"]) as saved:
+        assert rows_of(saved.groupBy(*SKU).count(), "count") == [(DAYS,)] * SKUS
