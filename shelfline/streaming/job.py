@@ -65,17 +65,10 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         if not self.is_stateful:
-            return writer.foreachBatch(self._process_cached).start()
+            return writer.foreachBatch(self.process).start()
         with overridden(self.folder.spark, STATE_ON_DISK):
             return writer.outputMode("update").foreachBatch(self.process).start()
 
-    def _process_cached(self, batch: DataFrame, batch_id: int) -> None:
-        """A job without such state goes over its batch more than once, so the files are read into the cache."""
-        try:
-            self.process(batch.persist(), batch_id)
-        finally:
-            batch.unpersist()
-
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The rows and columns that the job needs from its feeds."""

@@ -18,6 +18,7 @@ from shelfline.sources.schemas import SOURCE_SCHEMAS
 from shelfline.sources.splits import SPLIT_SETTING, in_small_splits, small_shuffles
 from shelfline.sources.stored import PartitionedTable
 from shelfline.sources.tables import SourceTables
+from shelfline.streaming.ingest import ShopAvailability
 from shelfline.streaming.job import read_feed
 from shelfline.streaming.matching import StockSyncAlerts
 from shelfline.streaming.sku_state import StockoutAlerts
@@ -142,3 +143,10 @@ def test_the_daily_job_has_a_bucket_for_each_split_of_a_large_feed(spark, feeds,
     assert run.feed("stock").buckets == DAYS
     with run.feed("stock").opened(["ID"]) as saved:
         assert rows_of(saved.groupBy(*SKU).count(), "count") == [(DAYS,)] * SKUS
+
+
+def test_a_batch_is_not_held_in_memory(spark, feeds, output, monkeypatch):
+    job, cached = ShopAvailability(output), []
+    monkeypatch.setattr(job, "process", lambda batch, _: cached.append(batch.storageLevel.useMemory))
+    job.start(read_feed(spark, "daily_stock", f"{feeds}/daily_stock.parquet")).awaitTermination()
+    assert cached == [False]
