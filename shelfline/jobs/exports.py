@@ -16,19 +16,25 @@ from shelfline.plans.inputs import RunInputs
 from shelfline.run_calendar import RunCalendar
 from shelfline.session import map_concurrently
 from shelfline.sources.folders import Folder
-from shelfline.sources.formats import csv_format
+from shelfline.sources.formats import FileFormat, csv_format
 from shelfline.sources.stored import PartitionedTable
 from shelfline.sources.tables import SourceTables
 
 SPREADSHEET_CSV = csv_format(NULL_TOKEN, byte_order_mark=True)
+# The feeds repeat so much that the fastest level already saves most of the bytes.
+GZIP_CSV = FileFormat("csv", {**csv_format().options, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"})
 
 
 def export_extracts(
-    tables: SourceTables, output: Folder, calendar: RunCalendar, countries: Sequence[str]
+    tables: SourceTables, output: Folder, calendar: RunCalendar, countries: Sequence[str], gzip: bool = True
 ) -> dict[str, PartitionedTable]:
-    """Write every extract as ``<output>/<extract>/country=<code>/*.csv``, replacing the last export."""
+    """Write every extract as ``<output>/<extract>/country=<code>/*.csv.gz``, replacing the last export.
+
+    Without ``gzip`` the files are plain ``*.csv``, which is many times the size of the source tables.
+    """
     inputs = RunInputs.from_tables(tables, calendar, countries)
-    exported = {name: PartitionedTable(output / name, file_format=csv_format()) for name in EXTRACTS}
+    file_format = GZIP_CSV if gzip else csv_format()
+    exported = {name: PartitionedTable(output / name, file_format=file_format) for name in EXTRACTS}
 
     def export(name: str) -> None:
         exported[name].replace(inputs.extract(name), compact=False, country=countries)

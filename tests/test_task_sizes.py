@@ -1,5 +1,7 @@
 """What one task holds, and what a job shuffles and writes, when the daily feeds are large."""
 
+import csv
+import gzip
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -150,3 +152,12 @@ def test_a_batch_is_not_held_in_memory(spark, feeds, output, monkeypatch):
     monkeypatch.setattr(job, "process", lambda batch, _: cached.append(batch.storageLevel.useMemory))
     job.start(read_feed(spark, "daily_stock", f"{feeds}/daily_stock.parquet")).awaitTermination()
     assert cached == [False]
+
+
+def test_exported_extracts_are_compressed_csv(spark, tables, output):
+    folder = tables(daily_stock=[stock(ago(1), category='Two "é"\nlines')] * 500)
+    QUERIES["source_extracts_export"](spark, folder, output_dir=output.path)
+    (path,) = Path(output.path).glob("stock/country=ID/*.csv.gz")
+    with gzip.open(path, "rt", encoding="utf-8", newline="") as text:
+        assert [record["category"] for record in csv.DictReader(text)] == ['Two "é"\nlines'] * 500
+    assert path.stat().st_size < len(gzip.decompress(path.read_bytes())) / 10
