@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from shelfline.sources.folders import Folder
 from shelfline.sources.formats import BYTE_ORDER_MARK, PARQUET, FileFormat
+from shelfline.sources.splits import in_small_splits
 
 SCHEMA_FILE = "_schema.json"
 
@@ -56,8 +57,12 @@ class PartitionedTable:
         if not self.holds(**partitions):
             return no_rows(spark, schema)
         folders = self._leaves(partitions) if partitions else [self.folder]
-        reader = spark.read.format(self._format.name).options(**self._format.options, basePath=self.folder.path)
-        return reader.schema(schema).load([folder.path for folder in folders]).selectExpr(*schema.names)
+
+        def read(session: SparkSession) -> DataFrame:
+            reader = session.read.format(self._format.name).options(**self._format.options, basePath=self.folder.path)
+            return reader.schema(schema).load([folder.path for folder in folders]).selectExpr(*schema.names)
+
+        return in_small_splits(spark, read) if self._format == PARQUET else read(spark)
 
     def holds(self, **partitions: Collection) -> bool:
         """Whether any of the given partitions has been written."""

@@ -20,7 +20,7 @@ from shelfline.sources.schemas import SOURCE_SCHEMAS
 from shelfline.sources.splits import SPLIT_SETTING, in_small_splits, small_shuffles
 from shelfline.sources.stored import PartitionedTable
 from shelfline.sources.tables import SourceTables
-from shelfline.streaming.ingest import ShopAvailability
+from shelfline.streaming.ingest import ShopAvailability, StockIngest
 from shelfline.streaming.job import read_feed
 from shelfline.streaming.matching import StockSyncAlerts
 from shelfline.streaming.sku_state import StockoutAlerts
@@ -161,3 +161,11 @@ def test_exported_extracts_are_compressed_csv(spark, tables, output):
     with gzip.open(path, "rt", encoding="utf-8", newline="") as text:
         assert [record["category"] for record in csv.DictReader(text)] == ['Two "é"\nlines'] * 500
     assert path.stat().st_size < len(gzip.decompress(path.read_bytes())) / 10
+
+
+def test_a_stored_table_is_read_in_small_splits(spark, feeds, output, a_file_per_split):
+    job = StockIngest(output)
+    for batch_id in range(2):
+        job.process(job.prepare(source(spark, feeds, "daily_stock")), batch_id)
+    assert job.main.read().rdd.getNumPartitions() >= DAYS
+    assert_matches_sql(job.result(), feeds, crosscheck_sql("stream_stock_ingest"))
