@@ -169,3 +169,11 @@ def test_a_stored_table_is_read_in_small_splits(spark, feeds, output, a_file_per
         job.process(job.prepare(source(spark, feeds, "daily_stock")), batch_id)
     assert job.main.read().rdd.getNumPartitions() >= DAYS
     assert_matches_sql(job.result(), feeds, crosscheck_sql("stream_stock_ingest"))
+
+
+def test_a_feed_in_the_catalog_is_read_in_small_splits(spark, feeds, tmp_path, a_file_per_split):
+    spark.sql(f"CREATE DATABASE large_feeds LOCATION '{tmp_path}/database'")
+    rows = SourceTables.from_folder(spark, feeds).raw("daily_stock")
+    CatalogTable(spark, "large_feeds.daily_stock", "grass_region").replace(rows, compact=False)
+    stored = SourceTables.from_catalog(spark, "large_feeds").of_countries(["ID"]).raw("daily_stock")
+    assert stored.rdd.getNumPartitions() >= DAYS and rows_of(stored) == rows_of(rows)
