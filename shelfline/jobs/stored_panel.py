@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.stock import is_out, is_own_stock
-from shelfline.keys import SKU
+from shelfline.keys import SKU, SKU_DAY
 from shelfline.operators.bloom import BloomFilter
 from shelfline.operators.chain import real_purchases
 from shelfline.operators.demand import LONGEST_WINDOW_DAYS
@@ -34,6 +34,7 @@ from shelfline.run_calendar import RunCalendar
 from shelfline.session import run_together
 from shelfline.sources.arrivals import arrivals_between, file_register
 from shelfline.sources.folders import Folder, Workspace
+from shelfline.sources.splits import small_shuffles
 from shelfline.sources.stored import PartitionedTable
 from shelfline.sources.tables import SourceTables
 
@@ -101,7 +102,8 @@ class StoredPanel:
         reach = edition.begin(tables, period)
         histories = panel_histories(_stock(tables, period, reach), period.first, period.last)
         fresh = decide_days(histories, _sourcing(tables, period), edition.purchases.read())
-        edition.finish(_merged(fresh, fresh.limit(0)), period, reach)
+        with small_shuffles(tables["daily_stock"]):
+            edition.finish(_merged(fresh, fresh.limit(0)), period, reach)
 
     def refresh(self, tables: SourceTables, arrivals: Arrivals, period: PanelPeriod) -> None:
         """Store what :meth:`build` would, taking every row that cannot have changed from the edition before.
@@ -124,9 +126,9 @@ class StoredPanel:
             return
         edition = self._edition(period.last)
         reach = edition.begin(tables, period)
-        with Workspace(tables.spark, "panel") as work:
+        with Workspace(tables.spark, "panel") as work, small_shuffles(tables["daily_stock"]):
             stale = work.store(_stale_days(tables, arrivals, period, earlier, edition.purchases.read()), "stale")
-            bloom, stored_until = BloomFilter(stale, SKU), _by_country(earlier.reach, period)
+            bloom, stored_until = BloomFilter(_unrolled(stale, period), SKU_DAY), _by_country(earlier.reach, period)
             may_be_due = F.col("may_be_stale") | (F.col("grass_date") > stored_until)
 
             def is_due(position: Column) -> Column:
@@ -142,7 +144,8 @@ class StoredPanel:
             sourcing = bloom.mark(_sourcing(tables, period), "may_be_stale").where(may_be_due)
             fresh = decide_days(histories, sourcing, edition.purchases.read())
             stored = earlier.rows.read().where(F.col("reorder_date").between(period.first, _by_country(reach, period)))
-            # The rows of SKUs without a stale day are copied over without a shuffle.
+            stored = stored.withColumn("grass_date", F.col("reorder_date"))
+            # The rows of days that are not stale are copied over without a shuffle.
             rows = _merged(fresh, bloom.keep(stored)).unionByName(_merged(fresh.limit(0), bloom.reject(stored)))
             edition.finish(rows, period, reach)
 
@@ -267,6 +270,13 @@ def _stale_days(
     return union_all(causes).groupBy(*SKU).agg(stale.alias("stale_days")).where("stale_days != 0")
 
 
+def _unrolled(stale: DataFrame, period: PanelPeriod) -> DataFrame:
+    """A row for each SKU and day of :func:`_stale_days`."""
+    numbers = F.explode(F.sequence(F.lit(0), F.lit((period.last - period.first).days)))
+    days = stale.withColumn("number", numbers).where(F.getbit("stale_days", F.col("number")) == 1)
+    return days.select(*SKU, F.date_add(F.lit(period.first), F.col("number")).alias("grass_date"))
+
+
 def _merged(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``fresh`` rows, and the ``stored`` ones that they do not replace."""
     measures = F.struct(*PANEL_MEASURES)

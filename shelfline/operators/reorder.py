@@ -16,7 +16,7 @@ from shelfline.operators.demand import with_trimmed_demand, with_volatility
 from shelfline.operators.positions import sku_histories, to_positions
 from shelfline.operators.purchasing import open_spans
 from shelfline.operators.relational import sku_timeline
-from shelfline.operators.sourcing import one_source_per_day
+from shelfline.operators.sourcing import sources_by_day
 from shelfline.run_calendar import date_range
 
 LEAD_TIMES = ("avg_lead_time", "stddev_lead_time")
@@ -101,11 +101,7 @@ def decide_days(
     A day with a purchase under way is a 'no' whatever the demand. ``decisions_only`` leaves demand
     unknown on those days.
     """
-    lead_times = (
-        one_source_per_day(sourcing, *LEAD_TIMES)
-        .groupBy(*SKU)
-        .agg(F.map_from_entries(F.collect_list(F.struct("grass_date", F.struct(*LEAD_TIMES)))).alias("lead_times"))
-    )
+    lead_times = sources_by_day(sourcing, "lead_times", *LEAD_TIMES)
     skus, under_way = histories.join(lead_times, SKU, "left"), F.lit(False)
     if spans is not None:
         skus = skus.join(spans, SKU, "left")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.keys import SKU_DAY, SUPPLIER
+from shelfline.functions.series import collect_days
+from shelfline.keys import SKU, SKU_DAY, SUPPLIER
 from shelfline.operators.relational import first_row_per
 
 # Where a SKU has several rows for a day, the lowest in this order counts.
@@ -28,11 +31,29 @@ def one_source_per_day(sourcing: DataFrame, *columns: str) -> DataFrame:
     which keeps the long product names out of most plans.
     """
     wanted = columns or SOURCING_COLUMNS
-    ranking = SOURCING_COLUMNS[: 1 + max(map(SOURCING_COLUMNS.index, wanted))]
+    ranking = _ranking(wanted)
     chosen = first_row_per(sourcing.selectExpr(*SKU_DAY, *ranking), SKU_DAY, ranking)
     return chosen.selectExpr("country", "sku_id", "grass_date", *wanted)
 
 
+def sources_by_day(sourcing: DataFrame, name: str, *columns: str) -> DataFrame:
+    """:func:`one_source_per_day` as a row per SKU, with a map ``name`` from day to ``columns``, in one shuffle."""
+    ranks = (part for column in _ranking(columns) for part in (F.isnull(column).alias(f"no_{column}"), column))
+
+    def leads_its_day(row: Column, at: Column) -> Column:
+        return ~row["grass_date"].eqNullSafe(F.get("rows", at - 1)["grass_date"])
+
+    def entry(row: Column) -> Column:
+        return F.struct(row["grass_date"], F.struct(*(row[column].alias(column) for column in columns)))
+
+    by_day = F.map_from_entries(F.transform(F.filter("rows", leads_its_day), entry))
+    return sourcing.groupBy(*SKU).agg(collect_days(*ranks).alias("rows")).select(*SKU, by_day.alias(name))
+
+
+def _ranking(wanted: Sequence[str]) -> Sequence[str]:
+    return SOURCING_COLUMNS[: 1 + max(map(SOURCING_COLUMNS.index, wanted))]
+
+
 def up_to_sourcing_cutoff(stock: DataFrame, sourcing: DataFrame) -> DataFrame:
     """The stock rows that are no newer than their country's sourcing feed."""
     return stock.join(_cutoffs(sourcing), "country").where("grass_date <= cutoff").drop("cutoff")

@@ -7,9 +7,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from shelfline.jobs import stored_panel
 from shelfline.jobs.daily import run_country_reports
 from shelfline.keys import SKU
+from shelfline.operators.reorder import LEAD_TIMES
+from shelfline.operators.sourcing import one_source_per_day, sources_by_day
 from shelfline.queries.arguments import RUN_DATE, source
 from shelfline.queries.crosscheck import crosscheck_sql
 from shelfline.queries.directory import all_queries
@@ -25,6 +29,7 @@ from shelfline.streaming.job import read_feed
 from shelfline.streaming.matching import StockSyncAlerts
 from shelfline.streaming.sku_state import StockoutAlerts
 from tests.support import (
+    CALENDAR,
     ago,
     assert_matches_sql,
     most_tasks,
@@ -177,3 +182,27 @@ def test_a_feed_in_the_catalog_is_read_in_small_splits(spark, feeds, tmp_path, a
     CatalogTable(spark, "large_feeds.daily_stock", "grass_region").replace(rows, compact=False)
     stored = SourceTables.from_catalog(spark, "large_feeds").of_countries(["ID"]).raw("daily_stock")
     assert stored.rdd.getNumPartitions() >= DAYS and rows_of(stored) == rows_of(rows)
+
+
+def test_a_late_day_of_every_sku_does_not_shuffle_the_whole_panel(spark, feeds, output, monkeypatch):
+    tables, period = SourceTables.from_folder(spark, feeds), stored_panel.PanelPeriod.of(CALENDAR)
+    panel, is_late = stored_panel.StoredPanel(output), F.col("grass_date") == ago(4)
+    panel.build(tables.restricted("sourcing_daily", ~is_late), period.moved(-1))
+    merged, joined_then_copied = stored_panel._merged, []
+
+    def counted(fresh, stored):
+        joined_then_copied.append(stored.count())
+        return merged(fresh, stored)
+
+    monkeypatch.setattr(stored_panel, "_merged", counted)
+    panel.refresh(tables, tables.restricted("sourcing_daily", is_late).restricted("daily_stock", F.lit(False)), period)
+    assert joined_then_copied == [SKUS, SKUS * (DAYS - 2)]
+    assert rows_of(panel.read().where("recomputed").select("reorder_date").distinct()) == [(ago(4),), (ago(0),)]
+
+
+def test_a_skus_daily_sources_are_chosen_in_one_shuffle(spark, awkward_dir):
+    feed = source(spark, awkward_dir, "sourcing_daily")
+    packed = sources_by_day(feed, "by_day", *LEAD_TIMES)
+    unpacked = packed.select("country", "sku_id", F.explode("by_day")).select("country", "sku_id", "key", "value.*")
+    assert rows_of(unpacked) == rows_of(one_source_per_day(feed, *LEAD_TIMES))
+    assert len(shuffles_of(packed)) == 1
