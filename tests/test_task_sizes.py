@@ -32,6 +32,7 @@ from tests.support import (
     CALENDAR,
     ago,
     assert_matches_sql,
+    jobs_started,
     most_tasks,
     out,
     physical_plan,
@@ -206,3 +207,13 @@ def test_a_skus_daily_sources_are_chosen_in_one_shuffle(spark, awkward_dir):
     unpacked = packed.select("country", "sku_id", F.explode("by_day")).select("country", "sku_id", "key", "value.*")
     assert rows_of(unpacked) == rows_of(one_source_per_day(feed, *LEAD_TIMES))
     assert len(shuffles_of(packed)) == 1
+
+
+def assert_right_in_small_tasks(spark, folder, name):
+    with jobs_started(spark) as jobs:
+        assert_matches_sql(QUERIES[name](spark, folder), folder, crosscheck_sql(name))
+    assert most_tasks(spark, jobs) >= DAYS
+
+
+def test_loads_are_merged_in_small_tasks(spark, feeds, a_file_per_split):
+    assert_right_in_small_tasks(spark, feeds, "current_stock_upsert")
