@@ -217,3 +217,7 @@ def assert_right_in_small_tasks(spark, folder, name):
 
 def test_loads_are_merged_in_small_tasks(spark, feeds, a_file_per_split):
     assert_right_in_small_tasks(spark, feeds, "current_stock_upsert")
+
+
+def test_stock_is_reconciled_in_small_tasks(spark, feeds, a_file_per_split):
+    assert_right_in_small_tasks(spark, feeds, "stock_sync_reconciliation")
