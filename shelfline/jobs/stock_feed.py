@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfline.analytics.quality import stock_row_problem
 from shelfline.functions.stock import is_out, load_date, loaded_before
-from shelfline.keys import SKU
+from shelfline.keys import SKU, SKU_DAY
 from shelfline.operators.bloom import BloomFilter
-from shelfline.operators.relational import union_all
+from shelfline.operators.relational import sku_days, union_all
 from shelfline.session import run_together
 from shelfline.sources.folders import Folder
+from shelfline.sources.splits import small_shuffles
 from shelfline.sources.stored import ChangeTable, PartitionedTable
 from shelfline.sources.tables import SourceTables
 
@@ -28,11 +29,14 @@ def validate_stock_feed(tables: SourceTables, output: Folder) -> tuple[Partition
     with missing or mistyped columns is refused before anything is written.
     """
     tables.check_schema("daily_stock")
-    checked = tables["daily_stock"].withColumn("problem", stock_row_problem())
+    stock = tables["daily_stock"]
+    checked = stock.withColumn("problem", stock_row_problem())
     accepted, quarantine = PartitionedTable(output / "accepted"), PartitionedTable(output / "quarantine")
-    good = checked.where("problem IS NULL").drop("problem").distinct()
+    # A SKU's days are much alike, so together they take a fraction of the bytes in the shuffle and in the files.
+    good = sku_days(checked.where("problem IS NULL"), *stock.drop(*SKU_DAY).columns).select(*stock.columns)
     bad = checked.where("problem IS NOT NULL").groupBy(*checked.columns).agg(F.count("*").alias("copies"))
-    run_together(tables.spark, lambda: accepted.replace(good, compact=False), lambda: quarantine.replace(bad))
+    with small_shuffles(stock):
+        run_together(tables.spark, lambda: accepted.replace(good, compact=False), lambda: quarantine.replace(bad))
     return accepted, quarantine
 
 

@@ -221,3 +221,12 @@ def test_loads_are_merged_in_small_tasks(spark, feeds, a_file_per_split):
 
 def test_stock_is_reconciled_in_small_tasks(spark, feeds, a_file_per_split):
     assert_right_in_small_tasks(spark, feeds, "stock_sync_reconciliation")
+
+
+def test_accepted_rows_are_shuffled_as_one_record_per_sku(spark, tables, calls):
+    rows = [stock(ago(back), sku_id=f"{number}_0") for back in range(DAYS) for number in range(SKUS)]
+    replaced = calls(PartitionedTable, "replace")
+    QUERIES["stock_feed_validation"](spark, tables(daily_stock=rows * 2))
+    ((accepted, good),) = [call for call in replaced if "problem" not in call[1].columns]
+    assert records_shuffled(good) == SKUS
+    assert rows_of(accepted.read()) == rows_of(source(spark, tables(daily_stock=rows), "daily_stock"))
