@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import week_start
+from shelfline.functions.series import collect_days
 from shelfline.functions.stock import CAUSES, DEMAND_DAYS, availability_state, is_out, shows_demand
 from shelfline.keys import SKU, SKU_DAY
 from shelfline.operators.relational import lookup, sku_days, sku_timeline
@@ -92,25 +93,32 @@ def shop_days(stock: DataFrame) -> DataFrame:
 
 
 def stockout_spells(stock: DataFrame) -> DataFrame:
-    """Every run of consecutive out days. A missing day ends a run, with its outcome unknown."""
-    timeline, day = sku_timeline(), F.col("grass_date")
-    follows_a_day = F.lag(day).over(timeline).eqNullSafe(F.date_sub(day, 1))
-    next_day = F.when(F.lead(day).over(timeline) == F.date_add(day, 1), F.lead("state").over(timeline))
-    begins_spell = ~(F.col("seen_starting") & F.col("was_out"))
-    beginning = F.last(F.when(begins_spell, F.struct("grass_date", "seen_starting")), ignorenulls=True)
+    """Every run of consecutive out days. A missing day ends a run, with its outcome unknown.
+
+    The runs are found in each SKU's array of days, so the days are never unrolled and sorted.
+    """
+
+    def edges(step: int) -> Column:
+        """The out days whose ``neighbour``, the day ``step`` away, is missing or not out."""
+
+        def edge(day: Column, at: Column) -> Column:
+            beside = F.get("days", at + step)
+            neighbour = F.when(beside["grass_date"] == F.date_add(day["grass_date"], step), beside)
+            found = F.struct(day["grass_date"].alias("day"), neighbour.alias("neighbour"))
+            return F.when(day["is_out"] & ~neighbour["is_out"].eqNullSafe(True), found)
+
+        return F.array_compact(F.transform("days", edge))
+
     return (
-        sku_days(stock, is_out().alias("is_out"), "be_stock")
-        .withColumn("state", F.struct("is_out", "be_stock"))
-        .withColumns({"seen_starting": follows_a_day, "was_out": F.lag("is_out").over(timeline), "next": next_day})
-        .where("is_out")
-        .withColumn("beginning", beginning.over(timeline.rowsBetween(Window.unboundedPreceding, 0)))
-        .where("next IS NULL OR NOT next.is_out")
+        stock.groupBy(*SKU)
+        .agg(collect_days(is_out().alias("is_out"), "be_stock").alias("days"))
+        .select(*SKU, F.inline(F.arrays_zip(edges(-1).alias("first"), edges(1).alias("last"))))
         .selectExpr(
-            *("country", "sku_id", "beginning.grass_date AS start_date", "grass_date AS end_date"),
-            "datediff(grass_date, beginning.grass_date) + 1 AS spell_days",
-            "beginning.seen_starting AS seen_starting",
-            "next IS NOT NULL AS recovered",
-            "next.be_stock AS restock_units",
+            *("country", "sku_id", "first.day AS start_date", "last.day AS end_date"),
+            "datediff(last.day, first.day) + 1 AS spell_days",
+            "first.neighbour IS NOT NULL AS seen_starting",
+            "last.neighbour IS NOT NULL AS recovered",
+            "last.neighbour.be_stock AS restock_units",
         )
     )
 

@@ -230,3 +230,8 @@ def test_accepted_rows_are_shuffled_as_one_record_per_sku(spark, tables, calls):
     ((accepted, good),) = [call for call in replaced if "problem" not in call[1].columns]
     assert records_shuffled(good) == SKUS
     assert rows_of(accepted.read()) == rows_of(source(spark, tables(daily_stock=rows), "daily_stock"))
+
+
+def test_spells_are_found_without_sorting_the_days(spark, feeds, a_file_per_split):
+    assert "Sort [" not in physical_plan(QUERIES["stockout_spells"](spark, feeds))
+    assert_right_in_small_tasks(spark, feeds, "stockout_spells")
