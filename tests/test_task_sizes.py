@@ -235,3 +235,9 @@ def test_accepted_rows_are_shuffled_as_one_record_per_sku(spark, tables, calls):
 def test_spells_are_found_without_sorting_the_days(spark, feeds, a_file_per_split):
     assert "Sort [" not in physical_plan(QUERIES["stockout_spells"](spark, feeds))
     assert_right_in_small_tasks(spark, feeds, "stockout_spells")
+
+
+def test_cover_is_estimated_in_small_tasks(spark, feeds, a_file_per_split):
+    with jobs_started(spark) as jobs:
+        weeks = QUERIES["approx_coverage_percentiles"](spark, feeds).collect()
+    assert most_tasks(spark, jobs) >= DAYS and sum(week.sku_days for week in weeks) == SKUS * DAYS
