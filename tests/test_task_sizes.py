@@ -241,3 +241,7 @@ def test_cover_is_estimated_in_small_tasks(spark, feeds, a_file_per_split):
     with jobs_started(spark) as jobs:
         weeks = QUERIES["approx_coverage_percentiles"](spark, feeds).collect()
     assert most_tasks(spark, jobs) >= DAYS and sum(week.sku_days for week in weeks) == SKUS * DAYS
+
+
+def test_stock_movements_are_checked_in_small_tasks(spark, feeds, a_file_per_split):
+    assert_right_in_small_tasks(spark, feeds, "stock_movement_gaps")
