@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfline.jobs import stored_panel
 from shelfline.jobs.daily import run_country_reports
 from shelfline.keys import SKU
+from shelfline.models import anomalies
 from shelfline.operators.reorder import LEAD_TIMES
 from shelfline.operators.sourcing import one_source_per_day, sources_by_day
 from shelfline.queries.arguments import RUN_DATE, source
@@ -245,3 +246,15 @@ def test_cover_is_estimated_in_small_tasks(spark, feeds, a_file_per_split):
 
 def test_stock_movements_are_checked_in_small_tasks(spark, feeds, a_file_per_split):
     assert_right_in_small_tasks(spark, feeds, "stock_movement_gaps")
+
+
+def test_unusual_days_take_one_shuffle_and_sort_only_the_flagged_ones_again(spark, tables, calls):
+    rows = [stock(ago(back), sku_id=f"{number}_0") for back in range(DAYS) for number in range(SKUS)]
+    counted = [warehouse(ago(back), {3: 900.0, 4: None, 5: 900.0, 9: 900.0}.get(back, 10.0)) for back in range(DAYS)]
+    searched = calls(anomalies, "_episodes")
+    episodes = QUERIES["unusual_stock_patterns"](spark, tables(daily_stock=rows, warehouse_daily=counted))
+    not_offered = rows_of(episodes.where("pattern = 'stock_not_offered'"), "grass_date", "last_date", "flagged_days")
+    assert not_offered == [(ago(9), ago(9), 1), (ago(5), ago(3), 2)]
+    ((flagged,),) = searched
+    assert flagged.count() == episodes.agg(F.sum("flagged_days")).first()[0]
+    assert [shuffle.keys for shuffle in shuffles_of(flagged)] == [SKU]
