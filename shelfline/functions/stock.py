@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfline.functions.dates import SECONDS_PER_DAY, utc_date
-from shelfline.functions.series import exceeds
+from shelfline.functions.series import TOLERANCE, exceeds
 
 # The value of real_sales on a day when the SKU could not be bought.
 OUT_MARKER = "x"
@@ -117,6 +117,12 @@ def recommendation(in_progress: Column, cover_days: Column, reorder_days: Column
     return F.when(in_progress | exceeds(cover_days, reorder_days), "no").otherwise("yes")
 
 
+def least_coverage(stock: Column, mean_sales: Column) -> Column:
+    """A floor under the cover of positive ``stock``, where no sales are negative: trimming only lowers their mean."""
+    days = F.try_divide(stock, mean_sales * (1 + TOLERANCE))
+    return F.when((stock > 0) & mean_sales.isNotNull(), F.least(days, F.lit(NO_DEMAND_COVER_DAYS)))
+
+
 def stockout_cause() -> Column:
     """Which of :data:`CAUSES` keeps an actively sourced SKU from being bought; null if none does."""
     on_hand, days_out = F.col("stock_on_hand"), F.col("days_since_purchasable")

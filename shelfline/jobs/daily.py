@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -28,12 +28,12 @@ from shelfline.operators.tracker import still_sourced
 from shelfline.plans import tracking
 from shelfline.plans.extracts import EXTRACTS
 from shelfline.plans.inputs import RunInputs
-from shelfline.plans.snapshot import snapshot
+from shelfline.plans.snapshot import measured_positions, snapshot
 from shelfline.run_calendar import RunCalendar
 from shelfline.session import map_concurrently, run_together
 from shelfline.sources.bucketed import planned_buckets
-from shelfline.sources.folders import Folder
-from shelfline.sources.splits import small_shuffles
+from shelfline.sources.folders import Folder, materialise
+from shelfline.sources.splits import shuffles_in_parts, small_shuffles
 from shelfline.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)
@@ -143,6 +143,10 @@ class _Stage:
     def saved(self, stage: str, table: str, **partitions: Collection) -> DataFrame:
         return self.run.table(stage, table).read(country=self.countries, **partitions)
 
+    def shuffles_like_buckets(self) -> AbstractContextManager:
+        """Within a ``with`` block, shuffles grow with the saved stock feed as its buckets did."""
+        return shuffles_in_parts(self.run.spark, self.run.feed("stock").buckets)
+
     def save(self, **tables: DataFrame) -> None:
         """Write tables side by side. Earlier results stand until now, so a mistyped source path voids nothing."""
 
@@ -171,13 +175,14 @@ def _save_extracts(tables: SourceTables | None, stage: _Stage) -> None:
 
 
 def _save_snapshots(stage: _Stage) -> None:
-    with saved_inputs(stage.run, stage.countries) as inputs:
+    with saved_inputs(stage.run, stage.countries) as inputs, stage.shuffles_like_buckets():
+        positions = materialise(measured_positions(inputs), "positions")
         unit_cost = as_of_rows(inputs.extract("cost"), inputs.calendar.report_dates).dropDuplicates(SKU_AS_OF)
-        stage.save(snapshot=snapshot(inputs), unit_cost=unit_cost)
+        stage.save(snapshot=snapshot(inputs, positions), unit_cost=unit_cost)
 
 
 def _save_tracker(stage: _Stage) -> None:
-    with saved_inputs(stage.run, stage.countries) as inputs:
+    with saved_inputs(stage.run, stage.countries) as inputs, stage.shuffles_like_buckets():
         decisions = stage.saved("snapshots", "snapshot", as_of=[inputs.calendar.four_weeks_ago])
         signals, _ = run_together(
             stage.run.spark,

@@ -28,17 +28,26 @@ def with_purchasable_status(positions: DataFrame) -> DataFrame:
     A SKU that was never on offer counts as out for as long as the longest-out SKU of its country,
     so this must see all of the country's positions, before any are filtered away.
     """
+    return with_days_since_purchasable(with_last_purchasable_date(positions))
+
+
+def with_last_purchasable_date(positions: DataFrame) -> DataFrame:
+    """The part of :func:`with_purchasable_status` that follows from a SKU's own history."""
     as_of = F.col("as_of")
     last_before = F.array_max(F.filter("purchasable_dates", lambda day: day < as_of))
-    dated = positions.withColumns(
+    return positions.withColumns(
         {
             "purchasable_today": y_or_n(~F.col("is_out")),
             "last_purchasable_date": F.when(F.col("is_out"), last_before).otherwise(as_of),
         }
     )
+
+
+def with_days_since_purchasable(dated: DataFrame) -> DataFrame:
+    """The part of :func:`with_purchasable_status` that needs the whole country. It reads ``dated`` twice."""
     return (
         with_earliest_purchasable_date(dated)
-        .withColumn("days_since_purchasable", F.datediff(as_of, F.coalesce("last_purchasable_date", "earliest_date")))
+        .withColumn("days_since_purchasable", F.datediff("as_of", F.coalesce("last_purchasable_date", "earliest_date")))
         .drop("earliest_date")
     )
 

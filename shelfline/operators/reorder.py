@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.functions import series
 from shelfline.functions import stock as rules
 from shelfline.functions.dates import date_array
 from shelfline.keys import SKU
@@ -98,28 +99,43 @@ def decide_days(
     unrolled. The panel itself is therefore never shuffled, and it stays partitioned by SKU for the
     windows that read it. Without ``spans``, no purchase is ever under way.
 
-    A day with a purchase under way is a 'no' whatever the demand. ``decisions_only`` leaves demand
-    unknown on those days.
+    A day with a purchase under way, or with ample stock, is a 'no' whatever its exact demand and
+    volatility. ``decisions_only`` leaves them unknown on those days.
     """
     lead_times = sources_by_day(sourcing, "lead_times", *LEAD_TIMES)
     skus, under_way = histories.join(lead_times, SKU, "left"), F.lit(False)
     if spans is not None:
         skus = skus.join(spans, SKU, "left")
         under_way = F.exists("spans", lambda span: F.col("as_of").between(span["first"], span["last"]))
-    wanted = ~F.col("in_progress") if decisions_only else F.lit(True)
+    settled = F.col("in_progress") | _has_ample_stock() if decisions_only else F.lit(False)
     return (
         to_positions(skus)
         .selectExpr("*", *(f"try_element_at(lead_times, as_of).{name} AS {name}" for name in LEAD_TIMES))
         .withColumn("in_progress", under_way.eqNullSafe(True))
-        .withColumn("sales_series", F.when(wanted, F.col("sales_series")))
+        .withColumn("settled", settled)
+        .withColumn("sales_series", F.when(~F.col("settled"), F.col("sales_series")))
         .transform(with_trimmed_demand)
         .transform(with_volatility)
-        .transform(with_reorder_decision, F.col("in_progress"))
-        .drop("lead_times", "spans", "sales_series", "purchasable_dates")
+        .transform(with_reorder_decision, F.col("in_progress") | F.col("settled"))
+        .drop("lead_times", "spans", "settled", "sales_series", "purchasable_dates")
         .withColumnRenamed("as_of", "reorder_date")
     )
 
 
+def _has_ample_stock() -> Column:
+    """Whether a position's lowest possible cover is above its highest possible reorder point. Never null.
+
+    This takes one pass over a month of sales; the exact figures take four, and two over twelve weeks.
+    The bounds hold only for a SKU that is on offer and has no negative sales.
+    """
+    sales = F.col("sales_series")
+    mean_sales = series.let(series.trailing(sales, F.col("as_of"), rules.DEMAND_DAYS), series.mean)
+    cover = series.let(mean_sales, lambda mean: rules.least_coverage(F.col("be_stock"), mean))
+    safety = rules.safety_stock(F.col("stddev_lead_time"), F.lit(rules.MAX_VOLATILITY_DAYS))
+    is_bounded = ~F.col("is_out") & (F.array_min(sales["values"]) >= 0)
+    return (is_bounded & series.exceeds(cover, rules.reorder_point(safety, F.col("avg_lead_time")))).eqNullSafe(True)
+
+
 def with_signal_flag(panel: DataFrame, chronological: bool = False) -> DataFrame:
     """Add ``is_signal`` where a run of 'yes' days borders on a 'no'.
 

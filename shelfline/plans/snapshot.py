@@ -65,15 +65,27 @@ def causes(inputs: RunInputs, dates: Sequence[date], sourcing_columns: Sequence[
     )
 
 
-def snapshot(inputs: RunInputs) -> DataFrame:
-    """Everything known about every sourced SKU on the three report dates, rounded for reading."""
-    dates = inputs.calendar.report_dates
+def measured_positions(inputs: RunInputs) -> DataFrame:
+    """All that the snapshot takes from the stock history, as a row per SKU and report date."""
     return (
         weekly_positions(inputs, ["sales", "be_stock", "category", "shopid"])
-        .transform(availability.with_purchasable_status)
+        .transform(availability.with_last_purchasable_date)
         .transform(demand.with_trimmed_demand)
         .transform(demand.with_volatility)
         .transform(demand.with_organic_sales)
+        .drop("sales_series", "purchasable_dates")
+    )
+
+
+def snapshot(inputs: RunInputs, positions: DataFrame | None = None) -> DataFrame:
+    """Everything known about every sourced SKU on the three report dates, rounded for reading.
+
+    The :func:`measured_positions` are read twice, so a job may compute them first and pass them as ``positions``.
+    """
+    dates = inputs.calendar.report_dates
+    return (
+        (measured_positions(inputs) if positions is None else positions)
+        .transform(availability.with_days_since_purchasable)
         .transform(with_warehouse, inputs, dates)
         .transform(sourced, inputs, dates, SOURCING_COLUMNS)
         .transform(purchasing.with_purchase_state, inputs.chain, dates)

@@ -57,12 +57,16 @@ def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFram
 
 def small_shuffles(feed: DataFrame) -> AbstractContextManager:
     """Within a ``with`` block, shuffles have a partition for each split of ``feed`` and merge only small ones."""
-    spark, limit = feed.sparkSession, split_bytes(feed.sparkSession)
-    splits = feed.rdd.getNumPartitions()
-    if splits <= spark.sparkContext.defaultParallelism:
+    return shuffles_in_parts(feed.sparkSession, feed.rdd.getNumPartitions())
+
+
+def shuffles_in_parts(spark: SparkSession, parts: int) -> AbstractContextManager:
+    """:func:`small_shuffles` for a known number of ``parts``. Up to one for each core changes nothing."""
+    if parts <= spark.sparkContext.defaultParallelism:
         return nullcontext()
+    limit = split_bytes(spark)
     sizes = {
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(splits, spark._jconf.numShufflePartitions()),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(parts, spark._jconf.numShufflePartitions()),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": min(_SHUFFLE_GROWTH * limit, _advisory_bytes(spark)),
     }
     return overridden(spark, {name: str(size) for name, size in sizes.items()})

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,7 +16,8 @@ from shelfline.keys import SKU
 from shelfline.models import anomalies
 from shelfline.operators.reorder import LEAD_TIMES
 from shelfline.operators.sourcing import one_source_per_day, sources_by_day
-from shelfline.queries.arguments import RUN_DATE, source
+from shelfline.plans import tracking
+from shelfline.queries.arguments import RUN_DATE, run_inputs, source
 from shelfline.queries.crosscheck import crosscheck_sql
 from shelfline.queries.directory import all_queries
 from shelfline.session import overridden
@@ -258,3 +260,47 @@ def test_unusual_days_take_one_shuffle_and_sort_only_the_flagged_ones_again(spar
     ((flagged,),) = searched
     assert flagged.count() == episodes.agg(F.sum("flagged_days")).first()[0]
     assert [shuffle.keys for shuffle in shuffles_of(flagged)] == [SKU]
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """A list that collects the plan of every write, under the settings that it is written with."""
+    plans = []
+
+    def watched(write):
+        def noting_the_plan(writer, *arguments, **options):
+            plans.append(physical_plan(writer._df))
+            return write(writer, *arguments, **options)
+
+        return noting_the_plan
+
+    for name in ("parquet", "save", "insertInto"):
+        monkeypatch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+    return plans
+
+
+def fewest_partitions_by_sku(*plans):
+    return min(map(int, re.findall(r"Exchange hashpartitioning\(.*sku_id#.*, (\d+)\), ENSURE", "\n".join(plans))))
+
+
+def test_the_daily_job_measures_histories_once_and_keeps_its_shuffles_small(
+    spark, feeds, output, a_file_per_split, written_plans
+):
+    run_country_reports(SourceTables.from_folder(spark, feeds), output, RUN_DATE, stop_after="tracker", buckets=DAYS)
+    # Without requests there is no panel, so only the snapshot needs the histories.
+    assert sum(plan.count("Generate inline(positions") for plan in written_plans) == 1
+    assert fewest_partitions_by_sku(*written_plans) >= DAYS
+
+
+def test_ample_stock_settles_a_decision_without_exact_demand(spark, tables):
+    # Sales of 1 and 3 by turns give a reorder point of 8.5 days, and no volatility could lift it above 15.
+    held = {"ample": 32.0, "enough": 20.0, "short": 16.0, "empty": 0.0, "unknown": None}
+    days = range(DAYS)
+    rows = [stock(ago(back), 1.0 + 2 * (back % 2), sku_id=sku, be_stock=held[sku]) for sku in held for back in days]
+    # The mean of these sales is positive only with the spike.
+    rows += [stock(ago(back), -1.0 if back else 40.0, sku_id="returned", be_stock=900.0) for back in days]
+    folder = tables(daily_stock=rows, sourcing_daily=[sourcing(ago(0), sku_id=sku) for sku in (*held, "returned")])
+    whole, quick = (tracking.panel(run_inputs(spark, folder, RUN_DATE), only) for only in (False, True))
+    decision = ["sku_id", "reorder_date", "in_progress", "reorder_recommendation"]
+    assert rows_of(quick, *decision) == rows_of(whole, *decision)
+    assert rows_of(quick.where((F.col("reorder_date") == ago(0)) & F.isnull("l30d_demand")), "sku_id") == [("ample",)]
