@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.relational import lookup, union_all
 from shelfline.plans.inputs import RunInputs
-from shelfline.plans.snapshot import snapshot
+from shelfline.plans.snapshot import measured_positions, snapshot
 from shelfline.run_calendar import RunCalendar
-from shelfline.session import map_concurrently
+from shelfline.session import map_concurrently, run_together
 from shelfline.sources.catalog import CatalogTable
+from shelfline.sources.folders import materialise
 from shelfline.sources.schemas import SOURCE_SCHEMAS
+from shelfline.sources.splits import small_shuffles
 from shelfline.sources.tables import SourceTables, country_column
 
 CHAIN_TABLE = "purchase_chain"
@@ -56,9 +58,14 @@ def run_from_catalog(spark: SparkSession, database: str, run_date: date, countri
     tables = SourceTables.from_catalog(spark, database).of_countries(countries)
     inputs = RunInputs.from_tables(tables, RunCalendar(run_date))
     chain = CatalogTable(spark, f"{database}.{CHAIN_TABLE}")
-    chain.replace(inputs.extract("chain"), countries)
-    inputs = inputs.with_extract("chain", chain.read().where(F.col("country").isin(*countries)))
-    CatalogTable(spark, f"{database}.{SNAPSHOT_TABLE}").replace(snapshot(inputs), countries)
+    with small_shuffles(inputs.stock):
+        _, positions = run_together(
+            spark,
+            lambda: chain.replace(inputs.extract("chain"), countries),
+            lambda: materialise(measured_positions(inputs), "positions"),
+        )
+        chained = inputs.with_extract("chain", chain.read().where(F.col("country").isin(*countries)))
+        CatalogTable(spark, f"{database}.{SNAPSHOT_TABLE}").replace(snapshot(chained, positions), countries)
 
 
 def stored_countries(spark: SparkSession, database: str) -> set[str]:

@@ -62,11 +62,14 @@ class CatalogTable:
         earlier, stored, written = self.countries(), self.read(), Observation()
         rows = rows.select(*stored.columns)
         rows = rows.hint("rebalance", self.country) if compact else rows
+        if not (replaced := earlier if countries is None else earlier & set(countries)):
+            rows.write.insertInto(self.name, overwrite=True)
+            return
         # Null and the empty text share a partition.
         codes = F.collect_set(F.coalesce(self.country, F.lit(""))).alias("codes")
         rows.observe(written, codes).write.insertInto(self.name, overwrite=True)
         filled, data_columns = written.get.get("codes", []), ", ".join(stored.drop(self.country).columns)
-        for code in earlier if countries is None else earlier & set(countries):
+        for code in replaced:
             if (code or "") not in filled:
                 self.spark.sql(
                     f"""INSERT OVERWRITE {self.name} PARTITION ({self.country} = {sql_text(code)}) ({data_columns})

@@ -304,3 +304,12 @@ def test_ample_stock_settles_a_decision_without_exact_demand(spark, tables):
     decision = ["sku_id", "reorder_date", "in_progress", "reorder_recommendation"]
     assert rows_of(quick, *decision) == rows_of(whole, *decision)
     assert rows_of(quick.where((F.col("reorder_date") == ago(0)) & F.isnull("l30d_demand")), "sku_id") == [("ample",)]
+
+
+def test_a_run_from_the_catalog_shuffles_in_step_with_its_feed(spark, feeds, tmp_path, a_file_per_split, written_plans):
+    spark.sql(f"CREATE DATABASE growing_feeds LOCATION '{tmp_path}/database'")
+    counted = QUERIES["catalog_tables_run"](spark, feeds, first_countries=["ID"], database="growing_feeds")
+    assert_matches_sql(counted, feeds, crosscheck_sql("catalog_tables_run"))
+    assert fewest_partitions_by_sku(*written_plans) >= DAYS
+    assert sum(plan.count("Generate inline(positions") for plan in written_plans) == 1
+    assert not any("CollectMetrics" in plan for plan in written_plans)
