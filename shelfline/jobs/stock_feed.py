@@ -11,7 +11,7 @@ from shelfline.keys import SKU, SKU_DAY
 from shelfline.operators.bloom import BloomFilter
 from shelfline.operators.relational import sku_days, union_all
 from shelfline.session import run_together
-from shelfline.sources.folders import Folder
+from shelfline.sources.folders import Folder, Workspace
 from shelfline.sources.splits import small_shuffles
 from shelfline.sources.stored import ChangeTable, PartitionedTable
 from shelfline.sources.tables import SourceTables
@@ -56,23 +56,34 @@ def merge_stock_load(table: ChangeTable, load: DataFrame) -> None:
     Every column is a minimum or a maximum by business date, so late, repeated and replayed rows
     never overwrite newer ones, and the order of loads does not matter. Only the SKUs that the load
     changes are written.
+
+    Picking a whole row takes a sort. Each SKU's dates are therefore found first, and the rows that
+    cannot be its newest are shed at the scan.
     """
     day = F.col("grass_date")
-    arrivals = load.select(
-        *SKU, *LATEST_COLUMNS, day.alias("first_date"), F.when(~is_out(), day).alias("last_purchasable_date")
+    per_sku = load.groupBy(*SKU).agg(
+        F.max(day).alias("grass_date"),
+        F.min(day).alias("first_date"),
+        F.max(F.when(~is_out(), day)).alias("last_purchasable_date"),
     )
+    with Workspace(load.sparkSession, "stock-load") as work, small_shuffles(load):
+        dates = work.store(per_sku, "dates", small_splits=True)
+        newest = BloomFilter(dates, SKU_DAY).keep(load).select(*SKU, *LATEST_COLUMNS)
+        changed = _changed_skus(union_all([newest, dates.drop("grass_date")]), table.read(BloomFilter(dates, SKU).keep))
+        table.append(changed, max(table.batch_ids(), default=-1) + 1)
+
+
+def _changed_skus(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     row = F.struct(*LATEST_COLUMNS, "first_date", "last_purchasable_date")
-    stored = table.read(BloomFilter(load, SKU).keep).withColumn("stored_row", row)
     merged = (
-        union_all([arrivals, stored])
+        union_all([arrivals, stored.withColumn("stored_row", row)])
         .groupBy(*SKU)
         .agg(
-            F.max_by(F.struct(*LATEST_COLUMNS), day).alias("latest"),
+            F.max_by(F.struct(*LATEST_COLUMNS), "grass_date").alias("latest"),
             F.min("first_date").alias("first_date"),
             F.max("last_purchasable_date").alias("last_purchasable_date"),
             F.max("stored_row").alias("stored_row"),
         )
         .select(*SKU, "latest.*", "first_date", "last_purchasable_date", "stored_row")
     )
-    changed = merged.where(~row.eqNullSafe(F.col("stored_row"))).drop("stored_row")
-    table.append(changed, max(table.batch_ids(), default=-1) + 1)
+    return merged.where(~row.eqNullSafe(F.col("stored_row"))).drop("stored_row")

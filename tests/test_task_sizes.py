@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from shelfline.jobs import stored_panel
+from shelfline.jobs import stock_feed, stored_panel
 from shelfline.jobs.daily import run_country_reports
 from shelfline.keys import SKU
 from shelfline.models import anomalies
@@ -313,3 +313,17 @@ def test_a_run_from_the_catalog_shuffles_in_step_with_its_feed(spark, feeds, tmp
     assert fewest_partitions_by_sku(*written_plans) >= DAYS
     assert sum(plan.count("Generate inline(positions") for plan in written_plans) == 1
     assert not any("CollectMetrics" in plan for plan in written_plans)
+
+
+def test_a_merge_sorts_only_the_newest_rows_of_a_load(spark, feeds, a_file_per_split, written_plans, monkeypatch):
+    stacked, rows_to_sort = stock_feed.union_all, []
+
+    def counted(frames):
+        rows_to_sort.append(stacked(frames).count())
+        return stacked(frames)
+
+    monkeypatch.setattr(stock_feed, "union_all", counted)
+    assert_matches_sql(QUERIES["current_stock_upsert"](spark, feeds), feeds, crosscheck_sql("current_stock_upsert"))
+    # Each SKU's dates, newest row and stored row, and the one copy.
+    assert max(rows_to_sort) == 3 * SKUS + 1
+    assert fewest_partitions_by_sku(*written_plans) >= DAYS
