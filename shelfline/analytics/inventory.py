@@ -13,6 +13,7 @@ from shelfline.functions.stock import is_slow_stock, units_sold
 from shelfline.keys import SKU, SKU_DAY
 from shelfline.operators.ranking import with_running_totals
 from shelfline.operators.relational import align, sku_timeline, union_all
+from shelfline.sources.folders import in_small_tasks
 
 # A SKU is in class A while the SKUs above it hold under this percentage of revenue, then in B.
 CLASS_A_PERCENT = 80
@@ -54,10 +55,11 @@ def reconcile_stock(stock: DataFrame, warehouse: DataFrame) -> DataFrame:
         "shop_higher": "be_stock > stock_on_hand",
         "warehouse_higher": "be_stock < stock_on_hand",
     }
-    return pairs.groupBy("country", "grass_date").agg(
+    days = pairs.groupBy("country", "grass_date").agg(
         *(F.count_if(F.expr(condition)).alias(name) for name, condition in kinds.items()),
         F.expr("zeroifnull(sum(abs(be_stock - stock_on_hand))) AS gap_units"),
     )
+    return in_small_tasks(days, stock, warehouse)
 
 
 def monthly_turnover(stock: DataFrame, warehouse: DataFrame) -> DataFrame:
@@ -81,6 +83,7 @@ def monthly_turnover(stock: DataFrame, warehouse: DataFrame) -> DataFrame:
             F.try_divide(value, cost).alias("days_of_inventory"),
             F.try_divide(F.sum("slow"), value).alias("slow_share"),
         )
+        .transform(in_small_tasks, stock, warehouse)
     )
 
 

@@ -11,7 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.session import overridden
-from shelfline.sources.splits import in_small_splits
+from shelfline.sources.splits import in_small_splits, shuffles_in_parts
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -129,6 +129,19 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def in_small_tasks(rows: DataFrame, *feeds: DataFrame) -> DataFrame:
+    """The ``rows`` of a plan that groups ``feeds`` by SKU and day, with a shuffle partition for each of their splits.
+
+    A lazy plan would deal its groups to the session's fixed number of partitions, however many they are.
+    So where a feed has more splits than there are cores, the rows are computed now, by :func:`materialise`.
+    """
+    spark, splits = rows.sparkSession, [feed.rdd.getNumPartitions() for feed in feeds]
+    if max(splits) <= spark.sparkContext.defaultParallelism:
+        return rows
+    with shuffles_in_parts(spark, sum(splits)):
+        return materialise(rows, "result")
+
+
 class Workspace:
     """A new scratch folder for the intermediate tables of one computation, removed when that ends.
 

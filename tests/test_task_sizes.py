@@ -327,3 +327,10 @@ def test_a_merge_sorts_only_the_newest_rows_of_a_load(spark, feeds, a_file_per_s
     # Each SKU's dates, newest row and stored row, and the one copy.
     assert max(rows_to_sort) == 3 * SKUS + 1
     assert fewest_partitions_by_sku(*written_plans) >= DAYS
+
+
+@pytest.mark.parametrize("name", ["stock_sync_reconciliation", "inventory_turnover"])
+def test_two_feeds_are_matched_in_a_partition_per_split(spark, feeds, a_file_per_split, written_plans, name):
+    before, result = spark.conf.getAll, QUERIES[name](spark, feeds)
+    assert fewest_partitions_by_sku(*written_plans, physical_plan(result)) > DAYS and spark.conf.getAll == before
+    assert_matches_sql(result, feeds, crosscheck_sql(name))
