@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.dates import week_start
 from shelfline.functions.stock import is_out
 from shelfline.keys import SKU_DAY
+from shelfline.sources.folders import in_small_tasks
 
 # A percentile is off by at most 1 / PERCENTILE_ACCURACY of the values in rank.
 PERCENTILE_ACCURACY = 1_000
@@ -58,6 +59,7 @@ def cover_percentiles(stock: DataFrame) -> DataFrame:
         .distinct()
         .groupBy("country", "category", week_start("grass_date").alias("week_start"))
         .agg(F.count("*").alias("sku_days"), *_percentiles("cover", {"p10": 0.1, "p50": 0.5, "p90": 0.9}))
+        .transform(in_small_tasks, stock)
     )
 
 

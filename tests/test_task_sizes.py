@@ -334,3 +334,9 @@ def test_two_feeds_are_matched_in_a_partition_per_split(spark, feeds, a_file_per
     before, result = spark.conf.getAll, QUERIES[name](spark, feeds)
     assert fewest_partitions_by_sku(*written_plans, physical_plan(result)) > DAYS and spark.conf.getAll == before
     assert_matches_sql(result, feeds, crosscheck_sql(name))
+
+
+def test_copies_of_a_cover_are_dropped_in_a_partition_per_split(spark, feeds, a_file_per_split, written_plans):
+    weeks = QUERIES["approx_coverage_percentiles"](spark, feeds)
+    assert fewest_partitions_by_sku(*written_plans, physical_plan(weeks)) == DAYS
+    assert rows_of(weeks.where(F.col("week_start") == ago(6)), "sku_days", "p10", "p50") == [(7 * SKUS, 0.0, 5.0)]
