@@ -168,13 +168,10 @@ def campaign_shortfall(bookings: DataFrame, warehouse: DataFrame, as_of: date) -
 def stock_movements(stock: DataFrame, warehouse: DataFrame, received: DataFrame) -> DataFrame:
     """The days on which warehouse stock changed by other than :func:`daily_receipts` less sales."""
     counted = warehouse.where("stock_on_hand IS NOT NULL")
-    ledger = align(
-        SKU_DAY,
-        counted.selectExpr(*SKU, "date_add(grass_date, 1) AS grass_date", "stock_on_hand AS opening_units"),
-        counted.selectExpr(*SKU_DAY, "stock_on_hand AS closing_units"),
-        received,
-        stock.selectExpr(*SKU_DAY, "sales + zeroifnull(flash_sales) AS sold_units"),
-    )
+    opening = counted.selectExpr(*SKU, "date_add(grass_date, 1) AS grass_date", "stock_on_hand AS opening_units")
+    closing = counted.selectExpr(*SKU_DAY, "stock_on_hand AS closing_units")
+    sold = stock.selectExpr(*SKU_DAY, "sales + zeroifnull(flash_sales) AS sold_units")
+    ledger = align(SKU_DAY, opening, closing, received, sold)
     return (
         ledger.withColumn("received_units", F.zeroifnull("received_units"))
         .selectExpr(
@@ -182,4 +179,5 @@ def stock_movements(stock: DataFrame, warehouse: DataFrame, received: DataFrame)
             "closing_units - opening_units - received_units + sold_units AS unexplained_units",
         )
         .where(F.abs("unexplained_units") > TOLERANCE)
+        .transform(in_small_tasks, opening, closing, sold)
     )

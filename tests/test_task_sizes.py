@@ -340,3 +340,9 @@ def test_copies_of_a_cover_are_dropped_in_a_partition_per_split(spark, feeds, a_
     weeks = QUERIES["approx_coverage_percentiles"](spark, feeds)
     assert fewest_partitions_by_sku(*written_plans, physical_plan(weeks)) == DAYS
     assert rows_of(weeks.where(F.col("week_start") == ago(6)), "sku_days", "p10", "p50") == [(7 * SKUS, 0.0, 5.0)]
+
+
+def test_stock_movements_are_matched_in_a_partition_per_split(spark, feeds, a_file_per_split, written_plans):
+    gaps = QUERIES["stock_movement_gaps"](spark, feeds)
+    assert fewest_partitions_by_sku(*written_plans, physical_plan(gaps)) > DAYS
+    assert_matches_sql(gaps, feeds, crosscheck_sql("stock_movement_gaps"))
