@@ -24,6 +24,9 @@ SPREADSHEET_CSV = csv_format(NULL_TOKEN, byte_order_mark=True)
 # The feeds repeat so much that the fastest level already saves most of the bytes.
 GZIP_CSV = FileFormat("csv", {**csv_format().options, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"})
 
+# The types of which a double holds every value exactly.
+_AS_DOUBLE = {"double": "{}", "int": "double({})", "date": "double(unix_date({}))"}
+
 
 def export_extracts(
     tables: SourceTables, output: Folder, calendar: RunCalendar, countries: Sequence[str], gzip: bool = True
@@ -80,21 +83,25 @@ def column_profile(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and column, the number of rows, of nulls and of distinct values.
 
     Cells are counted by value first, so a column that is all one value costs one shuffled row.
+    Numbers and dates are compared without being formatted, and negative zero groups with zero.
     """
-
-    def as_text(name: str, data_type: str) -> str:
-        # Adding zero turns negative zero into zero.
-        return f"CAST({name}{' + 0D' if data_type == 'double' else ''} AS string)"
-
-    cells = [f"'{name}', {as_text(name, data_type)}" for name, data_type in rows.dtypes if name not in by]
+    types = {name: data_type for name, data_type in rows.dtypes if name not in by}
+    numbers = {name: _AS_DOUBLE[data_type].format(name) for name, data_type in types.items() if data_type in _AS_DOUBLE}
+    texts = {name: f"string({name})" for name in types if name not in numbers}
     return (
-        rows.selectExpr(*by, f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, value)")
-        .groupBy(*by, "column_name", "value")
+        rows.selectExpr(
+            *by,
+            f"CAST(array({', '.join(numbers.values())}) AS array<double>) AS numbers",
+            f"CAST(array({', '.join(texts.values())}) AS array<string>) AS texts",
+        )
+        .selectExpr("*", f"explode(sequence(0, {len(types) - 1})) AS place")
+        .selectExpr(*by, "place", "get(numbers, place) AS number", f"get(texts, place - {len(numbers)}) AS text")
+        .groupBy(*by, "place", "number", "text")
         .agg(F.count("*").alias("cells"))
-        .groupBy(*by, "column_name")
+        .groupBy(*by, F.get(F.lit([*numbers, *texts]), "place").alias("column_name"))
         .agg(
             F.sum("cells").alias("row_count"),
-            F.expr("sum(IF(value IS NULL, cells, 0)) AS null_count"),
-            F.count("value").alias("distinct_count"),
+            F.expr("sum(IF(number IS NULL AND text IS NULL, cells, 0)) AS null_count"),
+            F.expr("count_if(number IS NOT NULL OR text IS NOT NULL) AS distinct_count"),
         )
     )

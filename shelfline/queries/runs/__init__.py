@@ -25,6 +25,7 @@ from shelfline.queries.arguments import RUN_DATE, output_folder, run_inputs
 from shelfline.run_calendar import RunCalendar, date_range
 from shelfline.sources.catalog import sql_text
 from shelfline.sources.folders import scratch_folder
+from shelfline.sources.splits import small_shuffles
 from shelfline.sources.stored import no_rows
 from shelfline.sources.tables import SourceTables
 
@@ -112,8 +113,9 @@ def snapshot_files_reload(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Save the snapshot as CSV with ``n.a.`` for null, reload it typed, and profile every column."""
-    files = snapshot_files(output_folder(spark, output_dir))
-    files.replace(snapshot(run_inputs(spark, data_dir, run_date)))
+    files, inputs = snapshot_files(output_folder(spark, output_dir)), run_inputs(spark, data_dir, run_date)
+    with small_shuffles(inputs.stock):
+        files.replace(snapshot(inputs))
     return column_profile(files.read(), files.partition_by)
 
 

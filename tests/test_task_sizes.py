@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfline.jobs import stock_feed, stored_panel
 from shelfline.jobs.daily import run_country_reports
+from shelfline.jobs.exports import column_profile
 from shelfline.keys import SKU
 from shelfline.models import anomalies
 from shelfline.operators.reorder import LEAD_TIMES
@@ -346,3 +347,21 @@ def test_stock_movements_are_matched_in_a_partition_per_split(spark, feeds, a_fi
     gaps = QUERIES["stock_movement_gaps"](spark, feeds)
     assert fewest_partitions_by_sku(*written_plans, physical_plan(gaps)) > DAYS
     assert_matches_sql(gaps, feeds, crosscheck_sql("stock_movement_gaps"))
+
+
+def test_snapshot_files_are_built_in_a_partition_per_split(spark, feeds, a_file_per_split, written_plans):
+    assert_matches_sql(QUERIES["snapshot_files_reload"](spark, feeds), feeds, crosscheck_sql("snapshot_files_reload"))
+    assert fewest_partitions_by_sku(*written_plans) >= DAYS
+
+
+def test_a_profile_tells_numbers_apart_without_formatting_them(spark):
+    rows = spark.range(4).selectExpr(
+        *("'ID' AS country", "nullif(id, 0) / 3 AS units", f"id + {2**60} AS wide"),
+        *("date_from_unix_date(int(id % 2)) AS day", "IF(id = 0, '', NULL) AS name"),
+    )
+    profile = column_profile(rows, ["country"])
+    assert rows_of(profile.drop("country")) == [
+        *(("day", 4, 0, 2), ("name", 4, 3, 1)),
+        *(("units", 4, 1, 3), ("wide", 4, 0, 4)),
+    ]
+    assert "as string)" not in physical_plan(column_profile(rows.drop("wide"), ["country"]))
